@@ -1,26 +1,41 @@
-"""The two fits that SQL cannot state: a trend with penalised bends and a least-absolute-error line.
+"""The two fits that SQL cannot state: a trend with penalised bends, and a line of least absolute error.
 
-Both run inside Spark tasks on Arrow batches that hold one daily series per row. Series of similar
-length are stacked into rectangular arrays, so numpy fits hundreds of products per call.
+Both run inside Spark tasks on Arrow batches that hold one daily series per row, and return only coefficients.
+Series of similar length are stacked into rectangular arrays, so numpy fits hundreds of products per call.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Season(NamedTuple):
+    """A cycle of `period` days in `order` Fourier pairs, fitted to series that span `min_span` days or more."""
+
+    period: float
+    order: int
+    min_span: int
+
+
+# The additive model's shape: bends in the first four fifths of a series, and weekly and yearly cycles.
 MAX_BENDS = 25
-WEEK_DAYS, WEEKLY_ORDER, WEEKLY_MIN_SPAN = 7.0, 3, 14
-YEAR_DAYS, YEARLY_ORDER, YEARLY_MIN_SPAN = 365.25, 10, 730
+WEEKLY = Season(period=7.0, order=3, min_span=14)
+YEARLY = Season(period=365.25, order=10, min_span=730)
 
-_CELLS_PER_STACK = 65_536
-_SLOPE_BISECTIONS = 60
+_CELLS_PER_STACK = 32_768
 _MAX_LASSO_STEPS = 1_000
+_SLOPE_BISECTIONS = 60
 
 
-class Stack(NamedTuple):
-    """Series padded to one width: `rows` are their places in the batch, `seen` masks the padding."""
+class _Stack(NamedTuple):
+    """Series padded to one width. `rows` are their places in the batch, `seen` masks the padding."""
 
     rows: np.ndarray
     day: np.ndarray
@@ -29,40 +44,93 @@ class Stack(NamedTuple):
     n: np.ndarray
 
 
-def _stacks(days: pa.ListArray, prices: pa.ListArray) -> Iterator[Stack]:
-    """Stack series by width. A width follows from the series alone, so batch mates never change a fit."""
-    lengths = days.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    all_days = days.flatten().to_numpy().astype(np.float64)
-    all_prices = prices.flatten().to_numpy()
-    widths = 2 ** np.ceil(np.log2(np.maximum(lengths, 32))).astype(np.int64)
-    for width in np.unique(widths):
-        members = np.flatnonzero(widths == width)
-        for rows in np.array_split(members, -(-len(members) // max(_CELLS_PER_STACK // width, 1))):
-            n = lengths[rows, None]
-            position = np.arange(width)
-            source = starts[rows, None] + np.minimum(position, n - 1)
-            yield Stack(rows, all_days[source], all_prices[source], position < n, n)
+def additive_models(days: pa.Array, prices: pa.Array, bend_scale: pa.Array, season_scale: pa.Array) -> pa.Array:
+    """Fit trend, weekly and yearly terms to series of two or more ascending days. Results are in price units."""
+    scales = [scale.to_numpy()[:, None] for scale in (bend_scale, season_scale)]
+    return _fit_all(days, prices, lambda stack: _fit_additive(stack, *(scale[stack.rows] for scale in scales)))
+
+
+def robust_lines(days: pa.Array, prices: pa.Array) -> pa.Array:
+    """Fit the line of least mean absolute error to series of two or more ascending days."""
+    return _fit_all(days, prices, _fit_robust_line)
+
+
+def _fit_additive(stack: _Stack, bend_scale: np.ndarray, season_scale: np.ndarray) -> dict:
+    """The posterior mode under a Laplace prior on bends and a normal prior on waves, with time and y scaled to 1."""
+    span = stack.day[:, -1:] - stack.day[:, :1]
+    top = stack.y.max(1, keepdims=True)
+    t, y = (stack.day - stack.day[:, :1]) / span, stack.y / top
+    noise = _line_variance(t, y, stack)
+
+    place = np.arange(1, MAX_BENDS + 1) * (4 * stack.n // 5 - 1) // MAX_BENDS
+    is_candidate = np.diff(place, prepend=0, axis=1) > 0
+    hinges = np.maximum(t[..., None] - np.take_along_axis(t, place, 1)[:, None], 0) * is_candidate[:, None]
+    hinges_and_y = np.concatenate([hinges, y[..., None]], axis=-1) * stack.seen[..., None]
+
+    has_weekly, has_yearly = ((span >= season.min_span) & (season_scale > 0) for season in (WEEKLY, YEARLY))
+    waves = _waves(stack.day, WEEKLY, has_weekly), _waves(stack.day, YEARLY, has_yearly)
+    smooth = np.concatenate([np.stack([np.ones_like(t), t], axis=-1), *waves], axis=-1) * stack.seen[..., None]
+    weekly, yearly = np.split(np.arange(2, smooth.shape[-1]), [waves[0].shape[-1]])
+    ridge = np.zeros((len(t), smooth.shape[-1]))
+    ridge[:, 2:] = np.maximum(noise / np.where(season_scale > 0, season_scale, 1) ** 2, 1e-8)
+    coef, bends, variance = _penalised_fit(smooth, hinges_and_y, ridge, noise / bend_scale, stack.n)
+
+    # A cycle that is hardly stronger than noise would make it look gets a prior just as narrow, and a second fit.
+    cycles = [cycle for cycle in (weekly, yearly) if len(cycle)]
+    for cycle in cycles:
+        signal = (coef[:, cycle] ** 2).mean(1, keepdims=True) - 2 * variance / np.maximum(stack.n - 8, 1)
+        ridge[:, cycle] = np.maximum(ridge[:, cycle], variance / np.maximum(signal, 1e-18))
+    if cycles:
+        coef, bends, variance = _penalised_fit(smooth, hinges_and_y, ridge, noise / bend_scale, stack.n)
+
+    return {
+        "level": (coef * top)[:, 0],
+        "slope": (coef * top / span)[:, 1],
+        "bend_days": _where(is_candidate, np.take_along_axis(stack.day, place, 1).astype(np.int32)),
+        "bends": _where(is_candidate, bends * top / span),
+        "weekly": _where(has_weekly, coef[:, weekly] * top),
+        "yearly": _where(has_yearly, coef[:, yearly] * top),
+        "rmse": (np.sqrt(variance) * top)[:, 0],
+    }
+
 
+def _penalised_fit(
+    smooth: np.ndarray, hinges_and_y: np.ndarray, ridge: np.ndarray, penalty: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The coefficients of the smooth terms, the bends, and the mean squared residual.
+
+    For any bends the smooth terms have a closed form. Taking them out leaves only the bends to the lasso.
+    """
+    normal = smooth.mT @ smooth + np.eye(ridge.shape[1]) * ridge[:, None]
+    explained = np.linalg.solve(normal, smooth.mT @ hinges_and_y)
+    unexplained = hinges_and_y - smooth @ explained
+    gram = unexplained.mT @ unexplained + explained.mT @ (ridge[..., None] * explained)
+    bends = _lasso(gram[:, :-1, :-1], gram[:, :-1, -1], penalty)
+    y_minus_bends = np.concatenate([-bends, np.ones_like(penalty)], axis=1)[..., None]
+    return (explained @ y_minus_bends)[..., 0], bends, ((unexplained @ y_minus_bends) ** 2).sum(1) / n
 
-def _line_variance(t: np.ndarray, y: np.ndarray, stack: Stack) -> np.ndarray:
-    """Mean squared residual of each series' least-squares line."""
+
+def _line_variance(t: np.ndarray, y: np.ndarray, stack: _Stack) -> np.ndarray:
+    """The mean squared residual of each series' least-squares line."""
     t, y = ((v - (v * stack.seen).sum(1, keepdims=True) / stack.n) * stack.seen for v in (t, y))
     slope = (t * y).sum(1, keepdims=True) / (t * t).sum(1, keepdims=True)
     return ((y - slope * t) ** 2).sum(1, keepdims=True) / stack.n
 
 
-def _waves(day: np.ndarray, period: float, order: int) -> np.ndarray:
-    """Fourier terms of a day number: the sines of orders 1 to `order`, then the cosines."""
-    angle = (2 * np.pi / period) * (day % period)[..., None] * np.arange(1, order + 1)
-    return np.concatenate([np.sin(angle), np.cos(angle)], axis=-1)
+def _waves(day: np.ndarray, season: Season, wanted: np.ndarray) -> np.ndarray:
+    """The sines of orders 1 to `season.order` for each day, then the cosines; zeros where not `wanted`."""
+    if not wanted.any():
+        return np.empty((*day.shape, 0))
+    calendar, index = np.unique(day, return_inverse=True)
+    angle = (2 * np.pi / season.period) * (calendar % season.period)[:, None] * np.arange(1, season.order + 1)
+    return np.concatenate([np.sin(angle), np.cos(angle)], axis=-1)[index] * wanted[..., None]
 
 
 def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Minimise d'Gd/2 - c'd + penalty * |d|_1 per series with an active-set method.
 
-    A step frees the coefficient that breaks the optimality condition most, solves for the free ones
-    and moves towards that solution until one of them reaches zero. Unused bends end exactly at zero.
+    A step frees the coefficient that breaks the optimality condition most, solves for the free ones and moves
+    towards that solution until one of them reaches zero. Unused bends end exactly at zero.
     """
     count, size = target.shape
     coef, sign = np.zeros((count, size)), np.zeros((count, size))
@@ -91,90 +159,49 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndar
     return coef
 
 
-def _fit_additive(stack: Stack, bend_scale: np.ndarray, season_scale: np.ndarray) -> dict[str, np.ndarray]:
-    first = stack.day[:, :1]
-    span = stack.day[:, -1:] - first
-    top = stack.y.max(1, keepdims=True)
-    t, y = (stack.day - first) / span, stack.y / top * stack.seen
-    noise = _line_variance(t, y, stack)
-
-    place = np.arange(1, MAX_BENDS + 1) * (4 * stack.n // 5 - 1) // MAX_BENDS
-    usable = np.diff(place, prepend=0, axis=1) > 0
-    hinges = np.maximum(t[..., None] - np.take_along_axis(t, place, 1)[:, None], 0) * usable[:, None]
-    hinges *= stack.seen[..., None]
-
-    weekly, yearly = ((span >= least) & (season_scale > 0) for least in (WEEKLY_MIN_SPAN, YEARLY_MIN_SPAN))
-    calendar, where = np.unique(stack.day, return_inverse=True)
-    smooth = np.concatenate(
-        [
-            np.stack([np.ones_like(t), t], axis=-1),
-            _waves(calendar, WEEK_DAYS, WEEKLY_ORDER)[where] * weekly[..., None],
-            _waves(calendar, YEAR_DAYS, YEARLY_ORDER)[where] * yearly[..., None],
-        ],
-        axis=-1,
-    )
-    smooth *= stack.seen[..., None]
-    is_wave = np.arange(smooth.shape[-1]) >= 2
-    ridge = np.maximum(noise / np.where(season_scale > 0, season_scale, 1) ** 2, 1e-8) * is_wave
-
-    # The line and the waves have a closed form for any bends, so only the bends are left to the lasso.
-    rest = np.concatenate([hinges, y[..., None]], axis=-1)
-    explained = np.linalg.solve(smooth.mT @ smooth + np.eye(len(is_wave)) * ridge[:, None], smooth.mT @ rest)
-    left = rest - smooth @ explained
-    gram = left.mT @ left + explained.mT @ (ridge[..., None] * explained)
-    bends = _lasso(gram[:, :-1, :-1], gram[:, :-1, -1], noise / bend_scale)
-
-    mix = np.concatenate([-bends, np.ones_like(top)], axis=1)[..., None]
-    coef = (explained @ mix)[..., 0] * top
-    waves = coef[:, 2:]
-    return {
-        "level": coef[:, 0],
-        "slope": coef[:, 1] / span[:, 0],
-        "bend_days": np.ma.array(np.take_along_axis(stack.day, place, 1).astype(np.int32), mask=~usable),
-        "bends": np.ma.array(bends * top / span, mask=~usable),
-        "weekly": np.ma.array(waves[:, : 2 * WEEKLY_ORDER], mask=np.repeat(~weekly, 2 * WEEKLY_ORDER, 1)),
-        "yearly": np.ma.array(waves[:, 2 * WEEKLY_ORDER :], mask=np.repeat(~yearly, 2 * YEARLY_ORDER, 1)),
-        "rmse": np.sqrt(((left @ mix) ** 2).sum((1, 2)) / stack.n[:, 0]) * top[:, 0],
-    }
-
-
-def _fit_robust_line(stack: Stack) -> dict[str, np.ndarray]:
-    """The error is convex in the slope once the level is the median residual, so bisect on its gradient."""
+def _fit_robust_line(stack: _Stack) -> dict:
+    """With the median residual as level, the error is convex in the slope, so bisect on the sign of its gradient."""
     x = stack.day - stack.day[:, -1:]
-    rank = np.arange(x.shape[1])
-    half = np.sign(2 * rank - (stack.n - 1)) * stack.seen
+    side_of_median = np.sign(2 * np.arange(x.shape[1]) - (stack.n - 1)) * stack.seen
+    padded = np.where(stack.seen, stack.y, np.inf)
     high = np.ptp(stack.y, axis=1, keepdims=True)
     low = -high
-    padded = np.where(stack.seen, stack.y, np.inf)
     for _ in range(_SLOPE_BISECTIONS):
         slope = (low + high) / 2
-        order = np.argsort(padded - slope * x, axis=1)
-        descent = (half * np.take_along_axis(x, order, 1)).sum(1, keepdims=True)
+        by_residual = np.argsort(padded - slope * x, axis=1)
+        descent = (side_of_median * np.take_along_axis(x, by_residual, 1)).sum(1, keepdims=True)
         low, high = np.where(descent >= 0, slope, low), np.where(descent <= 0, slope, high)
-    offsets = np.sort(padded - slope * x, axis=1)
-    level = np.take_along_axis(offsets, (stack.n - 1) // 2, 1)
+    level = np.take_along_axis(np.sort(padded - slope * x, axis=1), (stack.n - 1) // 2, 1)
     error = (np.abs(stack.y - level - slope * x) * stack.seen).sum(1, keepdims=True) / stack.n
     return {"slope_per_day": slope[:, 0], "level": level[:, 0], "mean_abs_error": error[:, 0]}
 
 
-def _to_arrow(values: np.ndarray) -> pa.Array:
-    """One number per series, or for a masked matrix the list of each row's unmasked numbers."""
-    if values.ndim == 1:
-        return pa.array(values)
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(values.count(axis=1))].astype(np.int32), values.compressed())
-
-
-def _in_batch_order(fits: list[tuple[np.ndarray, dict[str, np.ndarray]]]) -> pa.StructArray:
-    parts = [pa.StructArray.from_arrays([_to_arrow(v) for v in fit.values()], list(fit)) for _, fit in fits]
-    return pa.concat_arrays(parts).take(np.argsort(np.concatenate([rows for rows, _ in fits])))
+def _fit_all(days: pa.Array, prices: pa.Array, fit: Callable[[_Stack], dict]) -> pa.StructArray:
+    places, results = [], []
+    for stack in _stacks(days, prices):
+        columns = fit(stack)
+        places.append(stack.rows)
+        results.append(pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+    return pa.concat_arrays(results).take(np.argsort(np.concatenate(places)))
 
 
-def additive_models(days: pa.Array, prices: pa.Array, bend_scale: pa.Array, season_scale: pa.Array) -> pa.Array:
-    """Fit trend, weekly and yearly terms to series of two or more ascending days; results are in price units."""
-    scales = [scale.to_numpy()[:, None] for scale in (bend_scale, season_scale)]
-    return _in_batch_order([(s.rows, _fit_additive(s, *(v[s.rows] for v in scales))) for s in _stacks(days, prices)])
+def _stacks(days: pa.Array, prices: pa.Array) -> Iterator[_Stack]:
+    """Stack series of one shape. A shape follows from the series alone, so its neighbours never change a fit."""
+    lengths = days.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+    all_days, all_prices = days.flatten().to_numpy().astype(np.float64), prices.flatten().to_numpy()
+    widths = 2 ** np.ceil(np.log2(np.maximum(lengths, 32))).astype(np.int64)
+    cycles = np.digitize(all_days[starts + lengths - 1] - all_days[starts], [WEEKLY.min_span, YEARLY.min_span])
+    for width, cycle_count in np.unique(np.c_[widths, cycles], axis=0):
+        members, position = np.flatnonzero((widths == width) & (cycles == cycle_count)), np.arange(width)
+        height = max(_CELLS_PER_STACK // width, 1)
+        for rows in np.split(members, range(height, len(members), height)):
+            n = lengths[rows, None]
+            source = starts[rows, None] + np.minimum(position, n - 1)
+            yield _Stack(rows, all_days[source], all_prices[source], position < n, n)
 
 
-def robust_lines(days: pa.Array, prices: pa.Array) -> pa.Array:
-    """Fit the line of least mean absolute error to series of two or more ascending days."""
-    return _in_batch_order([(stack.rows, _fit_robust_line(stack)) for stack in _stacks(days, prices)])
+def _where(kept: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """One list per series, of the values that are kept."""
+    kept = np.broadcast_to(kept, values.shape)
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(kept.sum(1))].astype(np.int32), values[kept])

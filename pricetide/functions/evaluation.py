@@ -1,0 +1,13 @@
+"""Control over how often Spark evaluates a costly expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """The same value, computed once per row however many later filters read it.
+
+    Spark pushes a filter below a projection by pasting the projected expression into every place that uses
+    it, which would parse a text once per test. It does not push filters below a generator.
+    """
+    return F.explode(F.array(value))

@@ -1,0 +1,55 @@
+"""Jobs that store estimated prices, so that products without a long history can be forecast too."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricetide.operators import backcast
+from pricetide.operators.quality import require_sound_batch
+from pricetide.operators.skew import spread
+from pricetide.plans.history import stamped
+from pricetide.schemas import BATCH
+from pricetide.session import materialized
+from pricetide.sources.table import Table
+from pricetide.sources.warehouse import STORED_HISTORY, Warehouse
+
+ESTIMATE = "estimate"
+
+
+def oversized_estimates(warehouse: Warehouse) -> Table:
+    """Estimated rows whose price is too large for the history's price column."""
+    return warehouse.table("oversized_estimates", STORED_HISTORY | {"price": "decimal(12,2)"})
+
+
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    fits = F.col("price").try_cast(BATCH["price"]).isNotNull()
+    return rows.where(fits), rows.where(~fits)
+
+
+def load_backcast(warehouse: Warehouse, batch: DataFrame, rates: DataFrame, noise: float = 0.0, seed: int = 0) -> DataFrame:
+    """Replace the history of a separate target by a year of prices derived from one batch, and return them.
+
+    A target that holds observed rows is refused.
+    """
+    require_sound_batch(batch)
+    if not warehouse.history.read().where(~F.col("_origin").eqNullSafe(ESTIMATE)).isEmpty():
+        raise ValueError(f"The history of target {warehouse.target!r} holds observed prices; choose another target.")
+    derived = backcast.backcast(spread(batch, "id"), rates, noise=noise, seed=seed)
+    fitting, oversized = _split(stamped(derived, ESTIMATE))
+    oversized_estimates(warehouse).replace(oversized)
+    warehouse.history.replace(fitting)
+    return derived
+
+
+def backfill(warehouse: Warehouse, batch: DataFrame, rates: DataFrame) -> DataFrame:
+    """Append estimates for the missing days of the batch's short products, and return the rows that were added.
+
+    Estimated rows have `_origin` "estimate". Observed rows are not touched, and no day is estimated twice.
+    """
+    require_sound_batch(batch)
+    history, set_aside = warehouse.history, oversized_estimates(warehouse)
+    known = history.read().unionByName(set_aside.read())
+    estimates = materialized(backcast.missing_days(batch, known, rates, estimated=F.col("_origin") == ESTIMATE))
+    for table, rows in zip((history, set_aside), _split(stamped(estimates, ESTIMATE))):
+        if not rows.isEmpty():
+            table.append(rows)
+    return estimates

@@ -1,0 +1,71 @@
+"""Jobs that forecast from a target's built models, and that store models and published forecasts."""
+
+import logging
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricetide.forecasting import additive, lines
+from pricetide.forecasting.series import dated, price_series, too_short
+from pricetide.functions.times import date_of
+from pricetide.sources.table import Table
+from pricetide.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
+
+PUBLISHED = {"product_id": "bigint", "date": "date", "run_date": "date", "forecasted_price": "double"}
+
+
+def forecast_all(warehouse: Warehouse) -> DataFrame:
+    """Fit and forecast every series of the forecast-input model. Those too short to fit are reported and skipped."""
+    series = dated(warehouse.forecast_input.read())
+    if skipped := too_short(series).count():
+        logger.warning("%d series have only one day and get no forecast", skipped)
+    return additive.forecast(additive.fit_models(series))
+
+
+def forecast_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Answer requests from the built forecast-input and latest-product models."""
+    return additive.answer_requests(dated(warehouse.forecast_input.read()), warehouse.latest_products.read(), requests)
+
+
+def forecast_products(warehouse: Warehouse, product_ids: Sequence[int]) -> DataFrame:
+    """Answer a few ids as requests numbered from 1. The ids reach the scans, so little of the models is read."""
+    requests = warehouse.spark.createDataFrame([*enumerate(product_ids, 1)], "request_id bigint, product_id bigint")
+    wanted = F.col("product_id").isin([*product_ids])
+    series, latest = (table.read().where(wanted) for table in (warehouse.forecast_input, warehouse.latest_products))
+    return additive.answer_requests(dated(series), latest, requests)
+
+
+def stored_models(warehouse: Warehouse) -> Table:
+    """The fitted models, one row per product."""
+    return warehouse.table("forecast_models", additive.MODEL)
+
+
+def store_models(warehouse: Warehouse, series: DataFrame) -> None:
+    """Fit every series and replace the stored models."""
+    stored_models(warehouse).replace(additive.fit_models(series))
+
+
+def score_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Say what price the stored models expect for each batch row. Nothing is fitted."""
+    return additive.score_batch(batch, stored_models(warehouse).read())
+
+
+def published_forecasts(warehouse: Warehouse) -> Table:
+    """For every product and date ever forecast, the forecast of the latest run that covered it."""
+    return warehouse.table("published_forecasts", PUBLISHED, by_month_of="date")
+
+
+def publish_run(warehouse: Warehouse, history: DataFrame, run_date: date) -> None:
+    """Upsert the straight-trend forecast from what was known on `run_date`. Runs may repeat and come in any order."""
+
+    def latest_run(rows: DataFrame) -> DataFrame:
+        price = F.max_by("forecasted_price", "run_date").alias("forecasted_price")
+        return rows.groupBy("product_id", "date").agg(F.max("run_date").alias("run_date"), price)
+
+    series = price_series(history.where(date_of("_synched") <= run_date), run_date)
+    run = lines.extend_lines(lines.fit_lines(series)).withColumn("run_date", F.lit(run_date))
+    published_forecasts(warehouse).merge(run, latest_run, f"run-{run_date}")

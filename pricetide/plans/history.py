@@ -1,0 +1,66 @@
+"""Jobs that add typed batches to the stored history and keep it tidy."""
+
+import logging
+from datetime import UTC, datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricetide.operators import loads
+from pricetide.operators.quality import require_sound_batch
+from pricetide.schemas import BATCH
+from pricetide.session import cached, materialized
+from pricetide.sources.warehouse import STORED_HISTORY, Warehouse
+
+logger = logging.getLogger(__name__)
+
+
+class AppendReport(NamedTuple):
+    """What one append added, and how large the history is after it."""
+
+    rows_loaded: int
+    rows_in_table: int
+
+
+def stamped(rows: DataFrame, origin: str, synched: datetime | None = None) -> DataFrame:
+    """Batch rows as history rows that share one `_synched` time, by default the present in UTC."""
+    moment = (synched or datetime.now(UTC)).replace(tzinfo=None).isoformat()
+    delivery = F.col("delivery_id") if "delivery_id" in rows.columns else F.lit(None).cast("string")
+    return rows.select(
+        *BATCH,
+        F.lit(moment).cast("timestamp_ntz").alias("_synched"),
+        F.lit(origin).alias("_origin"),
+        delivery.alias("_delivery_id"),
+    )
+
+
+def append_batch(warehouse: Warehouse, batch: DataFrame, synched: datetime | None = None) -> AppendReport:
+    """Append a whole batch and keep every earlier load. A batch that fails its checks raises and adds nothing."""
+    with cached(batch.select(*BATCH)) as rows:
+        require_sound_batch(rows)
+        return _append(warehouse, rows, synched)
+
+
+def insert_missing(warehouse: Warehouse, batch: DataFrame, synched: datetime | None = None) -> DataFrame:
+    """Append only the rows whose id and `loaded_at` the history lacks, and return what was done with each row."""
+    require_sound_batch(batch)
+    matched = materialized(loads.match_batch(warehouse.history.read(), batch))
+    missing = matched.where(F.col("action") == "inserted")
+    if not missing.isEmpty():
+        _append(warehouse, missing, synched)
+    return matched
+
+
+def _append(warehouse: Warehouse, rows: DataFrame, synched: datetime | None) -> AppendReport:
+    history = warehouse.history
+    loaded = history.append(stamped(rows, "batch", synched))
+    report = AppendReport(loaded.count(), history.read().count())
+    logger.info("Loaded %d rows; the history has %d", *report)
+    return report
+
+
+def compact(warehouse: Warehouse) -> DataFrame:
+    """Replace the history by one without exact copies, and return it with the `copies` that each row stood for."""
+    counted = warehouse.table(warehouse.history_name, STORED_HISTORY | {"copies": "bigint"})
+    return counted.replace(loads.distinct_rows(warehouse.history.read()))

@@ -1,0 +1,51 @@
+"""Jobs that build the models of a target from its history and test them."""
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
+
+from pricetide.operators import models, quality
+from pricetide.plans.ingest import IngestReport, ingest_replies
+from pricetide.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
+
+
+class RefreshReport(NamedTuple):
+    """What a daily refresh loaded, and the result of each declared test."""
+
+    load: IngestReport
+    tests: list[Row]
+
+
+def build_models(warehouse: Warehouse, today: models.Day) -> dict[str, DataFrame]:
+    """Replace the model tables, and publish all models by name and as views called `<target>_<model>`.
+
+    Staging is only a view. The status of a product follows from its newest row, so the status table is cut from
+    the stored latest products instead of from another pass over the history.
+    """
+    history = warehouse.history.read()
+    built = {"staged_products": models.staged(history)}
+    built["latest_products"] = warehouse.latest_products.replace(models.latest_products(history, today))
+    built["product_status"] = warehouse.product_status.replace(built["latest_products"])
+    built["forecast_input"] = warehouse.forecast_input.replace(models.forecast_input(history, today))
+    for name, rows in built.items():
+        rows.createOrReplaceTempView(f"`{warehouse.target}_{name}`")
+    return built
+
+
+def run_declared_tests(warehouse: Warehouse) -> DataFrame:
+    """Evaluate the declared tests on the stored history and the built status model."""
+    return quality.evaluate({"raw_products": warehouse.history.read(), "product_status": warehouse.product_status.read()})
+
+
+def daily_refresh(warehouse: Warehouse, replies: DataFrame, today: models.Day) -> RefreshReport:
+    """The whole chain: load the replies that are new, rebuild the models, and test them."""
+    load = ingest_replies(warehouse, replies)
+    build_models(warehouse, today)
+    tests = run_declared_tests(warehouse).collect()
+    for test in tests:
+        if not test.passed:
+            logger.warning("%s.%s fails %s in %d rows", test.relation, test.column_name, test.test_name, test.failures)
+    return RefreshReport(load, tests)

@@ -1,0 +1,85 @@
+"""Inputs that many queries start from, and the DuckDB table expressions that state the same things."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from pricetide.forecasting.series import price_series
+from pricetide.operators.models import last_load_date
+from pricetide.operators.skew import spread
+from pricetide.sources.datasets import dataset_path, read_dataset
+from pricetide.sources.warehouse import Warehouse
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history."""
+    return read_dataset(spark, data_dir, "raw_products")
+
+
+def history_and_today(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    """The price history, and the date of its last load to stand for today."""
+    history = read_history(spark, data_dir)
+    return history, last_load_date(history)
+
+
+def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series of the products that qualify for a forecast."""
+    return price_series(*history_and_today(spark, data_dir))
+
+
+def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset whose rows each take much work, shared out over all cores by its key."""
+    rows = read_dataset(spark, data_dir, name)
+    return spread(rows, rows.columns[0])
+
+
+def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse whose stored history starts as the price history, without a copy of it."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.history.adopt(dataset_path(data_dir, "raw_products"))
+    return warehouse
+
+
+def newest_first(*columns: str) -> str:
+    """An ORDER BY list that puts the row with the greatest `loaded_at`, `_synched` and then `columns` first."""
+    return ", ".join(f"{name} DESC NULLS LAST" for name in ("loaded_at", "_synched", *columns))
+
+
+def status_case(seen: str, today: str) -> str:
+    """The status rule as a SQL expression."""
+    return f"CASE WHEN {seen} >= {today} - 30 THEN 'active' ELSE 'out_of_sale' END"
+
+
+def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
+    """A SQL expression for a decimal over a positive decimal, rounded half away from zero without any double."""
+    top, bottom = (f"(({part})::DECIMAL(24, 5) * 100000)::HUGEINT" for part in (numerator, denominator))
+    steps = f"sign({top}) * ((2 * abs({top}) * {10**places} + {bottom}) // (2 * {bottom}))"
+    return f"(({steps})::DECIMAL(24, 0) * {10**-places:.{places}f})"
+
+
+def forecast_input_of(history: str, today: str) -> str:
+    """The forecast-input model over a table, as a SQL query."""
+    return f"""
+    SELECT id AS product_id, loaded_at::DATE AS ds, avg(price) AS y
+    FROM {history}
+    WHERE price > 0 AND id IN (
+        SELECT id FROM {history} GROUP BY id HAVING count(*) FILTER (price > 0) >= 30 AND max(loaded_at) >= {today} - 30
+    )
+    GROUP BY ALL"""
+
+
+TODAY = "(SELECT max(_synched)::DATE FROM raw_products)"
+DETAIL_LIST = "title, price, category, description, image, rating_rate, rating_count"
+
+LATEST_CTE = f"""latest AS (
+    SELECT id AS product_id, {DETAIL_LIST}, loaded_at AS last_seen_date,
+           {status_case("loaded_at", TODAY)} AS product_status
+    FROM raw_products
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {newest_first(*DETAIL_LIST.split(", "))}) = 1
+)"""
+
+PRICED_CTE = """priced AS (
+    SELECT *, id AS product_id, loaded_at::DATE AS ds FROM raw_products WHERE price > 0 AND loaded_at IS NOT NULL
+)"""
+
+DAILY_CTE = f"{PRICED_CTE}, daily AS (SELECT product_id, ds, avg(price) AS y FROM priced GROUP BY ALL)"
+
+SERIES_CTE = f"series AS (SELECT * FROM ({forecast_input_of('raw_products', TODAY)}) WHERE ds IS NOT NULL)"
