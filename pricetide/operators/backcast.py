@@ -1,6 +1,6 @@
 """Estimate past prices from a product's current price and the yearly rate of its category."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import cents, divide_rounded, from_cents
@@ -11,6 +11,15 @@ from pricetide.operators.models import MIN_ROWS
 YEAR_DAYS = 365
 DAILY_NOISE = 0.005
 
+# The yearly price change assumed per category when no table of rates is given.
+DEFAULT_RATES = {"electronics": -0.1, "men's clothing": 0.1, "women's clothing": 0.1, "jewelry": 0.2}
+
+
+def default_rates(spark: SparkSession) -> DataFrame:
+    """`DEFAULT_RATES` as a table of category rates."""
+    rates = spark.createDataFrame([*DEFAULT_RATES.items()], "category string, yearly_rate double")
+    return rates.withColumn("yearly_rate", F.col("yearly_rate").cast("decimal(4,3)"))
+
 
 def _past_price(noise: float = 0.0, seed: int = 0) -> Column:
     """`base_price` times (1 - rate * days_ago / 365 + noise) in cents; exact when there is no noise."""

@@ -15,6 +15,7 @@ from pricetide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+FORECAST = {"product_id": "bigint", "date": "date", "is_future": "boolean", "forecasted_price": "double"}
 PUBLISHED = {"product_id": "bigint", "date": "date", "run_date": "date", "forecasted_price": "double"}
 
 
@@ -23,7 +24,12 @@ def forecast_all(warehouse: Warehouse) -> DataFrame:
     series = dated(warehouse.forecast_input.read())
     if skipped := too_short(series).count():
         logger.warning("%d series have only one day and get no forecast", skipped)
-    return additive.forecast(additive.fit_models(series))
+    return additive.forecast(additive.fit_models(series)).select(*FORECAST)
+
+
+def store_forecasts(warehouse: Warehouse) -> DataFrame:
+    """Replace the table `forecasts` by the forecast of every product, and return it."""
+    return warehouse.table("forecasts", FORECAST).replace(forecast_all(warehouse))
 
 
 def forecast_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -31,12 +37,16 @@ def forecast_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return additive.answer_requests(dated(warehouse.forecast_input.read()), warehouse.latest_products.read(), requests)
 
 
+def product_details(warehouse: Warehouse, product_ids: Sequence[int]) -> DataFrame:
+    """The latest details of a few products. The ids reach the scan, so little of the model is read."""
+    return warehouse.latest_products.read().where(F.col("product_id").isin([*product_ids]))
+
+
 def forecast_products(warehouse: Warehouse, product_ids: Sequence[int]) -> DataFrame:
-    """Answer a few ids as requests numbered from 1. The ids reach the scans, so little of the models is read."""
+    """Answer a few ids as requests numbered from 1."""
     requests = warehouse.spark.createDataFrame([*enumerate(product_ids, 1)], "request_id bigint, product_id bigint")
-    wanted = F.col("product_id").isin([*product_ids])
-    series, latest = (table.read().where(wanted) for table in (warehouse.forecast_input, warehouse.latest_products))
-    return additive.answer_requests(dated(series), latest, requests)
+    series = dated(warehouse.forecast_input.read().where(F.col("product_id").isin([*product_ids])))
+    return additive.answer_requests(series, product_details(warehouse, product_ids), requests)
 
 
 def stored_models(warehouse: Warehouse) -> Table:

@@ -68,12 +68,13 @@ def forecast_input_of(history: str, today: str) -> str:
 
 TODAY = "(SELECT max(_synched)::DATE FROM raw_products)"
 DETAIL_LIST = "title, price, category, description, image, rating_rate, rating_count"
+_TIE_BREAKS = ("price", "title", "category", "description", "image", "rating_rate", "rating_count")
 
 LATEST_CTE = f"""latest AS (
     SELECT id AS product_id, {DETAIL_LIST}, loaded_at AS last_seen_date,
            {status_case("loaded_at", TODAY)} AS product_status
     FROM raw_products
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {newest_first(*DETAIL_LIST.split(", "))}) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {newest_first(*_TIE_BREAKS)}) = 1
 )"""
 
 PRICED_CTE = """priced AS (

@@ -15,7 +15,7 @@ def forecast_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the forecast input, fit every series, and predict its own days and the next 30."""
     warehouse = Warehouse.scratch(spark)
     warehouse.forecast_input.replace(models.forecast_input(*history_and_today(spark, data_dir)))
-    return forecasts.forecast_all(warehouse).select("product_id", "date", "is_future", "forecasted_price")
+    return forecasts.forecast_all(warehouse)
 
 
 def forecast_requested_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Call the catalogue API from the executors and land its replies."""
+
+import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from pricetide.schemas import DATASETS, ddl
+
+_REPLY = pa.schema(zip(DATASETS["api_responses"], (pa.int64(), pa.timestamp("us"), pa.int32(), pa.string())))
+
+
+def land_replies(pages: DataFrame, path: str, timeout_seconds: float = 60) -> None:
+    """Fetch the `url` of each row and append the replies to the `api_responses` dataset at `path`.
+
+    A failed call lands too, with its status or with none, so that the load can report it.
+    """
+
+    def get(url: str) -> tuple[int | None, str | None]:
+        try:
+            with urlopen(url, timeout=timeout_seconds) as reply:
+                return reply.status or 200, reply.read().decode(errors="replace")
+        except HTTPError as refusal:
+            return refusal.code, None
+        except (OSError, HTTPException):
+            return None, None
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for url in batch["url"].to_pylist():
+                reply = (uuid.uuid4().int % 2**62, datetime.now(UTC).replace(tzinfo=None), *get(url))
+                yield pa.record_batch([[value] for value in reply], schema=_REPLY)
+
+    pages.select("url").mapInArrow(fetch, ddl(DATASETS["api_responses"])).write.mode("append").parquet(path)

@@ -10,9 +10,14 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet rows at any path, with the columns declared for the named dataset."""
+    return spark.read.schema(ddl(DATASETS[name])).parquet(path)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a dataset."""
-    return spark.read.schema(ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
+    return read_path(spark, dataset_path(data_dir, name), name)
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:

@@ -30,9 +30,15 @@ def write_csv(rows: DataFrame, path: str, columns: Columns = BATCH, one_per: str
     return Table(rows.sparkSession, path, columns, partitioning, "csv", _FORMAT).write(rows, "replace")
 
 
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the latest finished export under `path`, or `path` itself if nothing was exported there."""
+    return next(iter(Table(spark, path, BATCH).folders()), path)
+
+
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export with its types. A malformed row or an unreadable value fails the read."""
-    text = spark.read.options(**_FORMAT, mode="FAILFAST").csv(folder, schema=ddl(dict.fromkeys(BATCH, "string")))
+    reader = spark.read.options(**_FORMAT, mode="FAILFAST", recursiveFileLookup="true")
+    text = reader.csv(folder, schema=ddl(dict.fromkeys(BATCH, "string")))
     return text.select(*(name if kind == "string" else _typed_or_error(name, kind) for name, kind in BATCH.items()))
 
 
