@@ -5,25 +5,68 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from pricetide.forecasting.series import HORIZON_DAYS
 from pricetide.operators.backcast import DAILY_NOISE, default_rates
-from pricetide.plans import estimates, fetch, forecasts, history, ingest, models
+from pricetide.plans import append, build, estimate, fetch, forecast, ingest
+from pricetide.queries.catalog import QUERIES
+from pricetide.schemas import BATCH
 from pricetide.session import build_session
 from pricetide.sources import api, handover, landed
-from pricetide.sources.datasets import read_path
+from pricetide.sources.datasets import read_path, stream_dataset
 from pricetide.sources.warehouse import Warehouse
+from pricetide.streaming import loads, records
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+# Each streaming job with the dataset that feeds it.
+STREAMS = {
+    "replies": (records.load_replies, "api_responses"),
+    "validation": (records.validate_records, "product_records"),
+    "alerts": (records.watch_prices, "product_records"),
+    "observations": (loads.drop_repeats, "raw_products"),
+    "daily-prices": (loads.keep_daily_prices, "raw_products"),
+    "latest-products": (loads.keep_latest_products, "raw_products"),
+    "forecasts": (loads.keep_trend_forecasts, "raw_products"),
+}
+
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.root, args.target, args.table)
 
 
 def _replies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_path(spark, args.input, "api_responses") if args.parquet else landed.read_reply_files(spark, args.input)
+    if args.format == "parquet":
+        return read_path(spark, args.input, "api_responses")
+    return landed.read_reply_files(spark, args.input)
+
+
+def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.format == "parquet":
+        return read_path(spark, args.input, "product_batch")
+    if args.format == "export":
+        folder = handover.current_export(spark, args.input)
+        return handover.read_csv(spark, folder, BATCH | fetch.PLACE_IN_REPLY).select(*BATCH)
+    return handover.read_csv(spark, args.input)
+
+
+def _rates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_path(spark, args.rates, "category_rates") if args.rates else default_rates(spark)
+
+
+def _print_load(report: ingest.IngestReport) -> int:
+    print(f"Loaded {report.rows_loaded} rows of {report.loaded} deliveries; the history has {report.rows_in_table}")
+    print(f"Read {report.records_fetched} records and quarantined {report.invalid_records}")
+    for reason, count in sorted(report.refused.items()):
+        print(f"REFUSED {count} deliveries: {reason}")
+    return int(bool(report.refused))
+
+
+def _print_tests(tests: Sequence[Row]) -> int:
+    for relation, column, name, checked, failures, passed in tests:
+        print(f"{'pass' if passed else 'FAIL'} {relation}.{column} {name}: {failures} of {checked} rows")
+    return int(not all(test.passed for test in tests))
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -31,82 +74,106 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     api.land_replies(spark.createDataFrame([(url,) for url in args.urls], "url string"), args.to)
 
 
-def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check landed replies, write the valid records as CSV and quarantine the rest."""
-    print(fetch.export_replies(_replies(spark, args), args.valid, args.invalid))
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check landed replies, export the valid records as CSV and quarantine the rest. Exits with 1 if a fetch failed."""
+    failed, fetched, invalid = fetch.export_replies(_replies(spark, args), args.valid, args.invalid)
+    print(f"Read {fetched} records and quarantined {invalid}; {failed} fetches failed")
+    return int(bool(failed))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Append each new, sound CSV file to the history. Exits with 1 if a file was refused."""
-    if args.parquet:
-        files = read_path(spark, args.input, "csv_files")
-    else:
-        files = landed.read_csv_files(spark, handover.current_export(spark, args.input))
-    report = ingest.ingest_files(_warehouse(spark, args), files)
-    print(report)
-    return int(bool(report.refused))
+    """Append each new, sound CSV file or exported reply to the history. Exits with 1 if one was refused."""
+    warehouse = _warehouse(spark, args)
+    if args.format == "export":
+        return _print_load(ingest.ingest_export(warehouse, args.input))
+    if args.format == "parquet":
+        return _print_load(ingest.ingest_files(warehouse, read_path(spark, args.input, "csv_files")))
+    return _print_load(ingest.ingest_files(warehouse, landed.read_csv_files(spark, args.input)))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch and ingest in one step, without CSV in between. Exits with 1 if a reply was refused."""
-    report = ingest.ingest_replies(_warehouse(spark, args), _replies(spark, args))
-    print(report)
-    return int(bool(report.refused))
+    return _print_load(ingest.ingest_replies(_warehouse(spark, args), _replies(spark, args)))
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make existing Parquet files part of the history, without copying them."""
+    _warehouse(spark, args).history.adopt(args.path)
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the status, latest-product and forecast-input models from the history."""
-    models.build_models(_warehouse(spark, args), args.today)
+    build.build_models(_warehouse(spark, args), args.today)
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared column tests. Exits with 1 if one fails."""
-    tests = models.run_declared_tests(_warehouse(spark, args)).collect()
-    for relation, column, name, checked, failures, passed in tests:
-        print(f"{'pass' if passed else 'FAIL'} {relation}.{column} {name}: {failures} of {checked} rows")
-    return int(not all(test.passed for test in tests))
+    return _print_tests(build.run_declared_tests(_warehouse(spark, args)).collect())
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load new replies, rebuild the models and test them. Exits with 1 after a refusal or a failed test."""
-    load, tests = models.daily_refresh(_warehouse(spark, args), _replies(spark, args), args.today)
-    print(load)
-    return int(bool(load.refused) or not all(test.passed for test in tests))
+    load, tests = build.daily_refresh(_warehouse(spark, args), _replies(spark, args), args.today)
+    return max(_print_load(load), _print_tests(tests))
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the details and 30-day forecast of the given products, or without any store the forecast of all."""
     warehouse = _warehouse(spark, args)
     if args.ids:
-        forecasts.product_details(warehouse, args.ids).show(len(args.ids), truncate=False, vertical=True)
-        answers = forecasts.forecast_products(warehouse, args.ids).orderBy("request_id", "date")
+        forecast.product_details(warehouse, args.ids).show(len(args.ids), truncate=False, vertical=True)
+        answers = forecast.forecast_products(warehouse, args.ids).orderBy("request_id", "date")
         answers.drop("request_id").show(len(args.ids) * HORIZON_DAYS, truncate=False)
     else:
-        print(f"Stored {forecasts.store_forecasts(warehouse).count()} forecast rows")
+        print(f"Stored {forecast.store_forecasts(warehouse).count()} forecast rows")
 
 
 def _backcast(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a separate target's history by a year of prices derived from one CSV batch."""
-    batch = handover.read_csv(spark, handover.current_export(spark, args.batch))
-    rates = read_path(spark, args.rates, "category_rates") if args.rates else default_rates(spark)
-    estimates.load_backcast(_warehouse(spark, args), batch, rates, args.noise, args.seed)
+    """Replace a separate target's history by a year of prices derived from one batch."""
+    estimate.load_backcast(_warehouse(spark, args), _batch(spark, args), _rates(spark, args), args.noise, args.seed)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add estimated prices for the missing days of a batch's products that are too short to forecast."""
+    added = estimate.backfill(_warehouse(spark, args), _batch(spark, args), _rates(spark, args))
+    print(f"Added {added.count()} estimated rows")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the history as one folder without exact copies."""
-    print(f"The history now has {history.compact(_warehouse(spark, args)).count()} rows")
+    print(f"The history now has {append.compact(_warehouse(spark, args)).count()} rows")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over the files that have landed since it last ran, or keep it running."""
+    job, dataset = STREAMS[args.job]
+    job(_warehouse(spark, args), stream_dataset(spark, args.data_dir, dataset), args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query, and print its first rows or store all of them."""
+    result = QUERIES[args.name].run(spark, args.data_dir)
+    if args.to:
+        result.write.parquet(args.to)
+    else:
+        result.show()
+
+
+def _input_options(*formats: str) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("input", help="file, folder or pattern")
+    options.add_argument("--format", choices=formats, default=formats[0], help="default: %(default)s")
+    return options
 
 
 def _parser() -> argparse.ArgumentParser:
-    target = argparse.ArgumentParser(add_help=False)
+    replies, rows = _input_options("json", "parquet"), _input_options("csv", "export", "parquet")
+    target, day, rates = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     target.add_argument("--root", required=True, help="folder that holds all targets")
     target.add_argument("--target", default="dev", help="target environment (default: %(default)s)")
     target.add_argument("--table", default="raw_products", help="name of the history table (default: %(default)s)")
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("input", help="landed file, folder or pattern")
-    source.add_argument("--parquet", action="store_true", help="the input is Parquet with one row per reply or file")
-    day = argparse.ArgumentParser(add_help=False)
     day.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today in UTC")
+    rates.add_argument("--rates", help="Parquet table of category and yearly_rate")
 
     parser = argparse.ArgumentParser(prog="pricetide", description="Load, check, model and forecast a price history.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -119,21 +186,29 @@ def _parser() -> argparse.ArgumentParser:
     download = command("download", _download)
     download.add_argument("urls", nargs="+", metavar="url")
     download.add_argument("--to", required=True, help="Parquet folder to append the replies to")
-    export = command("fetch", _fetch, source)
+    export = command("fetch", _fetch, replies)
     export.add_argument("--valid", required=True, help="folder for the CSV export")
     export.add_argument("--invalid", required=True, help="folder for the quarantine")
-    command("ingest", _ingest, source, target)
-    command("load", _load, source, target)
+    command("ingest", _ingest, rows, target)
+    command("load", _load, replies, target)
+    command("adopt", _adopt, target).add_argument("path")
     command("models", _models, target, day)
     command("test", _test, target)
-    command("refresh", _refresh, source, target, day)
+    command("refresh", _refresh, replies, target, day)
     command("forecast", _forecast, target).add_argument("ids", nargs="*", type=int, metavar="product_id")
-    backcast = command("backcast", _backcast, target)
-    backcast.add_argument("batch", help="CSV file or export that holds one batch")
-    backcast.add_argument("--rates", help="Parquet table of category and yearly_rate")
+    backcast = command("backcast", _backcast, rows, target, rates)
     backcast.add_argument("--noise", type=float, default=DAILY_NOISE, help="largest daily noise (default: %(default)s)")
     backcast.add_argument("--seed", type=int, default=0)
+    command("backfill", _backfill, rows, target, rates)
     command("compact", _compact, target)
+    stream = command("stream", _stream, target)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--every", help="keep running, with a micro-batch this often, such as '1 hour'")
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("--to", help="new Parquet folder for the result")
+    for reads_datasets in (stream, query):
+        reads_datasets.add_argument("data_dir", help="folder with one <name>.parquet per dataset")
     return parser
 
 

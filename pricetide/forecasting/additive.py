@@ -1,143 +1,132 @@
-"""The learned forecast: a piecewise-linear trend plus weekly and yearly cycles, one model per product.
+"""The learned forecast: a piecewise-linear trend plus weekly and yearly cycles, one model per packed series.
 
-The model follows Taylor and Letham, "Forecasting at Scale" (2018). Fitting turns a series into a row of
-coefficients. Everything after that is a column expression, so stored models score rows without Python.
+The model follows Taylor and Letham, "Forecasting at Scale" (2018). A fit is a column expression that gives a
+model's values on chosen days, or its coefficients. Stored coefficients score new rows without Python.
 """
 
 import math
-from functools import reduce
-from operator import add
+from collections.abc import Sequence
 from statistics import NormalDist
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import solvers
-from pricetide.forecasting.series import HORIZON_DAYS, packed
+from pricetide.forecasting.series import HORIZON_DAYS, at_least, first_day, future_days, last_day, pack
 from pricetide.functions.times import date_of
 from pricetide.operators.lookups import only_requested
-from pricetide.operators.models import MIN_SERIES_DAYS, by_product
+from pricetide.operators.models import by_product
 from pricetide.operators.skew import salted_join
+from pricetide.schemas import ddl
 
-# Prior scales. A larger one lets the trend bend more freely or the cycles swing wider; 0 turns the cycles off.
-BEND_SCALE = 0.05
-SEASON_SCALE = 10.0
 
-# `level` is the trend on the first of `days`. Its `slope` per day changes by `bends` on `bend_days`. `weekly` and
-# `yearly` hold sine and then cosine coefficients, or nothing for a series too short to have that cycle.
-_FITTED = {
+class Setting(NamedTuple):
+    """Prior scales. A larger one lets the trend bend more freely or the cycles swing wider; 0 turns the cycles off."""
+
+    bend_scale: float = 0.05
+    season_scale: float = 10.0
+
+
+DEFAULT_SETTING = Setting()
+
+# `level` is the trend on a series' first day. Its `slope` per day changes by `bends` on `bend_days`. The terms of
+# a cycle are its sine and then its cosine coefficients, or nothing for a series too short to have that cycle.
+COEFFICIENTS = {
     "level": "double",
     "slope": "double",
     "bend_days": "array<int>",
     "bends": "array<double>",
-    "weekly": "array<double>",
-    "yearly": "array<double>",
+    "weekly_terms": "array<double>",
+    "yearly_terms": "array<double>",
     "rmse": "double",
 }
-MODEL = {"product_id": "bigint", "days": "array<int>"} | _FITTED
-
-
-def fit_packed(
-    products: DataFrame, bend_scale: Column | float = BEND_SCALE, season_scale: Column | float = SEASON_SCALE
-) -> DataFrame:
-    """Add a model's columns to each row of packed series. The scales may differ from row to row."""
-    fit = F.arrow_udf(solvers.additive_models, ", ".join(f"{name} {kind}" for name, kind in _FITTED.items()))
-    model = fit("days", "prices", F.lit(bend_scale).cast("double"), F.lit(season_scale).cast("double"))
-    return products.withColumn("model", model).select(*products.columns, "model.*")
+PARTS = ("trend", "weekly", "yearly", "forecasted_price")
+MODEL = {"product_id": "bigint", "days": "array<int>"} | COEFFICIENTS
+_FIELDS = COEFFICIENTS | dict.fromkeys(PARTS, "array<double>")
 
 
-def fit_models(series: DataFrame, bend_scale: float = BEND_SCALE, season_scale: float = SEASON_SCALE) -> DataFrame:
-    """One model for every series of two or more days."""
-    return fit_packed(packed(series), bend_scale, season_scale)
+def settings_column(settings: Sequence[Setting]) -> Column:
+    """Settings in the shape that `fits` takes."""
+    return F.lit([[float(scale) for scale in setting] for setting in settings])
 
 
-def _first_day() -> Column:
-    return F.element_at("days", 1)
+def fits(fields: Sequence[str], at: Column, settings: Column, first_days: Column | None = None) -> Column:
+    """An array with one fit of the row's packed series per setting; null if it has fewer than two days.
 
+    A fit is a struct of `fields`: any of the `COEFFICIENTS`, and any of the `PARTS` as an array of its values on
+    the days `at`. If `first_days` is given, only that many days are learned from.
+    """
+    wanted = {name: _FIELDS[name] for name in fields}
 
-def last_day() -> Column:
-    """The last day of a packed series or model."""
-    return F.element_at("days", -1)
+    @F.arrow_udf(f"array<struct<{ddl(wanted)}>>")
+    def fit_series(days: pa.Array, prices: pa.Array, at: pa.Array, settings: pa.Array) -> pa.Array:
+        return solvers.additive_fits([*wanted], days, prices, at, settings)
 
+    series = (name if first_days is None else F.slice(name, 1, first_days) for name in ("days", "prices"))
+    return fit_series(*series, at, settings)
 
-def future_days(days: int = HORIZON_DAYS) -> Column:
-    """The array of the `days` days after a model's last one."""
-    return F.sequence(last_day() + 1, last_day() + days)
 
+def fit(fields: Sequence[str], at: Column, setting: Setting, first_days: Column | None = None) -> Column:
+    """The fit for one setting."""
+    return fits(fields, at, settings_column([setting]), first_days)[0]
 
-def predict(models: DataFrame, points: Column, *kept: str | Column) -> DataFrame:
-    """Evaluate each model at an array of `points`, structs with a `day`: one row per point, or one of nulls.
 
-    Rows have the `kept` columns, the points' fields, `date`, `trend`, `weekly`, `yearly` and `forecasted_price`.
-    """
-    day = F.col("day")
-    curve = F.struct(
-        "level",
-        "slope",
-        _first_day().alias("start"),
-        F.filter(F.arrays_zip("bend_days", "bends"), lambda bend: bend["bends"] != 0).alias("bends"),
-        "weekly",
-        "yearly",
-    )
-    trend = F.aggregate(
-        "curve.bends",
-        F.col("curve.level") + F.col("curve.slope") * (day - F.col("curve.start")),
-        lambda total, bend: total + bend["bends"] * F.greatest(day - bend["bend_days"], F.lit(0)),
-    )
-    return (
-        models.select(*kept, curve.alias("curve"), points.alias("points"))
-        .select("*", F.inline_outer("points"))
-        .withColumns(
-            {
-                "date": F.date_from_unix_date(day),
-                "trend": trend,
-                "weekly": _cycle(F.col("curve.weekly"), solvers.WEEKLY, day),
-                "yearly": _cycle(F.col("curve.yearly"), solvers.YEARLY, day),
-            }
-        )
-        .withColumn("forecasted_price", F.col("trend") + F.col("weekly") + F.col("yearly"))
-        .drop("curve", "points")
-    )
-
-
-def _cycle(coefficients: Column, season: solvers.Season, day: Column) -> Column:
-    angle = F.pmod(day, F.lit(season.period)) * (2 * math.pi / season.period)
-    terms = (
-        coefficients[k] * F.sin(angle * (k + 1)) + coefficients[season.order + k] * F.cos(angle * (k + 1))
-        for k in range(season.order)
-    )
-    return F.when(F.size(coefficients) > 0, reduce(add, terms)).otherwise(0.0)
+def by_day(rows: DataFrame, days: Column, **arrays: str) -> DataFrame:
+    """One row for each of the `days`, with its `date` and its value from each array. Arrays may end early."""
+    points = F.arrays_zip(days.alias("day"), *(F.col(array).alias(name) for name, array in arrays.items()))
+    return rows.select("*", F.inline_outer(points)).withColumn("date", F.date_from_unix_date("day"))
 
 
-def forecast(models: DataFrame, *kept: str | Column, days: int = HORIZON_DAYS) -> DataFrame:
-    """Freshly fitted models on their own days, with `y`, and on the `days` that follow, where `is_future`."""
-    points = F.arrays_zip(F.concat("days", future_days(days)).alias("day"), F.col("prices").alias("y"))
-    return predict(models, points, "product_id", *kept).withColumn("is_future", F.col("y").isNull())
+def forecast(
+    packed: DataFrame,
+    parts: Sequence[str] = ("forecasted_price",),
+    setting: Setting = DEFAULT_SETTING,
+    days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """The `parts` of each model on the days of its series, and on the `days` that follow, where `is_future`."""
+    at = F.concat("days", future_days(days))
+    fitted = at_least(packed).withColumns({"fit": fit(parts, at, setting), "last": last_day()})
+    rows = by_day(fitted, at, **{part: f"fit.{part}" for part in parts})
+    return rows.select("product_id", "date", (F.col("day") > F.col("last")).alias("is_future"), *parts)
 
 
-def forecast_intervals(models: DataFrame, coverage: float = 0.8, days: int = HORIZON_DAYS) -> DataFrame:
-    """The forecast with a band around it that should hold the share `coverage` of prices.
+def forecast_intervals(
+    packed: DataFrame, coverage: float = 0.8, setting: Setting = DEFAULT_SETTING, days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The prices `y` and the forecast, with a band around it that should hold the share `coverage` of prices.
 
     The band allows for the fit's scatter and, in the future, for a trend that goes on bending as often and as
     much as before. Bends of mean size b at a daily rate r add the variance 2 r b^2 h^3 / 3 after h days.
     """
-    total_bend = F.aggregate("bends", F.lit(0.0), lambda total, bend: total + F.abs(bend))
-    drift = F.try_divide(2 / 3 * total_bend**2, F.size("bends") * (last_day() - _first_day()))
-    rows = forecast(models, "rmse", F.coalesce(drift, F.lit(0.0)).alias("drift"), last_day().alias("last"), days=days)
+    at = F.concat("days", future_days(days))
+    total_bend = F.aggregate("fit.bends", F.lit(0.0), lambda total, bend: total + F.abs(bend))
+    drift = F.try_divide(2 / 3 * total_bend**2, F.size("fit.bends") * (last_day() - first_day()))
+    fitted = (
+        at_least(packed)
+        .withColumn("fit", fit(["bends", "rmse", "forecasted_price"], at, setting))
+        .withColumns({"scatter": F.col("fit.rmse") ** 2, "drift": F.coalesce(drift, F.lit(0.0)), "last": last_day()})
+    )
     ahead = F.greatest(F.col("day") - F.col("last"), F.lit(0))
-    reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(F.col("rmse") ** 2 + F.col("drift") * ahead**3)
+    reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(F.col("scatter") + F.col("drift") * ahead**3)
     price = F.col("forecasted_price")
-    return rows.select(
+    return by_day(fitted, at, y="prices", forecasted_price="fit.forecasted_price").select(
         "product_id", "date", "y", price, (price - reach).alias("lower_price"), (price + reach).alias("upper_price")
     )
 
 
-def trend_changepoints(series: DataFrame, bend_scale: float = BEND_SCALE, min_days: int = 30) -> DataFrame:
+def trend_changepoints(
+    packed: DataFrame, bend_scale: float = DEFAULT_SETTING.bend_scale, min_days: int = 30
+) -> DataFrame:
     """Each series with its trend alone, the days on which that may bend, and how much it does in price per day."""
-    models = fit_packed(packed(series, min_days), bend_scale, season_scale=0.0)
-    points = F.arrays_zip(F.col("days").alias("day"), F.col("prices").alias("y"))
+    fitted = (
+        at_least(packed, min_days)
+        .withColumn("fit", fit(["bend_days", "bends", "trend"], F.col("days"), Setting(bend_scale, season_scale=0.0)))
+        .withColumn("bend_on", F.map_from_arrays("fit.bend_days", "fit.bends"))
+    )
     bend = F.try_element_at("bend_on", "day")
-    return predict(models, points, "product_id", F.map_from_arrays("bend_days", "bends").alias("bend_on")).select(
+    return by_day(fitted, F.col("days"), y="prices", trend="fit.trend").select(
         "product_id",
         F.col("date").alias("ds"),
         "y",
@@ -147,18 +136,40 @@ def trend_changepoints(series: DataFrame, bend_scale: float = BEND_SCALE, min_da
     )
 
 
+def fit_models(packed: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
+    """One row of `MODEL` columns for every series of two or more days."""
+    model = fit([*COEFFICIENTS], F.array(last_day()), setting)
+    return at_least(packed).withColumn("model", model).select("product_id", "days", "model.*")
+
+
+def model_price(day: Column) -> Column:
+    """The price that a row of `MODEL` columns expects on a day."""
+    trend = F.aggregate(
+        F.arrays_zip("bend_days", "bends"),
+        F.col("level") + F.col("slope") * (day - first_day()),
+        lambda total, bend: total + bend["bends"] * F.greatest(day - bend["bend_days"], F.lit(0)),
+    )
+    return trend + _cycle("weekly_terms", solvers.WEEKLY, day) + _cycle("yearly_terms", solvers.YEARLY, day)
+
+
+def _cycle(terms: str, season: solvers.Season, day: Column) -> Column:
+    def wave(size: Column, place: Column) -> Column:
+        angle = day * (2 * math.pi / season.period) * (place % season.order + 1)
+        return size * F.when(place < season.order, F.sin(angle)).otherwise(F.cos(angle))
+
+    return F.aggregate(F.transform(terms, wave), F.lit(0.0), lambda total, value: total + value)
+
+
 def score_batch(batch: DataFrame, models: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """Compare each batch price with what its product's model expects, if the model covers that date."""
-    day = F.unix_date("ds")
+    day, expected = F.unix_date("ds"), F.col("expected_price")
     covered = F.array_contains("days", day) | day.between(last_day() + 1, last_day() + days)
     rows = by_product(batch).select("product_id", date_of("loaded_at").alias("ds"), "price")
-    points = F.when(covered, F.array(F.struct(day.alias("day"))))
-    expected = F.col("forecasted_price")
-    return predict(rows.join(models, "product_id", "left"), points, *rows.columns).select(
-        *rows.columns,
-        F.col("date").isNotNull().alias("scored"),
-        expected.alias("expected_price"),
-        (F.col("price").cast("double") - expected).alias("deviation"),
+    deviation = (F.col("price").cast("double") - expected).alias("deviation")
+    return (
+        rows.join(models, "product_id", "left")
+        .withColumn("expected_price", F.when(covered, model_price(day)))
+        .select(*rows.columns, expected.isNotNull().alias("scored"), expected, deviation)
     )
 
 
@@ -168,18 +179,19 @@ def answer_requests(series: DataFrame, latest: DataFrame, requests: DataFrame, d
     Only requested products are fitted, each once however often it was asked for.
     """
     requests = requests.select("request_id", "product_id")
-    long_enough = F.size("days") >= MIN_SERIES_DAYS
-    # A one-day series is fitted as a flat two-day one and never evaluated. That spares a second pass to find it.
-    products = packed(only_requested(series, requests), min_days=1).select(
-        "product_id",
-        F.when(long_enough, "forecast").otherwise("too_short").alias("outcome"),
-        F.when(long_enough, F.col("days")).otherwise(F.concat("days", future_days(1))).alias("days"),
-        F.when(long_enough, F.col("prices")).otherwise(F.concat("prices", "prices")).alias("prices"),
+    has_fit = F.col("fit").isNotNull()
+    forecasts = (
+        pack(only_requested(series, requests))
+        .withColumn("fit", fit(["forecasted_price"], future_days(days), DEFAULT_SETTING))
+        .select(
+            "product_id",
+            "fit",
+            F.when(has_fit, "forecast").otherwise("too_short").alias("outcome"),
+            F.when(has_fit, future_days(days)).alias("future"),
+        )
     )
-    details = latest.select("product_id", "title", "price")
-    answers = details.join(fit_packed(products).drop("prices"), "product_id", "left")
+    answers = latest.select("product_id", "title", "price").join(forecasts, "product_id", "left")
     answered = salted_join(requests, answers, ["product_id"], "left").fillna("no_history", "outcome")
-    points = F.when(F.col("outcome") == "forecast", F.arrays_zip(future_days(days).alias("day")))
-    return predict(answered, points, "request_id", "outcome", *details.columns).select(
+    return by_day(answered, F.col("future"), forecasted_price="fit.forecasted_price").select(
         "request_id", "date", "product_id", "outcome", "title", "price", "forecasted_price"
     )

@@ -1,27 +1,28 @@
 """Judge forecasts on days that their models never saw, and choose settings by the result."""
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.forecasting.additive import BEND_SCALE, SEASON_SCALE, fit_packed, future_days, last_day, predict
+from pricetide.forecasting.additive import DEFAULT_SETTING, Setting, by_day, fit, fits, settings_column
 from pricetide.forecasting.lines import RELATIVE_DUST
-from pricetide.forecasting.series import HORIZON_DAYS, packed
+from pricetide.forecasting.series import HORIZON_DAYS, at_least, future_days, last_day
 from pricetide.functions.money import zero_below
+from pricetide.functions.once import once
 from pricetide.operators.models import Day
 
 MIN_TRAINING_DAYS = 14
 
-# Pairs of bend scale and season scale. The first is the default and wins ties.
-SETTINGS = tuple(product((BEND_SCALE, 0.005, 0.5), (SEASON_SCALE, 0.001)))
+# The first setting is the default and wins ties.
+SETTINGS = tuple(Setting(bend, swing) for bend in (0.05, 0.005, 0.5) for swing in (10.0, 0.001))
 
 
 def rolling_backtest(series: DataFrame, today: Day, days_back: Sequence[int] = (90, 60, 30)) -> DataFrame:
     """From each origin, `days_back` before today, the 30-day error of a straight trend and of the last price."""
     x, y = F.col("x"), F.col("y")
-    training_y = F.when(x <= 0, y)
+    training_x, training_y = F.when(x <= 0, x), F.when(x <= 0, y)
+    slope = F.regr_slope(training_y, x)
 
     def mean_error(level: Column, slope: Column | int) -> Column:
         total = F.aggregate("test", F.lit(0.0), lambda so_far, at: so_far + F.abs(at["y"] - level - slope * at["x"]))
@@ -34,9 +35,9 @@ def rolling_backtest(series: DataFrame, today: Day, days_back: Sequence[int] = (
         .groupBy("product_id", "origin")
         .agg(
             F.count(training_y).alias("n_train"),
-            F.regr_slope(training_y, x).alias("slope"),
-            F.regr_intercept(training_y, x).alias("level"),
-            F.max_by(y, F.when(x <= 0, x)).alias("last_y"),
+            slope.alias("slope"),
+            (F.avg(training_y) - slope * F.avg(training_x)).alias("level"),
+            F.max_by(y, training_x).alias("last_y"),
             F.collect_list(F.when(x.between(1, HORIZON_DAYS), F.struct(x, y))).alias("test"),
             F.max(y).alias("top"),
         )
@@ -52,59 +53,66 @@ def rolling_backtest(series: DataFrame, today: Day, days_back: Sequence[int] = (
     )
 
 
-def _held_out(products: DataFrame, cutoff: Column, *kept: str, scales: Sequence[Column] = ()) -> DataFrame:
-    """Fit packed series up to the day `cutoff` and predict their days in the horizon after it."""
-    known, last = F.col("known"), F.col("cutoff")
-    points = F.arrays_zip(F.col("days").alias("day"), F.col("prices").alias("y"))
-    training = (
-        products.withColumn("cutoff", cutoff)
-        .where(F.get("days", MIN_TRAINING_DAYS - 1) <= last)
-        .withColumn("known", F.size(F.filter("days", lambda day: day <= last)))
-        .withColumn("test", F.filter(F.slice(points, known + 1, HORIZON_DAYS), lambda p: p["day"] <= last + HORIZON_DAYS))
-        .withColumns({name: F.slice(name, 1, known) for name in ("days", "prices")})
+def _with_split(packed: DataFrame, days_back: int) -> DataFrame:
+    """Cut packed series after the day `cutoff`, `days_back` before their last.
+
+    Adds how many days are `known` by then, and the `test_days` and `test_prices` of the 30 days that follow. These
+    three are null if either side has too few days.
+    """
+    known, tested = F.col("known"), F.col("tested")
+    usable = (known >= MIN_TRAINING_DAYS) & (tested > 0)
+    counts = {
+        "known": F.size(F.filter("days", lambda day: day <= F.col("cutoff"))),
+        "tested": F.size(F.filter("days", lambda day: (day - F.col("cutoff")).between(1, HORIZON_DAYS))),
+    }
+    return (
+        packed.withColumn("cutoff", once(last_day() - days_back))
+        .withColumns(counts)
+        .withColumn("known", F.when(usable, known))
+        .withColumns({f"test_{name}": F.slice(name, known + 1, tested) for name in ("days", "prices")})
     )
-    return predict(fit_packed(training, *scales), F.col("test"), "product_id", "cutoff", *kept)
 
 
-def holdout(series: DataFrame) -> DataFrame:
+def holdout(packed: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """The learned forecast for each series' last 30 days, from a model fitted to the days before them."""
+    fitted = (
+        _with_split(packed, HORIZON_DAYS)
+        .where(F.col("known").isNotNull())
+        .withColumn("fit", fit(["forecasted_price"], F.col("test_days"), setting, F.col("known")))
+    )
     horizon = (F.col("day") - F.col("cutoff")).alias("horizon")
-    rows = _held_out(packed(series), last_day() - HORIZON_DAYS)
+    rows = by_day(fitted, F.col("test_days"), y="test_prices", forecasted_price="fit.forecasted_price")
     return rows.select("product_id", F.col("date").alias("ds"), horizon, "y", "forecasted_price")
 
 
-def tuned_forecast(series: DataFrame, settings: Sequence[tuple[float, float]] = SETTINGS, folds: int = 3) -> DataFrame:
-    """A 30-day forecast per product with the settings that did best over its last `folds` periods of 30 days.
+def tuned_forecast(packed: DataFrame, settings: Sequence[Setting] = SETTINGS, folds: int = 3) -> DataFrame:
+    """A 30-day forecast per product with the setting that did best over its last `folds` periods of 30 days.
 
     Rows show the winning scales and their mean absolute error over `validation_days`. A series too short to
-    validate keeps the first settings and has no error.
+    validate keeps the first setting and has no error. A product stays in one row throughout, so nothing is shuffled.
     """
-    grid = F.array(*(F.struct(F.lit(bend).alias("bend_scale"), F.lit(swing).alias("season_scale")) for bend, swing in settings))
-    scales = F.col("bend_scale"), F.col("season_scale")
-    # Spark sizes partitions by bytes, which would leave cores idle when each series is fitted this many times.
-    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    products = packed(series).repartition(partitions, "product_id")
-    trials = (
-        products.select("*", F.posexplode(grid).alias("preference", "setting"))
-        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
-        .select("*", "setting.*")
-    )
-    cutoff = last_day() - HORIZON_DAYS * F.col("fold")
-    error = F.round(F.avg(F.abs(F.col("forecasted_price") - F.col("y"))), 6)
-    best_first = Window.partitionBy("product_id").orderBy("validation_mae", "preference")
-    winners = (
-        _held_out(trials, cutoff, "preference", scales=scales)
-        .groupBy("product_id", "preference")
-        .agg(error.alias("validation_mae"), F.count("y").alias("validation_days"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-    )
+
+    def add_errors(so_far: Column, trial: Column) -> Column:
+        misses = F.zip_with(trial["forecasted_price"], "test_prices", lambda forecast, price: F.abs(forecast - price))
+        return F.coalesce(F.aggregate(misses, so_far, lambda total, miss: total + miss), so_far)
+
+    grid = settings_column(settings)
+    products = at_least(packed).withColumns({"errors": F.lit([0.0] * len(settings)), "validation_days": F.lit(0)})
+    for fold in range(1, folds + 1):
+        products = (
+            _with_split(products, fold * HORIZON_DAYS)
+            .withColumn("trials", fits(["forecasted_price"], F.col("test_days"), grid, F.col("known")))
+            .withColumn("errors", F.zip_with("errors", F.coalesce("trials", F.array()), add_errors))
+            .withColumn("validation_days", F.col("validation_days") + F.coalesce(F.array_size("test_days"), F.lit(0)))
+        )
+    # Rounding keeps floating-point dust from choosing between settings that do equally well.
+    maes = F.transform("errors", lambda total: F.round(F.try_divide(total, "validation_days"), 6))
+    best = F.coalesce(F.array_position("maes", F.array_min("maes")).cast("int"), F.lit(1))
     chosen = (
-        products.join(winners, "product_id", "left")
-        .fillna(0, ["preference", "validation_days"])
-        .withColumn("setting", grid[F.col("preference")])
-        .select("*", "setting.*")
+        products.withColumn("maes", maes)
+        .withColumns({"setting": F.element_at(grid, best), "validation_mae": F.array_min("maes")})
+        .withColumn("fit", fits(["forecasted_price"], future_days(), F.array("setting"))[0])
     )
-    shown = ("bend_scale", "season_scale", "validation_mae", "validation_days")
-    rows = predict(fit_packed(chosen, *scales), F.arrays_zip(future_days().alias("day")), "product_id", *shown)
-    return rows.select("product_id", "date", "forecasted_price", *shown)
+    scales = (F.col("setting")[place].alias(name) for place, name in enumerate(Setting._fields))
+    rows = by_day(chosen, future_days(), forecasted_price="fit.forecasted_price")
+    return rows.select("product_id", "date", "forecasted_price", *scales, "validation_mae", "validation_days")

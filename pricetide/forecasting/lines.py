@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import solvers
-from pricetide.forecasting.series import HORIZON_DAYS, packed, with_future_dates, with_last_day
+from pricetide.forecasting.series import HORIZON_DAYS, at_least, last_day, with_future_dates
 from pricetide.functions.money import zero_below
-from pricetide.functions.times import date_of
-from pricetide.operators.categories import with_yearly_rate
-from pricetide.operators.models import MIN_ROWS, MIN_SERIES_DAYS, Day, by_product, is_active, mean_price, newest_through
-from pricetide.operators.skew import middle_values
+from pricetide.operators.models import MIN_SERIES_DAYS, Day, mean_price, qualifies
 
 # Results smaller than these, in price units or as a share of the series' greatest price, are given as 0.
 ABSOLUTE_DUST = 1e-9
@@ -30,50 +27,41 @@ MONTHLY_MOMENTS = {
 }
 
 
-def _with_x(series: DataFrame) -> DataFrame:
-    """Count days from the series' last one, which makes the intercept the level and keeps the sums small."""
-    return with_last_day(series).withColumn("x", F.datediff("ds", "last_ds"))
-
-
 def fit_lines(series: DataFrame, *extra: Column) -> DataFrame:
     """The least-squares line of every series of two or more days, with any `extra` aggregates of the series."""
-    line = F.regr_slope("y", "x").alias("slope_per_day"), F.regr_intercept("y", "x").alias("level")
+    x = F.unix_date("ds")
+    slope = F.regr_slope("y", x)
+    line = slope.alias("slope_per_day"), (F.avg("y") + slope * (F.max(x) - F.avg(x))).alias("level")
     return (
-        _with_x(series)
-        .groupBy("product_id")
+        series.groupBy("product_id")
         .agg(F.count("*").alias("n_days"), F.max("ds").alias("last_ds"), *line, *extra)
         .where(F.col("n_days") >= MIN_SERIES_DAYS)
     )
 
 
-def _line_at(x: Column) -> Column:
-    return F.col("level") + F.col("slope_per_day") * x
+def _line_at(days_after_last: Column) -> Column:
+    return F.col("level") + F.col("slope_per_day") * days_after_last
 
 
 def trend_fit(series: DataFrame) -> DataFrame:
     """Each series' least-squares line and the root of its mean squared residual."""
     # The residuals are summed one by one: the shortcut through variances loses them when the fit is close.
-    product = Window.partitionBy("product_id")
-    line = {"slope_per_day": F.regr_slope("y", "x").over(product), "level": F.regr_intercept("y", "x").over(product)}
-    residual = F.col("y") - _line_at(F.col("x"))
-    cleaned = (zero_below(F.col(name), RELATIVE_DUST * F.col("top")).alias(name) for name in (*line, "rmse"))
-    return (
-        _with_x(series)
-        .withColumns(line)
-        .groupBy("product_id", "last_ds", *line)
-        .agg(F.count("*").alias("n_days"), F.sqrt(F.avg(residual * residual)).alias("rmse"), F.max("y").alias("top"))
-        .where(F.col("n_days") >= MIN_SERIES_DAYS)
-        .select("product_id", "n_days", "last_ds", *cleaned)
-    )
+    product, x, y = Window.partitionBy("product_id"), F.unix_date("ds"), F.col("y")
+    residual = y - F.avg(y).over(product) - F.regr_slope(y, x).over(product) * (x - F.avg(x).over(product))
+    rmse = F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse")
+    lines = fit_lines(series.withColumn("residual", residual), rmse, (RELATIVE_DUST * F.max(y)).alias("dust"))
+    cleaned = (zero_below(F.col(name), F.col("dust")).alias(name) for name in ("slope_per_day", "level", "rmse"))
+    return lines.select("product_id", "n_days", "last_ds", *cleaned)
 
 
-def robust_trend_fit(series: DataFrame) -> DataFrame:
-    """Each series' line of least mean absolute error, which a few wildly wrong prices cannot drag away."""
+def robust_trend_fit(packed: DataFrame) -> DataFrame:
+    """Each packed series' line of least mean absolute error, which a few wildly wrong prices cannot drag away."""
     fit = F.arrow_udf(solvers.robust_lines, "slope_per_day double, level double, mean_abs_error double")
-    return packed(series).withColumn("line", fit("days", "prices")).select(
+    fitted = at_least(packed).withColumn("line", fit("days", "prices"))
+    return fitted.select(
         "product_id",
         F.size("days").cast("bigint").alias("n_days"),
-        F.date_from_unix_date(F.element_at("days", -1)).alias("last_ds"),
+        F.date_from_unix_date(last_day()).alias("last_ds"),
         "line.slope_per_day",
         "line.level",
         zero_below(F.col("line.mean_abs_error"), RELATIVE_DUST * F.array_max("prices")).alias("mean_abs_error"),
@@ -103,7 +91,8 @@ def monthly_moments(daily_totals: DataFrame) -> DataFrame:
 def lines_from_moments(moments: DataFrame, today: Day) -> DataFrame:
     """The same lines as `fit_lines` gives for the products that qualify for a forecast, from monthly sums alone."""
     product, n = Window.partitionBy("product_id"), F.col("n_days")
-    means = {axis: F.try_divide(F.sum(n * F.col(f"mean_{axis}")).over(product), F.sum(n).over(product)) for axis in "xy"}
+    n_days = F.sum(n).over(product)
+    means = {axis: F.try_divide(F.sum(n * F.col(f"mean_{axis}")).over(product), n_days) for axis in "xy"}
     dx, dy = (F.col(f"mean_{axis}") - F.col(axis) for axis in "xy")
     slope = F.try_divide(F.sum(F.col("sxy") + n * dx * dy), F.sum(F.col("sxx") + n * dx * dx))
     return (
@@ -116,7 +105,7 @@ def lines_from_moments(moments: DataFrame, today: Day) -> DataFrame:
             F.max("last_ds").alias("last_ds"),
             slope.alias("slope_per_day"),
         )
-        .where((F.col("n_rows") >= MIN_ROWS) & is_active(F.col("last_seen"), today) & (n >= MIN_SERIES_DAYS))
+        .where(qualifies(F.col("n_rows"), F.col("last_seen"), today) & (n >= MIN_SERIES_DAYS))
         .withColumn("level", F.col("y") + F.col("slope_per_day") * (F.unix_date("last_ds") - F.col("x")))
         .select("product_id", "n_days", "last_ds", "slope_per_day", "level")
     )
@@ -133,40 +122,12 @@ def weekday_forecast(series: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
 
     A weekday's mean residual is its mean price minus the line at its mean date, so one aggregate gives it all.
     """
+    x = F.unix_date("ds")
     on_weekday = [F.weekday("ds") == weekday for weekday in range(7)]
-    centres = (F.struct(*(F.avg(F.when(on, F.col(axis))).alias(axis) for axis in "xy")) for on in on_weekday)
-    lines = fit_lines(series, (-F.min("x")).alias("span"), F.array(*centres).alias("centres"))
+    centres = (F.struct(F.avg(F.when(on, x)).alias("x"), F.avg(F.when(on, F.col("y"))).alias("y")) for on in on_weekday)
+    lines = fit_lines(series, (F.max(x) - F.min(x)).alias("span"), F.array(*centres).alias("centres"))
     centre = F.col("centres")[F.weekday("date")]
-    effect = F.when(F.col("span") >= solvers.WEEKLY.min_span, centre["y"] - _line_at(centre["x"]))
-    price = zero_below(_line_at(F.col("horizon")) + F.coalesce(effect, F.lit(0.0)), ABSOLUTE_DUST)
+    mean_residual = centre["y"] - _line_at(centre["x"] - F.unix_date("last_ds"))
+    effect = F.coalesce(F.when(F.col("span") >= solvers.WEEKLY.min_span, mean_residual), F.lit(0.0))
+    price = zero_below(_line_at(F.col("horizon")) + effect, ABSOLUTE_DUST)
     return with_future_dates(lines, days).select("product_id", "date", "horizon", price.alias("forecasted_price"))
-
-
-def category_rate_estimates(series: DataFrame, categories: DataFrame, rates: DataFrame, min_days: int = 30) -> DataFrame:
-    """The median yearly price change of each category's products, beside the rate assumed for the category."""
-    product_rates = (
-        fit_lines(series)
-        .where((F.col("n_days") >= min_days) & (F.col("level") > 0))
-        .join(categories, "product_id")
-        .select("category", (365 * F.col("slope_per_day") / F.col("level")).alias("rate"))
-    )
-    medians = middle_values(product_rates, "category", "rate", band=F.floor(F.asinh(F.col("rate") * 1e3) * 1e3))
-    estimate = zero_below((F.col("lower") + F.col("upper")) / 2, ABSOLUTE_DUST)
-    estimates = medians.select("category", F.col("total").alias("products"), estimate.alias("estimated_rate"))
-    return with_yearly_rate(estimates, rates).withColumnRenamed("yearly_rate", "assumed_rate")
-
-
-def rate_forecast(history: DataFrame, rates: DataFrame, today: Day, days: int = HORIZON_DAYS) -> DataFrame:
-    """A fallback for active products with too few rows to fit: the last price, moving at its category's rate."""
-    positive = F.col("price") > 0
-    base = F.when(positive & F.col("loaded_at").isNotNull(), F.struct(*newest_through("category")))
-    short = (
-        by_product(history)
-        .groupBy("product_id")
-        .agg(F.count_if(positive).alias("n_rows"), F.max("loaded_at").alias("last_seen"), F.max(base).alias("base"))
-        .where((F.col("n_rows") < MIN_ROWS) & is_active(F.col("last_seen"), today) & F.col("base").isNotNull())
-        .select("product_id", "base.category", "base.price", date_of("base.loaded_at").alias("last_ds"))
-    )
-    price = (F.col("price") * (365 + F.col("yearly_rate") * F.col("horizon"))).cast("double") / 365
-    future = with_future_dates(with_yearly_rate(short, rates), days)
-    return future.select("product_id", "date", "horizon", price.alias("forecasted_price"))

@@ -1,12 +1,13 @@
 """Daily price series, the input of every forecast: at most one `y` per `product_id` and date `ds`.
 
-The calendar bounds the length of a series, so a series fits one task however often its product was loaded.
+A series is either such rows or, packed, one row with the ascending `days`, counted from 1970, and their `prices`.
+The calendar bounds its length, so a series fits one task however often its product was loaded.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.models import MIN_SERIES_DAYS, Day, forecast_input
+from pricetide.operators.models import MIN_SERIES_DAYS, Day, daily_totals, forecast_input, mean_price, qualifies
 
 HORIZON_DAYS = 30
 
@@ -21,9 +22,45 @@ def price_series(history: DataFrame, today: Day) -> DataFrame:
     return dated(forecast_input(history, today))
 
 
-def with_last_day(series: DataFrame) -> DataFrame:
-    """Add each series' `last_ds` to all of its rows."""
-    return series.withColumn("last_ds", F.max("ds").over(Window.partitionBy("product_id")))
+def pack(series: DataFrame) -> DataFrame:
+    """Series as one row per product."""
+    return _pack_if(series, F.lit(True))
+
+
+def packed_series(history: DataFrame, today: Day) -> DataFrame:
+    """The same as packing `price_series`, with products chosen and packed by one aggregate."""
+    days = daily_totals(history).select("product_id", "ds", "n_rows", mean_price())
+    return _pack_if(days, qualifies(F.sum("n_rows"), F.max("ds"), today))
+
+
+def _pack_if(days: DataFrame, wanted: Column) -> DataFrame:
+    point = F.when(F.col("ds").isNotNull() & F.col("y").isNotNull(), F.struct(F.unix_date("ds").alias("day"), "y"))
+    return (
+        days.groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"), wanted.alias("wanted"))
+        .where(F.col("wanted") & (F.size("points") > 0))
+        .select("product_id", F.col("points.day").alias("days"), F.col("points.y").alias("prices"))
+    )
+
+
+def at_least(packed: DataFrame, days: int = MIN_SERIES_DAYS) -> DataFrame:
+    """The packed series that have this many days."""
+    return packed.where(F.size("days") >= days)
+
+
+def first_day() -> Column:
+    """The first day of a packed series."""
+    return F.try_element_at("days", F.lit(1))
+
+
+def last_day() -> Column:
+    """The last day of a packed series."""
+    return F.try_element_at("days", F.lit(-1))
+
+
+def future_days(days: int = HORIZON_DAYS) -> Column:
+    """The array of the `days` days after the last of a packed series."""
+    return F.sequence(last_day() + 1, last_day() + days)
 
 
 def with_future_dates(products: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
@@ -34,26 +71,16 @@ def with_future_dates(products: DataFrame, days: int = HORIZON_DAYS) -> DataFram
 
 def forecast_calendar(series: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """Each series' own days at `horizon` 0, followed by the `days` dates after its last one, without `y`."""
-    reach = F.when(F.col("ds") == F.col("last_ds"), days).otherwise(0)
+    is_last = F.col("ds") == F.max("ds").over(Window.partitionBy("product_id"))
     horizon = F.col("horizon")
     return (
-        with_last_day(series)
-        .withColumn("horizon", F.explode(F.sequence(F.lit(0), reach)))
-        .select("product_id", F.date_add("ds", horizon).alias("ds"), F.when(horizon == 0, F.col("y")).alias("y"), horizon)
+        series.withColumn("reach", F.when(is_last, days).otherwise(0))
+        .withColumn("horizon", F.explode(F.sequence(F.lit(0), "reach")))
+        .withColumns({"ds": F.date_add("ds", horizon), "y": F.when(horizon == 0, F.col("y"))})
+        .drop("reach")
     )
 
 
 def too_short(series: DataFrame) -> DataFrame:
     """The products whose series has too few days to fit anything to."""
     return series.groupBy("product_id").agg(F.count("*").alias("n_days")).where(F.col("n_days") < MIN_SERIES_DAYS)
-
-
-def packed(series: DataFrame, min_days: int = MIN_SERIES_DAYS) -> DataFrame:
-    """One row per series of `min_days` or more: its ascending `days`, counted from 1970, and their `prices`."""
-    points = F.sort_array(F.collect_list(F.struct(F.unix_date("ds").alias("day"), "y")))
-    return (
-        series.groupBy("product_id")
-        .agg(points.alias("points"))
-        .where(F.size("points") >= min_days)
-        .select("product_id", F.col("points.day").alias("days"), F.col("points.y").alias("prices"))
-    )

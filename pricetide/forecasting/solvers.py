@@ -1,7 +1,8 @@
 """The two fits that SQL cannot state: a trend with penalised bends, and a line of least absolute error.
 
-Both run inside Spark tasks on Arrow batches that hold one daily series per row, and return only coefficients.
-Series of similar length are stacked into rectangular arrays, so numpy fits hundreds of products per call.
+Both run inside Spark tasks on Arrow batches that hold one daily series per row, as arrays of ascending days and
+their prices. Series of similar length are stacked into rectangular arrays, so numpy fits hundreds of products per
+call. A series of fewer than two days gives null.
 """
 
 import sys
@@ -29,13 +30,13 @@ MAX_BENDS = 25
 WEEKLY = Season(period=7.0, order=3, min_span=14)
 YEARLY = Season(period=365.25, order=10, min_span=730)
 
-_CELLS_PER_STACK = 32_768
+_CELLS_PER_STACK = 65_536
 _MAX_LASSO_STEPS = 1_000
 _SLOPE_BISECTIONS = 60
 
 
 class _Stack(NamedTuple):
-    """Series padded to one width. `rows` are their places in the batch, `seen` masks the padding."""
+    """Series of `n` days padded to one width. `rows` are their places in the batch, `seen` masks the padding."""
 
     rows: np.ndarray
     day: np.ndarray
@@ -44,98 +45,115 @@ class _Stack(NamedTuple):
     n: np.ndarray
 
 
-def additive_models(days: pa.Array, prices: pa.Array, bend_scale: pa.Array, season_scale: pa.Array) -> pa.Array:
-    """Fit trend, weekly and yearly terms to series of two or more ascending days. Results are in price units."""
-    scales = [scale.to_numpy()[:, None] for scale in (bend_scale, season_scale)]
-    return _fit_all(days, prices, lambda stack: _fit_additive(stack, *(scale[stack.rows] for scale in scales)))
+def additive_fits(fields: list[str], days: pa.Array, prices: pa.Array, at: pa.Array, settings: pa.Array) -> pa.Array:
+    """For each series, a list with the wanted `fields` of one fit per setting, evaluated on the days in `at`.
+
+    All rows must have equally many `settings`, each a pair of bend scale and season scale.
+    """
+    scales = settings.flatten().flatten().to_numpy().reshape(len(days), -1, 2)
+
+    def fit(stack: _Stack) -> pa.Array:
+        results = _fit_additive(stack, *_padded(at, stack.rows), scales[stack.rows])
+        fits = pa.StructArray.from_arrays([_to_arrow(*results[name]) for name in fields], fields)
+        return pa.ListArray.from_arrays(np.arange(0, len(fits) + 1, scales.shape[1]), fits)
+
+    return _fit_all(days, prices, fit)
 
 
 def robust_lines(days: pa.Array, prices: pa.Array) -> pa.Array:
-    """Fit the line of least mean absolute error to series of two or more ascending days."""
+    """The line of least mean absolute error through each series."""
     return _fit_all(days, prices, _fit_robust_line)
 
 
-def _fit_additive(stack: _Stack, bend_scale: np.ndarray, season_scale: np.ndarray) -> dict:
-    """The posterior mode under a Laplace prior on bends and a normal prior on waves, with time and y scaled to 1."""
-    span = stack.day[:, -1:] - stack.day[:, :1]
-    top = stack.y.max(1, keepdims=True)
-    t, y = (stack.day - stack.day[:, :1]) / span, stack.y / top
-    noise = _line_variance(t, y, stack)
-
+def _fit_additive(stack: _Stack, at: np.ndarray, wanted: np.ndarray, scales: np.ndarray) -> dict[str, tuple]:
+    """Results in price units by series and setting, each with the mask of the values that belong in its list."""
+    first, span = stack.day[:, :1, None], np.ptp(stack.day, axis=1)[:, None, None]
     place = np.arange(1, MAX_BENDS + 1) * (4 * stack.n // 5 - 1) // MAX_BENDS
-    is_candidate = np.diff(place, prepend=0, axis=1) > 0
-    hinges = np.maximum(t[..., None] - np.take_along_axis(t, place, 1)[:, None], 0) * is_candidate[:, None]
-    hinges_and_y = np.concatenate([hinges, y[..., None]], axis=-1) * stack.seen[..., None]
-
-    has_weekly, has_yearly = ((span >= season.min_span) & (season_scale > 0) for season in (WEEKLY, YEARLY))
-    waves = _waves(stack.day, WEEKLY, has_weekly), _waves(stack.day, YEARLY, has_yearly)
-    smooth = np.concatenate([np.stack([np.ones_like(t), t], axis=-1), *waves], axis=-1) * stack.seen[..., None]
-    weekly, yearly = np.split(np.arange(2, smooth.shape[-1]), [waves[0].shape[-1]])
-    ridge = np.zeros((len(t), smooth.shape[-1]))
-    ridge[:, 2:] = np.maximum(noise / np.where(season_scale > 0, season_scale, 1) ** 2, 1e-8)
-    coef, bends, variance = _penalised_fit(smooth, hinges_and_y, ridge, noise / bend_scale, stack.n)
+    is_candidate = np.diff(place, prepend=0)[:, None] > 0
+    bend_days = np.take_along_axis(stack.day, place, 1)[:, None]
 
-    # A cycle that is hardly stronger than noise would make it look gets a prior just as narrow, and a second fit.
-    cycles = [cycle for cycle in (weekly, yearly) if len(cycle)]
-    for cycle in cycles:
-        signal = (coef[:, cycle] ** 2).mean(1, keepdims=True) - 2 * variance / np.maximum(stack.n - 8, 1)
-        ridge[:, cycle] = np.maximum(ridge[:, cycle], variance / np.maximum(signal, 1e-18))
-    if cycles:
-        coef, bends, variance = _penalised_fit(smooth, hinges_and_y, ridge, noise / bend_scale, stack.n)
+    def terms(day: np.ndarray) -> list[np.ndarray]:
+        t = (day[..., None] - first) / span
+        cycles = (_waves(day, season, span.min()) for season in (WEEKLY, YEARLY))
+        hinges = np.maximum(t - np.where(is_candidate, (bend_days - first) / span, np.inf), 0)
+        return [np.ones_like(t), t, *cycles, hinges]
 
+    top = stack.y.max(1, keepdims=True)
+    coef, variance = _posterior_mode(terms(stack.day), stack.y / top, stack, scales)
+    at_terms = terms(at)
+    coefs = np.split(coef * top[..., None], np.cumsum([term.shape[-1] for term in at_terms[:-1]]), axis=-1)
+    level, slope, weekly, yearly, bends = (part @ term.mT for part, term in zip(coefs, at_terms))
+    trend = level + slope + bends
     return {
-        "level": (coef * top)[:, 0],
-        "slope": (coef * top / span)[:, 1],
-        "bend_days": _where(is_candidate, np.take_along_axis(stack.day, place, 1).astype(np.int32)),
-        "bends": _where(is_candidate, bends * top / span),
-        "weekly": _where(has_weekly, coef[:, weekly] * top),
-        "yearly": _where(has_yearly, coef[:, yearly] * top),
-        "rmse": (np.sqrt(variance) * top)[:, 0],
+        "level": (coefs[0], None),
+        "slope": (coefs[1] / span, None),
+        "weekly_terms": (coefs[2], True),
+        "yearly_terms": (coefs[3], True),
+        "bends": (coefs[4] / span, is_candidate),
+        "bend_days": (np.broadcast_to(bend_days, coefs[4].shape), is_candidate),
+        "rmse": (np.sqrt(variance) * top, None),
+        "trend": (trend, wanted[:, None]),
+        "weekly": (weekly, wanted[:, None]),
+        "yearly": (yearly, wanted[:, None]),
+        "forecasted_price": (trend + weekly + yearly, wanted[:, None]),
     }
 
 
-def _penalised_fit(
-    smooth: np.ndarray, hinges_and_y: np.ndarray, ridge: np.ndarray, penalty: np.ndarray, n: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The coefficients of the smooth terms, the bends, and the mean squared residual.
+def _posterior_mode(
+    terms: list[np.ndarray], y: np.ndarray, stack: _Stack, scales: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and mean squared residual under a Laplace prior on bends and a normal prior on waves.
 
-    For any bends the smooth terms have a closed form. Taking them out leaves only the bends to the lasso.
+    The least-squares line is taken out first. What it leaves is the noise against which the priors are weighed.
     """
-    normal = smooth.mT @ smooth + np.eye(ridge.shape[1]) * ridge[:, None]
-    explained = np.linalg.solve(normal, smooth.mT @ hinges_and_y)
-    unexplained = hinges_and_y - smooth @ explained
-    gram = unexplained.mT @ unexplained + explained.mT @ (ridge[..., None] * explained)
-    bends = _lasso(gram[:, :-1, :-1], gram[:, :-1, -1], penalty)
-    y_minus_bends = np.concatenate([-bends, np.ones_like(penalty)], axis=1)[..., None]
-    return (explained @ y_minus_bends)[..., 0], bends, ((unexplained @ y_minus_bends) ** 2).sum(1) / n
+    straight = np.concatenate(terms[:2], axis=-1) * stack.seen[..., None]
+    line = np.linalg.solve(straight.mT @ straight, straight.mT @ y[..., None])
+    columns = np.concatenate([*terms, y[..., None] - straight @ line], axis=-1)
+    columns[~stack.seen] = 0
+    gram, n = (np.repeat(shared, scales.shape[1], axis=0) for shared in (columns.mT @ columns, stack.n))
+    noise = gram[:, -1, -1:] / n
+    bend_scale, season_scale = scales.reshape(-1, 2).T[..., None]
+
+    _, weekly_from, yearly_from, bends_from, _ = np.cumsum([term.shape[-1] for term in terms])
+    ridge = np.zeros((len(gram), bends_from))
+    ridge[:, weekly_from:] = np.maximum(noise / np.maximum(season_scale**2, 1e-30), 1e-8)
+    coef, squares = _penalised_fit(gram, ridge, noise / bend_scale, np.zeros((len(gram), MAX_BENDS)))
+    # A cycle that is hardly stronger than noise would make it look gets a prior just as narrow, and a second fit.
+    for cycle in (range(weekly_from, yearly_from), range(yearly_from, bends_from)):
+        if cycle:
+            signal = (coef[:, cycle] ** 2).mean(1, keepdims=True) - 2 * squares / n / np.maximum(n - 8, 1)
+            ridge[:, cycle] = np.maximum(ridge[:, cycle], squares / n / np.maximum(signal, 1e-18))
+    coef, squares = _penalised_fit(gram, ridge, noise / bend_scale, coef[:, bends_from:])
 
+    coef = coef.reshape(*scales.shape[:2], -1)
+    coef[..., :2] += line.mT
+    return coef, (squares / n).reshape(scales.shape[:2])
 
-def _line_variance(t: np.ndarray, y: np.ndarray, stack: _Stack) -> np.ndarray:
-    """The mean squared residual of each series' least-squares line."""
-    t, y = ((v - (v * stack.seen).sum(1, keepdims=True) / stack.n) * stack.seen for v in (t, y))
-    slope = (t * y).sum(1, keepdims=True) / (t * t).sum(1, keepdims=True)
-    return ((y - slope * t) ** 2).sum(1, keepdims=True) / stack.n
 
+def _penalised_fit(
+    gram: np.ndarray, ridge: np.ndarray, penalty: np.ndarray, bends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and summed squared residual from the Gram matrix of smooth terms, hinges and target.
 
-def _waves(day: np.ndarray, season: Season, wanted: np.ndarray) -> np.ndarray:
-    """The sines of orders 1 to `season.order` for each day, then the cosines; zeros where not `wanted`."""
-    if not wanted.any():
-        return np.empty((*day.shape, 0))
-    calendar, index = np.unique(day, return_inverse=True)
-    angle = (2 * np.pi / season.period) * (calendar % season.period)[:, None] * np.arange(1, season.order + 1)
-    return np.concatenate([np.sin(angle), np.cos(angle)], axis=-1)[index] * wanted[..., None]
+    For any bends the smooth terms have a closed form. Taking them out leaves only the bends to the lasso.
+    """
+    smooth, rest = slice(ridge.shape[1]), slice(ridge.shape[1], None)
+    normal = gram[:, smooth, smooth] + np.eye(ridge.shape[1]) * ridge[:, None]
+    explained = np.linalg.solve(normal, gram[:, smooth, rest])
+    reduced = gram[:, rest, rest] - gram[:, rest, smooth] @ explained
+    bends = _lasso(reduced[:, :-1, :-1], reduced[:, :-1, -1], penalty, bends.copy())
+    weights = np.concatenate([bends, -np.ones_like(penalty)], axis=1)[..., None]
+    weights = np.concatenate([-explained @ weights, weights], axis=1)
+    return weights[:, :-1, 0], np.maximum(weights.mT @ gram @ weights, 0)[:, 0]
 
 
-def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Minimise d'Gd/2 - c'd + penalty * |d|_1 per series with an active-set method.
+def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, coef: np.ndarray) -> np.ndarray:
+    """Minimise d'Gd/2 - c'd + penalty * |d|_1 per series with an active-set method that starts at `coef`.
 
     A step frees the coefficient that breaks the optimality condition most, solves for the free ones and moves
     towards that solution until one of them reaches zero. Unused bends end exactly at zero.
     """
-    count, size = target.shape
-    coef, sign = np.zeros((count, size)), np.zeros((count, size))
-    settled = np.ones(count, dtype=bool)
-    live = np.arange(count)
+    sign, settled, live = np.sign(coef), ~coef.any(1), np.arange(len(coef))
     for _ in range(_MAX_LASSO_STEPS):
         pull = target[live] - (gram[live] @ coef[live, :, None])[..., 0]
         excess = np.where(sign[live] == 0, np.abs(pull) - penalty[live] * (1 + 1e-6), -np.inf)
@@ -145,23 +163,35 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndar
         live = live[grows | ~settled[live]]
         if not len(live):
             break
-        now, signs = coef[live], sign[live]
-        free = signs != 0
-        system = gram[live] * (free[:, :, None] & free[:, None, :]) + np.eye(size) * np.where(free, 1e-14, 1)[:, None]
-        goal = np.linalg.solve(system, ((target[live] - penalty[live] * signs) * free)[..., None])[..., 0]
+        # Few bends are free at a time, so the systems are cut down to them.
+        free = np.argsort(sign[live] == 0, stable=True)[:, : np.count_nonzero(sign[live], axis=1).max(initial=1)]
+        cells = live[:, None], free
+        now, signs = coef[cells], sign[cells]
+        system = gram[live[:, None, None], free[..., None], free[:, None]] * np.abs(signs[..., None] * signs[:, None])
+        system += np.eye(free.shape[1]) * np.where(signs == 0, 1, 1e-13)[:, None]
+        goal = np.linalg.solve(system, ((target[cells] - penalty[live] * signs) * np.abs(signs))[..., None])[..., 0]
         flips = goal * signs < 0
         reach = np.divide(now, now - goal, out=np.ones_like(now), where=flips)
         step = reach.min(1, keepdims=True)
         dropped = flips & (reach <= step)
-        coef[live] = np.where(dropped, 0, now + step * (goal - now))
-        sign[live] = np.where(dropped, 0, signs)
+        coef[cells] = np.where(dropped, 0, now + step * (goal - now))
+        sign[cells] = np.where(dropped, 0, signs)
         settled[live] = ~dropped.any(1)
     return coef
 
 
-def _fit_robust_line(stack: _Stack) -> dict:
+def _waves(day: np.ndarray, season: Season, span: int) -> np.ndarray:
+    """The sines of orders 1 to `season.order` for each day, then the cosines; nothing if the span is too short."""
+    if span < season.min_span:
+        return np.empty((*day.shape, 0))
+    calendar, index = np.unique(day, return_inverse=True)
+    angle = (2 * np.pi / season.period) * (calendar % season.period)[:, None] * np.arange(1, season.order + 1)
+    return np.concatenate([np.sin(angle), np.cos(angle)], axis=-1)[index]
+
+
+def _fit_robust_line(stack: _Stack) -> pa.Array:
     """With the median residual as level, the error is convex in the slope, so bisect on the sign of its gradient."""
-    x = stack.day - stack.day[:, -1:]
+    x = (stack.day - stack.day[:, -1:]).astype(float)
     side_of_median = np.sign(2 * np.arange(x.shape[1]) - (stack.n - 1)) * stack.seen
     padded = np.where(stack.seen, stack.y, np.inf)
     high = np.ptp(stack.y, axis=1, keepdims=True)
@@ -173,35 +203,43 @@ def _fit_robust_line(stack: _Stack) -> dict:
         low, high = np.where(descent >= 0, slope, low), np.where(descent <= 0, slope, high)
     level = np.take_along_axis(np.sort(padded - slope * x, axis=1), (stack.n - 1) // 2, 1)
     error = (np.abs(stack.y - level - slope * x) * stack.seen).sum(1, keepdims=True) / stack.n
-    return {"slope_per_day": slope[:, 0], "level": level[:, 0], "mean_abs_error": error[:, 0]}
+    return pa.StructArray.from_arrays(np.c_[slope, level, error].T, ["slope_per_day", "level", "mean_abs_error"])
 
 
-def _fit_all(days: pa.Array, prices: pa.Array, fit: Callable[[_Stack], dict]) -> pa.StructArray:
-    places, results = [], []
+def _fit_all(days: pa.Array, prices: pa.Array, fit: Callable[[_Stack], pa.Array]) -> pa.Array:
+    """Fit stack by stack and put the results back in the order of the batch."""
+    places, results = np.full(len(days), -1), []
     for stack in _stacks(days, prices):
-        columns = fit(stack)
-        places.append(stack.rows)
-        results.append(pa.StructArray.from_arrays(list(columns.values()), list(columns)))
-    return pa.concat_arrays(results).take(np.argsort(np.concatenate(places)))
+        places[stack.rows] = sum(map(len, results)) + np.arange(len(stack.rows))
+        results.append(fit(stack))
+    return pa.concat_arrays(results).take(pa.array(places, mask=places < 0)) if results else pa.nulls(len(days))
 
 
 def _stacks(days: pa.Array, prices: pa.Array) -> Iterator[_Stack]:
-    """Stack series of one shape. A shape follows from the series alone, so its neighbours never change a fit."""
-    lengths = days.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    all_days, all_prices = days.flatten().to_numpy().astype(np.float64), prices.flatten().to_numpy()
-    widths = 2 ** np.ceil(np.log2(np.maximum(lengths, 32))).astype(np.int64)
-    cycles = np.digitize(all_days[starts + lengths - 1] - all_days[starts], [WEEKLY.min_span, YEARLY.min_span])
-    for width, cycle_count in np.unique(np.c_[widths, cycles], axis=0):
-        members, position = np.flatnonzero((widths == width) & (cycles == cycle_count)), np.arange(width)
-        height = max(_CELLS_PER_STACK // width, 1)
-        for rows in np.split(members, range(height, len(members), height)):
-            n = lengths[rows, None]
-            source = starts[rows, None] + np.minimum(position, n - 1)
-            yield _Stack(rows, all_days[source], all_prices[source], position < n, n)
-
-
-def _where(kept: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """One list per series, of the values that are kept."""
+    """Stack the series that have the same cycles and lengths within a factor of two."""
+    lengths = days.value_lengths().fill_null(0).to_numpy()
+    rows = np.flatnonzero(lengths >= 2)
+    all_days, offsets = days.values.to_numpy(), days.offsets.to_numpy()
+    spans = all_days[offsets[rows + 1] - 1] - all_days[offsets[rows]]
+    shapes = np.c_[2 ** np.ceil(np.log2(lengths[rows])), np.digitize(spans, [WEEKLY.min_span, YEARLY.min_span])]
+    for shape in np.unique(shapes, axis=0):
+        members = rows[(shapes == shape).all(1)]
+        height = int(max(_CELLS_PER_STACK // shape[0], 1))
+        for some in np.split(members, range(height, len(members), height)):
+            yield _Stack(some, _padded(days, some)[0], *_padded(prices, some), lengths[some, None])
+
+
+def _padded(lists: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some non-empty lists as a rectangle, each padded with its last value, and the mask of their own values."""
+    offsets = lists.offsets.to_numpy()
+    starts, ends = offsets[rows, None], offsets[rows + 1, None]
+    places = starts + np.arange((ends - starts).max())
+    return lists.values.to_numpy()[np.minimum(places, ends - 1)], places < ends
+
+
+def _to_arrow(values: np.ndarray, kept: np.ndarray | bool | None) -> pa.Array:
+    """One entry per series and setting: a single value, or the list of those that are `kept`."""
+    if kept is None:
+        return pa.array(values.ravel())
     kept = np.broadcast_to(kept, values.shape)
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(kept.sum(1))].astype(np.int32), values[kept])
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(kept.sum(-1))], values[kept])

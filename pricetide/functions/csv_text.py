@@ -7,10 +7,11 @@ quantifiers are possessive: matching takes linear time and no stack, whatever th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _ROW = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_QUOTED = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
+# A quoted field is a run of quoted pieces. Where one piece touches the next, the two quotes stand for one.
+_QUOTED_PIECE = r'\G"([^"]*+)(?:(")(?=")|"?+)'
+_PLAIN_NUMBER = r"\A-?+\d{1,20}+(?:\.\d{1,15}+)?+\z"
 _NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -28,12 +29,8 @@ def split_fields(row: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for; null if it is empty, quoted or not."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED, 2)))
-        .otherwise(field)
-    )
+    inside = F.regexp_replace(field, _QUOTED_PIECE, "$1$2")
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def is_readable(text: Column, kind: str) -> Column:
@@ -47,7 +44,7 @@ def as_type(text: Column, kind: str) -> Column:
         return text
     if kind == "timestamp_ntz":
         return F.when(text.rlike(_TIME), text.try_cast(kind))
-    # Sizing the number up as a double first keeps exponents like 1e-999999999 away from decimal arithmetic.
+    # Sizing other numbers up as a double first keeps exponents like 1e-999999999 away from decimal arithmetic.
     size = F.abs(F.when(text.rlike(_NUMBER), text).try_cast("double"))
-    digits = F.when(size < 1e-9, "0").when(size < 1e20, text)
+    digits = F.when(text.rlike(_PLAIN_NUMBER), text).when(size < 1e-9, "0").when(size < 1e20, text)
     return digits.try_cast(kind if kind.startswith("decimal") else "decimal(21,0)").try_cast(kind)

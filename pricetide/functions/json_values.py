@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.evaluation import once
+from pricetide.functions.once import once
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
@@ -41,6 +41,11 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(by_tag, _tag(value)), F.lit("number"))
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
+    return value.try_cast("struct<>").isNotNull()
+
+
 def is_string(value: Column) -> Column:
     """Whether a variant is a JSON string."""
     return _tag(value) == "STR"

@@ -11,9 +11,9 @@ def cents(price: str) -> Column:
     return F.rint(F.col(price).cast("double") * 100).cast("bigint")
 
 
-def from_cents(amount: Column) -> Column:
-    """Whole cents as a price with room for estimates that exceed any observed one."""
-    return (amount.cast("decimal(14,0)") * F.lit(Decimal("0.01"))).cast("decimal(12,2)")
+def from_cents(amount: Column, kind: str = "decimal(10,2)") -> Column:
+    """Whole cents as a price."""
+    return (amount.cast("decimal(14,0)") * F.lit(Decimal("0.01"))).cast(kind)
 
 
 def divide_rounded(numerator: Column, denominator: Column) -> Column:

@@ -4,10 +4,17 @@
 daylight-saving gap. These expressions give the same answer in every zone.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def moment(time: datetime) -> Column:
+    """A Python time as a zone-free literal that shows the same clock."""
+    return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def date_of(time: str) -> Column:
     """The calendar date of a time column."""
     return F.col(time).cast("date")
@@ -15,12 +22,17 @@ def date_of(time: str) -> Column:
 
 def whole_seconds(time: str) -> Column:
     """A time column without its fraction of a second."""
-    return F.col(time) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)
+    return _midnight(time) + (F.col(time) - _midnight(time)).cast("bigint") * F.expr("INTERVAL 1 SECOND")
 
 
 def hour_start(time: str) -> Column:
     """The start of the clock hour that a time column falls in."""
-    return date_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return _midnight(time) + F.hour(time) * F.expr("INTERVAL 1 HOUR")
+
+
+def days_before(time: str, days: str) -> Column:
+    """A time column moved back by a column of days, to the same time of day."""
+    return F.col(time) + F.col(days) * F.expr("INTERVAL -1 DAY")
 
 
 def month_number(day: str) -> Column:
@@ -31,3 +43,7 @@ def month_number(day: str) -> Column:
 def days_through(first: Column, last: Column) -> Column:
     """The array of dates from `first` through `last`; null, rather than descending, if `last` is earlier."""
     return F.when(first <= last, F.sequence(first, last))
+
+
+def _midnight(time: str) -> Column:
+    return date_of(time).cast("timestamp_ntz")

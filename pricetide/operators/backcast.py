@@ -1,15 +1,22 @@
-"""Estimate past prices from a product's current price and the yearly rate of its category."""
+"""Estimate past prices from a product's current price and the yearly rate of its category.
+
+`every_day` and `missing_days` add to batch rows the array `days_ago` of the days to estimate. `past_rows` then
+turns each of those days into a row.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import cents, divide_rounded, from_cents
-from pricetide.functions.times import date_of
-from pricetide.operators.categories import with_yearly_rate
+from pricetide.functions.times import date_of, days_before
+from pricetide.operators.categories import YEAR_DAYS, with_yearly_rate
 from pricetide.operators.models import MIN_ROWS
+from pricetide.operators.skew import spread
+from pricetide.schemas import BATCH
 
-YEAR_DAYS = 365
 DAILY_NOISE = 0.005
+# An estimate may exceed the largest price that can be observed.
+ESTIMATED_PRICE = "decimal(12,2)"
 
 # The yearly price change assumed per category when no table of rates is given.
 DEFAULT_RATES = {"electronics": -0.1, "men's clothing": 0.1, "women's clothing": 0.1, "jewelry": 0.2}
@@ -21,55 +28,58 @@ def default_rates(spark: SparkSession) -> DataFrame:
     return rates.withColumn("yearly_rate", F.col("yearly_rate").cast("decimal(4,3)"))
 
 
-def _past_price(noise: float = 0.0, seed: int = 0) -> Column:
-    """`base_price` times (1 - rate * days_ago / 365 + noise) in cents; exact when there is no noise."""
-    whole = YEAR_DAYS * 1000
-    share = whole - (F.col("yearly_rate") * 1000).cast("bigint") * F.col("days_ago")
-    if not noise:
-        return from_cents(divide_rounded(cents("base_price") * share, F.lit(whole)))
-    # A hash instead of rand(): a product's day gets the same draw in any row order and in a repeated task.
-    draw = F.xxhash64("id", "days_ago", F.lit(seed)) / float(2**63)
-    wobble = F.when(F.col("days_ago") > 0, draw * noise).otherwise(0.0)
-    return from_cents(F.rint(cents("base_price") * (share / whole + wobble)).cast("bigint"))
-
-
-def _past_rows(products: DataFrame, days_ago: Column, price: Column) -> DataFrame:
-    return (
-        products.withColumn("base_price", F.col("price"))
-        .withColumn("days_ago", F.explode(days_ago))
-        .withColumns({"price": price, "loaded_at": F.col("loaded_at") - F.make_dt_interval(F.col("days_ago"))})
-    )
-
-
-def backcast(batch: DataFrame, rates: DataFrame, days: int = YEAR_DAYS, noise: float = 0.0, seed: int = 0) -> DataFrame:
-    """The batch as it would have been fetched on each of `days` days, ending with its own last `loaded_at`.
-
-    Rows keep all batch columns and gain `days_ago` and `base_price`. `noise` is the largest share of the base
-    price by which a past day may stray from the straight line.
-    """
-    products = with_yearly_rate(batch, rates).withColumn("loaded_at", batch.agg(F.max("loaded_at")).scalar())
-    return _past_rows(products, F.sequence(F.lit(0), F.lit(days - 1)), _past_price(noise, seed)).drop("yearly_rate")
+def every_day(batch: DataFrame) -> DataFrame:
+    """All products on each day of the year that ends with the batch's last `loaded_at`."""
+    year = F.sequence(F.lit(0), F.lit(YEAR_DAYS - 1))
+    return batch.withColumns({"loaded_at": batch.agg(F.max("loaded_at")).scalar(), "days_ago": year})
 
 
-def missing_days(
-    batch: DataFrame, history: DataFrame, rates: DataFrame, days: int = YEAR_DAYS, estimated: Column | bool = False
-) -> DataFrame:
-    """Estimated rows for the batch's products that are too short to forecast, on the days that lack a price.
+def missing_days(batch: DataFrame, history: DataFrame, is_estimate: Column) -> DataFrame:
+    """The products that are too short to forecast, on the days of the year before their row that lack a price.
 
-    History rows for which `estimated` holds fill their day, but do not count as observed.
+    History rows for which `is_estimate` holds fill their day, but do not count as observed.
     """
-    is_estimate = F.lit(estimated).eqNullSafe(True)
     observed = (
         history.where((F.col("price") > 0) | is_estimate)
         .groupBy("id")
         .agg(F.count_if(~is_estimate).alias("observed_rows"), F.collect_set(date_of("loaded_at")).alias("filled_days"))
     )
-    short = (
+    taken = F.transform("filled_days", lambda day: F.datediff(date_of("loaded_at"), day))
+    free = F.array_except(F.sequence(F.lit(1), F.lit(YEAR_DAYS - 1)), F.coalesce(taken, F.array()))
+    return (
         batch.where((F.col("price") > 0) & F.col("loaded_at").isNotNull())
         .join(observed, "id", "left")
         .where(F.coalesce("observed_rows", F.lit(0)) < MIN_ROWS)
+        .select(*BATCH, free.alias("days_ago"))
+    )
+
+
+def past_rows(products: DataFrame, rates: DataFrame, noise: float = 0.0, seed: int = 0) -> DataFrame:
+    """Each product as it would have been fetched `days_ago`, in the batch columns and with its `base_price`.
+
+    The price is the base price times (1 - rate * days_ago / 365), exact to the cent. On days before the last it
+    strays from that by a uniform draw of at most the share `noise` of the base price.
+    """
+    if not 0 <= noise <= 1:
+        raise ValueError(f"The noise must be a share from 0 to 1, not {noise}")
+    whole = YEAR_DAYS * 1000
+    share = whole - F.col("rate_per_mille") * F.col("days_ago")
+    if noise:
+        # A hash instead of rand(): a product's day gets the same draw in any row order and in a repeated task.
+        draw = F.xxhash64("id", "days_ago", F.lit(seed)) / float(2**63)
+        wobble = F.when(F.col("days_ago") > 0, draw * noise).otherwise(0.0)
+        past_cents = F.rint(F.col("base_cents") * (share / whole + wobble)).cast("bigint")
+    else:
+        past_cents = divide_rounded(F.col("base_cents") * share, F.lit(whole))
+    per_product = {
+        "base_price": F.col("price"),
+        "base_cents": cents("price"),
+        "rate_per_mille": (F.col("yearly_rate") * 1000).cast("bigint"),
+    }
+    return (
+        spread(with_yearly_rate(products, rates).withColumns(per_product), "id")
+        .withColumn("days_ago", F.explode("days_ago"))
+        .withColumn("price", from_cents(past_cents, ESTIMATED_PRICE))
+        .withColumn("loaded_at", days_before("loaded_at", "days_ago"))
+        .select(*BATCH, "days_ago", "base_price")
     )
-    taken = F.transform("filled_days", lambda day: F.datediff(date_of("loaded_at"), day))
-    free = F.array_except(F.sequence(F.lit(1), F.lit(days - 1)), F.coalesce(taken, F.array()))
-    estimates = _past_rows(with_yearly_rate(short, rates), free, _past_price())
-    return estimates.drop("observed_rows", "filled_days", "yearly_rate")

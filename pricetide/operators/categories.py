@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pricetide.functions.money import percent_change
 from pricetide.operators.models import ACTIVE, Day, by_product, daily_means, newest_rows, newest_through, priced
 
+YEAR_DAYS = 365
+
 
 def _rate_or_zero() -> Column:
     return F.coalesce("yearly_rate", F.lit(0).cast("decimal(4,3)"))
@@ -86,7 +88,7 @@ def top_movers(history: DataFrame, today: Day, days: int = 30, count: int = 10)
         .withColumn("recent", recent)
         .groupBy("product_id")
         .agg(F.max(F.when(~F.col("recent"), row)).alias("old"), F.max(F.when(F.col("recent"), row)).alias("new"))
-        .select("new.category", "product_id", F.col("old.price").alias("old_price"), F.col("new.price").alias("new_price"))
+        .selectExpr("new.category", "product_id", "old.price AS old_price", "new.price AS new_price")
         .where(F.col("old_price").isNotNull() & F.col("new_price").isNotNull())
         .withColumn("change_pct", percent_change("old_price", "new_price"))
         # Spark applies this limit in every task before the shuffle, so a huge category is never gathered.

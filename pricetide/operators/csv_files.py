@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.csv_text import as_type, is_readable, split_fields, split_rows, unquote
-from pricetide.functions.evaluation import once
+from pricetide.functions.once import once, once_each
 from pricetide.schemas import BATCH, REQUIRED
 
 # Where an error can lie: the file, the row as a whole, or one column.
@@ -44,23 +44,30 @@ def typed_rows(files: DataFrame) -> DataFrame:
     A file without data rows keeps one row with null `row_index`. Repeated ids are not looked for yet.
     """
     lines = files.withColumns({"missing": F.col("content").isNull(), "lines": split_rows(F.col("content"))})
-    complete = F.size("fields") == len(BATCH)
-    texts = {name: F.col(f"{name}_text") for name in BATCH}
+    kept, complete = ("file_id", "arrived_at", "missing"), F.col("complete")
+    texts = (
+        _data_rows(lines, *kept)
+        .withColumn("complete", F.size("fields") == len(BATCH))
+        .withColumns({name: F.when(complete, F.get("fields", place)) for place, name in enumerate(BATCH)})
+        .select(*kept, "row_index", "complete", once_each({name: unquote(F.col(name)) for name in BATCH}))
+    )
     errors = F.struct(
         F.when(F.col("missing"), "missing_file").alias("file"),
         F.when(F.col("row_index").isNotNull() & ~complete, "field_count").alias("row"),
-        *(F.when(complete, _column_error(name, texts[name])).alias(name) for name in BATCH),
-    )
-    return (
-        _data_rows(lines, "file_id", "arrived_at", "missing")
-        .withColumns({f"{name}_text": F.when(complete, F.get("fields", place)) for place, name in enumerate(BATCH)})
-        .withColumns({f"{name}_text": unquote(text) for name, text in texts.items()})
-        .withColumns({name: as_type(text, BATCH[name]) for name, text in texts.items()})
-        .select("file_id", "arrived_at", "row_index", *BATCH, once(errors).alias("errors"))
+        *(F.when(complete, column_error(name)).alias(name) for name in BATCH),
     )
+    return with_types(texts).select("file_id", "arrived_at", "row_index", *BATCH, once(errors).alias("errors"))
+
+
+def with_types(texts: DataFrame) -> DataFrame:
+    """Give batch columns that hold text their types, and keep each text for `column_error`."""
+    kept = texts.withColumnsRenamed({name: f"{name}_text" for name in BATCH})
+    return kept.select("*", once_each({name: as_type(F.col(f"{name}_text"), kind) for name, kind in BATCH.items()}))
 
 
-def _column_error(name: str, text: Column) -> Column:
+def column_error(name: str) -> Column:
+    """What is wrong with a column that has been through `with_types`; null if nothing is."""
+    text = F.col(f"{name}_text")
     error = F.when(text.isNull(), F.lit("required" if name in REQUIRED else None).cast("string"))
     if BATCH[name] == "string":
         return error

@@ -1,6 +1,6 @@
 """The all-or-nothing checks on a delivery, which is one API reply or one CSV file.
 
-Both kinds are brought into one shape, with at least one row per delivery: `delivery_id`, `arrived_at`, the batch
+All kinds are brought into one shape, with at least one row per delivery: `delivery_id`, `arrived_at`, the batch
 columns, `valid` (false for a record that is set aside, null where there is no record) and a `fault` that, if not
 null, refuses the whole delivery.
 """
@@ -19,7 +19,7 @@ def reply_rows(replies: DataFrame) -> DataFrame:
     fault = F.when(F.col("outcome") != "ok", F.col("outcome")).when(records.is_valid(), records.load_fault())
     return (
         records.check_replies(replies, with_payload=True)
-        .select("*", *records.flat_columns())
+        .select("*", records.flat_columns())
         .select(
             F.col("response_id").cast("string").alias("delivery_id"),
             F.col("fetched_at").alias("arrived_at"),
@@ -44,15 +44,25 @@ def file_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def exported_rows(texts: DataFrame) -> DataFrame:
+    """The text rows of a CSV export as deliveries, one per `response_id`. Any error in a row refuses its reply."""
+    return csv_files.with_types(texts.withColumns({name: F.nullif(name, F.lit("")) for name in BATCH})).select(
+        F.col("response_id").alias("delivery_id"),
+        F.col("loaded_at").alias("arrived_at"),
+        *BATCH,
+        F.lit(True).alias("valid"),
+        F.coalesce(*map(csv_files.column_error, BATCH)).alias("fault"),
+    )
+
+
 def verdicts(rows: DataFrame) -> DataFrame:
     """Per delivery: its `outcome`, one `reason` if it is refused, and its counts of records and loaded rows."""
-    per_id = rows.groupBy("delivery_id", "arrived_at", "id").agg(
-        F.count("valid").alias("records"), F.count_if("valid").alias("copies"), F.min("fault").alias("fault")
-    )
-    totals = per_id.groupBy("delivery_id", "arrived_at").agg(
-        F.coalesce(F.min("fault"), F.when(F.max("copies") > 1, "repeated_id")).alias("reason"),
-        F.sum("records").alias("records"),
-        F.sum("copies").alias("valid_records"),
+    repeats_an_id = F.count_distinct(F.when(F.col("valid"), F.col("id"))) < F.count_if("valid")
+    totals = rows.groupBy("delivery_id").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.coalesce(F.min("fault"), F.when(repeats_an_id, "repeated_id")).alias("reason"),
+        F.count("valid").alias("records"),
+        F.count_if("valid").alias("valid_records"),
     )
     sound = F.col("reason").isNull()
     return totals.select(

@@ -5,27 +5,65 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of, days_through
 from pricetide.operators.models import ACTIVE_DAYS, Day, by_product, newest_through
-from pricetide.operators.skew import HEAVY_ROWS, greatest_row, heavy_keys
+from pricetide.operators.skew import HEAVY_ROWS, greatest_row, split_heavy
+from pricetide.session import materialized
 
 DESCRIPTIVE = ("title", "category", "description", "image")
 
+# A product that is seen again after this many days was never out of sale in between.
+_LONGEST_GAP = ACTIVE_DAYS + 1
+# No longer gap fits inside a block, and the days of two blocks fit into the bits of one integer.
+_BLOCK_DAYS = _LONGEST_GAP + 1
 
-def listing_spells(history: DataFrame) -> DataFrame:
-    """Each product's unbroken periods on sale. A gap long enough to make it out of sale starts a new one."""
-    in_order = Window.partitionBy("product_id").orderBy("ds")
-    lapsed = F.col("gap") > ACTIVE_DAYS + 1
+
+def _sightings(history: DataFrame) -> DataFrame:
+    """Per product and block of days from `start`: the first and last day it was seen, and all of them as bits."""
     return (
         by_product(history)
         .where(F.col("loaded_at").isNotNull())
-        .select("product_id", date_of("loaded_at").alias("ds"))
-        .distinct()
-        .withColumn("gap", F.datediff("ds", F.lag("ds").over(in_order)))
-        .withColumn("spell", (F.count_if(lapsed).over(in_order) + 1).cast("int"))
-        .groupBy("product_id", "spell")
+        .withColumn("ds", date_of("loaded_at"))
+        .withColumn("place", F.pmod(F.unix_date("ds"), F.lit(_BLOCK_DAYS)))
+        .groupBy("product_id", F.date_sub("ds", F.col("place")).alias("start"))
         .agg(
             F.min("ds").alias("first_day"),
             F.max("ds").alias("last_day"),
-            F.count("*").alias("days_seen"),
+            F.bit_or(F.expr("shiftleft(1L, place)")).alias("seen"),
+        )
+    )
+
+
+def presence_by_day(history: DataFrame) -> DataFrame:
+    """For each `ds` that has any, the `products` seen on it and the `missed_products` seen only the day before."""
+    in_order = Window.partitionBy("product_id").orderBy("start")
+    adjoins = F.datediff(F.lead("start").over(in_order), "start") == _BLOCK_DAYS
+    seen_next = F.when(adjoins, F.shiftleft(F.lead("seen").over(in_order), _BLOCK_DAYS)).otherwise(0)
+    missed = F.shiftleft("seen", 1).bitwiseAND(F.bitwise_not(F.col("seen").bitwiseOR(seen_next)))
+    place = F.datediff("ds", "start")
+    return (
+        _sightings(history)
+        .withColumn("missed", missed)
+        .withColumn("ds", F.explode(F.sequence("first_day", F.date_add("last_day", 1))))
+        .groupBy("ds")
+        .agg(
+            F.sum(F.bit_get("seen", place)).alias("products"),
+            F.sum(F.bit_get("missed", place)).alias("missed_products"),
+        )
+    )
+
+
+def listing_spells(history: DataFrame) -> DataFrame:
+    """Each product's unbroken periods on sale. A gap long enough to make it out of sale starts a new one."""
+    in_order = Window.partitionBy("product_id").orderBy("start")
+    lapsed = F.col("gap") > _LONGEST_GAP
+    return (
+        _sightings(history)
+        .withColumn("gap", F.datediff("first_day", F.lag("last_day").over(in_order)))
+        .withColumn("spell", (F.count_if(lapsed).over(in_order) + 1).cast("int"))
+        .groupBy("product_id", "spell")
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum(F.bit_count("seen")).alias("days_seen"),
             F.max(F.when(lapsed, F.col("gap"))).alias("days_since_previous"),
         )
     )
@@ -43,7 +81,11 @@ def status_counts_by_day(history: DataFrame, today: Day) -> DataFrame:
         listing_spells(history)
         .select(F.inline(F.array(starts, lapses)))
         .groupBy(F.col("ds").alias("changed_on"))
-        .agg(F.sum("step").alias("step"), F.count_if("is_new").alias("new"), F.count_if(F.col("step") < 0).alias("gone"))
+        .agg(
+            F.sum("step").alias("step"),
+            F.count_if("is_new").alias("new"),
+            F.count_if(F.col("step") < 0).alias("gone"),
+        )
     )
     in_order = Window.orderBy("changed_on")
     levels = changes.withColumns(
@@ -71,7 +113,7 @@ def product_versions(history: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFr
     their own. One summary per slice is then enough to number the versions across slices.
     """
     in_slice = Window.partitionBy("product_id", "slice").orderBy("loaded_at")
-    candidates = (
+    candidates = materialized(
         _one_row_per_instant(history, heavy_rows)
         .withColumn("before", F.lag("fields").over(in_slice))
         .where(~F.col("fields").eqNullSafe(F.col("before")))
@@ -94,13 +136,14 @@ def _one_row_per_instant(history: DataFrame, heavy_rows: int) -> DataFrame:
     """The newest row of each product and `loaded_at`. Only heavy products pay for a shuffle that drops copies."""
     order = newest_through(DESCRIPTIVE[-1])
     rows = by_product(history).where(F.col("loaded_at").isNotNull()).select("product_id", *order)
-    heavy = heavy_keys(rows, ["product_id"], heavy_rows)
-    whole = rows.join(heavy, "product_id", "left_anti").withColumn("slice", F.lit(0))
-    thinned = greatest_row(rows.join(heavy, "product_id", "left_semi"), ["product_id", "loaded_at"], order[1:])
-    sliced = whole.unionByName(thinned.withColumn("slice", F.unix_date(date_of("loaded_at"))))
+    light, heavy = split_heavy(rows, "product_id", heavy_rows)
+    thinned = greatest_row(heavy, ["product_id", "loaded_at"], order[1:])
+    by_day = thinned.withColumn("slice", F.unix_date(date_of("loaded_at")))
     next_time = F.lead("loaded_at").over(Window.partitionBy("product_id", "slice").orderBy(*order))
     return (
-        sliced.withColumn("next_time", next_time)
+        light.withColumn("slice", F.lit(0))
+        .unionByName(by_day)
+        .withColumn("next_time", next_time)
         .where(~F.col("loaded_at").eqNullSafe(F.col("next_time")))
         .select("product_id", "slice", "loaded_at", F.struct(*DESCRIPTIVE).alias("fields"))
     )

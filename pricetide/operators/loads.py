@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import date_of, days_through
+from pricetide.functions.times import date_of
+from pricetide.operators.lifecycle import presence_by_day
 from pricetide.operators.models import by_product, newest_rows
 from pricetide.operators.skew import with_running_total
 from pricetide.schemas import BATCH
@@ -24,44 +25,24 @@ def load_counts(history: DataFrame) -> DataFrame:
 def load_freshness(history: DataFrame, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
     """For every calendar day of the history: its rows, the products missed since the day before, and late rows."""
     lag = F.col("_synched") - F.col("loaded_at")
-    back_tomorrow = F.lead("ds").over(Window.partitionBy("id").orderBy("ds")).eqNullSafe(F.date_add("ds", 1))
-    load_days = (
-        history.where(F.col("loaded_at").isNotNull())
-        .groupBy("id", date_of("loaded_at").alias("ds"))
-        .agg(F.count("*").alias("n"), F.count_if(lag > F.lit(late_after)).alias("late"), F.max(lag).alias("lag"))
-        .withColumn("leaves", ~back_tomorrow)
-        .groupBy(F.col("ds").alias("loaded_on"))
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.count("*").alias("products"),
-            F.count_if("leaves").alias("leavers"),
-            F.sum("late").alias("late_rows"),
-            F.floor(F.max("lag").cast("decimal(20,6)")).cast("bigint").alias("max_lag_seconds"),
-        )
-    )
-    # From here on there is one row per calendar day. Each load day also stands for the empty days before it.
-    in_order = Window.orderBy("loaded_on")
-    since = F.coalesce(F.date_add(F.lag("loaded_on").over(in_order), 1), "loaded_on")
-    days = load_days.withColumns({"since": since, "missed": F.lag("leavers", default=0).over(in_order)})
-    has_rows = F.col("ds") == F.col("loaded_on")
-    return days.withColumn("ds", F.explode(days_through(F.col("since"), F.col("loaded_on")))).select(
-        "ds",
-        F.when(has_rows, F.col("n_rows")).otherwise(0).alias("n_rows"),
-        F.when(has_rows, F.col("products")).otherwise(0).alias("products"),
-        F.when(F.col("ds") == F.col("since"), F.col("missed")).otherwise(0).alias("missed_products"),
-        F.when(has_rows, F.col("late_rows")).otherwise(0).alias("late_rows"),
-        F.when(has_rows, F.col("max_lag_seconds")).alias("max_lag_seconds"),
+    dated = history.where(F.col("loaded_at").isNotNull()).withColumn("ds", date_of("loaded_at"))
+    calendar = dated.agg(F.sequence(F.min("ds"), F.max("ds")).alias("days")).select(F.explode("days").alias("ds"))
+    arrivals = dated.groupBy("ds").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(lag > F.lit(late_after)).alias("late_rows"),
+        F.floor(F.max(lag).cast("decimal(20,6)")).cast("bigint").alias("max_lag_seconds"),
     )
+    counts = ["n_rows", "products", "missed_products", "late_rows"]
+    days = calendar.join(arrivals, "ds", "left").join(presence_by_day(history), "ds", "left")
+    return days.fillna(0, counts).select("ds", *counts, "max_lag_seconds")
 
 
-def distinct_rows(history: DataFrame) -> DataFrame:
-    """One row for each set of rows that agree in all batch columns, with its number of `copies`.
+def distinct_rows(history: DataFrame, *summaries: Column) -> DataFrame:
+    """One row for each set of rows that agree in all batch columns.
 
-    `_synched` and any further columns come from the copy that arrived first.
+    It has the set's first `_synched`, its number of `copies` and any further aggregates given as `summaries`.
     """
-    others = [name for name in history.columns if name not in (*BATCH, "_synched")]
-    first = F.min(F.struct("_synched", *others)).alias("first")
-    return history.groupBy(*BATCH).agg(first, F.count("*").alias("copies")).select(*BATCH, "first.*", "copies")
+    return history.groupBy(*BATCH).agg(F.min("_synched").alias("_synched"), F.count("*").alias("copies"), *summaries)
 
 
 def match_batch(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def sale_status(last_seen: Column, today: Day) -> Column:
     return F.when(is_active(last_seen, today), ACTIVE).otherwise(OUT_OF_SALE).alias("product_status")
 
 
+def qualifies(positive_rows: Column, last_seen: Column, today: Day, min_rows: int = MIN_ROWS) -> Column:
+    """Whether a product belongs in the forecast input: it is active and has enough positive prices."""
+    return (positive_rows >= min_rows) & is_active(last_seen, today)
+
+
 def by_product(rows: DataFrame) -> DataFrame:
     """History or batch rows with their key under the name that the models use."""
     return rows.withColumnRenamed("id", "product_id")
@@ -114,9 +119,9 @@ def forecast_input(history: DataFrame, today: Day, min_rows: int = MIN_ROWS) ->
     Rows are counted before days are merged. Undated rows count too and make up one row with null `ds`.
     """
     product = Window.partitionBy("product_id")
-    qualifies = (F.sum("n_rows").over(product) >= min_rows) & is_active(F.max("ds").over(product), today)
-    days = daily_totals(history).select("product_id", "ds", mean_price(), qualifies.alias("qualifies"))
-    return days.where(F.col("qualifies") & F.col("y").isNotNull()).drop("qualifies")
+    wanted = qualifies(F.sum("n_rows").over(product), F.max("ds").over(product), today, min_rows)
+    days = daily_totals(history).select("product_id", "ds", mean_price(), wanted.alias("wanted"))
+    return days.where(F.col("wanted") & F.col("y").isNotNull()).drop("wanted")
 
 
 def forecast_eligibility(history: DataFrame, today: Day, min_rows: int = MIN_ROWS) -> DataFrame:

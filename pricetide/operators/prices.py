@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.money import cents, percent_change
+from pricetide.functions.money import cents, from_cents, percent_change
 from pricetide.functions.times import date_of
 from pricetide.operators.models import by_product, mean_price, newest_rows, newest_through, priced
-from pricetide.operators.skew import greatest_row, middle_values, salted_join
+from pricetide.operators.skew import HEAVY_ROWS, greatest_row, middle_values, salted_join, split_heavy
 
 
 def daily_prices(history: DataFrame) -> DataFrame:
@@ -69,16 +69,31 @@ def rolling_stats(series: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def price_outliers(history: DataFrame, factor: int = 3) -> DataFrame:
-    """The positive prices that are more than `factor` times above or below their product's exact lower median."""
-    rows = by_product(history).where(F.col("price") > 0).select("product_id", "loaded_at", "price")
+def price_outliers(history: DataFrame, factor: int = 3, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """The positive prices that are more than `factor` times above or below their product's exact lower median.
+
+    A window gathers the rows of a light product. Those of a heavy one stay where they were read, and its median,
+    found from histograms, is broadcast to them: there are at most `MAX_HEAVY_KEYS` such medians.
+    """
+    positive = by_product(history).where(F.col("price") > 0)
+    rows = positive.select("product_id", "loaded_at", cents("price").alias("cents"))
+    light, heavy = split_heavy(rows, "product_id", heavy_rows)
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY cents) OVER (PARTITION BY product_id)")
     # The price type has room for 100,000 such bands of 100,000 prices each, which bounds both sorts.
-    medians = middle_values(rows, "product_id", "price", band=F.floor(cents("price") / 100_000))
-    price, median = F.col("price"), F.col("median_price")
+    middles = middle_values(heavy, "product_id", "cents", band=F.floor(F.col("cents") / 100_000))
+    heavy_medians = F.broadcast(middles.select("product_id", F.col("lower").alias("median")))
+    price, median = F.col("cents"), F.col("median")
     return (
-        salted_join(rows, medians.select("product_id", F.col("lower").alias("median_price")), ["product_id"])
-        .withColumn("direction", F.when(price > factor * median, "high").when(factor * price < median, "low"))
-        .where(F.col("direction").isNotNull())
+        light.withColumn("median", lower_median.cast("bigint"))
+        .unionByName(heavy.join(heavy_medians, "product_id"))
+        .where((price > factor * median) | (factor * price < median))
+        .select(
+            "product_id",
+            "loaded_at",
+            from_cents(price).alias("price"),
+            from_cents(median).alias("median_price"),
+            F.when(price > median, "high").otherwise("low").alias("direction"),
+        )
     )
 
 

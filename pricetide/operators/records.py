@@ -12,17 +12,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions import json_values
-from pricetide.functions.evaluation import once
-from pricetide.functions.json_values import is_integer, is_number, is_string, with_parsed_json
+from pricetide.functions.json_values import (
+    as_type,
+    element_texts,
+    is_integer,
+    is_number,
+    is_object,
+    is_string,
+    json_type,
+    with_parsed_json,
+)
+from pricetide.functions.once import once, once_each
 from pricetide.functions.times import date_of, hour_start, whole_seconds
 from pricetide.schemas import BATCH, Columns
 
 
-def _is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
-
-
 class Field(NamedTuple):
     """One field of the record schema. An optional field may be absent, but not JSON null."""
 
@@ -30,6 +34,16 @@ class Field(NamedTuple):
     has_type: Callable[[Column], Column]
     required: bool = False
 
+    @property
+    def parent(self) -> str:
+        """The object that holds the field: the record itself or one of its fields."""
+        return self.path.rpartition(".")[0] or "record"
+
+    @property
+    def key(self) -> str:
+        """The field's name inside that object."""
+        return self.path.rpartition(".")[2]
+
     @property
     def column(self) -> str:
         """The field's name once the record is flat."""
@@ -44,14 +58,14 @@ RECORD_SCHEMA = (
     Field("description", is_string),
     Field("image", is_string),
     Field("category", is_string),
-    Field("rating", _is_object),
+    Field("rating", is_object),
     Field("rating.rate", is_number),
     Field("rating.count", is_integer),
 )
 
-# The batch columns with types wide enough to hold numbers as they were sent.
-UNROUNDED = BATCH | {"price": "double", "rating_rate": "double", "rating_count": "bigint"}
 NUMBERS = ("id", "price", "rating_rate", "rating_count")
+# The batch columns with numbers as text, neither rounded nor limited in size.
+AS_SENT = BATCH | dict.fromkeys(NUMBERS, "string")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -69,7 +83,7 @@ def check_replies(replies: DataFrame, with_payload: bool = False) -> DataFrame:
     outcome = (
         F.when(F.col("elements").isNotNull(), "ok").when(F.col("status_code") == 200, "unreadable").otherwise("failed")
     )
-    texts = json_values.element_texts(body) if with_payload else F.array().cast("array<string>")
+    texts = element_texts(body) if with_payload else F.array().cast("array<string>")
     parsed = with_parsed_json(replies, "elements", body, "array<variant>").withColumn("outcome", outcome)
     pairs = F.arrays_zip(F.col("elements").alias("record"), texts.alias("payload"))
     kept = ["response_id", "fetched_at", "outcome"]
@@ -82,18 +96,26 @@ def check_replies(replies: DataFrame, with_payload: bool = False) -> DataFrame:
 
 
 def _check(records: DataFrame) -> DataFrame:
-    record = F.col("record")
-    values = F.struct(*(F.try_variant_get(record, f"$.{f.path}", "variant").alias(f.column) for f in RECORD_SCHEMA))
-    whole = F.when(record.isNull(), "unparseable").when(~_is_object(record), "not_object")
+    values = F.struct(*(F.col(f"_{field.parent}")[field.key].alias(field.column) for field in RECORD_SCHEMA))
+    whole = F.when(F.col("record").isNull(), "unparseable").when(F.col("_record").isNull(), "not_object")
     problems = F.struct(whole.alias("record"), *(_problem(field).alias(field.column) for field in RECORD_SCHEMA))
     failing = (F.when(F.col(f"problems.{field.column}").isNotNull(), field.path) for field in RECORD_SCHEMA)
     return (
-        records.withColumn("values", values)
+        records.withColumn("_record", _members(F.col("record"), "record"))
+        .withColumn("_rating", _members(F.col("_record.rating"), "rating"))
+        .withColumn("values", values)
         .withColumn("problems", once(problems))
         .withColumn("errors", F.coalesce("problems.record", F.concat_ws(",", *failing)))
+        .drop("_record", "_rating")
     )
 
 
+def _members(value: Column, parent: str) -> Column:
+    """The declared members of a JSON object as a struct of variants; null for any other value."""
+    members = ", ".join(f"{field.key}: variant" for field in RECORD_SCHEMA if field.parent == parent)
+    return value.try_cast(f"struct<{members}>")
+
+
 def _problem(field: Field) -> Column:
     value = F.col(f"values.{field.column}")
     return (
@@ -108,12 +130,10 @@ def is_valid() -> Column:
     return F.col("errors") == ""
 
 
-def flat_columns(columns: Columns = BATCH) -> list[Column]:
-    """The batch columns of a valid record. A number that does not fit its type is null."""
-    return [
-        (whole_seconds("fetched_at") if name == "loaded_at" else _value(name, kind)).alias(name)
-        for name, kind in columns.items()
-    ]
+def flat_columns(columns: Columns = BATCH) -> Column:
+    """The batch columns of a valid record, for a `select`. A number that does not fit its type is null."""
+    sent = {name: as_type(F.col(f"values.{name}"), kind) for name, kind in columns.items()}
+    return once_each(sent | {"loaded_at": whole_seconds("fetched_at")})
 
 
 def load_fault() -> Column:
@@ -122,13 +142,9 @@ def load_fault() -> Column:
     return F.when(lost, "out_of_range").when(F.col("title") == "", "required")
 
 
-def _value(name: str, kind: str) -> Column:
-    return json_values.as_type(F.col(f"values.{name}"), kind)
-
-
 def valid_records(checked: DataFrame, *kept: str) -> DataFrame:
     """The valid records in the history's columns and types, marked `loadable` if the history can hold them."""
-    flat = checked.where(is_valid()).select(*kept, "values", *flat_columns())
+    flat = checked.where(is_valid()).select(*kept, "values", flat_columns())
     return flat.withColumn("loadable", load_fault().isNull()).drop("values")
 
 
@@ -167,11 +183,11 @@ def error_counts(checked: DataFrame) -> DataFrame:
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that occurs in unchecked lines, and whether the schema declares the key."""
-    declared = F.col("field").isin([field.path for field in RECORD_SCHEMA if "." not in field.path])
+    declared = F.col("field").isin([field.key for field in RECORD_SCHEMA if field.parent == "record"])
     return (
         with_parsed_json(lines, "fields", F.col("payload"), "map<string,variant>")
         .select("fetched_at", F.explode("fields").alias("field", "value"))
-        .groupBy("field", json_values.json_type(F.col("value")).alias("json_type"), declared.alias("declared"))
+        .groupBy("field", json_type(F.col("value")).alias("json_type"), declared.alias("declared"))
         .agg(
             F.count("*").alias("n_records"),
             F.min("fetched_at").alias("first_seen"),

@@ -8,8 +8,8 @@ from pricetide.operators.models import ACTIVE_DAYS, Day, priced
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 HLL_BITS = 14
-# A frequent-items sketch of this size is off by less than 0.025% of all rows.
-TRACKED_ITEMS = 10_000
+# A frequent-items sketch of this size is off by less than 0.025% of all rows, also for an item it leaves out.
+TRACKED_ITEMS = 20_000
 MERGE_GROUPS = 256
 
 
@@ -49,14 +49,15 @@ def price_quantiles(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 
 def overloaded_products(history: DataFrame, share: float = 0.00075) -> DataFrame:
-    """The products estimated to hold at least `share` of all rows, in one pass that shuffles only sketches."""
-    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {TRACKED_ITEMS})")
+    """The products estimated to hold at least `share` of all rows. Only sketches and their items are shuffled."""
     return (
         history.select("id", _merge_group())
         .groupBy("_merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(id, {TRACKED_ITEMS})").alias("sketch"), F.count("*").alias("n"))
-        .agg(merged.alias("items"), F.sum("n").alias("total_rows"))
-        .select(F.inline("items").alias("product_id", "rows_estimate"), "total_rows")
+        .agg(F.expr(f"approx_top_k(id, {TRACKED_ITEMS}, {TRACKED_ITEMS})").alias("frequent"))
+        .select(F.inline("frequent").alias("product_id", "n"))
+        .groupBy("product_id")
+        .agg(F.sum("n").alias("rows_estimate"))
+        .withColumn("total_rows", history.agg(F.count("*")).scalar())
         .where(F.col("rows_estimate") >= share * F.col("total_rows"))
     )
 

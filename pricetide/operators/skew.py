@@ -12,10 +12,9 @@ MAX_HEAVY_KEYS = 10_000
 MAX_SALTS = 4_096
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Large scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share rows out by a unique key before each grows into many. Going by their size, Spark would use few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,6 +35,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROW
     return F.broadcast(weights.orderBy(F.desc("_weight"), *keys).limit(MAX_HEAVY_KEYS))
 
 
+def split_heavy(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that are light enough to be gathered in one task each, and the rows of the others."""
+    heavy = heavy_keys(rows, [key], heavy_rows)
+    return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy_rows: int = HEAVY_ROWS
 ) -> DataFrame:

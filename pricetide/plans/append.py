@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.times import moment
 from pricetide.operators import loads
 from pricetide.operators.quality import require_sound_batch
 from pricetide.schemas import BATCH
 from pricetide.session import cached, materialized
-from pricetide.sources.warehouse import STORED_HISTORY, Warehouse
+from pricetide.sources.warehouse import STORED_HISTORY, Origin, Warehouse, is_estimate
 
 logger = logging.getLogger(__name__)
 
@@ -23,16 +24,11 @@ class AppendReport(NamedTuple):
     rows_in_table: int
 
 
-def stamped(rows: DataFrame, origin: str, synched: datetime | None = None) -> DataFrame:
+def stamped(rows: DataFrame, origin: Origin, synched: datetime | None = None) -> DataFrame:
     """Batch rows as history rows that share one `_synched` time, by default the present in UTC."""
-    moment = (synched or datetime.now(UTC)).replace(tzinfo=None).isoformat()
-    delivery = F.col("delivery_id") if "delivery_id" in rows.columns else F.lit(None).cast("string")
-    return rows.select(
-        *BATCH,
-        F.lit(moment).cast("timestamp_ntz").alias("_synched"),
-        F.lit(origin).alias("_origin"),
-        delivery.alias("_delivery_id"),
-    )
+    delivery = F.col("delivery_id") if "delivery_id" in rows.columns else F.lit(None)
+    stamps = {"_synched": moment(synched or datetime.now(UTC)), "_origin": F.lit(origin), "_delivery_id": delivery}
+    return rows.withColumns(stamps)
 
 
 def append_batch(warehouse: Warehouse, batch: DataFrame, synched: datetime | None = None) -> AppendReport:
@@ -54,13 +50,17 @@ def insert_missing(warehouse: Warehouse, batch: DataFrame, synched: datetime | N
 
 def _append(warehouse: Warehouse, rows: DataFrame, synched: datetime | None) -> AppendReport:
     history = warehouse.history
-    loaded = history.append(stamped(rows, "batch", synched))
+    loaded = history.append(stamped(rows, Origin.BATCH, synched))
     report = AppendReport(loaded.count(), history.read().count())
     logger.info("Loaded %d rows; the history has %d", *report)
     return report
 
 
 def compact(warehouse: Warehouse) -> DataFrame:
-    """Replace the history by one without exact copies, and return it with the `copies` that each row stood for."""
-    counted = warehouse.table(warehouse.history_name, STORED_HISTORY | {"copies": "bigint"})
-    return counted.replace(loads.distinct_rows(warehouse.history.read()))
+    """Replace the history by one without exact copies, and return it with the `copies` that each row stood for.
+
+    A row no longer belongs to one delivery then. It stays marked as an estimate only if all its copies were.
+    """
+    origin = F.when(F.bool_and(is_estimate()), Origin.ESTIMATE).otherwise(Origin.COMPACTION).alias("_origin")
+    rows = loads.distinct_rows(warehouse.history.read(), origin).withColumn("_delivery_id", F.lit(None))
+    return warehouse.table(warehouse.history_name, STORED_HISTORY | {"copies": "bigint"}).replace(rows)

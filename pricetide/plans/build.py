@@ -37,7 +37,8 @@ def build_models(warehouse: Warehouse, today: models.Day) -> dict[str, DataFrame
 
 def run_declared_tests(warehouse: Warehouse) -> DataFrame:
     """Evaluate the declared tests on the stored history and the built status model."""
-    return quality.evaluate({"raw_products": warehouse.history.read(), "product_status": warehouse.product_status.read()})
+    relations = {"raw_products": warehouse.history, "product_status": warehouse.product_status}
+    return quality.evaluate({name: table.read() for name, table in relations.items()})
 
 
 def daily_refresh(warehouse: Warehouse, replies: DataFrame, today: models.Day) -> RefreshReport:

@@ -3,70 +3,86 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions.times import date_of
 from pricetide.operators import records
 from pricetide.operators.skew import salted_join
 from pricetide.schemas import BATCH, DATASETS
 from pricetide.session import cached
-from pricetide.sources.handover import write_csv
+from pricetide.sources import handover
+from pricetide.sources.table import Partitioning, Table
 from pricetide.sources.warehouse import Warehouse, quarantine_table
 
 logger = logging.getLogger(__name__)
 
-INVALID_REPLY_RECORDS = {
-    "response_id": "string",
-    "record_index": "int",
-    "fetched_at": "timestamp_ntz",
-    "payload": "string",
-    "errors": "string",
-}
-INVALID_LINES = DATASETS["product_records"] | {"errors": "string"}
-REPEATED_IDS = DATASETS["product_records"] | {"id": "bigint", "copies": "bigint"}
+PLACE_IN_REPLY = {"response_id": "string", "record_index": "int"}
+EXPORTED_RECORDS = records.AS_SENT | PLACE_IN_REPLY
+INVALID_REPLY_RECORDS = PLACE_IN_REPLY | {"fetched_at": "timestamp_ntz", "payload": "string", "errors": "string"}
 FLAT_RECORDS = {"record_id": "bigint", "batch_id": "bigint"} | BATCH | {"loadable": "boolean"}
 
 
 class FetchReport(NamedTuple):
-    """What the replies held, and the folder with their CSV files; None if no record was valid."""
+    """What the replies of one call held."""
 
     failed_fetches: int
     records_fetched: int
     invalid_records: int
-    csv_folder: str | None
+
+
+def invalid_lines(warehouse: Warehouse) -> Table:
+    """The JSON lines that do not match the record schema, unchanged and with their reasons."""
+    return warehouse.quarantine("invalid_lines", DATASETS["product_records"] | {"errors": "string"})
+
+
+def repeated_ids(warehouse: Warehouse) -> Table:
+    """The valid JSON lines that share their id with others of their batch, unchanged."""
+    return warehouse.quarantine("repeated_ids", DATASETS["product_records"] | {"id": "bigint", "copies": "bigint"})
+
+
+def unique_records(warehouse: Warehouse) -> Table:
+    """Valid records in batches that no longer break their key."""
+    return warehouse.table("unique_records", FLAT_RECORDS)
 
 
 def export_replies(replies: DataFrame, valid_dir: str, invalid_dir: str) -> FetchReport:
-    """Write each reply's valid records as a CSV hand-over file, and its invalid ones as found to a quarantine."""
-    columns = ("outcome", *INVALID_REPLY_RECORDS, *records.flat_columns(records.UNROUNDED))
+    """Write the replies' valid records as a CSV export, and their invalid ones as found to a quarantine.
+
+    Both are grouped by fetch date. A file per reply would mean billions of tiny files, so each exported row names
+    its reply after the batch columns. Numbers are written unrounded; the ingest decides whether they fit.
+    """
+    columns = ("outcome", *INVALID_REPLY_RECORDS, records.flat_columns(records.AS_SENT))
+    counts = F.count_if(F.col("outcome") != "ok"), F.count("errors"), F.count_if(~records.is_valid())
     with cached(records.check_replies(replies, with_payload=True).select(*columns)) as checked:
-        failed, fetched, invalid = checked.agg(
-            F.count_if(F.col("outcome") != "ok"), F.count("errors"), F.count_if(~records.is_valid())
-        ).first()
-        if invalid:
+        report = FetchReport(*checked.agg(*counts).first())
+        if report.invalid_records:
             quarantine = quarantine_table(replies.sparkSession, invalid_dir, INVALID_REPLY_RECORDS)
             quarantine.append(records.invalid_records(checked))
         # Without valid records this writes no file, but it still retires the previous export.
-        folder = write_csv(checked.where(records.is_valid()), valid_dir, records.UNROUNDED, one_per="response_id")
-    report = FetchReport(failed, fetched, invalid, folder if fetched > invalid else None)
-    logger.info("%d fetches failed; fetched %d records, %d of them invalid; CSV files: %s", *report)
+        by_date = Partitioning("fetch_date", date_of("loaded_at"))
+        handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_date)
+    logger.log(logging.WARNING if report.failed_fetches else logging.INFO, "%s", report)
     return report
 
 
+def exported_records(spark: SparkSession, valid_dir: str) -> DataFrame:
+    """The rows of the latest export of replies, as text."""
+    return handover.read_text(spark, handover.current_export(spark, valid_dir), EXPORTED_RECORDS)
+
+
 def quarantine_invalid(warehouse: Warehouse, checked: DataFrame, label: str | None = None) -> DataFrame:
-    """Add the invalid ones among checked lines to the quarantine, unchanged and with their reasons; return them."""
-    return warehouse.quarantine("invalid_lines", INVALID_LINES).append(records.invalid_records(checked), label)
+    """Add the invalid ones among checked lines to `invalid_lines`, and return them."""
+    return invalid_lines(warehouse).append(records.invalid_records(checked), label)
 
 
 def separate_repeated_ids(warehouse: Warehouse, checked: DataFrame, label: str | None = None) -> DataFrame:
-    """Quarantine all valid records that share an id within their batch, and return them.
-
-    The other valid records go to the table `unique_records`, where no batch breaks its key any more.
-    """
+    """Add each valid one among checked lines to `repeated_ids` or to `unique_records`, and return the former."""
     key = ["batch_id", "id"]
     with cached(records.valid_records(checked, *DATASETS["product_records"])) as valid:
-        counts = valid.groupBy(*key).agg(F.count("id").alias("copies")).where(F.col("copies") > 1)
-        repeated = warehouse.quarantine("repeated_ids", REPEATED_IDS).append(salted_join(valid, counts, key), label)
-        unique = valid.join(repeated.select("record_id"), "record_id", "left_anti")
-        warehouse.table("unique_records", FLAT_RECORDS).append(unique, label)
-    return repeated
+        with cached(valid.groupBy(*key).agg(F.count("id").alias("copies")).where(F.col("copies") > 1)) as repeats:
+            # Counting also tells Spark their real size, so the records are shuffled only if that is large.
+            logger.info("%d ids are repeated within a batch", repeats.count())
+            counted = salted_join(valid, repeats, key, "left")
+            unique_records(warehouse).append(counted.where(F.col("copies").isNull()), label)
+            return repeated_ids(warehouse).append(counted.where(F.col("copies").isNotNull()), label)

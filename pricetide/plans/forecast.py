@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, lines
-from pricetide.forecasting.series import dated, price_series, too_short
+from pricetide.forecasting.series import dated, pack, price_series, too_short
 from pricetide.functions.times import date_of
 from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def forecast_all(warehouse: Warehouse) -> DataFrame:
     series = dated(warehouse.forecast_input.read())
     if skipped := too_short(series).count():
         logger.warning("%d series have only one day and get no forecast", skipped)
-    return additive.forecast(additive.fit_models(series)).select(*FORECAST)
+    return additive.forecast(pack(series))
 
 
 def store_forecasts(warehouse: Warehouse) -> DataFrame:
@@ -54,9 +54,9 @@ def stored_models(warehouse: Warehouse) -> Table:
     return warehouse.table("forecast_models", additive.MODEL)
 
 
-def store_models(warehouse: Warehouse, series: DataFrame) -> None:
-    """Fit every series and replace the stored models."""
-    stored_models(warehouse).replace(additive.fit_models(series))
+def store_models(warehouse: Warehouse, packed: DataFrame) -> None:
+    """Fit every packed series and replace the stored models."""
+    stored_models(warehouse).replace(additive.fit_models(packed))
 
 
 def score_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.times import moment
 from pricetide.operators import models, sketches
 from pricetide.operators.quality import require_sound_batch
 from pricetide.schemas import DETAILS
@@ -34,9 +35,8 @@ def upsert_latest(warehouse: Warehouse, batch: DataFrame, today: models.Day) ->
         for side, rows in (("old", stored), ("new", models.by_product(batch)))
     )
     not_older = F.col("old.loaded_at").isNull() | (F.col("new.loaded_at") >= F.col("old.loaded_at"))
-    action = (
-        F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNotNull() & not_older, "updated").otherwise("kept")
-    )
+    replaces = F.col("new").isNotNull() & not_older
+    action = F.when(F.col("old").isNull(), "inserted").when(replaces, "updated").otherwise("kept")
     winners = (
         old.join(new, "product_id", "full")
         .withColumn("action", action)
@@ -73,7 +73,7 @@ def catch_up_daily_prices(warehouse: Warehouse, history: DataFrame) -> Table:
     """
     table = daily_table(warehouse)
     if labels := table.labels():
-        history = history.where(F.col("_synched") > _moment(datetime.strptime(labels[-1], _MARK)))
+        history = history.where(F.col("_synched") > moment(datetime.strptime(labels[-1], _MARK)))
     if newest := history.agg(F.max("_synched")).first()[0]:
         merge_daily_totals(table, models.priced(history), newest.strftime(_MARK))
     return table
@@ -88,7 +88,3 @@ def merge_product_sketches(warehouse: Warehouse, loads: DataFrame) -> Table:
     table = warehouse.table("daily_product_sketches", {"category": "string", "ds": "date", "sketch": "binary"})
     table.merge(sketches.daily_product_sketches(loads), unite)
     return table
-
-
-def _moment(time: datetime) -> Column:
-    return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import deliveries
-from pricetide.operators.skew import spread
-from pricetide.plans.fetch import INVALID_REPLY_RECORDS
-from pricetide.plans.history import stamped
+from pricetide.plans.append import stamped
+from pricetide.plans.fetch import INVALID_REPLY_RECORDS, exported_records
 from pricetide.session import cached
 from pricetide.sources.table import Table
-from pricetide.sources.warehouse import Warehouse
+from pricetide.sources.warehouse import Origin, Warehouse
 
 logger = logging.getLogger(__name__)
 
-REPLIES, FILES = "reply", "file"
 LOAD_LOG = {
     "delivery_id": "string",
     "arrived_at": "timestamp_ntz",
@@ -33,6 +31,8 @@ LOAD_LOG = {
     "rows_loaded": "bigint",
 }
 
+Run = Callable[[Warehouse, DataFrame, str], None]
+
 
 class IngestReport(NamedTuple):
     """The totals of one call. `refused` counts deliveries by reason; the load log names each of them."""
@@ -45,53 +45,64 @@ class IngestReport(NamedTuple):
     rows_in_table: int
 
 
-def load_log(warehouse: Warehouse, origin: str) -> Table:
-    """One row for every delivery of `REPLIES` or `FILES` that was loaded or refused."""
+def load_log(warehouse: Warehouse, origin: Origin) -> Table:
+    """One row for every reply, or for every file, that was loaded or refused."""
     return warehouse.table(f"{warehouse.history_name}_{origin}_log", LOAD_LOG)
 
 
 def reply_quarantine(warehouse: Warehouse) -> Table:
     """The invalid records of loaded and refused replies, as they were found."""
-    return warehouse.quarantine("invalid_reply_records", INVALID_REPLY_RECORDS)
+    return warehouse.quarantine(f"{warehouse.history_name}_invalid_records", INVALID_REPLY_RECORDS)
 
 
 def ingest_replies(warehouse: Warehouse, replies: DataFrame) -> IngestReport:
     """Take new API replies through validation, quarantine and the batch checks into the history."""
-    landed = replies.withColumn("delivery_id", F.col("response_id").cast("string"))
-    return _ingest(warehouse, REPLIES, landed, F.lit(True), load_replies)
+    return _ingest(warehouse, Origin.REPLY, replies, "response_id", load_replies)
+
+
+def ingest_export(warehouse: Warehouse, valid_dir: str) -> IngestReport:
+    """Type-check the new replies in the latest CSV export of the fetch job, and append the sound ones."""
+    return _ingest(warehouse, Origin.REPLY, exported_records(warehouse.spark, valid_dir), "response_id", _load_exported)
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, until: Column | None = None) -> IngestReport:
     """Type-check new CSV files and append the sound ones. Files that arrived after `until` wait for a later run."""
-    landed = files.withColumn("delivery_id", F.col("file_id").cast("string"))
-    return _ingest(warehouse, FILES, landed, F.lit(True) if until is None else F.col("arrived_at") <= until, load_files)
+    due = None if until is None else F.col("arrived_at") <= until
+    return _ingest(warehouse, Origin.FILE, files, "file_id", _load_files, due)
 
 
 def load_replies(warehouse: Warehouse, replies: DataFrame, label: str) -> None:
     """One run over the given replies. Calling it again with the same label only finishes what is left."""
-    with cached(deliveries.reply_rows(spread(replies, "response_id"))) as rows:
+    with cached(deliveries.reply_rows(replies)) as rows:
         names = {"delivery_id": "response_id", "arrived_at": "fetched_at"}
         reply_quarantine(warehouse).append(rows.where(~F.col("valid")).withColumnsRenamed(names), label)
-        _load(warehouse, REPLIES, rows, label)
+        _load(warehouse, Origin.REPLY, rows, label)
+
+
+def _load_exported(warehouse: Warehouse, texts: DataFrame, label: str) -> None:
+    with cached(deliveries.exported_rows(texts)) as rows:
+        _load(warehouse, Origin.REPLY, rows, label)
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
-    """One run over the given files. Calling it again with the same label only finishes what is left."""
-    with cached(deliveries.file_rows(spread(files, "file_id"))) as rows:
-        _load(warehouse, FILES, rows, label)
+def _load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+    with cached(deliveries.file_rows(files)) as rows:
+        _load(warehouse, Origin.FILE, rows, label)
 
 
-def _load(warehouse: Warehouse, origin: str, rows: DataFrame, label: str) -> None:
+def _load(warehouse: Warehouse, origin: Origin, rows: DataFrame, label: str) -> None:
     with cached(deliveries.verdicts(rows)) as verdicts:
         # Counting also tells Spark the verdicts' real size, so the wide rows are shuffled only if that is large.
-        logger.info("Run %s checked %d deliveries", label, verdicts.count())
+        checked = verdicts.count()
+        logger.info("Run %s checked %d deliveries", label, checked)
         warehouse.history.append(stamped(deliveries.accepted_rows(rows, verdicts), origin), label)
         load_log(warehouse, origin).append(verdicts, label)
 
 
 def _ingest(
-    warehouse: Warehouse, origin: str, landed: DataFrame, due: Column, load: Callable[[Warehouse, DataFrame, str], None]
+    warehouse: Warehouse, origin: Origin, landed: DataFrame, key: str, run: Run, due: Column | None = None
 ) -> IngestReport:
+    """Finish a stopped run if there is one, then make a new run of the `due` deliveries that the log lacks."""
+    landed = landed.withColumn("delivery_id", F.col(key).cast("string"))
     log = load_log(warehouse, origin)
     runs = warehouse.table(f"{warehouse.history_name}_{origin}_runs", {"delivery_id": "string"})
     started, logged = runs.labels(), set(log.labels())
@@ -101,17 +112,20 @@ def _ingest(
         taken = runs.read_writes([label])
         if not taken.join(landed, "delivery_id", "left_anti").isEmpty():
             raise RuntimeError(f"Run {label} stopped partway and needs all of its input again to be finished.")
-        load(warehouse, landed.join(taken, "delivery_id", "left_semi"), label)
+        run(warehouse, landed.join(taken, "delivery_id", "left_semi"), label)
 
-    new = landed.where(due).select("delivery_id").join(log.read(), "delivery_id", "left_anti")
-    if not new.isEmpty():
+    waiting = landed if due is None else landed.where(due)
+    new = waiting.select("delivery_id").distinct().join(log.read(), "delivery_id", "left_anti")
+    # A first run takes the whole backlog, which then need not be searched or joined.
+    is_first = not (started or logged)
+    if is_first or not new.isEmpty():
         labels.append(f"{origin}-run-{len(started) + 1}")
-        load(warehouse, landed.join(runs.append(new, labels[-1]), "delivery_id", "left_semi"), labels[-1])
-    warehouse.history.create_if_absent()
+        taken = runs.append(new, labels[-1])
+        run(warehouse, waiting if is_first else waiting.join(taken, "delivery_id", "left_semi"), labels[-1])
     return report(warehouse, origin, labels)
 
 
-def report(warehouse: Warehouse, origin: str, labels: list[str]) -> IngestReport:
+def report(warehouse: Warehouse, origin: Origin, labels: list[str]) -> IngestReport:
     """Sum up the load log of the given runs, and log the result."""
     entries = load_log(warehouse, origin).read_writes(labels)
     sums = [F.sum(name).alias(name) for name in ("records", "invalid_records", "rows_loaded")]

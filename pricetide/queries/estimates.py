@@ -1,26 +1,22 @@
 """Past prices estimated from the waiting batch and the yearly rates of its categories."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of
 from pricetide.operators import backcast, categories
 from pricetide.operators.models import by_product
-from pricetide.plans import estimates
-from pricetide.queries.common import read_to_parse, rounded_ratio, warehouse_with_history
-from pricetide.sources.datasets import read_dataset
+from pricetide.plans import build, estimate, forecast
+from pricetide.queries.inputs import batch_and_rates, warehouse_with_history
+from pricetide.queries.sql_parts import rounded_ratio
 from pricetide.sources.warehouse import Warehouse
 
 _PAST_PRICE = f"{rounded_ratio('price * (365 - coalesce(yearly_rate, 0) * days_ago)', '365', 2)}::DECIMAL(12, 2)"
 
 
-def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "category_rates")
-
-
 def price_backcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a year of daily prices per product, load them as the history of a target of their own, return them."""
-    warehouse = Warehouse.scratch(spark, target="estimated")
-    rows = estimates.load_backcast(warehouse, read_dataset(spark, data_dir, "product_batch"), _rates(spark, data_dir))
+    rows = estimate.load_backcast(Warehouse.scratch(spark, target="estimated"), *batch_and_rates(spark, data_dir))
     return rows.select("id", "days_ago", "loaded_at", "title", "category", "price")
 
 
@@ -33,15 +29,23 @@ LEFT JOIN category_rates USING (category)"""
 
 def price_backcast_noisy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of derived daily prices per product, with small day-to-day noise that is the same in every run."""
-    batch = read_to_parse(spark, data_dir, "product_batch")
-    rows = backcast.backcast(batch, _rates(spark, data_dir), noise=backcast.DAILY_NOISE)
+    batch, rates = batch_and_rates(spark, data_dir)
+    rows = backcast.past_rows(backcast.every_day(batch), rates, backcast.DAILY_NOISE)
     return rows.select("id", "days_ago", "base_price", "price")
 
 
+def backcast_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 30-day forecast without any history: derive a noisy year from the batch, build the models on it, and fit."""
+    batch, rates = batch_and_rates(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, target="estimated")
+    estimate.load_backcast(warehouse, batch, rates, backcast.DAILY_NOISE)
+    build.build_models(warehouse, today=batch.agg(F.max("loaded_at").cast("date")).scalar())
+    return forecast.forecast_all(warehouse).where("is_future").drop("is_future")
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add estimates to the history for the missing days of products too short to forecast, and return them."""
-    batch = read_dataset(spark, data_dir, "product_batch")
-    added = estimates.backfill(warehouse_with_history(spark, data_dir), batch, _rates(spark, data_dir))
+    added = estimate.backfill(warehouse_with_history(spark, data_dir), *batch_and_rates(spark, data_dir))
     return by_product(added).select("product_id", date_of("loaded_at").alias("ds"), "days_ago", "price")
 
 
@@ -57,7 +61,7 @@ FROM days ANTI JOIN observed USING (id, ds) LEFT JOIN category_rates USING (cate
 
 def category_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories have a yearly rate, which silently get zero, and which rates are unused."""
-    return categories.rate_coverage(read_dataset(spark, data_dir, "product_batch"), _rates(spark, data_dir))
+    return categories.rate_coverage(*batch_and_rates(spark, data_dir))
 
 
 CATEGORY_RATE_COVERAGE_SQL = """

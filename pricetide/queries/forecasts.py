@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.forecasting import additive, evaluation
-from pricetide.forecasting.series import price_series
 from pricetide.operators import models
-from pricetide.plans import forecasts
-from pricetide.queries.common import history_and_today, read_series
+from pricetide.plans import forecast
+from pricetide.queries.inputs import history_and_today, read_packed_series
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -15,44 +14,45 @@ def forecast_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the forecast input, fit every series, and predict its own days and the next 30."""
     warehouse = Warehouse.scratch(spark)
     warehouse.forecast_input.replace(models.forecast_input(*history_and_today(spark, data_dir)))
-    return forecasts.forecast_all(warehouse)
+    return forecast.forecast_all(warehouse)
 
 
 def forecast_requested_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, the product's details and 30-day forecast, or the reason why there is none."""
+    """For each request, the product's details and 30-day forecast from the built models, or why there is none."""
     history, today = history_and_today(spark, data_dir)
-    requests = read_dataset(spark, data_dir, "forecast_requests")
-    return additive.answer_requests(price_series(history, today), models.latest_products(history, today), requests)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.forecast_input.replace(models.forecast_input(history, today))
+    warehouse.latest_products.replace(models.latest_products(history, today))
+    return forecast.forecast_requests(warehouse, read_dataset(spark, data_dir, "forecast_requests"))
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's forecast, split into its trend, weekly and yearly parts."""
-    rows = additive.forecast(additive.fit_models(read_series(spark, data_dir)))
-    return rows.select("product_id", "date", "trend", "weekly", "yearly", "forecasted_price")
+    return additive.forecast(read_packed_series(spark, data_dir), additive.PARTS).drop("is_future")
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's fitted and forecast prices with an 80% band around them."""
-    return additive.forecast_intervals(additive.fit_models(read_series(spark, data_dir)))
+    return additive.forecast_intervals(read_packed_series(spark, data_dir))
 
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each product's price trend bends, under a penalty that favours few bends."""
-    return additive.trend_changepoints(read_series(spark, data_dir))
+    return additive.trend_changepoints(read_packed_series(spark, data_dir))
 
 
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast for each product's last 30 days, which its model never saw, beside the real prices."""
-    return evaluation.holdout(read_series(spark, data_dir))
+    return evaluation.holdout(read_packed_series(spark, data_dir))
 
 
 def forecast_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-day forecast with the trend flexibility and cycle strength that validate best for each product."""
-    return evaluation.tuned_forecast(read_series(spark, data_dir))
+    return evaluation.tuned_forecast(read_packed_series(spark, data_dir))
 
 
 def batch_scored_by_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store every product's model, then say from the stored models what the waiting batch should cost."""
     warehouse = Warehouse.scratch(spark)
-    forecasts.store_models(warehouse, read_series(spark, data_dir))
-    return forecasts.score_batch(warehouse, read_dataset(spark, data_dir, "product_batch"))
+    forecast.store_models(warehouse, read_packed_series(spark, data_dir))
+    return forecast.score_batch(warehouse, read_dataset(spark, data_dir, "product_batch"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import lifecycle, loads
-from pricetide.queries.common import LATEST_CTE, TODAY, history_and_today, newest_first, read_history
+from pricetide.queries.inputs import history_and_today, read_history
+from pricetide.queries.sql_parts import LATEST_CTE, TODAY, newest_first
 from pricetide.sources.datasets import read_dataset
 
 _SEEN_CTE = "seen AS (SELECT DISTINCT id, loaded_at::DATE AS day FROM raw_products WHERE loaded_at IS NOT NULL)"

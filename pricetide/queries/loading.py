@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators import records
-from pricetide.operators.skew import spread, with_running_total
-from pricetide.plans import fetch, ingest
-from pricetide.plans import history as history_jobs
-from pricetide.plans import models as model_jobs
-from pricetide.queries.common import DETAIL_LIST, forecast_input_of, read_history, read_to_parse, warehouse_with_history
+from pricetide.functions.csv_text import as_type
+from pricetide.operators import deliveries
+from pricetide.operators.skew import with_running_total
+from pricetide.plans import append, build, fetch, ingest
+from pricetide.queries.inputs import read_history, warehouse_with_history
+from pricetide.queries.sql_parts import DETAIL_LIST, forecast_input_of
 from pricetide.queries.validation import CHECKED_REPLIES_CTE
 from pricetide.schemas import BATCH
 from pricetide.session import scratch_folder
 from pricetide.sources import handover
 from pricetide.sources.datasets import read_dataset
-from pricetide.sources.warehouse import Warehouse
+from pricetide.sources.warehouse import Origin, Warehouse
 
 
 def delivered_rows(warehouse: Warehouse, key: str) -> DataFrame:
@@ -23,11 +23,22 @@ def delivered_rows(warehouse: Warehouse, key: str) -> DataFrame:
 
 
 def fetch_validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the valid records of the API replies as CSV, quarantine the rest, and return the valid ones."""
-    replies, folder = read_to_parse(spark, data_dir, "api_responses"), scratch_folder(spark)
-    fetch.export_replies(replies, f"{folder}/valid", f"{folder}/invalid")
-    valid = records.check_replies(replies).where(records.is_valid())
-    return valid.select("response_id", "record_index", *records.flat_columns(records.UNROUNDED))
+    """Export the valid records of the API replies as CSV, quarantine the rest, and return the export unrounded."""
+    folder = scratch_folder(spark)
+    fetch.export_replies(read_dataset(spark, data_dir, "api_responses"), f"{folder}/valid", f"{folder}/invalid")
+    return fetch.exported_records(spark, f"{folder}/valid").select(
+        F.col("response_id").cast("bigint"),
+        F.col("record_index").cast("int"),
+        as_type(F.col("id"), "bigint").alias("id"),
+        "title",
+        F.col("price").cast("double"),
+        "category",
+        "description",
+        "image",
+        F.col("rating_rate").cast("double"),
+        as_type(F.col("rating_count"), "bigint").alias("rating_count"),
+        F.col("loaded_at").cast("timestamp_ntz"),
+    )
 
 
 FETCH_VALIDATE_EXPORT_SQL = f"""
@@ -52,7 +63,7 @@ def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.ingest_files(Warehouse(spark, root), files, until=halfway)
     restarted = Warehouse(spark, root)
     ingest.ingest_files(restarted, files)
-    log = ingest.load_log(restarted, ingest.FILES).read().withColumn("file_id", F.col("delivery_id").cast("bigint"))
+    log = ingest.load_log(restarted, Origin.FILE).read().withColumn("file_id", F.col("delivery_id").cast("bigint"))
     totals = with_running_total(log, "rows_in_table", "rows_loaded", ["arrived_at", "file_id"])
     return totals.select("file_id", "outcome", "rows_loaded", "rows_in_table")
 
@@ -74,11 +85,45 @@ WHERE response_id IN (
 )"""
 
 
+def export_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same history as `fetch_and_ingest` gives, by two separate jobs with a CSV export between them."""
+    warehouse = Warehouse.scratch(spark)
+    valid_dir, invalid_dir = warehouse.path("handover"), warehouse.path("quarantine/fetched")
+    fetch.export_replies(read_dataset(spark, data_dir, "api_responses"), valid_dir, invalid_dir)
+    ingest.ingest_export(warehouse, valid_dir)
+    return delivered_rows(warehouse, "response_id")
+
+
+EXPORT_AND_INGEST_SQL = FETCH_AND_INGEST_SQL
+
+
+def response_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every API reply, whether a load would take it or why it would refuse it. Nothing is written."""
+    verdicts = deliveries.verdicts(deliveries.reply_rows(read_dataset(spark, data_dir, "api_responses")))
+    response_id = F.col("delivery_id").cast("bigint").alias("response_id")
+    return verdicts.select(response_id, "outcome", "reason", "records", "invalid_records", "rows_loaded")
+
+
+RESPONSE_VERDICTS_SQL = f"""
+WITH {CHECKED_REPLIES_CTE}, counted AS (
+    SELECT r.response_id, count(docs.doc_id) AS records, count(valid.doc_id) AS n_valid, CASE
+        WHEN outcome <> 'ok' THEN outcome WHEN NOT bool_and(fits) THEN 'out_of_range'
+        WHEN bool_or(title = '') THEN 'required' WHEN count(DISTINCT id) < n_valid THEN 'repeated_id' END AS reason
+    FROM replies r
+    LEFT JOIN docs ON docs.response_id = r.response_id
+    LEFT JOIN valid ON valid.doc_id = docs.doc_id
+    GROUP BY r.response_id, outcome
+)
+SELECT response_id, if(reason IS NULL, 'loaded', 'refused') AS outcome, reason, records,
+       records - n_valid AS invalid_records, if(reason IS NULL, n_valid, 0) AS rows_loaded
+FROM counted"""
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API replies on top of the history, rebuild and test the models, and return the forecast input."""
     warehouse, replies = warehouse_with_history(spark, data_dir), read_dataset(spark, data_dir, "api_responses")
     today = replies.agg(F.max("fetched_at").cast("date")).first()[0]
-    model_jobs.daily_refresh(warehouse, replies, today)
+    build.daily_refresh(warehouse, replies, today)
     return warehouse.forecast_input.read()
 
 
@@ -91,7 +136,7 @@ WITH refreshed AS (
 def append_product_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the waiting batch to the history, and sum up each product's rows in the stored table."""
     warehouse = warehouse_with_history(spark, data_dir)
-    history_jobs.append_batch(warehouse, read_dataset(spark, data_dir, "product_batch"))
+    append.append_batch(warehouse, read_dataset(spark, data_dir, "product_batch"))
     return (
         warehouse.history.read()
         .groupBy("id")
@@ -114,7 +159,7 @@ GROUP BY id"""
 def history_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting batch so that loading it again is harmless, and say what happened to each of its rows."""
     batch = read_dataset(spark, data_dir, "product_batch")
-    outcome = history_jobs.insert_missing(warehouse_with_history(spark, data_dir), batch)
+    outcome = append.insert_missing(warehouse_with_history(spark, data_dir), batch)
     return outcome.select("id", "loaded_at", "price", "matches", "action")
 
 
@@ -129,18 +174,19 @@ GROUP BY b.id, b.loaded_at, b.price"""
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history without the copies that repeated loads left behind, and return it."""
-    compacted = history_jobs.compact(warehouse_with_history(spark, data_dir))
+    compacted = append.compact(warehouse_with_history(spark, data_dir))
     return compacted.select(*BATCH, F.col("_synched").alias("first_synched"), "copies")
 
 
 HISTORY_COMPACTION_SQL = f"""
-SELECT id, {DETAIL_LIST}, loaded_at, min(_synched) AS first_synched, count(*) AS copies FROM raw_products GROUP BY ALL"""
+SELECT id, {DETAIL_LIST}, loaded_at, min(_synched) AS first_synched, count(*) AS copies
+FROM raw_products
+GROUP BY ALL"""
 
 
 def history_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history in the CSV hand-over format and return it as read back, with its types."""
-    history = spread(read_history(spark, data_dir), "id", "loaded_at")
-    return handover.read_csv(spark, handover.write_csv(history, scratch_folder(spark)))
+    return handover.read_csv(spark, handover.write_csv(read_history(spark, data_dir), scratch_folder(spark)))
 
 
 HISTORY_CSV_ROUNDTRIP_SQL = """

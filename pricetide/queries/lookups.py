@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import lookups, models
-from pricetide.queries.common import (
-    LATEST_CTE,
-    SERIES_CTE,
-    history_and_today,
-    newest_first,
-    read_history,
-    read_series,
-    status_case,
-)
+from pricetide.queries.inputs import history_and_today, read_history, read_series
+from pricetide.queries.sql_parts import LATEST_CTE, SERIES_CTE, newest_first, status_case
 from pricetide.sources.datasets import read_dataset
 
 

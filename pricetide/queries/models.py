@@ -5,19 +5,9 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of
 from pricetide.operators import models, quality
-from pricetide.plans import incremental
-from pricetide.plans import models as model_jobs
-from pricetide.queries.common import (
-    DETAIL_LIST,
-    LATEST_CTE,
-    PRICED_CTE,
-    TODAY,
-    forecast_input_of,
-    history_and_today,
-    read_history,
-    status_case,
-    warehouse_with_history,
-)
+from pricetide.plans import build, incremental
+from pricetide.queries.inputs import history_and_today, read_history, warehouse_with_history
+from pricetide.queries.sql_parts import DETAIL_LIST, LATEST_CTE, PRICED_CTE, TODAY, forecast_input_of, status_case
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -78,7 +68,7 @@ FROM (
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all models, then sum up per product what each of them holds."""
     warehouse = warehouse_with_history(spark, data_dir)
-    built = model_jobs.build_models(warehouse, models.last_load_date(read_history(spark, data_dir)))
+    built = build.build_models(warehouse, models.last_load_date(read_history(spark, data_dir)))
     staged = built["staged_products"].groupBy("product_id").agg(F.count("*").alias("staged_rows"))
     series = built["forecast_input"].groupBy("product_id").agg(F.count("*").alias("n"), F.avg("y").alias("mean_y"))
     return (
@@ -98,7 +88,9 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUILD_MODELS_SQL = f"""
-WITH {LATEST_CTE}, input AS (SELECT product_id, count(*) AS n, avg(y) AS mean_y FROM ({FORECAST_INPUT_SQL}) GROUP BY ALL)
+WITH {LATEST_CTE}, input AS (
+    SELECT product_id, count(*) AS n, avg(y) AS mean_y FROM ({FORECAST_INPUT_SQL}) GROUP BY ALL
+)
 SELECT product_id, staged_rows, last_seen_date, product_status, price, coalesce(n, 0) AS input_rows,
        mean_y AS input_mean_y
 FROM latest
@@ -107,9 +99,10 @@ LEFT JOIN input USING (product_id)"""
 
 
 def run_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every declared column test on the history and on the status model."""
-    history, today = history_and_today(spark, data_dir)
-    return quality.evaluate({"raw_products": history, "product_status": models.product_status(history, today)})
+    """Build the status model, and give the outcome of every declared column test on it and on the history."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse.product_status.replace(product_status(spark, data_dir))
+    return build.run_declared_tests(warehouse)
 
 
 _DECLARED = (

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import categories, models, prices
-from pricetide.queries.common import (
+from pricetide.queries.inputs import history_and_today, read_history, read_series
+from pricetide.queries.sql_parts import (
     DAILY_CTE,
     LATEST_CTE,
     PRICED_CTE,
     SERIES_CTE,
     TODAY,
-    history_and_today,
     newest_first,
-    read_history,
-    read_series,
     rounded_ratio,
 )
 

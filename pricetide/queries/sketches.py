@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import sketches
 from pricetide.plans import incremental
-from pricetide.queries.common import history_and_today, read_history
+from pricetide.queries.inputs import history_and_today, read_history
 from pricetide.sources.warehouse import Warehouse
 
 
 def approx_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated active products per category and day, from stored daily sketches that can be merged."""
     history, today = history_and_today(spark, data_dir)
-    return sketches.active_estimates(incremental.merge_product_sketches(Warehouse.scratch(spark), history).read(), today)
+    stored = incremental.merge_product_sketches(Warehouse.scratch(spark), history)
+    return sketches.active_estimates(stored.read(), today)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

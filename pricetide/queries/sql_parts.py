@@ -1,41 +1,4 @@
-"""Inputs that many queries start from, and the DuckDB table expressions that state the same things."""
-
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from pricetide.forecasting.series import price_series
-from pricetide.operators.models import last_load_date
-from pricetide.operators.skew import spread
-from pricetide.sources.datasets import dataset_path, read_dataset
-from pricetide.sources.warehouse import Warehouse
-
-
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history."""
-    return read_dataset(spark, data_dir, "raw_products")
-
-
-def history_and_today(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    """The price history, and the date of its last load to stand for today."""
-    history = read_history(spark, data_dir)
-    return history, last_load_date(history)
-
-
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily series of the products that qualify for a forecast."""
-    return price_series(*history_and_today(spark, data_dir))
-
-
-def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset whose rows each take much work, shared out over all cores by its key."""
-    rows = read_dataset(spark, data_dir, name)
-    return spread(rows, rows.columns[0])
-
-
-def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose stored history starts as the price history, without a copy of it."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.history.adopt(dataset_path(data_dir, "raw_products"))
-    return warehouse
+"""The pieces of DuckDB SQL that several of the queries' `_SQL` statements share."""
 
 
 def newest_first(*columns: str) -> str:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators.models import mean_price
-from pricetide.queries.common import PRICED_CTE, SERIES_CTE, newest_first, read_history
+from pricetide.queries.inputs import warehouse_with_history
 from pricetide.queries.loading import FETCH_AND_INGEST_SQL, delivered_rows
 from pricetide.queries.models import LATEST_PRODUCTS_SQL
+from pricetide.queries.sql_parts import PRICED_CTE, SERIES_CTE, newest_first
 from pricetide.queries.trends import line_forecast_of
 from pricetide.queries.validation import CHECKED_LINES_CTE
 from pricetide.sources.datasets import stream_dataset
@@ -72,14 +73,15 @@ GROUP BY hour_start"""
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each streamed record whose price is more than 20% from its product's last one in the history."""
-    warehouse, lines = Warehouse.scratch(spark), stream_dataset(spark, data_dir, "product_records")
-    records.watch_prices(warehouse, lines, read_history(spark, data_dir)).awaitTermination()
+    warehouse = warehouse_with_history(spark, data_dir)
+    records.watch_prices(warehouse, stream_dataset(spark, data_dir, "product_records")).awaitTermination()
     return records.price_alerts(warehouse).read()
 
 
 STREAM_PRICE_ALERTS_SQL = f"""
 WITH {CHECKED_LINES_CTE}, known AS (
-    SELECT id, first(price ORDER BY {newest_first("price")}) AS known_price FROM raw_products WHERE price > 0 GROUP BY id
+    SELECT id, first(price ORDER BY {newest_first("price")}) AS known_price
+    FROM raw_products WHERE price > 0 GROUP BY id
 )
 SELECT record_id, id AS product_id, fetched_at, known_price, price AS new_price,
        if(price > known_price, 'up', 'down') AS direction

@@ -5,20 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.forecasting import evaluation, lines, series
+from pricetide.forecasting import evaluation, lines, rates, series
 from pricetide.operators.categories import current_categories
-from pricetide.plans import forecasts
-from pricetide.queries.common import (
-    LATEST_CTE,
-    PRICED_CTE,
-    SERIES_CTE,
-    TODAY,
-    forecast_input_of,
-    history_and_today,
-    newest_first,
-    read_history,
-    read_series,
-)
+from pricetide.plans import forecast
+from pricetide.queries.inputs import history_and_today, read_history, read_packed_series, read_series
+from pricetide.queries.sql_parts import LATEST_CTE, PRICED_CTE, SERIES_CTE, TODAY, forecast_input_of, newest_first
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -79,7 +70,7 @@ JOIN (SELECT product_id, sqrt(avg(residual ** 2)) AS scatter FROM residuals GROU
 
 def robust_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight trend through every forecast series that a few wildly wrong prices cannot drag away."""
-    return lines.robust_trend_fit(read_series(spark, data_dir))
+    return lines.robust_trend_fit(read_packed_series(spark, data_dir))
 
 
 def trend_weekday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +79,9 @@ def trend_weekday_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TREND_WEEKDAY_FORECAST_SQL = f"""
-WITH {_LINES_CTE}, effects AS (SELECT product_id, isodow(ds) AS weekday, avg(residual) AS effect FROM residuals GROUP BY ALL)
+WITH {_LINES_CTE}, effects AS (
+    SELECT product_id, isodow(ds) AS weekday, avg(residual) AS effect FROM residuals GROUP BY ALL
+)
 SELECT f.product_id, last_ds + horizon AS date, horizon,
        {_zero_below("level + slope * horizon + coalesce(effect, 0)")} AS forecasted_price
 FROM {_with_horizon("lines")} f
@@ -119,8 +112,8 @@ FROM tested JOIN (SELECT product_id, max(y) AS top FROM series GROUP BY product_
 def category_rate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's real yearly price change, estimated from the history, beside the assumed rate."""
     history, today = history_and_today(spark, data_dir)
-    rates = read_dataset(spark, data_dir, "category_rates")
-    return lines.category_rate_estimates(series.price_series(history, today), current_categories(history), rates)
+    assumed = read_dataset(spark, data_dir, "category_rates")
+    return rates.estimate_rates(series.price_series(history, today), current_categories(history), assumed)
 
 
 CATEGORY_RATE_ESTIMATES_SQL = f"""
@@ -135,14 +128,15 @@ GROUP BY category"""
 def short_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fallback 30-day forecast, from category rates, for active products with too few rows to fit."""
     history, today = history_and_today(spark, data_dir)
-    return lines.rate_forecast(history, read_dataset(spark, data_dir, "category_rates"), today)
+    return rates.rate_forecast(history, read_dataset(spark, data_dir, "category_rates"), today)
 
 
 SHORT_HISTORY_FORECAST_SQL = f"""
 WITH {PRICED_CTE}, base AS (
     SELECT * FROM priced
     WHERE id IN (
-        SELECT id FROM raw_products GROUP BY id HAVING count(*) FILTER (price > 0) < 30 AND max(loaded_at) >= {TODAY} - 30
+        SELECT id FROM raw_products GROUP BY id
+        HAVING count(*) FILTER (price > 0) < 30 AND max(loaded_at) >= {TODAY} - 30
     )
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY {newest_first("price", "title", "category")}) = 1
 )
@@ -158,8 +152,8 @@ def forecast_runs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history, warehouse = read_history(spark, data_dir), Warehouse.scratch(spark)
     if today := history.agg(F.max("_synched").cast("date")).first()[0]:
         for days_ago in _RUNS_DAYS_AGO:
-            forecasts.publish_run(warehouse, history, today - timedelta(days_ago))
-    return forecasts.published_forecasts(warehouse).read()
+            forecast.publish_run(warehouse, history, today - timedelta(days_ago))
+    return forecast.published_forecasts(warehouse).read()
 
 
 def _run_on(day: str) -> str:

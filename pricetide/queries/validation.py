@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import csv_files, records
 from pricetide.plans import fetch
-from pricetide.queries.common import DETAIL_LIST, read_to_parse
+from pricetide.queries.sql_parts import DETAIL_LIST
+from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
 
 def _strict_json(text: str) -> str:
     """A SQL expression for text as JSON, null for what DuckDB lets pass but strict JSON does not."""
     bare = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '0', 'g')"""
-    return rf"CASE WHEN json_valid({text}) AND NOT regexp_matches({bare}, '(?i)nan|inf|,\s*[\]}}]') THEN {text}::JSON END"
+    lenient = rf"regexp_matches({bare}, '(?i)nan|inf|,\s*[\]}}]')"
+    return f"CASE WHEN json_valid({text}) AND NOT {lenient} THEN {text}::JSON END"
 
 
 # Each record's `doc` taken apart, for a table `docs` that numbers the records in `doc_id`.
@@ -50,8 +52,8 @@ top_fields AS (
            try_cast(f['id'] AS BIGINT) AS id, try_cast(f['price'] AS DECIMAL(20, 2)) AS any_price,
            try_cast(f['rating.rate'] AS DECIMAL(20, 2)) AS any_rate, try_cast(any_price AS DECIMAL(10, 2)) AS price,
            try_cast(any_rate AS DECIMAL(5, 2)) AS rating_rate, try_cast(f['rating.count'] AS INTEGER) AS rating_count,
-           title <> '' AND id IS NOT NULL AND price IS NOT NULL AND (rating_rate IS NULL) = (f['rating.rate'] IS NULL)
-               AND (rating_count IS NULL) = (f['rating.count'] IS NULL) AS loadable, f
+           id IS NOT NULL AND price IS NOT NULL AND (rating_rate IS NULL) = (f['rating.rate'] IS NULL)
+               AND (rating_count IS NULL) = (f['rating.count'] IS NULL) AS fits, fits AND title <> '' AS loadable, f
     FROM docs
     JOIN (SELECT doc_id, map_from_entries(list((field, value))) AS f FROM fields GROUP BY doc_id) USING (doc_id)
     ANTI JOIN problems USING (doc_id)
@@ -77,12 +79,12 @@ CHECKED_REPLIES_CTE = f"""replies AS (
 
 
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.check_lines(read_to_parse(spark, data_dir, "product_records"))
+    return records.check_lines(read_dataset(spark, data_dir, "product_records"))
 
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetch, whether it failed and how many of its records were valid and invalid."""
-    return records.reply_outcomes(records.check_replies(read_to_parse(spark, data_dir, "api_responses")))
+    return records.reply_outcomes(records.check_replies(read_dataset(spark, data_dir, "api_responses")))
 
 
 RESPONSE_OUTCOMES_SQL = f"""
@@ -141,7 +143,7 @@ SELECT record_id, batch_id, id, count(id) OVER (PARTITION BY batch_id, id) AS co
 
 def record_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the source really sends, including the undeclared ones that loading drops."""
-    return records.field_drift(read_to_parse(spark, data_dir, "product_records"))
+    return records.field_drift(read_dataset(spark, data_dir, "product_records"))
 
 
 RECORD_FIELD_DRIFT_SQL = f"""
@@ -157,9 +159,9 @@ GROUP BY ALL"""
 
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the landed CSV files as plain text by header name, those of refused files too."""
-    return csv_files.text_rows(read_to_parse(spark, data_dir, "csv_files"))
+    return csv_files.text_rows(read_dataset(spark, data_dir, "csv_files"))
 
 
 def csv_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason why a landed CSV file cannot be loaded, by row and column."""
-    return csv_files.load_errors(read_to_parse(spark, data_dir, "csv_files"))
+    return csv_files.load_errors(read_dataset(spark, data_dir, "csv_files"))

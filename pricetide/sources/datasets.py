@@ -3,6 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.schemas import DATASETS, ddl
+from pricetide.sources import files
+
+SPLIT_BYTES = 128 << 20
+MICRO_BATCH_BYTES = 256 << 30
+
+# The datasets whose rows hold JSON or CSV that is still to be parsed, each with its unique key.
+_UNPARSED = {"api_responses": "response_id", "product_records": "record_id", "csv_files": "file_id"}
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -12,7 +19,7 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet rows at any path, with the columns declared for the named dataset."""
-    return spark.read.schema(ddl(DATASETS[name])).parquet(path)
+    return _shared_out(spark.read.schema(ddl(DATASETS[name])).parquet(path), path, name)
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,8 +27,21 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, dataset_path(data_dir, name), name)
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """A dataset as a stream that takes each of its files once, in micro-batches of bounded size."""
-    # A file stream wants a folder or a pattern; the braces make a pattern that fits a single file too.
-    pattern = dataset_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(ddl(DATASETS[name])).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(ddl(DATASETS[name])).option("maxBytesPerTrigger", batch_bytes)
+    # Left to itself, a file stream skips a file that is moved in a week or more after it was written.
+    reader = reader.option("maxFileAge", "36500d")
+    # It also wants a folder or a pattern; the braces make a pattern that fits a single file too.
+    return _shared_out(reader.parquet(dataset_path(data_dir, f"{{{name}}}")), dataset_path(data_dir, name), name)
+
+
+def _shared_out(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Give every core some of the parsing if the input has less than one full split for each.
+
+    Parsing costs far more than this shuffle. A larger input keeps the cores busy as it is and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if name in _UNPARSED and 0 < files.total_bytes(rows.sparkSession, path) < cores * SPLIT_BYTES:
+        return rows.repartition(cores, _UNPARSED[name])
+    return rows

@@ -1,5 +1,7 @@
 """The CSV hand-over format: a header, the batch columns in order, doubled quotes and plain backslashes."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,39 +12,48 @@ from pricetide.sources.table import Partitioning, Table
 _FORMAT = {
     "header": "true",
     "escape": '"',
+    # Unless this is set too, a NUL character beside a quote is lost.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     # A file with quoted line breaks cannot be split between readers, so files are kept small.
-    "maxRecordsPerFile": "500000",
+    "maxRecordsPerFile": "100000",
 }
 
 
-def write_csv(rows: DataFrame, path: str, columns: Columns = BATCH, one_per: str | None = None) -> str:
-    """Export rows, in a subfolder for each value of `one_per` if given, and return the export's folder.
+def write_csv(rows: DataFrame, path: str, columns: Columns = BATCH, partitioning: Partitioning | None = None) -> str:
+    """Export rows and return the export's folder.
 
     The folder is new and replaces earlier exports under `path`, so it never holds a stale file.
     """
-    partitioning = Partitioning(one_per, F.col(one_per)) if one_per else None
-    return Table(rows.sparkSession, path, columns, partitioning, "csv", _FORMAT).write(rows, "replace")
+    Table(rows.sparkSession, path, columns, partitioning, "csv", _FORMAT).replace(rows)
+    return current_export(rows.sparkSession, path)
 
 
 def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the latest finished export under `path`, or `path` itself if nothing was exported there."""
-    return next(iter(Table(spark, path, BATCH).folders()), path)
+    """The folder of the latest finished export under `path`."""
+    folders = Table(spark, path, BATCH).folders()
+    if not folders:
+        raise FileNotFoundError(f"Nothing was exported to {path}")
+    return folders[0]
+
+
+def read_text(spark: SparkSession, folder: str, columns: Columns = BATCH) -> DataFrame:
+    """Read an export with every field as text. Only an unquoted empty field is null; a malformed row fails the read."""
+    # Spark takes `""` for null too, unless null goes by a name that no field has.
+    reader = spark.read.options(**_FORMAT, mode="FAILFAST", recursiveFileLookup="true", nullValue=uuid.uuid4().hex)
+    return reader.csv(folder, schema=ddl(dict.fromkeys(columns, "string")))
 
 
-def read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export with its types. A malformed row or an unreadable value fails the read."""
-    reader = spark.read.options(**_FORMAT, mode="FAILFAST", recursiveFileLookup="true")
-    text = reader.csv(folder, schema=ddl(dict.fromkeys(BATCH, "string")))
-    return text.select(*(name if kind == "string" else _typed_or_error(name, kind) for name, kind in BATCH.items()))
+def read_csv(spark: SparkSession, folder: str, columns: Columns = BATCH) -> DataFrame:
+    """Read an export with its types. Empty fields are null; a malformed row or an unreadable value fails the read."""
+    return read_text(spark, folder, columns).select(*(_typed_or_error(name, kind) for name, kind in columns.items()))
 
 
 def _typed_or_error(name: str, kind: str) -> Column:
     text = F.col(name)
     error = F.raise_error(F.concat(F.lit(f"Cannot read {name} as {kind}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(as_type(text, kind), error)).alias(name)
+    return F.when(text != "", text if kind == "string" else F.coalesce(as_type(text, kind), error)).alias(name)

@@ -3,6 +3,9 @@
 Each write goes to a new subfolder `<number>-<mode>-<label>` and counts once Spark has put its `_SUCCESS`
 marker there. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and readers are
 never disturbed. A write whose label has already succeeded is skipped. A table takes one writer at a time.
+
+The mode says what a write does to the rows before it: `append` keeps them, `replace` retires them all, and
+`merge` retires those of the partitions it holds. `adopt` appends files that lie elsewhere.
 """
 
 import re
@@ -11,14 +14,16 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pricetide.schemas import Columns, ddl
 from pricetide.session import cached
+from pricetide.sources import files
 
 _LABEL = r"[\w.-]+"
 _FOLDER = re.compile(rf"(\d+)-(append|merge|replace|adopt)-({_LABEL})")
+_MARKER = "_SUCCESS"
+_ADOPTED_PATHS = "paths.txt"
 
 
 class _Write(NamedTuple):
@@ -29,7 +34,10 @@ class _Write(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """Subfolders `<name>=<value>`. The value is derived from the rows and is not a column of the table."""
+    """Subfolders `<name>=<value>`. The value is derived from the rows and is not a column of the table.
+
+    It must be a period of the calendar or the like: partitions are few enough to be listed one by one.
+    """
 
     name: str
     value: Column
@@ -46,10 +54,6 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [write.label for write in self._finished()]
-
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
         return self._scan(self.folders())
@@ -64,25 +68,20 @@ class Table:
         if folders and self.partitioning:
             name, value = self.partitioning
             touched = {f"{name}={row[0]}" for row in rows.select(value).distinct().collect()}
-            folders = [folder for folder in folders if folder.rpartition("/")[2] in touched]
+            folders = [folder for folder in folders if _name(folder) in touched]
         return self._scan(folders)
 
-    def create_if_absent(self) -> None:
-        """Store the declared columns as an empty table, unless the table exists."""
-        if not self._finished():
-            self.append(self._scan([]), "created")
-
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows and return them as stored."""
-        return self._scan([self.write(rows, "append", label)])
+        """Add rows and return them as stored. The first write, even of no rows, creates the table."""
+        return self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        return self._scan([self.write(rows, "replace", label)])
+        return self._write(rows, "replace", label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole of the partitions they fall into and return them as stored."""
-        return self._scan([self.write(rows, "merge" if self.partitioning else "replace", label)])
+        return self._write(rows, "merge" if self.partitioning else "replace", label)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
         """Upsert rows with unique keys: `reduce` makes one row per key of them and the partitions they touch."""
@@ -91,71 +90,76 @@ class Table:
         with cached(rows.select(*self.columns)) as new:
             return self.replace_partitions(reduce(new.unionByName(self.read_near(new))), label)
 
-    def write(self, rows: DataFrame, mode: str, label: str | None = None) -> str:
-        """Store rows in mode `append`, `merge` or `replace`, once per label, and return the folder that holds them."""
-        if label is not None and not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        for write in self._finished():
-            if write.label == label:
-                return write.folder
-        typed = [F.expr(f"CAST(`{name}` AS {kind}) AS `{name}`") for name, kind in self.columns.items()]
-        if self.partitioning:
-            name, value = self.partitioning
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            writer = rows.select(*typed, value.alias(name)).hint("rebalance", name).write.partitionBy(name)
-        else:
-            writer = rows.select(*typed).write
-        return self._save(writer.format(self.file_format).options(**self.options), mode, label or uuid.uuid4().hex)
-
     def adopt(self, path: str) -> None:
         """Add existing files to an unpartitioned table. They are read where they lie and never copied or changed."""
-        if not self._list(path):
+        found, current = files.matching(self.spark, path), self.folders()
+        if not found:
             raise FileNotFoundError(path)
-        location, files = self._locate(path)
-        path = files.makeQualified(location).toString()
-        if path not in self.folders():
-            pointer = self.spark.range(1, numPartitions=1).select(F.lit(path))
-            self._save(pointer.write.format("text"), "adopt", uuid.uuid4().hex)
+        if new := [name for name in found if name not in current]:
+            folder = self._next_folder("adopt", None)
+            files.write_note(self.spark, f"{folder}/{_ADOPTED_PATHS}", "\n".join(new))
+            files.write_note(self.spark, f"{folder}/{_MARKER}", "")
+
+    def labels(self) -> list[str]:
+        """The labels of all finished writes, oldest first."""
+        return [write.label for write in self._finished()]
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows: whole writes, or their partitions if the table has any."""
         writes = self._finished()
-        writes = writes[max((i for i, write in enumerate(writes) if write.mode == "replace"), default=0) :]
-        if not self.partitioning:
-            return [self._adopted_path(write) if write.mode == "adopt" else write.folder for write in writes]
-        current: dict[str, list[str]] = {}
-        for write in writes:
-            for folder in self._list(f"{write.folder}/{self.partitioning.name}=*"):
-                partition = folder.rpartition("/")[2]
-                current[partition] = [*current.get(partition, []), folder] if write.mode == "append" else [folder]
-        return [folder for folders in current.values() for folder in folders]
+        last_replace = max((place for place, write in enumerate(writes) if write.mode == "replace"), default=0)
+        current: list[str] = []
+        for write in writes[last_replace:]:
+            parts = self._parts(write)
+            if write.mode == "merge":
+                rewritten = set(map(_name, parts))
+                current = [folder for folder in current if _name(folder) not in rewritten]
+            current += parts
+        return current
+
+    def _parts(self, write: _Write) -> list[str]:
+        if write.mode == "adopt":
+            return files.read_note(self.spark, f"{write.folder}/{_ADOPTED_PATHS}").splitlines()
+        if self.partitioning:
+            return files.matching(self.spark, f"{write.folder}/{self.partitioning.name}=*")
+        return [write.folder]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(t).alias(c) for c, t in self.columns.items())).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         reader = self.spark.read.format(self.file_format).options(**self.options).schema(ddl(self.columns))
         return reader.option("recursiveFileLookup", "true").load(folders)
 
-    def _save(self, writer: DataFrameWriter, mode: str, label: str) -> str:
-        number = max((write.number for write in self._writes(self._list(f"{self.path}/*"))), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{mode}-{label}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return folder
+    def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
+        if label is not None and label in self.labels():
+            return self.read_writes([label])
+        stored = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+        writer = stored.write
+        if self.partitioning:
+            name, value = self.partitioning
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            writer = stored.withColumn(name, value).hint("rebalance", name).write.partitionBy(name)
+        folder = self._next_folder(mode, label)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.format(self.file_format).options(**self.options).save(folder)
+        return self._scan([folder])
+
+    def _next_folder(self, mode: str, label: str | None) -> str:
+        if label is not None and not re.fullmatch(_LABEL, label):
+            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
+        begun = self._writes(files.matching(self.spark, f"{self.path}/*"))
+        number = max((write.number for write in begun), default=0) + 1
+        return f"{self.path}/{number:08d}-{mode}-{label or uuid.uuid4().hex}"
 
     def _finished(self) -> list[_Write]:
-        return self._writes([marker.removesuffix("/_SUCCESS") for marker in self._list(f"{self.path}/*/_SUCCESS")])
+        markers = files.matching(self.spark, f"{self.path}/*/{_MARKER}")
+        return self._writes([marker.removesuffix(f"/{_MARKER}") for marker in markers])
 
     def _writes(self, folders: list[str]) -> list[_Write]:
-        names = (_FOLDER.fullmatch(folder.rpartition("/")[2]) for folder in folders)
+        names = (_FOLDER.fullmatch(_name(folder)) for folder in folders)
         return sorted(_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names if name)
 
-    def _adopted_path(self, write: _Write) -> str:
-        return self.spark.read.text(write.folder).first()[0]
-
-    def _list(self, pattern: str) -> list[str]:
-        location, files = self._locate(pattern)
-        return [status.getPath().toString() for status in files.globStatus(location) or []]
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location, location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]

@@ -1,8 +1,10 @@
 """The stored tables of one target environment, each with its declared columns and layout."""
 
 from dataclasses import dataclass
+from enum import StrEnum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of, month_number
 from pricetide.schemas import DETAILS, HISTORY, Columns
@@ -18,6 +20,21 @@ LATEST_PRODUCTS = {"product_id": "bigint"} | DETAILS | _STATUS
 FORECAST_INPUT = {"product_id": "bigint", "ds": "date", "y": "double"}
 
 
+class Origin(StrEnum):
+    """The values of `_origin`. It is null in rows that the history has adopted from elsewhere."""
+
+    REPLY = "reply"
+    FILE = "file"
+    BATCH = "batch"
+    ESTIMATE = "estimate"
+    COMPACTION = "compaction"
+
+
+def is_estimate() -> Column:
+    """Whether a stored history row holds an estimated price rather than an observed one."""
+    return F.col("_origin").eqNullSafe(Origin.ESTIMATE)
+
+
 def quarantine_table(spark: SparkSession, path: str, columns: Columns) -> Table:
     """Records that were set aside, as JSON lines grouped by the date of their `fetched_at`."""
     options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}

@@ -5,6 +5,8 @@ has to be remembered is therefore kept in the output tables, by month, instead o
 A micro-batch reads only the months it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +45,8 @@ def daily_prices(warehouse: Warehouse) -> Table:
 
 def keep_daily_prices(warehouse: Warehouse, loads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge every load into `daily_prices`. A late row corrects its own day."""
-    table = daily_prices(warehouse)
-    return start(warehouse, "daily_prices", models.priced(loads), lambda rows, label: merge_daily_totals(table, rows, label), every)
+    handle = partial(merge_daily_totals, daily_prices(warehouse))
+    return start(warehouse, "daily_prices", models.priced(loads), handle, every)
 
 
 def latest_products(warehouse: Warehouse) -> Table:

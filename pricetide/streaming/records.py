@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.operators import prices, records
-from pricetide.operators.skew import spread
 from pricetide.plans import fetch, ingest
 from pricetide.session import cached, materialized
 from pricetide.sources.table import Table
-from pricetide.sources.warehouse import Warehouse
+from pricetide.sources.warehouse import Origin, Warehouse
 from pricetide.streaming.runner import start
 
 HOURLY_METRICS = {"hour_start": "timestamp_ntz", "n_valid": "bigint", "n_invalid": "bigint", "invalid_share": "double"}
@@ -28,7 +27,7 @@ def load_replies(warehouse: Warehouse, replies: DataFrame, every: str | None = N
 
     def handle(rows: DataFrame, label: str) -> None:
         ingest.load_replies(warehouse, rows, label)
-        ingest.report(warehouse, ingest.REPLIES, [label])
+        ingest.report(warehouse, Origin.REPLY, [label])
 
     return start(warehouse, f"{warehouse.history_name}_replies", replies, handle, every)
 
@@ -50,7 +49,7 @@ def validate_records(warehouse: Warehouse, lines: DataFrame, every: str | None =
         return _with_share(counts.groupBy("hour_start").agg(*(F.sum(n).alias(n) for n in ("n_valid", "n_invalid"))))
 
     def handle(rows: DataFrame, label: str) -> None:
-        with cached(records.check_lines(spread(rows, "record_id")).drop("record", "problems")) as checked:
+        with cached(records.check_lines(rows).drop("record", "problems")) as checked:
             flat_records(warehouse).append(records.valid_records(checked, "record_id", "batch_id"), label)
             fetch.quarantine_invalid(warehouse, checked, label)
             hourly_metrics(warehouse).merge(_with_share(records.hourly_counts(checked)), add_up, label)
@@ -67,17 +66,15 @@ def price_alerts(warehouse: Warehouse) -> Table:
     return warehouse.table("live_price_alerts", PRICE_ALERTS)
 
 
-def watch_prices(
-    warehouse: Warehouse, lines: DataFrame, history: DataFrame, every: str | None = None, percent: int = 20
-) -> StreamingQuery:
-    """Append an alert for each valid record more than `percent` away from its product's last price in `history`.
+def watch_prices(warehouse: Warehouse, lines: DataFrame, every: str | None = None, percent: int = 20) -> StreamingQuery:
+    """Append an alert for each valid record more than `percent` away from its product's last price in the history.
 
     The history is reduced to one price per product once, when the stream starts.
     """
-    known = materialized(prices.known_prices(history))
+    known = materialized(prices.known_prices(warehouse.history.read()))
 
     def handle(rows: DataFrame, label: str) -> None:
-        valid = records.valid_records(records.check_lines(spread(rows, "record_id")), "record_id", "fetched_at")
+        valid = records.valid_records(records.check_lines(rows), "record_id", "fetched_at")
         with cached(valid.select("record_id", "id", "fetched_at", "price")) as offers:
             price_alerts(warehouse).append(prices.price_jumps(offers, known, percent), label)
 

@@ -22,5 +22,6 @@ def start(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{name}-{query_id}-{batch_id}")
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+    checkpoint = warehouse.path(f"checkpoints/{name}")
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

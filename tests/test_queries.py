@@ -1,29 +1,12 @@
 """Every ready-made query against its SQL, on empty input, and for the shape of its plan."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 from pyspark.sql import DataFrame
 
-import pricetide.queries
+from pricetide.queries.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
-_MODULES = [
-    importlib.import_module(f"pricetide.queries.{found.name}")
-    for found in pkgutil.iter_modules(pricetide.queries.__path__)
-    if found.name != "common"
-]
-QUERIES = {
-    name: (function, getattr(module, f"{name.upper()}_SQL", None))
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
-WITH_SQL = [name for name, (_, sql) in QUERIES.items() if sql]
+WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -59,19 +42,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, awkward_dir, conf
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_takes_empty_datasets(spark, empty_dir, name):
     one_row_per_check = {"run_declared_tests": 9, "approx_history_profile": 10}
-    assert len(QUERIES[name][0](spark, empty_dir).collect()) == one_row_per_check.get(name, 0)
+    assert len(QUERIES[name].run(spark, empty_dir).collect()) == one_row_per_check.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["forecast_input", "price_changes", "price_as_of_request", "forecast_components"])
 def test_price_queries_read_no_text_columns(spark, shop_dir, name, capsys):
-    scans = [line for line in plan_of(QUERIES[name][0](spark, shop_dir), capsys).splitlines() if "ReadSchema" in line]
+    scans = [line for line in plan_of(QUERIES[name].run(spark, shop_dir), capsys).splitlines() if "ReadSchema" in line]
     assert scans and not any("string" in scan for scan in scans)
 
 
 def test_the_price_filter_reaches_the_scan(spark, shop_dir, capsys):
-    assert "GreaterThan(price,0.00)" in plan_of(QUERIES["daily_prices"][0](spark, shop_dir), capsys)
+    assert "GreaterThan(price,0.00)" in plan_of(QUERIES["daily_prices"].run(spark, shop_dir), capsys)
 
 
 @pytest.mark.parametrize("name", ["records_valid", "record_error_counts", "response_outcomes"])
 def test_json_is_parsed_once(spark, shop_dir, name, capsys):
-    assert plan_of(QUERIES[name][0](spark, shop_dir), capsys).count("parseJson") == 1
+    assert plan_of(QUERIES[name].run(spark, shop_dir), capsys).count("parseJson") == 1
