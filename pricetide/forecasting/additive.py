@@ -52,25 +52,30 @@ def settings_column(settings: Sequence[Setting]) -> Column:
     return F.lit([[float(scale) for scale in setting] for setting in settings])
 
 
-def fits(fields: Sequence[str], at: Column, settings: Column, first_days: Column | None = None) -> Column:
+def fits(
+    fields: Sequence[str], at: Column, settings: Column, first_days: Column | None = None, refit: bool = True
+) -> Column:
     """An array with one fit of the row's packed series per setting; null if it has fewer than two days.
 
     A fit is a struct of `fields`: any of the `COEFFICIENTS`, and any of the `PARTS` as an array of its values on
-    the days `at`. If `first_days` is given, only that many days are learned from.
+    the days `at`. If `first_days` is given, only that many days are learned from. Without a `refit`, the scatter
+    around a straight line stands for the series' noise.
     """
     wanted = {name: _FIELDS[name] for name in fields}
 
     @F.arrow_udf(f"array<struct<{ddl(wanted)}>>")
     def fit_series(days: pa.Array, prices: pa.Array, at: pa.Array, settings: pa.Array) -> pa.Array:
-        return solvers.additive_fits([*wanted], days, prices, at, settings)
+        return solvers.additive_fits(days, prices, at, settings, [*wanted], refit)
 
     series = (name if first_days is None else F.slice(name, 1, first_days) for name in ("days", "prices"))
     return fit_series(*series, at, settings)
 
 
-def fit(fields: Sequence[str], at: Column, setting: Setting, first_days: Column | None = None) -> Column:
+def fit(
+    fields: Sequence[str], at: Column, setting: Setting, first_days: Column | None = None, refit: bool = True
+) -> Column:
     """The fit for one setting."""
-    return fits(fields, at, settings_column([setting]), first_days)[0]
+    return fits(fields, at, settings_column([setting]), first_days, refit)[0]
 
 
 def by_day(rows: DataFrame, days: Column, **arrays: str) -> DataFrame:
@@ -119,10 +124,15 @@ def forecast_intervals(
 def trend_changepoints(
     packed: DataFrame, bend_scale: float = DEFAULT_SETTING.bend_scale, min_days: int = 30
 ) -> DataFrame:
-    """Each series with its trend alone, the days on which that may bend, and how much it does in price per day."""
+    """Each series with its trend alone, the days on which that may bend, and how much it does in price per day.
+
+    With time and prices scaled to 1, the trend minimises half its squared error plus its absolute bends, these
+    weighted by the straight line's mean squared error over `bend_scale`.
+    """
+    no_cycles = Setting(bend_scale, season_scale=0.0)
     fitted = (
         at_least(packed, min_days)
-        .withColumn("fit", fit(["bend_days", "bends", "trend"], F.col("days"), Setting(bend_scale, season_scale=0.0)))
+        .withColumn("fit", fit(["bend_days", "bends", "trend"], F.col("days"), no_cycles, refit=False))
         .withColumn("bend_on", F.map_from_arrays("fit.bend_days", "fit.bends"))
     )
     bend = F.try_element_at("bend_on", "day")

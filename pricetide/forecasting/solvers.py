@@ -30,6 +30,8 @@ MAX_BENDS = 25
 WEEKLY = Season(period=7.0, order=3, min_span=14)
 YEARLY = Season(period=365.25, order=10, min_span=730)
 
+# Bends are weighed against at least one percent of noise. Otherwise they would chase the rounding to cents.
+_LEAST_NOISE = 0.01**2
 _CELLS_PER_STACK = 65_536
 _MAX_LASSO_STEPS = 1_000
 _SLOPE_BISECTIONS = 60
@@ -45,7 +47,9 @@ class _Stack(NamedTuple):
     n: np.ndarray
 
 
-def additive_fits(fields: list[str], days: pa.Array, prices: pa.Array, at: pa.Array, settings: pa.Array) -> pa.Array:
+def additive_fits(
+    days: pa.Array, prices: pa.Array, at: pa.Array, settings: pa.Array, fields: list[str], refit: bool
+) -> pa.Array:
     """For each series, a list with the wanted `fields` of one fit per setting, evaluated on the days in `at`.
 
     All rows must have equally many `settings`, each a pair of bend scale and season scale.
@@ -53,7 +57,7 @@ def additive_fits(fields: list[str], days: pa.Array, prices: pa.Array, at: pa.Ar
     scales = settings.flatten().flatten().to_numpy().reshape(len(days), -1, 2)
 
     def fit(stack: _Stack) -> pa.Array:
-        results = _fit_additive(stack, *_padded(at, stack.rows), scales[stack.rows])
+        results = _fit_additive(stack, *_padded(at, stack.rows), scales[stack.rows], refit)
         fits = pa.StructArray.from_arrays([_to_arrow(*results[name]) for name in fields], fields)
         return pa.ListArray.from_arrays(np.arange(0, len(fits) + 1, scales.shape[1]), fits)
 
@@ -65,7 +69,7 @@ def robust_lines(days: pa.Array, prices: pa.Array) -> pa.Array:
     return _fit_all(days, prices, _fit_robust_line)
 
 
-def _fit_additive(stack: _Stack, at: np.ndarray, wanted: np.ndarray, scales: np.ndarray) -> dict[str, tuple]:
+def _fit_additive(stack: _Stack, at: np.ndarray, wanted: np.ndarray, scales: np.ndarray, refit: bool) -> dict:
     """Results in price units by series and setting, each with the mask of the values that belong in its list."""
     first, span = stack.day[:, :1, None], np.ptp(stack.day, axis=1)[:, None, None]
     place = np.arange(1, MAX_BENDS + 1) * (4 * stack.n // 5 - 1) // MAX_BENDS
@@ -79,7 +83,7 @@ def _fit_additive(stack: _Stack, at: np.ndarray, wanted: np.ndarray, scales: np.
         return [np.ones_like(t), t, *cycles, hinges]
 
     top = stack.y.max(1, keepdims=True)
-    coef, variance = _posterior_mode(terms(stack.day), stack.y / top, stack, scales)
+    coef, variance = _posterior_mode(terms(stack.day), stack.y / top, stack, scales, refit)
     at_terms = terms(at)
     coefs = np.split(coef * top[..., None], np.cumsum([term.shape[-1] for term in at_terms[:-1]]), axis=-1)
     level, slope, weekly, yearly, bends = (part @ term.mT for part, term in zip(coefs, at_terms))
@@ -100,11 +104,12 @@ def _fit_additive(stack: _Stack, at: np.ndarray, wanted: np.ndarray, scales: np.
 
 
 def _posterior_mode(
-    terms: list[np.ndarray], y: np.ndarray, stack: _Stack, scales: np.ndarray
+    terms: list[np.ndarray], y: np.ndarray, stack: _Stack, scales: np.ndarray, refit: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients and mean squared residual under a Laplace prior on bends and a normal prior on waves.
 
-    The least-squares line is taken out first. What it leaves is the noise against which the priors are weighed.
+    The priors are weighed against the noise that the least-squares line leaves. That noise still holds all bends and
+    cycles, so a `refit` weighs them again, against what the first fit leaves.
     """
     straight = np.concatenate(terms[:2], axis=-1) * stack.seen[..., None]
     line = np.linalg.solve(straight.mT @ straight, straight.mT @ y[..., None])
@@ -118,12 +123,13 @@ def _posterior_mode(
     ridge = np.zeros((len(gram), bends_from))
     ridge[:, weekly_from:] = np.maximum(noise / np.maximum(season_scale**2, 1e-30), 1e-8)
     coef, squares = _penalised_fit(gram, ridge, noise / bend_scale, np.zeros((len(gram), MAX_BENDS)))
-    # A cycle that is hardly stronger than noise would make it look gets a prior just as narrow, and a second fit.
-    for cycle in (range(weekly_from, yearly_from), range(yearly_from, bends_from)):
-        if cycle:
-            signal = (coef[:, cycle] ** 2).mean(1, keepdims=True) - 2 * squares / n / np.maximum(n - 8, 1)
-            ridge[:, cycle] = np.maximum(ridge[:, cycle], squares / n / np.maximum(signal, 1e-18))
-    coef, squares = _penalised_fit(gram, ridge, noise / bend_scale, coef[:, bends_from:])
+    if refit:
+        noise = np.minimum(noise, squares / np.maximum(n - np.count_nonzero(coef, axis=1, keepdims=True), 1))
+        # A cycle that is hardly stronger than noise would make it look gets a prior just as narrow.
+        for cycle in filter(len, (range(weekly_from, yearly_from), range(yearly_from, bends_from))):
+            signal = (coef[:, cycle] ** 2).mean(1, keepdims=True) - 2 * noise / n
+            ridge[:, cycle] = np.maximum(ridge[:, cycle], noise / np.maximum(signal, 1e-18))
+        coef, squares = _penalised_fit(gram, ridge, np.maximum(noise, _LEAST_NOISE) / bend_scale, coef[:, bends_from:])
 
     coef = coef.reshape(*scales.shape[:2], -1)
     coef[..., :2] += line.mT

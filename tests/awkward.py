@@ -8,40 +8,52 @@ from pricetide.schemas import BATCH
 from tests.support import row
 
 TODAY = datetime(2025, 3, 31)
-HOT = 7
-TEXTS = ["", " ", "NULL", "a", "B", "é", "é", "￮", "🎁", 'say "hi"', "x,y", "two\nlines", "a\r\nb", "end\\", " pad "]
-CATEGORIES = [None, "tea", "Tea", " tea ", "clocks", "bikes", ""]
-RATES = [("tea", "0.220"), ("TEA", "0.100"), ("clocks", "-0.365"), ("sails", "0.000"), ("bikes", "2.500")]
 HEADER = ",".join(BATCH)
 
-# For each field: ways to write it that the record schema allows, then ways that it does not.
-_JSON_TEXT = ['"a"', '"caf\\u00e9 \\ud83c\\udf81"', '"q\\"[,]}\\\\"', '"12"', '" x\\n"', '"null"']
-_NOT_TEXT = ["null", "5", "true", '["a"]', "{}"]
-_JSON_FIELDS = {
-    "id": (["1.0", "1e1", "120E-1", "-0", "100.00", "9223372036854775807", "9223372036854775808"], ["1.5", '"7"', "true", "null", "15e-1"]),
-    "title": (['""', *_JSON_TEXT], _NOT_TEXT),
-    "price": (["1.005", "-2.675", "1.2345e1", "0", "99999999.994", "99999999.995", "1e30", "1e-30"], ['"1"', "false", "null", "[1]"]),
-    "description": (['""', *_JSON_TEXT], _NOT_TEXT),
-    "image": (_JSON_TEXT, _NOT_TEXT),
-    "category": (['""', *_JSON_TEXT], _NOT_TEXT),
-    "rating": (
-        ["{}", '{"rate":4.125,"count":2.0}', '{"rate":999.995}', '{"count":2147483648}', '{"rate":"x","rate":1,"Count":""}'],
-        ["null", "[]", "4.5", '"{}"', '{"rate":null,"count":1.5}', '[{"rate":"x"}]', '{"count":true}'],
-    ),
+_POLLED_ALL_DAY = 7
+_TEXTS = ["", " ", "NULL", "a", "B", "\u00e9", "e\u0301", "\uffee", "🎁"]
+_TEXTS += ['say "hi"', "x,y", "two\nlines", "a\r\nb", "end\\", " pad "]
+_CATEGORIES = [None, "tea", "Tea", " tea ", "clocks", "bikes", ""]
+_RATES = {"tea": "0.220", "TEA": "0.100", "clocks": "-0.365", "sails": "0.000", "bikes": "2.500"}
+
+# For each field: ways to write it that the record schema allows, and ways that it does not.
+_JSON_TEXT = ['""', '"a"', '"caf\\u00e9 \\ud83c\\udf81"', '"q\\"[,]}\\\\"', '"12"', '" x\\n"', '"null"']
+_ALLOWED = dict.fromkeys(["title", "description", "image", "category"], _JSON_TEXT) | {
+    "id": ["1.0", "1e1", "120E-1", "-0", "100.00", "9223372036854775807", "9223372036854775808"],
+    "price": ["1.005", "-2.675", "1.2345e1", "0", "99999999.994", "99999999.995", "1e30", "1e-30"],
+    "rating": [
+        "{}",
+        '{"rate":4.125,"count":2.0}',
+        '{"rate":999.995}',
+        '{"count":2147483648}',
+        '{"count":1e25}',
+        '{"rate":"x","rate":1,"Count":""}',
+    ],
 }
-_EXTRA_FIELDS = ['"ID":"x"', '"rating.rate":"x"', '"rating_rate":true', '"tags":[1,{"id":null}]', '"":null', '"pric\\u0065":3']
-NOT_RECORDS = ["17", '"text"', "null", "true", "[]", '[{"id":1,"title":"a","price":1}]']
+_REFUSED = dict.fromkeys(_ALLOWED, ["null", "5", "true", '["a"]', "{}"]) | {
+    "id": ["1.5", '"7"', "true", "null", "15e-1"],
+    "price": ['"1"', "false", "null", "[1]"],
+    "rating": ["null", "[]", "4.5", '"{}"', '{"rate":null,"count":1.5}', '[{"rate":"x"}]', '{"count":true}'],
+}
+_EXTRA_MEMBERS = ['"ID":"x"', '"rating.rate":"x"', '"rating_rate":true', '"tags":[1,{"id":null}]', '"":null']
+_EXTRA_MEMBERS += ['"pric\\u0065":3', '"title":null', '"id":3']
 _SOUND = '{"id":1,"title":"a","price":1}'
-NOT_JSON = [
+_NOT_RECORDS = ["17", '"text"', "null", "true", "[]", f"[{_SOUND}]"]
+_NOT_JSON = [
     *(None, "", " \n", "<html>", _SOUND[:-1], _SOUND.replace('"', "'"), _SOUND.replace(":1}", ":NaN}")),
     *(_SOUND.replace("}", ",}"), _SOUND.replace(":1,", ":01,"), _SOUND.replace('"a"', '"a\tb"'), "/* c */" + _SOUND),
     *(_SOUND + tail for tail in (" x", _SOUND, "]", ",1", ",1]", "}")),
 ]
 
-_CSV_NUMBERS = ["120.0", "120.5", "-120.5", "+3", "1e2", ".5", "5.", "1.005", "0e99", "1e-99999999", "999.995", "2147483647.5"]
-_CSV_NUMBERS += ["99999999.995", "9223372036854775807", "9223372036854775807.5", "1e99999999", "", " 1", "1d", "NaN", "0x1", "٣"]
-_CSV_TIMES = ["", "2025-02-30 00:00:00", "2025-03-09 02:30:00", "2024-02-29 23:59:59", "2025-04-01 24:00:00", "2025-04-01"]
-_CSV_TIMES += ["2025-04-01T01:02:03", "2025-04-01 01:02:03.5", "2025-4-1 1:2:3", "2025-04-01 01:02:60", "0000-01-01 00:00:00"]
+_CSV_NUMBERS = [
+    *("120.0", "120.5", "-120.5", "+3", "1e2", ".5", "5.", "1.005", "0e99", "1e-99999999", "0.0000000001"),
+    *("999.995", "2147483647.5", "99999999.995", "9223372036854775807", "9223372036854775807.5", "1e99999999"),
+    *("", " 1", "1d", "NaN", "0x1", "٣"),
+]
+_CSV_TIMES = [
+    *("", "2025-02-30 00:00:00", "2025-03-09 02:30:00", "2024-02-29 23:59:59", "2025-04-01 24:00:00", "2025-04-01"),
+    *("2025-04-01T01:02:03", "2025-04-01 01:02:03.5", "2025-4-1 1:2:3", "2025-04-01 01:02:60", "0000-01-01 00:00:00"),
+]
 
 
 def datasets(seed: int = 1) -> dict[str, list]:
@@ -55,58 +67,71 @@ def datasets(seed: int = 1) -> dict[str, list]:
         "product_records": _lines(draw),
         "csv_files": _files(draw),
         "forecast_requests": _requests(draw, history),
-        "category_rates": [(category, Decimal(rate)) for category, rate in RATES],
+        "category_rates": [(category, Decimal(rate)) for category, rate in _RATES.items()],
     }
 
 
+def _weighted(draw: random.Random, *options: tuple[float, object]):
+    weights, values = zip(*options)
+    return draw.choices(values, weights)[0]
+
+
 def _row(draw: random.Random, product: int, loaded_at: datetime | None) -> dict:
     usual = Decimal(abs(product) % 50 + 10)
-    price = draw.choices([usual, usual + Decimal(draw.randint(-200, 200)) / 100, 3 * usual, 0, -5, "0.01", "99999999.99"], [30, 60, 2, 3, 3, 1, 0.2])[0]
-    lag = draw.choice([0, 0, 0, 3600, -3600.5, 86400, 86400.000001, 86400 * 40])
-    synched = min((loaded_at or TODAY - timedelta(50)) + timedelta(seconds=lag), TODAY + timedelta(hours=23))
-    texts = {name: draw.choice([*TEXTS, None]) for name in ("description", "image") if draw.random() < 0.1}
+    nearby = usual + Decimal(draw.randint(-200, 200)) / 100
+    strange = _weighted(draw, (2, 3 * usual), (3, 0), (3, -5), (1, "0.01"), (0.2, "99999999.99"))
+    lag = timedelta(seconds=draw.choice([0, 0, 0, 3600, -3600.5, 86400, 86400.000001, 86400 * 40]))
+    texts = {name: draw.choice([*_TEXTS, None]) for name in ("description", "image") if draw.random() < 0.1}
     return row(
         product,
-        price,
+        _weighted(draw, (3, usual), (6, nearby), (1, strange)),
         loaded_at,
-        _synched=synched,
-        title=draw.choice(TEXTS) if draw.random() < 0.2 else "plain",
-        category=draw.choice(CATEGORIES) if draw.random() < 0.2 else CATEGORIES[product % 3],
+        _synched=min((loaded_at or TODAY - timedelta(50)) + lag, TODAY + timedelta(hours=23)),
+        title=draw.choice(_TEXTS) if draw.random() < 0.2 else "plain",
+        category=draw.choice(_CATEGORIES) if draw.random() < 0.2 else _CATEGORIES[product % 3],
         rating_rate=draw.choice([None, Decimal("4.50"), Decimal("1.25")]),
         rating_count=draw.choice([None, 0, -1, 3, 2**31 - 1]),
         **texts,
     )
 
 
-def _history(draw: random.Random) -> list[dict]:
-    rows = []
+def _product_rows(draw: random.Random, product: int) -> list[dict]:
     times_of_day = [timedelta(0), timedelta(hours=2, minutes=30), timedelta(days=1, microseconds=-1)]
-    for product in [-3, 0, 2**63 - 1, *range(1, 45)]:
-        days_ago = draw.choice([-2, 0, 0, 0, 1, 8, 29, 30, 31, 40, 200])
-        for _ in range(draw.choice([1, 2, 10, 20, 25, 60, 90])):
-            loaded_at = TODAY - timedelta(days_ago) + draw.choice(times_of_day)
-            rows += [_row(draw, product, None if draw.random() < 0.03 else loaded_at) for _ in range(draw.choice([1, 1, 3]))]
-            days_ago += draw.choices([1, 2, 30, 31, 32], [80, 14, 2, 2, 2])[0]
+    rows, days_ago = [], draw.choice([-2, 0, 0, 0, 1, 8, 29, 30, 31, 40, 200])
+    for _ in range(draw.choice([1, 2, 10, 20, 25, 60, 90, 90])):
+        loaded_at = TODAY - timedelta(days_ago) + draw.choice(times_of_day)
+        for _ in range(draw.choice([1, 1, 3])):
+            rows.append(_row(draw, product, None if draw.random() < 0.03 else loaded_at))
+        days_ago += _weighted(draw, (80, 1), (14, 2), (2, 30), (2, 31), (2, 32))
+    return rows
+
+
+def _history(draw: random.Random) -> list[dict]:
+    rows = [values for product in [-3, 0, 2**63 - 1, *range(1, 80)] for values in _product_rows(draw, product)]
+    # Products that only just qualify for a forecast, or only just fail to.
     rows += [row(100, 5, TODAY)] * 30 + [row(101, 5, None)] * 31 + [row(102, 0, TODAY)] * 31
-    rows += [row(103, 5, None)] * 30 + [row(103, 0, TODAY)] + [row(104, 7, TODAY - timedelta(day % 2)) for day in range(30)]
+    rows += [row(103, 5, None)] * 30 + [row(103, 0, TODAY)]
+    rows += [row(104, 7, TODAY - timedelta(day % 2)) for day in range(30)]
     rows += draw.sample(rows, 100)
-    rows += [_row(draw, HOT, TODAY - timedelta(hours=draw.randrange(1500))) for _ in range(max(len(rows) // 2, 2100))]
+    for _ in range(max(len(rows) // 2, 2400)):
+        rows.append(_row(draw, _POLLED_ALL_DAY, TODAY - timedelta(hours=draw.randrange(1500))))
     draw.shuffle(rows)
     return rows
 
 
 def _batch(draw: random.Random, history: list[dict]) -> list[dict]:
-    known = {values["id"]: values for values in history}
-    rows = []
+    known, rows = {values["id"]: values for values in history}, []
     for product in [*range(35), 100, 101, 200, 201, 202]:
         old = known.get(product, row(product, 1, None))
-        times = [TODAY + timedelta(days=1, hours=6), TODAY + timedelta(days=31), TODAY, old["loaded_at"], None]
-        rows.append(old if draw.random() < 0.2 else _row(draw, product, draw.choices(times, [6, 1, 2, 2, 1])[0]))
+        unusual = draw.choice([TODAY + timedelta(days=31), TODAY, old["loaded_at"], None])
+        new = _row(draw, product, draw.choice([TODAY + timedelta(days=1, hours=6), unusual]))
+        rows.append(old if draw.random() < 0.2 else new)
     return [*rows, row(203, "99999999.99", TODAY, category="clocks"), row(204, "0.01", TODAY, category="bikes")]
 
 
 def _requests(draw: random.Random, history: list[dict]) -> list[tuple]:
-    asked = [(None, TODAY), (999, TODAY), (1, datetime(2000, 1, 1)), (100, TODAY), (101, TODAY), *[(HOT, TODAY)] * 60]
+    asked = [(product, TODAY) for product in (None, 999, 100, 101, 103, *[_POLLED_ALL_DAY] * 60)]
+    asked.append((1, datetime(2000, 1, 1)))
     for values in draw.sample(history, 150):
         moment = draw.choice([values["_synched"], values["loaded_at"] or TODAY])
         asked.append((values["id"], moment + timedelta(seconds=draw.choice([0, 0, -0.000001, 86400 * 30, 86400 * 31]))))
@@ -115,49 +140,56 @@ def _requests(draw: random.Random, history: list[dict]) -> list[tuple]:
 
 def _record(draw: random.Random, oddness: float) -> str:
     fields = {"id": str(draw.randrange(60)), "title": '"plain"', "price": f"{draw.uniform(5, 60):.2f}"}
-    for name, (allowed, refused) in _JSON_FIELDS.items():
+    for name in _ALLOWED:
         if draw.random() < oddness:
-            fields[name] = draw.choice(draw.choices([allowed, refused, [None]], [6, 2, 1])[0])
-    members = [f'"{name}"{draw.choice([":", " :\n"])}{value}' for name, value in fields.items() if value]
+            fields[name] = draw.choice(_weighted(draw, (6, _ALLOWED[name]), (2, _REFUSED[name]), (1, [None])))
+    colon = draw.choice([":", " :\n"])
+    members = [f'"{name}"{colon}{value}' for name, value in fields.items() if value]
     if draw.random() < oddness:
-        members.insert(draw.randint(0, len(members)), draw.choice([*_EXTRA_FIELDS, '"title":null', '"id":3']))
-    return f"{{{','.join(members)}}}"
+        members.insert(draw.randint(0, len(members)), draw.choice(_EXTRA_MEMBERS))
+    return "{" + ",".join(members) + "}"
 
 
 def _fetch_time(draw: random.Random) -> datetime:
-    return draw.choice([TODAY, datetime(2025, 3, 9, 2)]) + timedelta(seconds=draw.choice([0, 1800.999999, 86400 * 3.1]))
+    clocks_go_forward = datetime(2025, 3, 9, 2)
+    return draw.choice([TODAY, clocks_go_forward]) + timedelta(seconds=draw.choice([0, 1800.999999, 86400 * 3.1]))
 
 
 def _lines(draw: random.Random) -> list[tuple]:
-    payloads = [*NOT_JSON, *NOT_RECORDS, f" {_SOUND}\r\n", "{}", *(_record(draw, 0.3) for _ in range(900))]
+    payloads = [*_NOT_JSON, *_NOT_RECORDS, f" {_SOUND}\r\n", "{}", *(_record(draw, 0.3) for _ in range(900))]
     return [(number, draw.randrange(12), _fetch_time(draw), payload) for number, payload in enumerate(payloads)]
 
 
 def _replies(draw: random.Random) -> list[tuple]:
-    replies = [(200, body) for body in (*NOT_JSON, *NOT_RECORDS, _SOUND, f"[{_SOUND}] x", f"[{_SOUND}],[1]", f"[{_SOUND},]")]
+    not_arrays = (_SOUND, f"[{_SOUND}] x", f"[{_SOUND}],[1]", f"[{_SOUND},]")
+    replies = [(200, body) for body in (*_NOT_JSON, *_NOT_RECORDS, *not_arrays)]
     replies += [(status, f"[{_SOUND}]") for status in (None, 206, 500, 200, 200)]
     for _ in range(200):
-        elements = [_record(draw, 0.1) if draw.random() < 0.9 else draw.choice(NOT_RECORDS) for _ in range(draw.randint(1, 6))]
-        replies.append((200, f" [{draw.choice([',', ' ,\n  ']).join(elements)}\n]"))
+        size, comma = draw.randint(1, 6), draw.choice([",", " ,\n  "])
+        elements = (_record(draw, 0.1) if draw.random() < 0.9 else draw.choice(_NOT_RECORDS) for _ in range(size))
+        replies.append((200, f" [{comma.join(elements)}\n]"))
     return [(number, _fetch_time(draw), *reply) for number, reply in enumerate(replies)]
 
 
 def _csv_line(draw: random.Random) -> str:
-    fields = [str(draw.randrange(80)), "plain", "9.99", *draw.choices(TEXTS, k=3), "4.5", "12", "2025-04-01 06:00:00"]
-    for place, odd in ((0, _CSV_NUMBERS), (1, TEXTS), (2, _CSV_NUMBERS), (6, _CSV_NUMBERS), (7, _CSV_NUMBERS), (8, _CSV_TIMES)):
+    def written(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('",\n') or draw.random() < 0.2 else text
+
+    fields = [str(draw.randrange(80)), "plain", "9.99", *draw.choices(_TEXTS, k=3), "4.5", "12", "2025-04-01 06:00:00"]
+    for place, kind in enumerate(BATCH.values()):
         if draw.random() < 0.08:
-            fields[place] = draw.choice(odd)
-    fields = draw.choices([fields, fields[:5], [*fields, ""]], [48, 1, 1])[0]
-    quoted = (f'"{text.replace('"', '""')}"' if set(text) & set('",\n') or draw.random() < 0.2 else text for text in fields)
-    return ",".join(quoted)
+            fields[place] = draw.choice({"string": _TEXTS, "timestamp_ntz": _CSV_TIMES}.get(kind, _CSV_NUMBERS))
+    return ",".join(map(written, _weighted(draw, (48, fields), (1, fields[:5]), (1, [*fields, ""]))))
 
 
 def _files(draw: random.Random) -> list[tuple]:
-    contents = [None, "", "\n\n", HEADER, f"\n{HEADER}\n\n", f'{HEADER}\n""\n', f"{HEADER}\n \n", f'{HEADER}\n1,a,2,,,,,,"']
-    contents += [f'{HEADER}\n1,5" nail,2,"a"b"c,,,,,\n2,b,3,,,,,,', f'{HEADER}\n1,"{'a,""\n' * 8000}",2,,,,,,']
-    headers = [HEADER] * 4 + ["ID,Name,Cost", 'price,"id",id,"x\ny",title']
+    long_title = 'a,""\n' * 8000
+    bodies = ["\n", '""\n', " \n", '1,a,2,,,,,,"', '1,5" nail,2,"a"b"c,,,,,\n2,b,3,,,,,,', f'1,"{long_title}",2,,,,,,']
+    contents = [None, "", "\n\n", HEADER, f"\n{HEADER}\n", *(f"{HEADER}\n{body}" for body in bodies)]
     for _ in range(400):
+        header = _weighted(draw, (4, HEADER), (1, "ID,Name,Cost"), (1, 'price,"id",id,"x\ny",title'))
         end = draw.choice(["\n", "\r\n"])
-        content = end.join([draw.choice(headers), *(_csv_line(draw) for _ in range(draw.randint(1, 4)))]) + end * draw.randrange(3)
+        content = end.join([header, *(_csv_line(draw) for _ in range(draw.randint(1, 4)))]) + end * draw.randrange(3)
         contents.append(content[: draw.randrange(len(content))].rstrip("\r") if draw.random() < 0.1 else content)
-    return [(number, TODAY + timedelta(hours=draw.randrange(3)), content) for number, content in enumerate([*contents, contents[-1]])]
+    contents.append(contents[-1])
+    return [(number, TODAY + timedelta(hours=draw.randrange(3)), content) for number, content in enumerate(contents)]

@@ -1,11 +1,11 @@
-"""The loading rules restated row by row with Python's own JSON, CSV and decimal modules."""
+"""The loading rules and the daily series restated row by row with Python's own JSON, CSV and decimal modules."""
 
 import csv
 import io
 import json
 import re
-from collections import Counter
-from datetime import datetime
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from pricetide.schemas import BATCH
@@ -29,6 +29,22 @@ def fitted(column: str, number: Decimal) -> Decimal | None:
     return rounded if least <= rounded <= greatest else None
 
 
+def price_series(history: list[dict]) -> dict[int, dict[date, float]]:
+    """For each product that qualifies for a forecast, its mean positive price by date, in date order."""
+    cutoff = max(values["_synched"] for values in history).date() - timedelta(30)
+    active = {values["id"] for values in history if values["loaded_at"] and values["loaded_at"].date() >= cutoff}
+    positive = [values for values in history if values["price"] > 0 and values["id"] in active]
+    counts = Counter(values["id"] for values in positive)
+    prices = defaultdict(lambda: defaultdict(list))
+    for values in positive:
+        if counts[values["id"]] >= 30 and values["loaded_at"]:
+            prices[values["id"]][values["loaded_at"].date()].append(values["price"])
+    return {
+        product: {day: float(sum(days[day]) / len(days[day])) for day in sorted(days)}
+        for product, days in prices.items()
+    }
+
+
 def parse_json(text: str | None) -> object:
     """Strict JSON with exact numbers."""
     try:

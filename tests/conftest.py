@@ -1,12 +1,14 @@
 """The session and the datasets that tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from pricetide.schemas import DATASETS
 from pricetide.session import build_session
+from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import land
@@ -44,6 +46,28 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """A context in which a job must die just before, or just after, it writes to the named table."""
+
+    @contextmanager
+    def context(table_name, after_writing=False):
+        write = Table._write
+
+        def write_or_stop(table, *arguments):
+            if not table.path.endswith(f"/{table_name}"):
+                return write(table, *arguments)
+            if after_writing:
+                write(table, *arguments)
+            raise RuntimeError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Table, "_write", write_or_stop)
+            yield
+
+    return context
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     """A small shop's datasets."""

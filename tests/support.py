@@ -1,8 +1,9 @@
 """Helpers for building small datasets and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -37,6 +38,18 @@ def row(product: int | None, price: object, loaded_at: datetime | str | None, **
     return values
 
 
+def daily_rows(product: int, prices: Iterable[object], last_day: str = "2025-03-31", **values: object) -> list[dict]:
+    """One history row for each price, on consecutive days that end with `last_day`."""
+    last = datetime.fromisoformat(last_day)
+    return [row(product, price, last - timedelta(ago), **values) for ago, price in enumerate(reversed([*prices]))]
+
+
+def reply(number: int, *records: object, status: int | None = 200, fetched_at: str = "2025-04-01 06:00") -> tuple:
+    """An API reply. A record given as a number stands for a sound one with that id."""
+    body = [{"id": item, "title": "lamp", "price": 9.99} if isinstance(item, int) else item for item in records]
+    return number, datetime.fromisoformat(fetched_at), status, json.dumps(body)
+
+
 def arrow_table(rows: Iterable[Mapping | Sequence], columns: Columns) -> pa.Table:
     """Rows given by name or by position as a table of the declared columns."""
     named = [values if isinstance(values, Mapping) else dict(zip(columns, values)) for values in rows]
@@ -66,7 +79,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in DATASETS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 

@@ -66,7 +66,7 @@ def test_the_log_of_a_restarted_ingest_is_that_of_an_unbroken_one(spark, data_di
 
 def test_any_text_survives_an_export(spark, tmp_path):
     draw = random.Random(3)
-    pieces = [*'",\\\n\r\t #\'\0﻿ \x85é🎁a', "NULL", "\r\n", '""', "\\N"]
+    pieces = [*'",\\\n\r\t #\'\0\ufeff\u2028\x85é🎁a', "NULL", "\r\n", '""', "\\N"]
 
     def text():
         return "".join(draw.choices(pieces, k=draw.randint(1, 4)))
@@ -82,7 +82,9 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     assert_same_rows(handover.read_csv(spark, handover.current_export(spark, str(tmp_path))).select("id"), [(2,)])
 
 
-@pytest.mark.parametrize("line", ["1,a,xx,,,,,,", '1,a,"1,5",,,,,,', "1,a,123456789.00,,,,,,", "1,a,1,,,,,,today", "1,a"])
+@pytest.mark.parametrize(
+    "line", ["1,a,xx,,,,,,", '1,a,"1,5",,,,,,', "1,a,123456789.00,,,,,,", "1,a,1,,,,,,today", "1,a"]
+)
 def test_an_unreadable_export_fails_the_read(spark, tmp_path, line):
     (tmp_path / "products.csv").write_text(f"{HEADER}\n{line}\n")
     with pytest.raises(Exception, match="Cannot read|MALFORMED|FAILED_READ_FILE"):
