@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from pricetide.forecasting.series import HORIZON_DAYS
 from pricetide.operators.backcast import DAILY_NOISE, default_rates
-from pricetide.plans import append, build, estimate, fetch, forecast, ingest
+from pricetide.plans import append, build, estimate, fetch, forecast, incremental, ingest
 from pricetide.queries.catalog import QUERIES
 from pricetide.schemas import BATCH
 from pricetide.session import build_session
@@ -69,6 +69,13 @@ def _print_tests(tests: Sequence[Row]) -> int:
     return int(not all(test.passed for test in tests))
 
 
+def _show_or_store(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.to:
+        result.write.parquet(args.to)
+    else:
+        result.show()
+
+
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     """Call the API and land its replies as Parquet."""
     api.land_replies(spark.createDataFrame([(url,) for url in args.urls], "url string"), args.to)
@@ -144,6 +151,17 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"The history now has {append.compact(_warehouse(spark, args)).count()} rows")
 
 
+def _daily_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the loads since the last call into the table of daily prices."""
+    print(f"The table now has {incremental.catch_up_daily_prices(_warehouse(spark, args)).read().count()} rows")
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL over a target's history and models, which are views like `dev_latest_products`."""
+    build.publish_views(_warehouse(spark, args))
+    _show_or_store(spark.sql(args.statement), args)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that have landed since it last ran, or keep it running."""
     job, dataset = STREAMS[args.job]
@@ -151,12 +169,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query, and print its first rows or store all of them."""
-    result = QUERIES[args.name].run(spark, args.data_dir)
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        result.show()
+    """Run a ready-made query."""
+    _show_or_store(QUERIES[args.name].run(spark, args.data_dir), args)
 
 
 def _input_options(*formats: str) -> argparse.ArgumentParser:
@@ -168,12 +182,13 @@ def _input_options(*formats: str) -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     replies, rows = _input_options("json", "parquet"), _input_options("csv", "export", "parquet")
-    target, day, rates = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    target, day, rates, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     target.add_argument("--root", required=True, help="folder that holds all targets")
     target.add_argument("--target", default="dev", help="target environment (default: %(default)s)")
     target.add_argument("--table", default="raw_products", help="name of the history table (default: %(default)s)")
     day.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today in UTC")
     rates.add_argument("--rates", help="Parquet table of category and yearly_rate")
+    output.add_argument("--to", help="new Parquet folder for the result; without it the first rows are printed")
 
     parser = argparse.ArgumentParser(prog="pricetide", description="Load, check, model and forecast a price history.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -201,12 +216,13 @@ def _parser() -> argparse.ArgumentParser:
     backcast.add_argument("--seed", type=int, default=0)
     command("backfill", _backfill, rows, target, rates)
     command("compact", _compact, target)
+    command("daily-prices", _daily_prices, target)
+    command("sql", _sql, target, output).add_argument("statement")
     stream = command("stream", _stream, target)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running, with a micro-batch this often, such as '1 hour'")
-    query = command("query", _query)
+    query = command("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("--to", help="new Parquet folder for the result")
     for reads_datasets in (stream, query):
         reads_datasets.add_argument("data_dir", help="folder with one <name>.parquet per dataset")
     return parser

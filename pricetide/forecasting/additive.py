@@ -89,9 +89,10 @@ def forecast(
     parts: Sequence[str] = ("forecasted_price",),
     setting: Setting = DEFAULT_SETTING,
     days: int = HORIZON_DAYS,
+    include_history: bool = True,
 ) -> DataFrame:
-    """The `parts` of each model on the days of its series, and on the `days` that follow, where `is_future`."""
-    at = F.concat("days", future_days(days))
+    """The `parts` of each model on the `days` after its series, where `is_future`, and by default on its own days."""
+    at = F.concat("days", future_days(days)) if include_history else future_days(days)
     fitted = at_least(packed).withColumns({"fit": fit(parts, at, setting), "last": last_day()})
     rows = by_day(fitted, at, **{part: f"fit.{part}" for part in parts})
     return rows.select("product_id", "date", (F.col("day") > F.col("last")).alias("is_future"), *parts)

@@ -33,6 +33,7 @@ YEARLY = Season(period=365.25, order=10, min_span=730)
 # Bends are weighed against at least one percent of noise. Otherwise they would chase the rounding to cents.
 _LEAST_NOISE = 0.01**2
 _CELLS_PER_STACK = 65_536
+_SERIES_PER_STACK = 256
 _MAX_LASSO_STEPS = 1_000
 _SLOPE_BISECTIONS = 60
 
@@ -230,7 +231,7 @@ def _stacks(days: pa.Array, prices: pa.Array) -> Iterator[_Stack]:
     shapes = np.c_[2 ** np.ceil(np.log2(lengths[rows])), np.digitize(spans, [WEEKLY.min_span, YEARLY.min_span])]
     for shape in np.unique(shapes, axis=0):
         members = rows[(shapes == shape).all(1)]
-        height = int(max(_CELLS_PER_STACK // shape[0], 1))
+        height = int(np.clip(_CELLS_PER_STACK // shape[0], 1, _SERIES_PER_STACK))
         for some in np.split(members, range(height, len(members), height)):
             yield _Stack(some, _padded(days, some)[0], *_padded(prices, some), lengths[some, None])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of
 from pricetide.operators.models import by_product, newest_through, sale_status
-from pricetide.operators.skew import salted_join
+from pricetide.operators.skew import HEAVY_ROWS, salted_join, split_heavy
 
 
 def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -26,36 +26,52 @@ def product_info(latest: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.select("request_id", "product_id", F.col("product_status").isNotNull().alias("found"), *details)
 
 
-def price_as_of(history: DataFrame, requests: DataFrame) -> DataFrame:
+def price_as_of(history: DataFrame, requests: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Each request with the price and status that the history showed at the moment it was made.
 
-    A row is known once it has been both fetched and appended. No request is paired with all earlier rows. It
-    meets only the rows that became known on its own day, and one row carried over from the days before.
+    A row is known once it has been both fetched and appended. Rows and requests are put on one timeline per
+    product, along which the newest row is carried forward, so no request is paired with all earlier rows.
     """
     rows = by_product(history).where(F.col("loaded_at").isNotNull())
     known = rows.select(
         "product_id", F.greatest("loaded_at", "_synched").alias("at"), F.struct(*newest_through("price")).alias("row")
-    ).withColumn("day", date_of("at"))
+    )
     asked = requests.select("request_id", "product_id", F.col("requested_at").alias("at"))
-    moments = asked.where(F.col("product_id").isNotNull()).select(
-        "product_id", "at", date_of("at").alias("day"), F.lit(True).alias("asked")
+    has_product = F.col("product_id").isNotNull()
+    events = known.unionByName(asked.where(has_product), allowMissingColumns=True)
+    light, heavy = split_heavy(events, "product_id", heavy_rows)
+    seen = F.col("row.loaded_at")
+    return (
+        light.withColumn("row", F.max("row").over(Window.partitionBy("product_id").orderBy("at")))
+        .where(F.col("request_id").isNotNull())
+        .unionByName(_answer_day_by_day(heavy))
+        .unionByName(asked.where(~has_product), allowMissingColumns=True)
+        .select(
+            "request_id",
+            "product_id",
+            "row.price",
+            seen.alias("last_seen_date"),
+            F.when(seen.isNotNull(), sale_status(seen, date_of("at"))).alias("product_status"),
+        )
     )
 
-    def newest_so_far(events: DataFrame, keys: list[str], step: str, through: int) -> DataFrame:
+
+def _answer_day_by_day(events: DataFrame) -> DataFrame:
+    """The requests of timelines too long for one task, each with its newest known `row`.
+
+    Every day on which someone asked is a timeline of its own, which starts with one row carried over from before.
+    """
+    is_request = F.col("request_id").isNotNull()
+    dated = events.select("product_id", "at", "row", date_of("at").alias("day"), is_request.alias("asked"))
+
+    def newest_so_far(rows: DataFrame, keys: list[str], step: str, through: int) -> DataFrame:
         so_far = Window.partitionBy(*keys).orderBy(step).rowsBetween(Window.unboundedPreceding, through)
-        steps = events.groupBy(*keys, step).agg(F.max("row").alias("row"), F.max("asked").alias("asked"))
+        steps = rows.groupBy(*keys, step).agg(F.max("row").alias("row"), F.max("asked").alias("asked"))
         return steps.withColumn("row", F.max("row").over(so_far)).where("asked").drop("asked")
 
-    carried = newest_so_far(known.unionByName(moments, allowMissingColumns=True), ["product_id"], "day", -1)
-    same_day = known.join(moments.select("product_id", "day").distinct(), ["product_id", "day"], "left_semi")
+    carried = newest_so_far(dated, ["product_id"], "day", -1)
+    asked_days = F.broadcast(dated.where("asked").select("day").distinct())
     # A carried row has no `at`, so it sorts first in its day.
-    events = same_day.unionByName(carried, allowMissingColumns=True).unionByName(moments, allowMissingColumns=True)
-    answers = newest_so_far(events, ["product_id", "day"], "at", 0)
-    seen = F.col("row.loaded_at")
-    return salted_join(asked, answers, ["product_id", "at"], "left").select(
-        "request_id",
-        "product_id",
-        "row.price",
-        seen.alias("last_seen_date"),
-        F.when(seen.isNotNull(), sale_status(seen, F.col("day"))).alias("product_status"),
-    )
+    timelines = dated.join(asked_days, "day", "left_semi").unionByName(carried, allowMissingColumns=True)
+    answers = newest_so_far(timelines, ["product_id", "day"], "at", 0).drop("day")
+    return salted_join(events.where(is_request).drop("row"), answers, ["product_id", "at"], "left")

@@ -32,11 +32,6 @@ def newest_through(column: str) -> Sequence[str]:
     return NEWEST[: NEWEST.index(column) + 1]
 
 
-def last_load_date(history: DataFrame) -> Column:
-    """The date of the history's last load, as a scalar subquery: the `today` of a history that stands still."""
-    return history.agg(F.max("_synched").cast("date")).scalar()
-
-
 def is_active(last_seen: Column, today: Day) -> Column:
     """Whether a date or time falls on or after the day `ACTIVE_DAYS` before today; null if it is null."""
     return last_seen.cast("date") >= F.date_sub(F.lit(today), ACTIVE_DAYS)

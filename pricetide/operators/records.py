@@ -103,9 +103,9 @@ def _check(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("_record", _members(F.col("record"), "record"))
         .withColumn("_rating", _members(F.col("_record.rating"), "rating"))
-        .withColumn("values", values)
+        .withColumn("values", once(values))
         .withColumn("problems", once(problems))
-        .withColumn("errors", F.coalesce("problems.record", F.concat_ws(",", *failing)))
+        .withColumn("errors", once(F.coalesce("problems.record", F.concat_ws(",", *failing))))
         .drop("_record", "_rating")
     )
 

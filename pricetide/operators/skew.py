@@ -1,6 +1,8 @@
 """Exact building blocks that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +53,10 @@ def salted_join(
     """
     heavy = heavy_keys(rows, keys, heavy_rows)
     salts = F.least(F.ceil(F.coalesce("_weight", F.lit(1)) / heavy_rows), F.lit(MAX_SALTS)).cast("int")
-    salted = rows.join(heavy, [*keys], "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # Rows with a null key match nothing, so they may take any salt.
+    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
+    salt = F.spark_partition_id() % F.when(keyless, MAX_SALTS).otherwise(salts)
+    salted = rows.join(heavy, [*keys], "left").withColumn("_salt", salt)
     copies = lookup.join(heavy, [*keys], "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_weight").join(copies.drop("_weight"), [*keys, "_salt"], how).drop("_salt")
 

@@ -20,19 +20,31 @@ class RefreshReport(NamedTuple):
 
 
 def build_models(warehouse: Warehouse, today: models.Day) -> dict[str, DataFrame]:
-    """Replace the model tables, and publish all models by name and as views called `<target>_<model>`.
+    """Replace the model tables, then publish and return all models.
 
-    Staging is only a view. The status of a product follows from its newest row, so the status table is cut from
-    the stored latest products instead of from another pass over the history.
+    The status of a product follows from its newest row, so the status table is cut from the stored latest
+    products instead of from another pass over the history.
     """
     history = warehouse.history.read()
-    built = {"staged_products": models.staged(history)}
-    built["latest_products"] = warehouse.latest_products.replace(models.latest_products(history, today))
-    built["product_status"] = warehouse.product_status.replace(built["latest_products"])
-    built["forecast_input"] = warehouse.forecast_input.replace(models.forecast_input(history, today))
-    for name, rows in built.items():
+    latest = warehouse.latest_products.replace(models.latest_products(history, today))
+    warehouse.product_status.replace(latest)
+    warehouse.forecast_input.replace(models.forecast_input(history, today))
+    return publish_views(warehouse)
+
+
+def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Return the history and its models by name, and offer them to SQL as views called `<target>_<name>`."""
+    history = warehouse.history.read()
+    relations = {
+        warehouse.history_name: history,
+        "staged_products": models.staged(history),
+        "product_status": warehouse.product_status.read(),
+        "latest_products": warehouse.latest_products.read(),
+        "forecast_input": warehouse.forecast_input.read(),
+    }
+    for name, rows in relations.items():
         rows.createOrReplaceTempView(f"`{warehouse.target}_{name}`")
-    return built
+    return relations
 
 
 def run_declared_tests(warehouse: Warehouse) -> DataFrame:

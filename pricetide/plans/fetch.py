@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import date_of
+from pricetide.functions.times import month_number
 from pricetide.operators import records
 from pricetide.operators.skew import salted_join
 from pricetide.schemas import BATCH, DATASETS
@@ -49,8 +49,8 @@ def unique_records(warehouse: Warehouse) -> Table:
 def export_replies(replies: DataFrame, valid_dir: str, invalid_dir: str) -> FetchReport:
     """Write the replies' valid records as a CSV export, and their invalid ones as found to a quarantine.
 
-    Both are grouped by fetch date. A file per reply would mean billions of tiny files, so each exported row names
-    its reply after the batch columns. Numbers are written unrounded; the ingest decides whether they fit.
+    A file per reply would mean countless tiny files, so replies share files and each row names its reply after the
+    batch columns. Numbers are written unrounded; the ingest decides whether they fit.
     """
     columns = ("outcome", *INVALID_REPLY_RECORDS, records.flat_columns(records.AS_SENT))
     counts = F.count_if(F.col("outcome") != "ok"), F.count("errors"), F.count_if(~records.is_valid())
@@ -60,8 +60,8 @@ def export_replies(replies: DataFrame, valid_dir: str, invalid_dir: str) -> Fetc
             quarantine = quarantine_table(replies.sparkSession, invalid_dir, INVALID_REPLY_RECORDS)
             quarantine.append(records.invalid_records(checked))
         # Without valid records this writes no file, but it still retires the previous export.
-        by_date = Partitioning("fetch_date", date_of("loaded_at"))
-        handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_date)
+        by_month = Partitioning("fetch_month", month_number("loaded_at"))
+        handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_month)
     logger.log(logging.WARNING if report.failed_fetches else logging.INFO, "%s", report)
     return report
 

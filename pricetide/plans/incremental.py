@@ -1,11 +1,8 @@
 """Jobs that merge new loads into stored models instead of rebuilding them from the whole history."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import moment
 from pricetide.operators import models, sketches
 from pricetide.operators.quality import require_sound_batch
 from pricetide.schemas import DETAILS
@@ -20,7 +17,6 @@ DAILY_TOTALS = {
     "first_synched": "timestamp_ntz",
     "last_synched": "timestamp_ntz",
 }
-_MARK = "through-%Y%m%dT%H%M%S.%f"
 
 
 def upsert_latest(warehouse: Warehouse, batch: DataFrame, today: models.Day) -> DataFrame:
@@ -66,16 +62,21 @@ def merge_daily_totals(table: Table, loads: DataFrame, label: str) -> DataFrame:
     return table.merge(models.daily_totals(loads), add_up, label)
 
 
-def catch_up_daily_prices(warehouse: Warehouse, history: DataFrame) -> Table:
-    """Merge the loads appended since the last call into the daily price table, late rows for old days included.
+def catch_up_daily_prices(warehouse: Warehouse) -> Table:
+    """Bring the daily price table up to date, reading only what the history has gained since the last call.
 
-    The label of each merge holds the last `_synched` it covers, so the mark and the rows are committed together.
+    A merge takes the label of the last history write it covers, so that mark and the rows are committed together.
+    If the history was replaced in between, the table is built anew.
     """
-    table = daily_table(warehouse)
-    if labels := table.labels():
-        history = history.where(F.col("_synched") > moment(datetime.strptime(labels[-1], _MARK)))
-    if newest := history.agg(F.max("_synched")).first()[0]:
-        merge_daily_totals(table, models.priced(history), newest.strftime(_MARK))
+    history, table = warehouse.history, daily_table(warehouse)
+    loads, merged = history.current_labels(), table.labels()
+    covered = loads.index(merged[-1]) + 1 if merged and merged[-1] in loads else 0
+    if new := loads[covered:]:
+        rows = models.priced(history.read_writes(new))
+        if covered:
+            merge_daily_totals(table, rows, new[-1])
+        else:
+            table.replace(models.daily_totals(rows), new[-1])
     return table
 
 

@@ -7,11 +7,13 @@ finished. Deliveries that are in the log are never looked at again.
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.times import moment
 from pricetide.operators import deliveries
 from pricetide.plans.append import stamped
 from pricetide.plans.fetch import INVALID_REPLY_RECORDS, exported_records
@@ -65,9 +67,9 @@ def ingest_export(warehouse: Warehouse, valid_dir: str) -> IngestReport:
     return _ingest(warehouse, Origin.REPLY, exported_records(warehouse.spark, valid_dir), "response_id", _load_exported)
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, until: Column | None = None) -> IngestReport:
+def ingest_files(warehouse: Warehouse, files: DataFrame, until: datetime | None = None) -> IngestReport:
     """Type-check new CSV files and append the sound ones. Files that arrived after `until` wait for a later run."""
-    due = None if until is None else F.col("arrived_at") <= until
+    due = None if until is None else F.col("arrived_at") <= moment(until)
     return _ingest(warehouse, Origin.FILE, files, "file_id", _load_files, due)
 
 

@@ -1,15 +1,15 @@
 """Past prices estimated from the waiting batch and the yearly rates of its categories."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pricetide.forecasting import additive, series
 from pricetide.functions.times import date_of
 from pricetide.operators import backcast, categories
 from pricetide.operators.models import by_product
-from pricetide.plans import build, estimate, forecast
-from pricetide.queries.inputs import batch_and_rates, warehouse_with_history
+from pricetide.plans import append, estimate
+from pricetide.queries.inputs import batch_and_rates, last_date, warehouse_with_history
 from pricetide.queries.sql_parts import rounded_ratio
-from pricetide.sources.warehouse import Warehouse
+from pricetide.sources.warehouse import Origin, Warehouse
 
 _PAST_PRICE = f"{rounded_ratio('price * (365 - coalesce(yearly_rate, 0) * days_ago)', '365', 2)}::DECIMAL(12, 2)"
 
@@ -35,12 +35,11 @@ def price_backcast_noisy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backcast_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 30-day forecast without any history: derive a noisy year from the batch, build the models on it, and fit."""
+    """A 30-day forecast without any history, learned from a noisy year of prices derived from the waiting batch."""
     batch, rates = batch_and_rates(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, target="estimated")
-    estimate.load_backcast(warehouse, batch, rates, backcast.DAILY_NOISE)
-    build.build_models(warehouse, today=batch.agg(F.max("loaded_at").cast("date")).scalar())
-    return forecast.forecast_all(warehouse).where("is_future").drop("is_future")
+    year = append.stamped(backcast.past_rows(backcast.every_day(batch), rates, backcast.DAILY_NOISE), Origin.ESTIMATE)
+    packed = series.packed_series(year, today=last_date(batch, "loaded_at").scalar())
+    return additive.forecast(packed, include_history=False).drop("is_future")
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.forecasting import additive, evaluation
 from pricetide.operators import models
 from pricetide.plans import forecast
-from pricetide.queries.inputs import history_and_today, read_packed_series
+from pricetide.queries.inputs import history_and_today, last_date, read_history, read_packed_series
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -19,8 +19,8 @@ def forecast_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_requested_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the product's details and 30-day forecast from the built models, or why there is none."""
-    history, today = history_and_today(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    history, warehouse = read_history(spark, data_dir), Warehouse.scratch(spark)
+    today = last_date(history).first().day
     warehouse.forecast_input.replace(models.forecast_input(history, today))
     warehouse.latest_products.replace(models.latest_products(history, today))
     return forecast.forecast_requests(warehouse, read_dataset(spark, data_dir, "forecast_requests"))

@@ -1,9 +1,9 @@
 """Inputs that many queries start from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.forecasting.series import packed_series, price_series
-from pricetide.operators.models import last_load_date
 from pricetide.sources.datasets import dataset_path, read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -14,9 +14,14 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_and_today(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    """The price history, and the date of its last load to stand for today."""
+    """The price history, and the date of its last load as a scalar subquery to stand for today."""
     history = read_history(spark, data_dir)
-    return history, last_load_date(history)
+    return history, last_date(history).scalar()
+
+
+def last_date(rows: DataFrame, time: str = "_synched") -> DataFrame:
+    """One row with the last `day` of a time column. A job of several steps fetches it once and passes it on."""
+    return rows.agg(F.max(time).cast("date").alias("day"))
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:

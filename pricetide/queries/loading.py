@@ -7,7 +7,7 @@ from pricetide.functions.csv_text import as_type
 from pricetide.operators import deliveries
 from pricetide.operators.skew import with_running_total
 from pricetide.plans import append, build, fetch, ingest
-from pricetide.queries.inputs import read_history, warehouse_with_history
+from pricetide.queries.inputs import last_date, read_history, warehouse_with_history
 from pricetide.queries.sql_parts import DETAIL_LIST, forecast_input_of
 from pricetide.queries.validation import CHECKED_REPLIES_CTE
 from pricetide.schemas import BATCH
@@ -58,7 +58,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older half of the CSV backlog, stop, start again on all of it, and return the load log."""
     files = read_dataset(spark, data_dir, "csv_files")
-    halfway = files.agg(F.percentile_approx("arrived_at", 0.5)).scalar()
+    halfway = files.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
     root = scratch_folder(spark)
     ingest.ingest_files(Warehouse(spark, root), files, until=halfway)
     restarted = Warehouse(spark, root)
@@ -122,8 +122,7 @@ FROM counted"""
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API replies on top of the history, rebuild and test the models, and return the forecast input."""
     warehouse, replies = warehouse_with_history(spark, data_dir), read_dataset(spark, data_dir, "api_responses")
-    today = replies.agg(F.max("fetched_at").cast("date")).first()[0]
-    build.daily_refresh(warehouse, replies, today)
+    build.daily_refresh(warehouse, replies, today=last_date(replies, "fetched_at").first().day)
     return warehouse.forecast_input.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.times import date_of
 from pricetide.operators import models, quality
 from pricetide.plans import build, incremental
-from pricetide.queries.inputs import history_and_today, read_history, warehouse_with_history
+from pricetide.queries.inputs import history_and_today, last_date, read_history, warehouse_with_history
 from pricetide.queries.sql_parts import DETAIL_LIST, LATEST_CTE, PRICED_CTE, TODAY, forecast_input_of, status_case
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ FROM (
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all models, then sum up per product what each of them holds."""
     warehouse = warehouse_with_history(spark, data_dir)
-    built = build.build_models(warehouse, models.last_load_date(read_history(spark, data_dir)))
+    built = build.build_models(warehouse, last_date(warehouse.history.read()).first().day)
     staged = built["staged_products"].groupBy("product_id").agg(F.count("*").alias("staged_rows"))
     series = built["forecast_input"].groupBy("product_id").agg(F.count("*").alias("n"), F.avg("y").alias("mean_y"))
     return (
@@ -135,8 +135,8 @@ SELECT 'positive_price', id, price, loaded_at, _synched FROM raw_products WHERE
 
 def latest_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest products, then merge the waiting batch into them on the following day."""
-    history, today = history_and_today(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    history, warehouse = read_history(spark, data_dir), Warehouse.scratch(spark)
+    today = F.lit(last_date(history).first().day)
     warehouse.latest_products.replace(models.latest_products(history, today))
     return incremental.upsert_latest(warehouse, read_dataset(spark, data_dir, "product_batch"), F.date_add(today, 1))
 
@@ -155,11 +155,11 @@ QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY last_seen_date DESC
 
 def daily_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily prices as they stood 30 days ago, merge the loads since, and say what that did to each day."""
-    history, today = history_and_today(spark, data_dir)
-    cutoff = F.date_sub(today, 30)
-    warehouse = Warehouse.scratch(spark)
-    incremental.catch_up_daily_prices(warehouse, history.where(date_of("_synched") < cutoff))
-    table = incremental.catch_up_daily_prices(warehouse, history)
+    history = read_history(spark, data_dir)
+    cutoff = F.date_sub(F.lit(last_date(history).first().day), 30)
+    table, early = incremental.daily_table(Warehouse.scratch(spark)), date_of("_synched") < cutoff
+    incremental.merge_daily_totals(table, models.priced(history).where(early), "before-cutoff")
+    incremental.merge_daily_totals(table, models.priced(history).where(~early), "since-cutoff")
     action = (
         F.when(date_of("last_synched") < cutoff, "kept")
         .when(date_of("first_synched") < cutoff, "updated")

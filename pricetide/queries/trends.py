@@ -3,12 +3,11 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetide.forecasting import evaluation, lines, rates, series
 from pricetide.operators.categories import current_categories
 from pricetide.plans import forecast
-from pricetide.queries.inputs import history_and_today, read_history, read_packed_series, read_series
+from pricetide.queries.inputs import history_and_today, last_date, read_history, read_packed_series, read_series
 from pricetide.queries.sql_parts import LATEST_CTE, PRICED_CTE, SERIES_CTE, TODAY, forecast_input_of, newest_first
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
@@ -150,7 +149,7 @@ _RUNS_DAYS_AGO = (14, 7, 0)
 def forecast_runs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the last three weekly forecast runs into one table, later ones replacing earlier, and return it."""
     history, warehouse = read_history(spark, data_dir), Warehouse.scratch(spark)
-    if today := history.agg(F.max("_synched").cast("date")).first()[0]:
+    if today := last_date(history).first().day:
         for days_ago in _RUNS_DAYS_AGO:
             forecast.publish_run(warehouse, history, today - timedelta(days_ago))
     return forecast.published_forecasts(warehouse).read()

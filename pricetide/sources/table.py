@@ -36,11 +36,13 @@ class _Write(NamedTuple):
 class Partitioning(NamedTuple):
     """Subfolders `<name>=<value>`. The value is derived from the rows and is not a column of the table.
 
-    It must be a period of the calendar or the like: partitions are few enough to be listed one by one.
+    It must be a period of the calendar or the like: partitions are few enough to be listed one by one. Rows
+    that are `sparse`, a few in every task, are gathered before they are written, or they would make tiny files.
     """
 
     name: str
     value: Column
+    sparse: bool = False
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,13 @@ class Table:
 
     def read_writes(self, labels: Collection[str]) -> DataFrame:
         """The rows of the writes with these labels."""
-        return self._scan([write.folder for write in self._finished() if write.label in labels])
+        return self._scan([part for write in self._finished() if write.label in labels for part in self._parts(write)])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those partitions that `rows` fall into."""
         folders = self.folders()
         if folders and self.partitioning:
-            name, value = self.partitioning
+            name, value, _ = self.partitioning
             touched = {f"{name}={row[0]}" for row in rows.select(value).distinct().collect()}
             folders = [folder for folder in folders if _name(folder) in touched]
         return self._scan(folders)
@@ -104,12 +106,14 @@ class Table:
         """The labels of all finished writes, oldest first."""
         return [write.label for write in self._finished()]
 
+    def current_labels(self) -> list[str]:
+        """The labels from the last `replace` on."""
+        return [write.label for write in self._current()]
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows: whole writes, or their partitions if the table has any."""
-        writes = self._finished()
-        last_replace = max((place for place, write in enumerate(writes) if write.mode == "replace"), default=0)
         current: list[str] = []
-        for write in writes[last_replace:]:
+        for write in self._current():
             parts = self._parts(write)
             if write.mode == "merge":
                 rewritten = set(map(_name, parts))
@@ -137,9 +141,10 @@ class Table:
         stored = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
         writer = stored.write
         if self.partitioning:
-            name, value = self.partitioning
+            name, value, sparse = self.partitioning
+            stored = stored.withColumn(name, value)
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            writer = stored.withColumn(name, value).hint("rebalance", name).write.partitionBy(name)
+            writer = (stored.hint("rebalance", name) if sparse else stored).write.partitionBy(name)
         folder = self._next_folder(mode, label)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.format(self.file_format).options(**self.options).save(folder)
@@ -152,6 +157,10 @@ class Table:
         number = max((write.number for write in begun), default=0) + 1
         return f"{self.path}/{number:08d}-{mode}-{label or uuid.uuid4().hex}"
 
+    def _current(self) -> list[_Write]:
+        writes = self._finished()
+        return writes[max((place for place, write in enumerate(writes) if write.mode == "replace"), default=0) :]
+
     def _finished(self) -> list[_Write]:
         markers = files.matching(self.spark, f"{self.path}/*/{_MARKER}")
         return self._writes([marker.removesuffix(f"/{_MARKER}") for marker in markers])

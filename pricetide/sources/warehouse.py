@@ -38,7 +38,7 @@ def is_estimate() -> Column:
 def quarantine_table(spark: SparkSession, path: str, columns: Columns) -> Table:
     """Records that were set aside, as JSON lines grouped by the date of their `fetched_at`."""
     options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
-    return Table(spark, path, columns, Partitioning("fetch_date", date_of("fetched_at")), "json", options)
+    return Table(spark, path, columns, Partitioning("fetch_date", date_of("fetched_at"), sparse=True), "json", options)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The command line from a landed reply to a printed forecast. The catalogue is made up for the tests."""
 
 import json
+import shlex
 
 import pytest
 
@@ -19,7 +20,7 @@ def run(spark, tmp_path, capsys):
     (tmp_path / "reply.json").write_text(json.dumps(CATALOGUE))
 
     def run_command(command: str, status: int = 0) -> str:
-        assert main([word.replace("@", str(tmp_path)) for word in command.split()]) == status
+        assert main([word.replace("@", str(tmp_path)) for word in shlex.split(command)]) == status
         return capsys.readouterr().out
 
     return run_command
@@ -31,6 +32,8 @@ def test_fetch_ingest_build_and_test(run):
     assert "Loaded 0 rows of 0 deliveries; the history has 2" in run("load @/reply.json --root @")
     run("models --root @")
     assert run("test --root @").count("pass ") == 9
+    assert "|radio|20.50|" in run("sql 'SELECT title, price FROM dev_latest_products' --root @")
+    assert "has 2 rows" in run("daily-prices --root @")
     assert "no_history" in run("forecast 1 --root @")
     assert "Added 728 estimated rows" in run("backfill @/valid --format export --root @")
 

@@ -1,9 +1,9 @@
 """The models on hand-made rows at the edges of their rules, and the jobs that store them."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pricetide.operators import lifecycle, loads, models, quality
-from pricetide.plans import build, incremental
+from pricetide.plans import append, build, incremental
 from pricetide.schemas import BATCH
 from pricetide.sources.warehouse import PRODUCT_STATUS, STORED_HISTORY, Warehouse
 from tests.support import assert_same_rows, daily_rows, frame, row
@@ -76,12 +76,17 @@ def test_merging_a_batch_again_changes_no_product(spark, warehouse):
         assert_same_rows(stored, [(1, 5, "out_of_sale"), (2, 6, "active"), (3, 5, "active"), (4, 6, "out_of_sale")])
 
 
-def test_catching_up_counts_each_row_once_and_corrects_old_days(spark, warehouse, stopping_at):
-    early = [row(1, 10, "2025-01-05")]
-    late = [*early, row(1, 11, "2025-01-05", _synched=datetime(2025, 3, 1, microsecond=1))]
-    incremental.catch_up_daily_prices(warehouse, frame(spark, early))
-    with stopping_at("daily_prices"):
-        incremental.catch_up_daily_prices(warehouse, frame(spark, late))
-    for _ in range(2):
-        table = incremental.catch_up_daily_prices(warehouse, frame(spark, late))
-        assert_same_rows(table.read().select("ds", models.mean_price(), "n_rows"), [(date(2025, 1, 5), 10.5, 2)])
+def test_catching_up_counts_each_row_once_and_follows_a_compaction(spark, warehouse, stopping_at):
+    def caught_up():
+        return incremental.catch_up_daily_prices(warehouse).read().select("ds", models.mean_price(), "n_rows")
+
+    day = date(2025, 1, 5)
+    warehouse.history.append(frame(spark, [row(1, 10, "2025-01-05")] * 2, STORED_HISTORY))
+    assert_same_rows(caught_up(), [(day, 10.0, 2)])
+    warehouse.history.append(frame(spark, [row(1, 13, "2025-01-05", _synched="2025-03-01")], STORED_HISTORY))
+    for after_writing in (False, True):
+        with stopping_at("daily_prices", after_writing):
+            caught_up()
+    assert_same_rows(caught_up(), [(day, 11.0, 3)])
+    append.compact(warehouse)
+    assert_same_rows(caught_up(), [(day, 11.5, 2)])

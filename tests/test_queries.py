@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, on empty input, and for the shape of its plan."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -9,8 +11,8 @@ from tests.support import assert_same_rows, run_sql
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
 
-def plan_of(rows: DataFrame, capsys) -> str:
-    rows.explain("formatted")
+def plan_of(rows: DataFrame, capsys, mode: str = "formatted") -> str:
+    rows.explain(mode)
     return capsys.readouterr().out
 
 
@@ -58,3 +60,16 @@ def test_the_price_filter_reaches_the_scan(spark, shop_dir, capsys):
 @pytest.mark.parametrize("name", ["records_valid", "record_error_counts", "response_outcomes"])
 def test_json_is_parsed_once(spark, shop_dir, name, capsys):
     assert plan_of(QUERIES[name].run(spark, shop_dir), capsys).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("name", ["forecast_components", "forecast_intervals", "forecast_holdout", "robust_trend_fit"])
+def test_a_series_is_sorted_and_fitted_once(spark, shop_dir, name, capsys):
+    plan = plan_of(QUERIES[name].run(spark, shop_dir), capsys)
+    assert plan.count("sort_array") == plan.count(") ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("name", ["records_valid", "response_verdicts", "csv_text_scan", "csv_load_errors"])
+def test_parsing_code_is_small_enough_for_the_jvm_to_compile(spark, shop_dir, configure, name, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    code = plan_of(QUERIES[name].run(spark, shop_dir), capsys, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators import lifecycle, prices, skew
-from pricetide.queries.history import PRODUCT_VERSIONS_SQL
-from pricetide.queries.inputs import read_history
-from pricetide.queries.prices import PRICE_OUTLIERS_SQL
+from pricetide.operators import lifecycle, lookups, prices, skew
+from pricetide.queries.catalog import QUERIES
+from pricetide.sources.datasets import read_dataset
 from tests.support import assert_same_rows, frame, run_sql
 
 PAIRS = {"key": "int", "value": "int"}
@@ -33,8 +32,9 @@ def largest_share_of_a_task(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_is_a_plain_join_without_a_large_task(spark, skewed, how):
+@pytest.mark.parametrize(("how", "large_key"), [("inner", 0), ("left", 0), ("left", None)])
+def test_a_salted_join_is_a_plain_join_without_a_large_task(spark, skewed, how, large_key):
+    skewed = skewed.replace(0, large_key, "key")
     lookup = spark.range(900).selectExpr("id AS key", "id * 2 AS value")
     plain, salted = skewed.join(lookup, "key", how), skew.salted_join(skewed, lookup, ["key"], how, heavy_rows=500)
     assert_same_rows(salted, plain)
@@ -64,10 +64,12 @@ def test_middle_values_are_exact_across_bands(spark):
 
 
 @pytest.mark.parametrize("heavy_rows", [0, 40, 10**9])
-@pytest.mark.parametrize(
-    ("operator", "sql"),
-    [(lifecycle.product_versions, PRODUCT_VERSIONS_SQL), (prices.price_outliers, PRICE_OUTLIERS_SQL)],
-    ids=["versions", "outliers"],
-)
-def test_results_do_not_depend_on_which_products_count_as_heavy(spark, awkward_dir, operator, sql, heavy_rows):
-    assert_same_rows(operator(read_history(spark, awkward_dir), heavy_rows=heavy_rows), run_sql(awkward_dir, sql))
+def test_results_do_not_depend_on_which_products_count_as_heavy(spark, awkward_dir, heavy_rows):
+    history, requests = (read_dataset(spark, awkward_dir, name) for name in ("raw_products", "forecast_requests"))
+    results = {
+        "product_versions": lifecycle.product_versions(history, heavy_rows),
+        "price_outliers": prices.price_outliers(history, heavy_rows=heavy_rows),
+        "price_as_of_request": lookups.price_as_of(history, requests, heavy_rows),
+    }
+    for name, result in results.items():
+        assert_same_rows(result, run_sql(awkward_dir, QUERIES[name].sql))
