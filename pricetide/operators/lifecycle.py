@@ -110,7 +110,8 @@ def product_versions(history: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFr
     """The successive versions of each product's descriptive fields, with the period in which each was valid.
 
     The rows of a product with more than `heavy_rows` are cut into daily slices that are searched for changes on
-    their own. One summary per slice is then enough to number the versions across slices.
+    their own. A slice has one row per instant, and loads cut `loaded_at` to whole seconds, which bounds it. One
+    summary per slice is then enough to number the versions across slices.
     """
     in_slice = Window.partitionBy("product_id", "slice").orderBy("loaded_at")
     candidates = materialized(

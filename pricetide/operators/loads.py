@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.times import date_of
 from pricetide.operators.lifecycle import presence_by_day
 from pricetide.operators.models import by_product, newest_rows
-from pricetide.operators.skew import with_running_total
+from pricetide.operators.skew import with_running
 from pricetide.schemas import BATCH
 
 COMPARED = ("title", "price", "category", "description", "image")
@@ -19,7 +19,7 @@ def load_counts(history: DataFrame) -> DataFrame:
     loads = history.groupBy(F.col("_synched").alias("synched_at")).agg(
         F.count("*").alias("rows_loaded"), F.count_distinct("id").alias("products")
     )
-    return with_running_total(loads, "rows_in_table", "rows_loaded", ["synched_at"])
+    return with_running(loads, "rows_in_table", F.sum, "rows_loaded", ["synched_at"])
 
 
 def load_freshness(history: DataFrame, late_after: timedelta = timedelta(hours=24)) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of
 from pricetide.operators.models import by_product, newest_through, sale_status
-from pricetide.operators.skew import HEAVY_ROWS, salted_join, split_heavy
+from pricetide.operators.skew import HEAVY_ROWS, salted_join, split_heavy, with_running
 
 
 def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def price_as_of(history: DataFrame, requests: DataFrame, heavy_rows: int = HEAVY
     return (
         light.withColumn("row", F.max("row").over(Window.partitionBy("product_id").orderBy("at")))
         .where(F.col("request_id").isNotNull())
-        .unionByName(_answer_day_by_day(heavy))
+        .unionByName(_answer_in_ranges(heavy))
         .unionByName(asked.where(~has_product), allowMissingColumns=True)
         .select(
             "request_id",
@@ -56,22 +56,9 @@ def price_as_of(history: DataFrame, requests: DataFrame, heavy_rows: int = HEAVY
     )
 
 
-def _answer_day_by_day(events: DataFrame) -> DataFrame:
-    """The requests of timelines too long for one task, each with its newest known `row`.
-
-    Every day on which someone asked is a timeline of its own, which starts with one row carried over from before.
-    """
-    is_request = F.col("request_id").isNotNull()
-    dated = events.select("product_id", "at", "row", date_of("at").alias("day"), is_request.alias("asked"))
-
-    def newest_so_far(rows: DataFrame, keys: list[str], step: str, through: int) -> DataFrame:
-        so_far = Window.partitionBy(*keys).orderBy(step).rowsBetween(Window.unboundedPreceding, through)
-        steps = rows.groupBy(*keys, step).agg(F.max("row").alias("row"), F.max("asked").alias("asked"))
-        return steps.withColumn("row", F.max("row").over(so_far)).where("asked").drop("asked")
-
-    carried = newest_so_far(dated, ["product_id"], "day", -1)
-    asked_days = F.broadcast(dated.where("asked").select("day").distinct())
-    # A carried row has no `at`, so it sorts first in its day.
-    timelines = dated.join(asked_days, "day", "left_semi").unionByName(carried, allowMissingColumns=True)
-    answers = newest_so_far(timelines, ["product_id", "day"], "at", 0).drop("day")
-    return salted_join(events.where(is_request).drop("row"), answers, ["product_id", "at"], "left")
+def _answer_in_ranges(events: DataFrame) -> DataFrame:
+    """The requests of timelines too long for one task, each with its newest known `row`."""
+    instant, is_request = ["product_id", "at"], F.col("request_id").isNotNull()
+    steps = events.groupBy(*instant).agg(F.max("row").alias("row"), F.bool_or(is_request).alias("asked"))
+    answers = with_running(steps, "row", F.max, "row", order=["at"], keys=["product_id"]).where("asked").drop("asked")
+    return salted_join(events.where(is_request).drop("row"), answers, instant, "left")

@@ -1,6 +1,6 @@
 """Exact building blocks that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,6 +13,9 @@ HEAVY_ROWS = 2_000
 MAX_HEAVY_KEYS = 10_000
 MAX_SALTS = 4_096
 
+# A function like `sum` or `max`, which gives the same result when it is applied to its own partial results.
+Aggregate = Callable[[str], Column]
+
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share rows out by a unique key before each grows into many. Going by their size, Spark would use few tasks."""
@@ -61,18 +64,28 @@ def salted_join(
     return salted.drop("_weight").join(copies.drop("_weight"), [*keys, "_salt"], how).drop("_salt")
 
 
-def with_running_total(rows: DataFrame, name: str, value: str, order: Sequence[str]) -> DataFrame:
-    """Add the sum of `value` up to and including each row, in a unique `order`, without one task seeing all rows.
+def with_running(
+    rows: DataFrame, name: str, aggregate: Aggregate, value: str, order: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the `aggregate` of `value` up to and including each row of a key, without one task seeing all its rows.
 
-    Rows are cut into even ranges, summed within each, and shifted by the totals of the ranges before. The cut
-    comes from a sample, so it is written down once. Only one total per shuffle partition is broadcast.
+    `order` must be unique within a key. Rows are cut into even ranges, and each range starts from one row that
+    sums up the ranges before it. The cut comes from a sample, so it is written down once.
     """
-    ranges = materialized(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = ranges.groupBy("_range").agg(F.sum(value).alias("_total"))
-    shifts = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_shift"))
-    so_far = F.sum(value).over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    shifted = ranges.join(F.broadcast(shifts), "_range")
-    return shifted.select(*rows.columns, (F.col("_shift") + so_far).alias(name))
+    ranges = materialized(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy(*keys, "_range")
+        .agg(aggregate(value).alias(value))
+        .withColumns({value: aggregate(value).over(earlier), "_carried": F.lit(True)})
+    )
+    in_range = Window.partitionBy(*keys, "_range").orderBy(F.desc("_carried"), *order)
+    return (
+        ranges.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate(value).over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("_carried").isNull())
+        .drop("_range", "_carried")
+    )
 
 
 def middle_values(rows: DataFrame, key: str, value: str, band: Column) -> DataFrame:

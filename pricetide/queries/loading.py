@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.csv_text import as_type
 from pricetide.operators import deliveries
-from pricetide.operators.skew import with_running_total
+from pricetide.operators.skew import with_running
 from pricetide.plans import append, build, fetch, ingest
 from pricetide.queries.inputs import last_date, read_history, warehouse_with_history
 from pricetide.queries.sql_parts import DETAIL_LIST, forecast_input_of
@@ -64,7 +64,7 @@ def ingest_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, root)
     ingest.ingest_files(restarted, files)
     log = ingest.load_log(restarted, Origin.FILE).read().withColumn("file_id", F.col("delivery_id").cast("bigint"))
-    totals = with_running_total(log, "rows_in_table", "rows_loaded", ["arrived_at", "file_id"])
+    totals = with_running(log, "rows_in_table", F.sum, "rows_loaded", ["arrived_at", "file_id"])
     return totals.select("file_id", "outcome", "rows_loaded", "rows_in_table")
 
 

@@ -50,7 +50,7 @@ def test_keys_beyond_the_heaviest_are_treated_as_light_and_lose_no_row(skewed, m
 
 def test_running_totals_cross_partitions_and_ties(spark):
     pairs = sorted((value % 3, value) for value in random.Random(1).sample(range(-500, 5000), 2000))
-    totals = skew.with_running_total(frame(spark, pairs[::-1], PAIRS), "total", "value", ["key", "value"])
+    totals = skew.with_running(frame(spark, pairs[::-1], PAIRS), "total", F.sum, "value", ["key", "value"])
     assert_same_rows(totals, [(*pair, total) for pair, total in zip(pairs, accumulate(value for _, value in pairs))])
 
 
