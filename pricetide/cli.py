@@ -99,7 +99,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Fetch and ingest in one step, without CSV in between. Exits with 1 if a reply was refused."""
+    """Fetch and ingest in one step, without CSV in between. Exits with 1 if a delivery was refused."""
+    if args.format == "lines":
+        return _print_load(ingest.ingest_lines(_warehouse(spark, args), landed.read_json_lines(spark, args.input)))
     return _print_load(ingest.ingest_replies(_warehouse(spark, args), _replies(spark, args)))
 
 
@@ -205,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--valid", required=True, help="folder for the CSV export")
     export.add_argument("--invalid", required=True, help="folder for the quarantine")
     command("ingest", _ingest, rows, target)
-    command("load", _load, replies, target)
+    command("load", _load, _input_options("json", "lines", "parquet"), target)
     command("adopt", _adopt, target).add_argument("path")
     command("models", _models, target, day)
     command("test", _test, target)

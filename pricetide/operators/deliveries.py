@@ -1,35 +1,45 @@
-"""The all-or-nothing checks on a delivery, which is one API reply or one CSV file.
+"""The all-or-nothing checks on a delivery, which is one API reply, one batch of JSON lines or one CSV file.
 
 All kinds are brought into one shape, with at least one row per delivery: `delivery_id`, `arrived_at`, the batch
 columns, `valid` (false for a record that is set aside, null where there is no record) and a `fault` that, if not
 null, refuses the whole delivery.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import csv_files, records
+from pricetide.operators.skew import heaviest, salted_join
 from pricetide.schemas import BATCH
 
 LOADED, REFUSED = "loaded", "refused"
 
 
 def reply_rows(replies: DataFrame) -> DataFrame:
-    """API replies as deliveries. An invalid record keeps its `payload` and `errors` and refuses nothing."""
-    fault = F.when(F.col("outcome") != "ok", F.col("outcome")).when(records.is_valid(), records.load_fault())
-    return (
-        records.check_replies(replies, with_payload=True)
-        .select("*", records.flat_columns())
-        .select(
-            F.col("response_id").cast("string").alias("delivery_id"),
-            F.col("fetched_at").alias("arrived_at"),
-            *(F.nullif(name, F.lit("")).alias(name) if kind == "string" else name for name, kind in BATCH.items()),
-            records.is_valid().alias("valid"),
-            fault.alias("fault"),
-            "record_index",
-            "payload",
-            "errors",
-        )
+    """API replies as deliveries. A failed or unreadable reply is refused."""
+    unusable = F.nullif("outcome", F.lit("ok"))
+    return _json_rows(records.check_replies(replies, with_payload=True), "response_id", "record_index", unusable)
+
+
+def line_rows(lines: DataFrame) -> DataFrame:
+    """JSON lines as deliveries, one per `batch_id`."""
+    return _json_rows(records.check_lines(lines), "batch_id", "record_id", unusable=F.lit(None))
+
+
+def _json_rows(checked: DataFrame, delivery: str, record: str, unusable: Column) -> DataFrame:
+    """An invalid record refuses nothing. It keeps all that a quarantine needs: its place, `payload` and `errors`."""
+    valid = records.is_valid()
+    return checked.select("*", records.flat_columns()).select(
+        F.col(delivery).cast("string").alias("delivery_id"),
+        F.col("fetched_at").alias("arrived_at"),
+        *(F.nullif(name, F.lit("")).alias(name) if kind == "string" else name for name, kind in BATCH.items()),
+        valid.alias("valid"),
+        F.coalesce(unusable, F.when(valid, records.load_fault())).alias("fault"),
+        delivery,
+        record,
+        "fetched_at",
+        F.when(~valid, F.col("payload")).alias("payload"),
+        "errors",
     )
 
 
@@ -78,5 +88,7 @@ def verdicts(rows: DataFrame) -> DataFrame:
 
 def accepted_rows(rows: DataFrame, delivery_verdicts: DataFrame) -> DataFrame:
     """The valid rows of the deliveries that were not refused."""
-    refused = delivery_verdicts.where(F.col("outcome") == REFUSED).select("delivery_id")
-    return rows.where("valid").join(refused, "delivery_id", "left_anti").select("delivery_id", *BATCH)
+    key = ["delivery_id"]
+    refused = delivery_verdicts.where(F.col("outcome") == REFUSED).select(*key, "reason")
+    judged = salted_join(rows.where("valid"), refused, key, "left", heaviest(delivery_verdicts, key, "records"))
+    return judged.where(F.col("reason").isNull()).select(*key, *BATCH)

@@ -30,16 +30,21 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """The keys with more than `heavy_rows` rows and their `_weight` in rows, marked for broadcast.
+def heaviest(counts: DataFrame, keys: Sequence[str], count: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Of keys with the `count` of their rows, those with more than `heavy_rows` as `_weight`, marked for broadcast.
 
     Only the heaviest `MAX_HEAVY_KEYS` are listed, which bounds the broadcast. Any other key holds less than one
     row in `MAX_HEAVY_KEYS`, and callers treat it, just as exactly, like the light ones.
     """
-    weights = rows.groupBy(*keys).agg(F.count("*").alias("_weight")).where(F.col("_weight") > heavy_rows)
+    weights = counts.select(*keys, F.col(count).alias("_weight")).where(F.col("_weight") > heavy_rows)
     return F.broadcast(weights.orderBy(F.desc("_weight"), *keys).limit(MAX_HEAVY_KEYS))
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Count the rows of each key and list the `heaviest`."""
+    return heaviest(rows.groupBy(*keys).count(), keys, "count", heavy_rows)
+
+
 def split_heavy(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that are light enough to be gathered in one task each, and the rows of the others."""
     heavy = heavy_keys(rows, [key], heavy_rows)
@@ -47,15 +52,15 @@ def split_heavy(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> tupl
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy_rows: int = HEAVY_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: DataFrame | None = None
 ) -> DataFrame:
     """An inner or left join to a lookup with few rows per key, with the rows of heavy keys spread over tasks.
 
     The salt is the row's input partition. Unlike a hash of the row it separates identical copies, and unlike a
-    random number it is the same when a lost task runs again.
+    random number it is the same when a lost task runs again. `heavy` spares counting keys whose counts are known.
     """
-    heavy = heavy_keys(rows, keys, heavy_rows)
-    salts = F.least(F.ceil(F.coalesce("_weight", F.lit(1)) / heavy_rows), F.lit(MAX_SALTS)).cast("int")
+    heavy = heavy_keys(rows, keys) if heavy is None else heavy
+    salts = F.least(F.ceil(F.coalesce("_weight", F.lit(1)) / HEAVY_ROWS), F.lit(MAX_SALTS)).cast("int")
     # Rows with a null key match nothing, so they may take any salt.
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
     salt = F.spark_partition_id() % F.when(keyless, MAX_SALTS).otherwise(salts)

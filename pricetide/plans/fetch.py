@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import month_number
 from pricetide.operators import records
-from pricetide.operators.skew import salted_join
+from pricetide.operators.skew import heaviest, salted_join
 from pricetide.schemas import BATCH, DATASETS
 from pricetide.session import cached
 from pricetide.sources import handover
@@ -31,6 +31,11 @@ class FetchReport(NamedTuple):
     invalid_records: int
 
 
+def invalid_reply_records(warehouse: Warehouse) -> Table:
+    """The records of loaded and refused replies that do not match the record schema, as they were found."""
+    return warehouse.quarantine("invalid_reply_records", INVALID_REPLY_RECORDS)
+
+
 def invalid_lines(warehouse: Warehouse) -> Table:
     """The JSON lines that do not match the record schema, unchanged and with their reasons."""
     return warehouse.quarantine("invalid_lines", DATASETS["product_records"] | {"errors": "string"})
@@ -82,7 +87,8 @@ def separate_repeated_ids(warehouse: Warehouse, checked: DataFrame, label: str |
     with cached(records.valid_records(checked, *DATASETS["product_records"])) as valid:
         with cached(valid.groupBy(*key).agg(F.count("id").alias("copies")).where(F.col("copies") > 1)) as repeats:
             # Counting also tells Spark their real size, so the records are shuffled only if that is large.
-            logger.info("%d ids are repeated within a batch", repeats.count())
-            counted = salted_join(valid, repeats, key, "left")
+            found = repeats.count()
+            logger.info("%d ids are repeated within a batch", found)
+            counted = salted_join(valid, repeats, key, "left", heaviest(repeats, key, "copies"))
             unique_records(warehouse).append(counted.where(F.col("copies").isNull()), label)
             return repeated_ids(warehouse).append(counted.where(F.col("copies").isNotNull()), label)

@@ -19,10 +19,15 @@ FORECAST = {"product_id": "bigint", "date": "date", "is_future": "boolean", "for
 PUBLISHED = {"product_id": "bigint", "date": "date", "run_date": "date", "forecasted_price": "double"}
 
 
+def skipped_series(warehouse: Warehouse) -> Table:
+    """The products that the last forecast of all had to leave out."""
+    return warehouse.table("skipped_series", {"product_id": "bigint", "n_days": "bigint"})
+
+
 def forecast_all(warehouse: Warehouse) -> DataFrame:
-    """Fit and forecast every series of the forecast-input model. Those too short to fit are reported and skipped."""
+    """Fit and forecast every series of the forecast-input model. Those too short to fit go to `skipped_series`."""
     series = dated(warehouse.forecast_input.read())
-    if skipped := too_short(series).count():
+    if skipped := skipped_series(warehouse).replace(too_short(series)).count():
         logger.warning("%d series have only one day and get no forecast", skipped)
     return additive.forecast(pack(series))
 

@@ -1,4 +1,4 @@
-"""Jobs that load API replies and CSV files into the history: each whole or not at all, and exactly once.
+"""Jobs that load replies, JSON lines and CSV into the history: each delivery whole or not at all, and exactly once.
 
 A run first records which deliveries it takes, then writes quarantine, history and load log, all under the run's
 label. A run that stopped before its log is taken up again with the same deliveries, and skips the writes it had
@@ -6,17 +6,18 @@ finished. Deliveries that are in the log are never looked at again.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricetide.functions.times import moment
 from pricetide.operators import deliveries
+from pricetide.plans import fetch
 from pricetide.plans.append import stamped
-from pricetide.plans.fetch import INVALID_REPLY_RECORDS, exported_records
 from pricetide.session import cached
 from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Origin, Warehouse
@@ -33,7 +34,20 @@ LOAD_LOG = {
     "rows_loaded": "bigint",
 }
 
-Run = Callable[[Warehouse, DataFrame, str], None]
+
+class Source(NamedTuple):
+    """A kind of input: the column that names its deliveries, their checks, and where invalid records go."""
+
+    origin: Origin
+    key: str
+    check: Callable[[DataFrame], DataFrame]
+    quarantine: Callable[[Warehouse], Table] | None = None
+
+
+REPLIES = Source(Origin.REPLY, "response_id", deliveries.reply_rows, fetch.invalid_reply_records)
+EXPORTED_REPLIES = Source(Origin.REPLY, "response_id", deliveries.exported_rows)
+LINES = Source(Origin.LINES, "batch_id", deliveries.line_rows, fetch.invalid_lines)
+FILES = Source(Origin.FILE, "file_id", deliveries.file_rows)
 
 
 class IngestReport(NamedTuple):
@@ -48,97 +62,88 @@ class IngestReport(NamedTuple):
 
 
 def load_log(warehouse: Warehouse, origin: Origin) -> Table:
-    """One row for every reply, or for every file, that was loaded or refused."""
+    """One row for every delivery of one origin that was loaded or refused."""
     return warehouse.table(f"{warehouse.history_name}_{origin}_log", LOAD_LOG)
 
 
-def reply_quarantine(warehouse: Warehouse) -> Table:
-    """The invalid records of loaded and refused replies, as they were found."""
-    return warehouse.quarantine(f"{warehouse.history_name}_invalid_records", INVALID_REPLY_RECORDS)
-
-
 def ingest_replies(warehouse: Warehouse, replies: DataFrame) -> IngestReport:
     """Take new API replies through validation, quarantine and the batch checks into the history."""
-    return _ingest(warehouse, Origin.REPLY, replies, "response_id", load_replies)
+    return _ingest(warehouse, REPLIES, replies)
 
 
 def ingest_export(warehouse: Warehouse, valid_dir: str) -> IngestReport:
     """Type-check the new replies in the latest CSV export of the fetch job, and append the sound ones."""
-    return _ingest(warehouse, Origin.REPLY, exported_records(warehouse.spark, valid_dir), "response_id", _load_exported)
-
-
-def ingest_files(warehouse: Warehouse, files: DataFrame, until: datetime | None = None) -> IngestReport:
-    """Type-check new CSV files and append the sound ones. Files that arrived after `until` wait for a later run."""
-    due = None if until is None else F.col("arrived_at") <= moment(until)
-    return _ingest(warehouse, Origin.FILE, files, "file_id", _load_files, due)
-
-
-def load_replies(warehouse: Warehouse, replies: DataFrame, label: str) -> None:
-    """One run over the given replies. Calling it again with the same label only finishes what is left."""
-    with cached(deliveries.reply_rows(replies)) as rows:
-        names = {"delivery_id": "response_id", "arrived_at": "fetched_at"}
-        reply_quarantine(warehouse).append(rows.where(~F.col("valid")).withColumnsRenamed(names), label)
-        _load(warehouse, Origin.REPLY, rows, label)
-
-
-def _load_exported(warehouse: Warehouse, texts: DataFrame, label: str) -> None:
-    with cached(deliveries.exported_rows(texts)) as rows:
-        _load(warehouse, Origin.REPLY, rows, label)
+    return _ingest(warehouse, EXPORTED_REPLIES, fetch.exported_records(warehouse.spark, valid_dir))
 
 
-def _load_files(warehouse: Warehouse, files: DataFrame, label: str) -> None:
-    with cached(deliveries.file_rows(files)) as rows:
-        _load(warehouse, Origin.FILE, rows, label)
+def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> IngestReport:
+    """Load new batches of JSON lines like replies. Lines are checked in parallel, so a batch may have any size."""
+    return _ingest(warehouse, LINES, lines)
 
 
-def _load(warehouse: Warehouse, origin: Origin, rows: DataFrame, label: str) -> None:
-    with cached(deliveries.verdicts(rows)) as verdicts:
-        # Counting also tells Spark the verdicts' real size, so the wide rows are shuffled only if that is large.
-        checked = verdicts.count()
-        logger.info("Run %s checked %d deliveries", label, checked)
-        warehouse.history.append(stamped(deliveries.accepted_rows(rows, verdicts), origin), label)
-        load_log(warehouse, origin).append(verdicts, label)
+def ingest_files(warehouse: Warehouse, files: DataFrame, until: datetime | None = None) -> IngestReport:
+    """Type-check new CSV files and append the sound ones. Files that arrived after `until` wait for a later run."""
+    return _ingest(warehouse, FILES, files, None if until is None else F.col("arrived_at") <= moment(until))
+
+
+def run(warehouse: Warehouse, source: Source, landed: DataFrame, label: str) -> list[Row]:
+    """Check and load all the given deliveries, and return their totals by `reason` for refusal, null if loaded.
+
+    Calling it again with the same label only finishes what is left.
+    """
+    sums = (F.sum(name).alias(name) for name in ("records", "invalid_records", "rows_loaded"))
+    with cached(source.check(landed)) as rows, cached(deliveries.verdicts(rows)) as verdicts:
+        # This also tells Spark the verdicts' real size, so the wide rows are shuffled only if that is large.
+        totals = verdicts.groupBy("reason").agg(F.count("*").alias("deliveries"), *sums).collect()
+        if any(total.invalid_records for total in totals):
+            source.quarantine(warehouse).append(rows.where(~F.col("valid")), label)
+        warehouse.history.append(stamped(deliveries.accepted_rows(rows, verdicts), source.origin), label)
+        load_log(warehouse, source.origin).append(verdicts, label)
+    if refused := _refused(totals):
+        logger.warning("Run %s refused deliveries: %s", label, refused)
+    return totals
 
 
-def _ingest(
-    warehouse: Warehouse, origin: Origin, landed: DataFrame, key: str, run: Run, due: Column | None = None
-) -> IngestReport:
+def _ingest(warehouse: Warehouse, source: Source, landed: DataFrame, due: Column | None = None) -> IngestReport:
     """Finish a stopped run if there is one, then make a new run of the `due` deliveries that the log lacks."""
-    landed = landed.withColumn("delivery_id", F.col(key).cast("string"))
-    log = load_log(warehouse, origin)
-    runs = warehouse.table(f"{warehouse.history_name}_{origin}_runs", {"delivery_id": "string"})
-    started, logged = runs.labels(), set(log.labels())
+    landed = landed.withColumn("delivery_id", F.col(source.key).cast("string"))
+    name, log = f"{warehouse.history_name}_{source.origin}", load_log(warehouse, source.origin)
+    runs = warehouse.table(f"{name}_runs", {"delivery_id": "string"})
+    started, logged, totals = runs.labels(), log.labels(), []
 
-    labels = [label for label in started if label not in logged]
-    for label in labels:
+    for label in set(started) - set(logged):
         taken = runs.read_writes([label])
-        if not taken.join(landed, "delivery_id", "left_anti").isEmpty():
+        if not taken.join(landed.select("delivery_id").distinct(), "delivery_id", "left_anti").isEmpty():
             raise RuntimeError(f"Run {label} stopped partway and needs all of its input again to be finished.")
-        run(warehouse, landed.join(taken, "delivery_id", "left_semi"), label)
+        totals += run(warehouse, source, landed.join(taken, "delivery_id", "left_semi"), label)
 
     waiting = landed if due is None else landed.where(due)
     new = waiting.select("delivery_id").distinct().join(log.read(), "delivery_id", "left_anti")
     # A first run takes the whole backlog, which then need not be searched or joined.
     is_first = not (started or logged)
     if is_first or not new.isEmpty():
-        labels.append(f"{origin}-run-{len(started) + 1}")
-        taken = runs.append(new, labels[-1])
-        run(warehouse, waiting if is_first else waiting.join(taken, "delivery_id", "left_semi"), labels[-1])
-    return report(warehouse, origin, labels)
-
-
-def report(warehouse: Warehouse, origin: Origin, labels: list[str]) -> IngestReport:
-    """Sum up the load log of the given runs, and log the result."""
-    entries = load_log(warehouse, origin).read_writes(labels)
-    sums = [F.sum(name).alias(name) for name in ("records", "invalid_records", "rows_loaded")]
-    by_reason = entries.groupBy("reason").agg(F.count("*").alias("deliveries"), *sums).collect()
-    totals = IngestReport(
-        loaded=sum(row.deliveries for row in by_reason if row.reason is None),
-        refused={row.reason: row.deliveries for row in by_reason if row.reason is not None},
-        records_fetched=sum(row.records for row in by_reason),
-        invalid_records=sum(row.invalid_records for row in by_reason),
-        rows_loaded=sum(row.rows_loaded for row in by_reason),
+        label = f"{name}-{len(started) + 1}"
+        taken = runs.append(new, label)
+        chosen = waiting if is_first else waiting.join(taken, "delivery_id", "left_semi")
+        totals += run(warehouse, source, chosen, label)
+    return _report(warehouse, totals)
+
+
+def _refused(totals: list[Row]) -> dict[str, int]:
+    counts = Counter()
+    for total in totals:
+        counts[total.reason] += total.deliveries
+    return {reason: count for reason, count in counts.items() if reason}
+
+
+def _report(warehouse: Warehouse, totals: list[Row]) -> IngestReport:
+    report = IngestReport(
+        loaded=sum(total.deliveries for total in totals if not total.reason),
+        refused=_refused(totals),
+        records_fetched=sum(total.records for total in totals),
+        invalid_records=sum(total.invalid_records for total in totals),
+        rows_loaded=sum(total.rows_loaded for total in totals),
         rows_in_table=warehouse.history.read().count(),
     )
-    logger.log(logging.WARNING if totals.refused else logging.INFO, "%s", totals)
-    return totals
+    logger.info("%s", report)
+    return report

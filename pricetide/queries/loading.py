@@ -9,7 +9,7 @@ from pricetide.operators.skew import with_running
 from pricetide.plans import append, build, fetch, ingest
 from pricetide.queries.inputs import last_date, read_history, warehouse_with_history
 from pricetide.queries.sql_parts import DETAIL_LIST, forecast_input_of
-from pricetide.queries.validation import CHECKED_REPLIES_CTE
+from pricetide.queries.sql_records import CHECKED_LINES_CTE, CHECKED_REPLIES_CTE
 from pricetide.schemas import BATCH
 from pricetide.session import scratch_folder
 from pricetide.sources import handover
@@ -18,10 +18,21 @@ from pricetide.sources.warehouse import Origin, Warehouse
 
 
 def delivered_rows(warehouse: Warehouse, key: str) -> DataFrame:
-    """The stored history, with the number of each row's reply or file as `key`."""
+    """The stored history, with the number of each row's delivery as `key`."""
     return warehouse.history.read().select(F.col("_delivery_id").cast("bigint").alias(key), *BATCH)
 
 
+def _accepted_by(delivery: str) -> str:
+    """A SQL query for the valid records of the deliveries that pass the batch checks."""
+    return f"""
+    SELECT {delivery}, id, title, price, nullif(category, '') AS category, nullif(description, '') AS description,
+           nullif(image, '') AS image, rating_rate, rating_count, loaded_at
+    FROM valid
+    WHERE {delivery} IN (
+        SELECT {delivery} FROM valid GROUP BY ALL HAVING bool_and(loadable) AND count(DISTINCT id) = count(*)
+    )"""
+
+
 def fetch_validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the valid records of the API replies as CSV, quarantine the rest, and return the export unrounded."""
     folder = scratch_folder(spark)
@@ -75,14 +86,17 @@ def fetch_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_rows(warehouse, "response_id")
 
 
-FETCH_AND_INGEST_SQL = f"""
-WITH {CHECKED_REPLIES_CTE}
-SELECT response_id, id, title, price, nullif(category, '') AS category, nullif(description, '') AS description,
-       nullif(image, '') AS image, rating_rate, rating_count, loaded_at
-FROM valid
-WHERE response_id IN (
-    SELECT response_id FROM valid GROUP BY response_id HAVING bool_and(loadable) AND count(DISTINCT id) = count(*)
-)"""
+FETCH_AND_INGEST_SQL = f"WITH {CHECKED_REPLIES_CTE} {_accepted_by('response_id')}"
+
+
+def ingest_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batches of JSON lines into a new history by the same rules as replies, and return that history."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.ingest_lines(warehouse, read_dataset(spark, data_dir, "product_records"))
+    return delivered_rows(warehouse, "batch_id")
+
+
+INGEST_JSON_LINES_SQL = f"WITH {CHECKED_LINES_CTE} {_accepted_by('batch_id')}"
 
 
 def export_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pricetide.queries.inputs import warehouse_with_history
 from pricetide.queries.loading import FETCH_AND_INGEST_SQL, delivered_rows
 from pricetide.queries.models import LATEST_PRODUCTS_SQL
 from pricetide.queries.sql_parts import PRICED_CTE, SERIES_CTE, newest_first
+from pricetide.queries.sql_records import CHECKED_LINES_CTE
 from pricetide.queries.trends import line_forecast_of
-from pricetide.queries.validation import CHECKED_LINES_CTE
 from pricetide.sources.datasets import stream_dataset
 from pricetide.sources.warehouse import LATEST_PRODUCTS, Warehouse
 from pricetide.streaming import loads, records

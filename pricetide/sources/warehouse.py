@@ -11,7 +11,7 @@ from pricetide.schemas import DETAILS, HISTORY, Columns
 from pricetide.session import scratch_folder
 from pricetide.sources.table import Partitioning, Table
 
-# `_origin` names the job that added a row and `_delivery_id` the reply or file it came in.
+# `_origin` names the job that added a row and `_delivery_id` the delivery it came in.
 STORED_HISTORY = HISTORY | {"_origin": "string", "_delivery_id": "string"}
 
 _STATUS = {"last_seen_date": "timestamp_ntz", "product_status": "string"}
@@ -24,6 +24,7 @@ class Origin(StrEnum):
     """The values of `_origin`. It is null in rows that the history has adopted from elsewhere."""
 
     REPLY = "reply"
+    LINES = "lines"
     FILE = "file"
     BATCH = "batch"
     ESTIMATE = "estimate"

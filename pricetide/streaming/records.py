@@ -1,5 +1,7 @@
 """Check, load and watch JSON replies and records while they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from pricetide.operators import prices, records
 from pricetide.plans import fetch, ingest
 from pricetide.session import cached, materialized
 from pricetide.sources.table import Table
-from pricetide.sources.warehouse import Origin, Warehouse
+from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import start
 
 HOURLY_METRICS = {"hour_start": "timestamp_ntz", "n_valid": "bigint", "n_invalid": "bigint", "invalid_share": "double"}
@@ -24,11 +26,7 @@ PRICE_ALERTS = {
 
 def load_replies(warehouse: Warehouse, replies: DataFrame, every: str | None = None) -> StreamingQuery:
     """Load each API reply once, with the same checks, quarantine and load log as the batch job."""
-
-    def handle(rows: DataFrame, label: str) -> None:
-        ingest.load_replies(warehouse, rows, label)
-        ingest.report(warehouse, Origin.REPLY, [label])
-
+    handle = partial(ingest.run, warehouse, ingest.REPLIES)
     return start(warehouse, f"{warehouse.history_name}_replies", replies, handle, every)
 
 

@@ -157,7 +157,9 @@ def _fetch_time(draw: random.Random) -> datetime:
 
 def _lines(draw: random.Random) -> list[tuple]:
     payloads = [*_NOT_JSON, *_NOT_RECORDS, f" {_SOUND}\r\n", "{}", *(_record(draw, 0.3) for _ in range(900))]
-    return [(number, draw.randrange(12), _fetch_time(draw), payload) for number, payload in enumerate(payloads)]
+    # A few large batches, which all repeat an id, and many small ones.
+    batches = [draw.randrange(draw.choice([8, 200])) for _ in payloads]
+    return [(number, batches[number], _fetch_time(draw), payload) for number, payload in enumerate(payloads)]
 
 
 def _replies(draw: random.Random) -> list[tuple]:

@@ -32,12 +32,18 @@ def test_fetch_ingest_build_and_test(run):
     assert "Loaded 0 rows of 0 deliveries; the history has 2" in run("load @/reply.json --root @")
     run("models --root @")
     assert run("test --root @").count("pass ") == 9
-    assert "|radio|20.50|" in run("sql 'SELECT title, price FROM dev_latest_products' --root @")
+    assert "|radio| 20.50|" in run("sql 'SELECT title, price FROM dev_latest_products' --root @")
     assert "has 2 rows" in run("daily-prices --root @")
     assert "no_history" in run("forecast 1 --root @")
     assert "Added 728 estimated rows" in run("backfill @/valid --format export --root @")
 
 
+def test_json_lines_load_once(run, tmp_path):
+    (tmp_path / "lines.jsonl").write_text("\n".join(map(json.dumps, CATALOGUE)))
+    assert "Read 3 records and quarantined 1" in run("load @/lines.jsonl --format lines --root @")
+    assert "Loaded 0 rows of 0 deliveries; the history has 2" in run("load @/lines.jsonl --format lines --root @")
+
+
 def test_a_backcast_target_can_be_forecast(run):
     run("fetch @/reply.json --valid @/valid --invalid @/invalid")
     run("backcast @/valid --format export --noise 0 --root @ --target estimated")

@@ -238,6 +238,7 @@ def test_products_without_a_forecast_are_reported_and_stop_nothing(spark, wareho
     build.build_models(warehouse, TODAY)
     assert_same_rows(forecast.store_forecasts(warehouse).groupBy("product_id").count(), [(1, 60)])
     assert "1 series have only one day" in caplog.text
+    assert_same_rows(forecast.skipped_series(warehouse).read(), [(2, 1)])
     answers = forecast.forecast_products(warehouse, [1, 2, 3]).groupBy("product_id", "outcome").count()
     assert_same_rows(answers, [(1, "forecast", 30), (2, "too_short", 1), (3, "no_history", 1)])
     assert_same_rows(forecast.forecast_products(warehouse, [2]).select("outcome"), [("too_short",)])

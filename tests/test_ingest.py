@@ -33,7 +33,7 @@ def test_a_load_reports_what_it_took_and_refused(spark, warehouse):
     assert report == ingest.IngestReport(2, {"repeated_id": 1, "failed": 1}, 6, 1, 3, 3)
     assert_same_rows(loaded_ids(warehouse), [("1", 1), ("1", 2), ("4", 1)])
     assert warehouse.history.read().select("_synched").distinct().count() == 1
-    set_aside = ingest.reply_quarantine(warehouse).read().drop("fetched_at")
+    set_aside = fetch.invalid_reply_records(warehouse).read().drop("fetched_at")
     assert_same_rows(set_aside, [("1", 2, json.dumps(INVALID), "title,price")])
 
 
@@ -45,13 +45,15 @@ def test_a_later_load_takes_only_new_replies_and_writes_nothing_without_any(spar
     assert set(tmp_path.rglob("*")) == before
 
 
-@pytest.mark.parametrize("table", ["_reply_runs", "_invalid_records", "", "_reply_log"])
+@pytest.mark.parametrize(
+    "table", ["raw_products_reply_runs", "invalid_reply_records", "raw_products", "raw_products_reply_log"]
+)
 def test_a_stop_before_any_write_neither_loses_nor_doubles_a_reply(spark, warehouse, stopping_at, table):
-    with stopping_at(f"raw_products{table}"):
+    with stopping_at(table):
         ingest.ingest_replies(warehouse, replies(spark, REPLIES[:2]))
     ingest.ingest_replies(warehouse, replies(spark))
     assert_same_rows(loaded_ids(warehouse), [("1", 1), ("1", 2), ("4", 1)])
-    assert ingest.reply_quarantine(warehouse).read().count() == 1
+    assert fetch.invalid_reply_records(warehouse).read().count() == 1
     assert ingest.load_log(warehouse, Origin.REPLY).read().count() == 4
 
 

@@ -1,5 +1,6 @@
 """The record schema. All JSON here is made up for the tests, and much of it is broken on purpose."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -37,6 +38,16 @@ def test_each_kind_of_fault_is_named(spark):
     assert_same_rows(checked(spark, *expected).select("payload", "errors"), expected.items())
 
 
+def test_randomly_damaged_records_are_judged_like_by_the_json_module(spark):
+    draw, sound = random.Random(1), '{"id":12,"title":"a\\"b","price":1.25,"rating":{"rate":4.5,"count":3},"x":[1]}'
+    damaged = set()
+    for _ in range(5000):
+        place, patch = draw.randrange(len(sound)), draw.choice(["", "null", "true", *'"\\,:{}[] \n.e-+01'])
+        damaged.add(sound[:place] + patch + sound[place + draw.randint(0, 2) :])
+    expected = [(text, ",".join(brute_force.record_errors(brute_force.parse_json(text)))) for text in damaged]
+    assert_same_rows(checked(spark, *damaged).select("payload", "errors"), expected)
+
+
 def test_numbers_are_rounded_as_written_and_null_when_too_large(spark):
     prices = ["1.005", "-1.005", "1.005e0", "99999999.994", "99999999.995"]
     flat = records.valid_records(checked(spark, *(f'{{"id":1,"title":"a","price":{price}}}' for price in prices)))

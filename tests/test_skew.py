@@ -36,7 +36,7 @@ def largest_share_of_a_task(rows: DataFrame) -> float:
 def test_a_salted_join_is_a_plain_join_without_a_large_task(spark, skewed, how, large_key):
     skewed = skewed.replace(0, large_key, "key")
     lookup = spark.range(900).selectExpr("id AS key", "id * 2 AS value")
-    plain, salted = skewed.join(lookup, "key", how), skew.salted_join(skewed, lookup, ["key"], how, heavy_rows=500)
+    plain, salted = skewed.join(lookup, "key", how), skew.salted_join(skewed, lookup, ["key"], how)
     assert_same_rows(salted, plain)
     assert largest_share_of_a_task(salted) < 0.25 < largest_share_of_a_task(plain)
 
