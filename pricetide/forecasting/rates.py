@@ -10,11 +10,13 @@ from pricetide.functions.times import date_of
 from pricetide.operators.categories import YEAR_DAYS, with_yearly_rate
 from pricetide.operators.models import MIN_ROWS, Day, by_product, is_active, newest_through
 from pricetide.operators.skew import middle_values
+from pricetide.session import materialized
 
 
 def estimate_rates(series: DataFrame, categories: DataFrame, rates: DataFrame, min_days: int = 30) -> DataFrame:
     """The median yearly price change of each category's products, beside the rate assumed for the category."""
-    product_rates = (
+    # Rates are shuffled by value next. They are written down first, as a repeated task could round them differently.
+    product_rates = materialized(
         fit_lines(series)
         .where((F.col("n_days") >= min_days) & (F.col("level") > 0))
         .join(categories, "product_id")

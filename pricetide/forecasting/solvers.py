@@ -48,6 +48,21 @@ class _Stack(NamedTuple):
     n: np.ndarray
 
 
+class _Terms(NamedTuple):
+    """The additive model's columns, or their coefficients, in groups along the last axis."""
+
+    level: np.ndarray
+    slope: np.ndarray
+    weekly: np.ndarray
+    yearly: np.ndarray
+    bends: np.ndarray
+
+    def places(self) -> "_Terms":
+        """Where each group lies once all are joined."""
+        ends = np.cumsum([group.shape[-1] for group in self])
+        return _Terms(*np.split(np.arange(ends[-1]), ends[:-1]))
+
+
 def additive_fits(
     days: pa.Array, prices: pa.Array, at: pa.Array, settings: pa.Array, fields: list[str], refit: bool
 ) -> pa.Array:
@@ -77,64 +92,62 @@ def _fit_additive(stack: _Stack, at: np.ndarray, wanted: np.ndarray, scales: np.
     is_candidate = np.diff(place, prepend=0)[:, None] > 0
     bend_days = np.take_along_axis(stack.day, place, 1)[:, None]
 
-    def terms(day: np.ndarray) -> list[np.ndarray]:
+    def terms_on(day: np.ndarray) -> _Terms:
         t = (day[..., None] - first) / span
-        cycles = (_waves(day, season, span.min()) for season in (WEEKLY, YEARLY))
         hinges = np.maximum(t - np.where(is_candidate, (bend_days - first) / span, np.inf), 0)
-        return [np.ones_like(t), t, *cycles, hinges]
+        return _Terms(np.ones_like(t), t, _waves(day, WEEKLY, span.min()), _waves(day, YEARLY, span.min()), hinges)
 
     top = stack.y.max(1, keepdims=True)
-    coef, variance = _posterior_mode(terms(stack.day), stack.y / top, stack, scales, refit)
-    at_terms = terms(at)
-    coefs = np.split(coef * top[..., None], np.cumsum([term.shape[-1] for term in at_terms[:-1]]), axis=-1)
-    level, slope, weekly, yearly, bends = (part @ term.mT for part, term in zip(coefs, at_terms))
-    trend = level + slope + bends
+    scaled, variance = _posterior_mode(terms_on(stack.day), stack.y / top, stack, scales, refit)
+    coef = _Terms(*(group * top[..., None] for group in scaled))
+    value = _Terms(*(weights @ columns.mT for weights, columns in zip(coef, terms_on(at))))
     return {
-        "level": (coefs[0], None),
-        "slope": (coefs[1] / span, None),
-        "weekly_terms": (coefs[2], True),
-        "yearly_terms": (coefs[3], True),
-        "bends": (coefs[4] / span, is_candidate),
-        "bend_days": (np.broadcast_to(bend_days, coefs[4].shape), is_candidate),
+        "level": (coef.level, None),
+        "slope": (coef.slope / span, None),
+        "weekly_terms": (coef.weekly, True),
+        "yearly_terms": (coef.yearly, True),
+        "bends": (coef.bends / span, is_candidate),
+        "bend_days": (np.broadcast_to(bend_days, coef.bends.shape), is_candidate),
         "rmse": (np.sqrt(variance) * top, None),
-        "trend": (trend, wanted[:, None]),
-        "weekly": (weekly, wanted[:, None]),
-        "yearly": (yearly, wanted[:, None]),
-        "forecasted_price": (trend + weekly + yearly, wanted[:, None]),
+        "trend": (value.level + value.slope + value.bends, wanted[:, None]),
+        "weekly": (value.weekly, wanted[:, None]),
+        "yearly": (value.yearly, wanted[:, None]),
+        "forecasted_price": (sum(value), wanted[:, None]),
     }
 
 
 def _posterior_mode(
-    terms: list[np.ndarray], y: np.ndarray, stack: _Stack, scales: np.ndarray, refit: bool
-) -> tuple[np.ndarray, np.ndarray]:
+    terms: _Terms, y: np.ndarray, stack: _Stack, scales: np.ndarray, refit: bool
+) -> tuple[_Terms, np.ndarray]:
     """Coefficients and mean squared residual under a Laplace prior on bends and a normal prior on waves.
 
     The priors are weighed against the noise that the least-squares line leaves. That noise still holds all bends and
     cycles, so a `refit` weighs them again, against what the first fit leaves.
     """
-    straight = np.concatenate(terms[:2], axis=-1) * stack.seen[..., None]
+    straight = np.concatenate([terms.level, terms.slope], axis=-1) * stack.seen[..., None]
     line = np.linalg.solve(straight.mT @ straight, straight.mT @ y[..., None])
     columns = np.concatenate([*terms, y[..., None] - straight @ line], axis=-1)
     columns[~stack.seen] = 0
-    gram, n = (np.repeat(shared, scales.shape[1], axis=0) for shared in (columns.mT @ columns, stack.n))
-    noise = gram[:, -1, -1:] / n
-    bend_scale, season_scale = scales.reshape(-1, 2).T[..., None]
 
-    _, weekly_from, yearly_from, bends_from, _ = np.cumsum([term.shape[-1] for term in terms])
-    ridge = np.zeros((len(gram), bends_from))
-    ridge[:, weekly_from:] = np.maximum(noise / np.maximum(season_scale**2, 1e-30), 1e-8)
+    # From here on there is one problem per series and setting. The settings of a series share its Gram matrix.
+    series, settings, place = *scales.shape[:2], terms.places()
+    gram, n = (np.repeat(shared, settings, axis=0) for shared in (columns.mT @ columns, stack.n))
+    bend_scale, season_scale = scales.reshape(-1, 2).T[..., None]
+    noise = gram[:, -1, -1:] / n
+    ridge = np.zeros((len(gram), place.bends[0]))
+    ridge[:, np.r_[place.weekly, place.yearly]] = np.maximum(noise / np.maximum(season_scale**2, 1e-30), 1e-8)
     coef, squares = _penalised_fit(gram, ridge, noise / bend_scale, np.zeros((len(gram), MAX_BENDS)))
     if refit:
         noise = np.minimum(noise, squares / np.maximum(n - np.count_nonzero(coef, axis=1, keepdims=True), 1))
         # A cycle that is hardly stronger than noise would make it look gets a prior just as narrow.
-        for cycle in filter(len, (range(weekly_from, yearly_from), range(yearly_from, bends_from))):
+        for cycle in filter(len, (place.weekly, place.yearly)):
             signal = (coef[:, cycle] ** 2).mean(1, keepdims=True) - 2 * noise / n
             ridge[:, cycle] = np.maximum(ridge[:, cycle], noise / np.maximum(signal, 1e-18))
-        coef, squares = _penalised_fit(gram, ridge, np.maximum(noise, _LEAST_NOISE) / bend_scale, coef[:, bends_from:])
+        coef, squares = _penalised_fit(gram, ridge, np.maximum(noise, _LEAST_NOISE) / bend_scale, coef[:, place.bends])
 
-    coef = coef.reshape(*scales.shape[:2], -1)
-    coef[..., :2] += line.mT
-    return coef, (squares / n).reshape(scales.shape[:2])
+    coef = coef.reshape(series, settings, -1)
+    coef[..., np.r_[place.level, place.slope]] += line.mT
+    return _Terms(*(coef[..., group] for group in place)), (squares / n).reshape(series, settings)
 
 
 def _penalised_fit(

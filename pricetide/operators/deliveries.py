@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import csv_files, records
-from pricetide.operators.skew import heaviest, salted_join
+from pricetide.operators.skew import left_join_counted
 from pricetide.schemas import BATCH
 
 LOADED, REFUSED = "loaded", "refused"
@@ -86,9 +86,8 @@ def verdicts(rows: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(rows: DataFrame, delivery_verdicts: DataFrame) -> DataFrame:
-    """The valid rows of the deliveries that were not refused."""
-    key = ["delivery_id"]
-    refused = delivery_verdicts.where(F.col("outcome") == REFUSED).select(*key, "reason")
-    judged = salted_join(rows.where("valid"), refused, key, "left", heaviest(delivery_verdicts, key, "records"))
-    return judged.where(F.col("reason").isNull()).select(*key, *BATCH)
+def accepted_rows(rows: DataFrame, delivery_verdicts: DataFrame, n_refused: int) -> DataFrame:
+    """The valid rows of all deliveries but the `n_refused` that were refused."""
+    refused = delivery_verdicts.where(F.col("outcome") == REFUSED).select("delivery_id", "reason")
+    judged = left_join_counted(rows.where("valid"), refused, ["delivery_id"], n_refused)
+    return judged.where(F.col("reason").isNull()).select("delivery_id", *BATCH)

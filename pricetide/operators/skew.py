@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pricetide.session import materialized
 HEAVY_ROWS = 2_000
 MAX_HEAVY_KEYS = 10_000
 MAX_SALTS = 4_096
+BROADCAST_ROWS = 250_000
 
 # A function like `sum` or `max`, which gives the same result when it is applied to its own partial results.
 Aggregate = Callable[[str], Column]
@@ -30,45 +31,48 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def heaviest(counts: DataFrame, keys: Sequence[str], count: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """Of keys with the `count` of their rows, those with more than `heavy_rows` as `_weight`, marked for broadcast.
-
-    Only the heaviest `MAX_HEAVY_KEYS` are listed, which bounds the broadcast. Any other key holds less than one
-    row in `MAX_HEAVY_KEYS`, and callers treat it, just as exactly, like the light ones.
-    """
-    weights = counts.select(*keys, F.col(count).alias("_weight")).where(F.col("_weight") > heavy_rows)
-    return F.broadcast(weights.orderBy(F.desc("_weight"), *keys).limit(MAX_HEAVY_KEYS))
+def _has_key(keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(key).isNotNull() for key in keys))
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """Count the rows of each key and list the `heaviest`."""
-    return heaviest(rows.groupBy(*keys).count(), keys, "count", heavy_rows)
+    """The keys with more than `heavy_rows` rows and more than one in `MAX_HEAVY_KEYS` of all, with their `_weight`.
+
+    Fewer than `MAX_HEAVY_KEYS` keys can have such a share, so the result is always small enough to broadcast.
+    """
+    weights = rows.where(_has_key(keys)).groupBy(*keys).agg(F.count("*").alias("_weight"))
+    least = weights.agg(F.greatest(F.sum("_weight") / MAX_HEAVY_KEYS, F.lit(heavy_rows))).scalar()
+    return weights.where(F.col("_weight") > least)
 
 
 def split_heavy(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that are light enough to be gathered in one task each, and the rows of the others."""
-    heavy = heavy_keys(rows, [key], heavy_rows)
+    heavy = F.broadcast(materialized(heavy_keys(rows, [key], heavy_rows)))
     return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: DataFrame | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join to a lookup with few rows per key, with the rows of heavy keys spread over tasks.
 
     The salt is the row's input partition. Unlike a hash of the row it separates identical copies, and unlike a
-    random number it is the same when a lost task runs again. `heavy` spares counting keys whose counts are known.
+    random number it is the same when a lost task runs again.
     """
-    heavy = heavy_keys(rows, keys) if heavy is None else heavy
+    heavy = F.broadcast(heavy_keys(rows, keys))
     salts = F.least(F.ceil(F.coalesce("_weight", F.lit(1)) / HEAVY_ROWS), F.lit(MAX_SALTS)).cast("int")
     # Rows with a null key match nothing, so they may take any salt.
-    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    salt = F.spark_partition_id() % F.when(keyless, MAX_SALTS).otherwise(salts)
+    salt = F.spark_partition_id() % F.when(_has_key(keys), salts).otherwise(MAX_SALTS)
     salted = rows.join(heavy, [*keys], "left").withColumn("_salt", salt)
     copies = lookup.join(heavy, [*keys], "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_weight").join(copies.drop("_weight"), [*keys, "_salt"], how).drop("_salt")
 
 
+def left_join_counted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:
+    """A left join to a narrow lookup of a counted size: broadcast up to `BROADCAST_ROWS`, and salted beyond."""
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), [*keys], "left")
+    return salted_join(rows, lookup, keys, "left")
+
+
 def with_running(
     rows: DataFrame, name: str, aggregate: Aggregate, value: str, order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -93,13 +93,14 @@ def run(warehouse: Warehouse, source: Source, landed: DataFrame, label: str) ->
     """
     sums = (F.sum(name).alias(name) for name in ("records", "invalid_records", "rows_loaded"))
     with cached(source.check(landed)) as rows, cached(deliveries.verdicts(rows)) as verdicts:
-        # This also tells Spark the verdicts' real size, so the wide rows are shuffled only if that is large.
         totals = verdicts.groupBy("reason").agg(F.count("*").alias("deliveries"), *sums).collect()
+        refused = _refused(totals)
         if any(total.invalid_records for total in totals):
             source.quarantine(warehouse).append(rows.where(~F.col("valid")), label)
-        warehouse.history.append(stamped(deliveries.accepted_rows(rows, verdicts), source.origin), label)
+        accepted = deliveries.accepted_rows(rows, verdicts, sum(refused.values()))
+        warehouse.history.append(stamped(accepted, source.origin), label)
         load_log(warehouse, source.origin).append(verdicts, label)
-    if refused := _refused(totals):
+    if refused:
         logger.warning("Run %s refused deliveries: %s", label, refused)
     return totals
 

@@ -41,10 +41,16 @@ def test_a_salted_join_is_a_plain_join_without_a_large_task(spark, skewed, how,
     assert largest_share_of_a_task(salted) < 0.25 < largest_share_of_a_task(plain)
 
 
-def test_keys_beyond_the_heaviest_are_treated_as_light_and_lose_no_row(skewed, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
+@pytest.mark.parametrize("name", ["ingest_json_lines", "duplicate_ids_quarantined"])
+def test_jobs_give_the_same_rows_when_their_lookups_are_too_large_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    assert_same_rows(QUERIES[name].run(spark, awkward_dir), run_sql(awkward_dir, QUERIES[name].sql))
+
+
+def test_a_key_is_heavy_only_with_a_large_share_and_the_split_loses_no_row(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 100)
     light, heavy = skew.split_heavy(skewed, "key", heavy_rows=1)
-    assert heavy.select("key").distinct().count() <= 3 and heavy.where("key = 0").count() > 20_000
+    assert_same_rows(heavy.select("key").distinct(), [(0,)])
     assert_same_rows(light.union(heavy).select("id", "key"), skewed)
 
 
