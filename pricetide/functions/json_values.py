@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.once import once
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
 _NESTING = 12
@@ -14,8 +16,8 @@ _BRACKETED = reduce(lambda inner, _: rf"[\[{{](?:{_FLAT}|{inner})*+[\]}}]", rang
 _ELEMENT = rf'\G\s*+[\[,]\s*+({_STRING}|{_BRACKETED}|[^"\[\]{{}},\s]++)'
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column, kind: str = "variant") -> DataFrame:
-    """Add `text` parsed as `kind`; null unless it is exactly one JSON value of that kind.
+def with_parsed_json(rows: DataFrame, name: str, text: Column, as_array: bool = False) -> DataFrame:
+    """Add `text` parsed as a variant, or `as_array` of them; null unless it is exactly one such JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
     first element of an array whose second element, the text's own hash, is only reached if nothing follows.
@@ -23,10 +25,11 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, kind: str = "vari
     A key given twice keeps its last value. Spark offers that only as a session setting, which is turned on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    value = F.when(F.try_variant_get("_sealed", "$[1]", "bigint") == seal, F.try_variant_get("_sealed", "$[0]", kind))
-    return rows.withColumn("_sealed", sealed).withColumn(name, once(value)).drop("_sealed")
+    seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
+    pair = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = F.from_json(pair, "array<array<variant>>" if as_array else "array<variant>", _STRICT)
+    value = F.when(F.to_json(F.get("_pair", 1)) == seal, F.get("_pair", 0))
+    return rows.withColumn("_pair", parsed).withColumn(name, once(value)).drop("_pair")
 
 
 def element_texts(array_text: Column) -> Column:

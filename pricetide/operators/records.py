@@ -84,7 +84,7 @@ def check_replies(replies: DataFrame, with_payload: bool = False) -> DataFrame:
         F.when(F.col("elements").isNotNull(), "ok").when(F.col("status_code") == 200, "unreadable").otherwise("failed")
     )
     texts = element_texts(body) if with_payload else F.array().cast("array<string>")
-    parsed = with_parsed_json(replies, "elements", body, "array<variant>").withColumn("outcome", outcome)
+    parsed = with_parsed_json(replies, "elements", body, as_array=True).withColumn("outcome", outcome)
     pairs = F.arrays_zip(F.col("elements").alias("record"), texts.alias("payload"))
     kept = ["response_id", "fetched_at", "outcome"]
     elements = parsed.select(*kept, F.posexplode_outer(pairs).alias("record_index", "element"))
@@ -185,8 +185,8 @@ def field_drift(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that occurs in unchecked lines, and whether the schema declares the key."""
     declared = F.col("field").isin([field.key for field in RECORD_SCHEMA if field.parent == "record"])
     return (
-        with_parsed_json(lines, "fields", F.col("payload"), "map<string,variant>")
-        .select("fetched_at", F.explode("fields").alias("field", "value"))
+        with_parsed_json(lines, "record", F.col("payload"))
+        .select("fetched_at", F.explode(F.col("record").try_cast("map<string,variant>")).alias("field", "value"))
         .groupBy("field", json_type(F.col("value")).alias("json_type"), declared.alias("declared"))
         .agg(
             F.count("*").alias("n_records"),

@@ -59,7 +59,7 @@ def test_the_price_filter_reaches_the_scan(spark, shop_dir, capsys):
 
 @pytest.mark.parametrize("name", ["records_valid", "record_error_counts", "response_outcomes"])
 def test_json_is_parsed_once(spark, shop_dir, name, capsys):
-    assert plan_of(QUERIES[name].run(spark, shop_dir), capsys).count("parseJson") == 1
+    assert plan_of(QUERIES[name].run(spark, shop_dir), capsys).count("from_json") == 1
 
 
 @pytest.mark.parametrize("name", ["forecast_components", "forecast_intervals", "forecast_holdout", "robust_trend_fit"])

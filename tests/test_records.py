@@ -8,9 +8,19 @@ from pricetide.operators import records
 from pricetide.queries import loading, validation
 from pricetide.schemas import DATASETS
 from tests import brute_force
-from tests.support import assert_same_rows, dataset_rows, frame
+from tests.support import assert_same_rows, dataset_rows, frame, tuples
 
 FETCHED = datetime(2025, 4, 1, 6, 0, 0, 999999)
+RECORD = '{"id":12,"title":"a\\"b","price":1.25,"rating":{"rate":4.5,"count":3},"x":[1]}'
+
+
+def damaged(sound: str) -> set[str]:
+    """Thousands of texts that each differ from the sound one in one place."""
+    draw, texts = random.Random(1), set()
+    for _ in range(5000):
+        place, patch = draw.randrange(len(sound) + 1), draw.choice(["", "null", "NaN", *'"\'\\,:{}[] \n.e-+01'])
+        texts.add(sound[:place] + patch + sound[place + draw.randint(0, 2) :])
+    return texts
 
 
 def checked(spark, *payloads):
@@ -39,13 +49,20 @@ def test_each_kind_of_fault_is_named(spark):
 
 
 def test_randomly_damaged_records_are_judged_like_by_the_json_module(spark):
-    draw, sound = random.Random(1), '{"id":12,"title":"a\\"b","price":1.25,"rating":{"rate":4.5,"count":3},"x":[1]}'
-    damaged = set()
-    for _ in range(5000):
-        place, patch = draw.randrange(len(sound)), draw.choice(["", "null", "true", *'"\\,:{}[] \n.e-+01'])
-        damaged.add(sound[:place] + patch + sound[place + draw.randint(0, 2) :])
-    expected = [(text, ",".join(brute_force.record_errors(brute_force.parse_json(text)))) for text in damaged]
-    assert_same_rows(checked(spark, *damaged).select("payload", "errors"), expected)
+    texts = damaged(RECORD)
+    expected = [(text, ",".join(brute_force.record_errors(brute_force.parse_json(text)))) for text in texts]
+    assert_same_rows(checked(spark, *texts).select("payload", "errors"), expected)
+
+
+def test_randomly_damaged_replies_are_split_like_by_the_json_module(spark):
+    bodies = [*damaged(f'[{RECORD}, null,"",[],-1]'), '""', "null", "[]"]
+    replies = frame(spark, [(n, FETCHED, 200, body) for n, body in enumerate(bodies)], DATASETS["api_responses"])
+    elements, found = records.check_replies(replies, with_payload=True), {}
+    for number, _, outcome, payload in tuples(elements.select("response_id", "record_index", "outcome", "payload")):
+        if outcome == "ok":
+            found.setdefault(number, []).extend([] if payload is None else [brute_force.parse_json(payload)])
+    arrays = {n: body for n, body in enumerate(map(brute_force.parse_json, bodies)) if isinstance(body, list)}
+    assert found == {n: [*filter(brute_force.record_errors, body)] for n, body in arrays.items()}
 
 
 def test_numbers_are_rounded_as_written_and_null_when_too_large(spark):
