@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetide.forecasting import solvers
 from pricetide.forecasting.series import HORIZON_DAYS, at_least, last_day, with_future_dates
 from pricetide.functions.money import zero_below
-from pricetide.operators.models import MIN_SERIES_DAYS, Day, mean_price, qualifies
+from pricetide.operators.models import MIN_SERIES_DAYS, Day, daily_totals, mean_price, qualifies
 
 # Results smaller than these, in price units or as a share of the series' greatest price, are given as 0.
 ABSOLUTE_DUST = 1e-9
@@ -28,15 +28,22 @@ MONTHLY_MOMENTS = {
 
 
 def fit_lines(series: DataFrame, *extra: Column) -> DataFrame:
-    """The least-squares line of every series of two or more days, with any `extra` aggregates of the series."""
-    x = F.unix_date("ds")
-    slope = F.regr_slope("y", x)
-    line = slope.alias("slope_per_day"), (F.avg("y") + slope * (F.max(x) - F.avg(x))).alias("level")
-    return (
-        series.groupBy("product_id")
-        .agg(F.count("*").alias("n_days"), F.max("ds").alias("last_ds"), *line, *extra)
-        .where(F.col("n_days") >= MIN_SERIES_DAYS)
-    )
+    """The least-squares line of every series of two or more days, with any `extra` aggregates of its rows.
+
+    Rows that lack `ds` or `y` play no part in the line.
+    """
+    x, y = F.unix_date("ds"), F.col("y")
+    slope, last_ds = F.regr_slope(y, x), F.max(F.when(y.isNotNull(), F.col("ds")))
+    level = F.regr_avgy(y, x) + slope * (F.unix_date(last_ds) - F.regr_avgx(y, x))
+    line = last_ds.alias("last_ds"), slope.alias("slope_per_day"), level.alias("level")
+    lines = series.groupBy("product_id").agg(F.regr_count(y, x).alias("n_days"), *line, *extra)
+    return lines.where(F.col("n_days") >= MIN_SERIES_DAYS)
+
+
+def lines_from_history(history: DataFrame, today: Day) -> DataFrame:
+    """The lines of the products that qualify for a forecast, which are chosen and fitted by one aggregate."""
+    wanted = qualifies(F.sum("n_rows"), F.max("ds"), today).alias("wanted")
+    return fit_lines(daily_totals(history).select("*", mean_price()), wanted).where("wanted").drop("wanted")
 
 
 def _line_at(days_after_last: Column) -> Column:
@@ -68,11 +75,11 @@ def robust_trend_fit(packed: DataFrame) -> DataFrame:
     )
 
 
-def monthly_moments(daily_totals: DataFrame) -> DataFrame:
+def monthly_moments(totals: DataFrame) -> DataFrame:
     """Per product and month of daily totals, all that `lines_from_moments` needs to know about it."""
     x, y = F.unix_date("ds"), F.col("y")
     return (
-        daily_totals.select("*", mean_price())
+        totals.select("*", mean_price())
         .groupBy("product_id", F.trunc("ds", "month").alias("month"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -89,7 +96,7 @@ def monthly_moments(daily_totals: DataFrame) -> DataFrame:
 
 
 def lines_from_moments(moments: DataFrame, today: Day) -> DataFrame:
-    """The same lines as `fit_lines` gives for the products that qualify for a forecast, from monthly sums alone."""
+    """The same lines as `lines_from_history` gives, from monthly sums alone."""
     product, n = Window.partitionBy("product_id"), F.col("n_days")
     n_days = F.sum(n).over(product)
     means = {axis: F.try_divide(F.sum(n * F.col(f"mean_{axis}")).over(product), n_days) for axis in "xy"}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.forecasting.lines import ABSOLUTE_DUST, fit_lines
+from pricetide.forecasting.lines import ABSOLUTE_DUST
 from pricetide.forecasting.series import HORIZON_DAYS, with_future_dates
 from pricetide.functions.money import zero_below
 from pricetide.functions.times import date_of
@@ -13,12 +13,11 @@ from pricetide.operators.skew import middle_values
 from pricetide.session import materialized
 
 
-def estimate_rates(series: DataFrame, categories: DataFrame, rates: DataFrame, min_days: int = 30) -> DataFrame:
-    """The median yearly price change of each category's products, beside the rate assumed for the category."""
+def estimate_rates(lines: DataFrame, categories: DataFrame, rates: DataFrame, min_days: int = 30) -> DataFrame:
+    """The median yearly price change along the lines of a category's products, beside the rate assumed for it."""
     # Rates are shuffled by value next. They are written down first, as a repeated task could round them differently.
     product_rates = materialized(
-        fit_lines(series)
-        .where((F.col("n_days") >= min_days) & (F.col("level") > 0))
+        lines.where((F.col("n_days") >= min_days) & (F.col("level") > 0))
         .join(categories, "product_id")
         .select("category", (YEAR_DAYS * F.col("slope_per_day") / F.col("level")).alias("rate"))
     )

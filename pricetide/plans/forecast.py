@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, lines
-from pricetide.forecasting.series import dated, pack, price_series, too_short
+from pricetide.forecasting.series import dated, pack, too_short
 from pricetide.functions.times import date_of
 from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Warehouse
@@ -81,6 +81,6 @@ def publish_run(warehouse: Warehouse, history: DataFrame, run_date: date) -> Non
         price = F.max_by("forecasted_price", "run_date").alias("forecasted_price")
         return rows.groupBy("product_id", "date").agg(F.max("run_date").alias("run_date"), price)
 
-    series = price_series(history.where(date_of("_synched") <= run_date), run_date)
-    run = lines.extend_lines(lines.fit_lines(series)).withColumn("run_date", F.lit(run_date))
+    known = history.where(date_of("_synched") <= run_date)
+    run = lines.extend_lines(lines.lines_from_history(known, run_date)).withColumn("run_date", F.lit(run_date))
     published_forecasts(warehouse).merge(run, latest_run, f"run-{run_date}")

@@ -112,7 +112,7 @@ def category_rate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's real yearly price change, estimated from the history, beside the assumed rate."""
     history, today = history_and_today(spark, data_dir)
     assumed = read_dataset(spark, data_dir, "category_rates")
-    return rates.estimate_rates(series.price_series(history, today), current_categories(history), assumed)
+    return rates.estimate_rates(lines.lines_from_history(history, today), current_categories(history), assumed)
 
 
 CATEGORY_RATE_ESTIMATES_SQL = f"""

@@ -13,8 +13,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# Without this, cached rows keep every shuffle partition however small, and each becomes a file when they are written.
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,7 +46,13 @@ def materialized(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while several actions read them. Lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    before = settings.get(_MERGE_CACHED_PARTITIONS)
+    settings.set(_MERGE_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:
