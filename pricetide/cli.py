@@ -8,12 +8,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from pricetide.forecasting.series import HORIZON_DAYS
+from pricetide.operators import deliveries
 from pricetide.operators.backcast import DAILY_NOISE, default_rates
 from pricetide.plans import append, build, estimate, fetch, forecast, incremental, ingest
 from pricetide.queries.catalog import QUERIES
-from pricetide.schemas import BATCH
 from pricetide.session import build_session
-from pricetide.sources import api, handover, landed
+from pricetide.sources import api, landed
 from pricetide.sources.datasets import read_path, stream_dataset
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import loads, records
@@ -46,9 +46,8 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "parquet":
         return read_path(spark, args.input, "product_batch")
     if args.format == "export":
-        folder = handover.current_export(spark, args.input)
-        return handover.read_csv(spark, folder, BATCH | fetch.PLACE_IN_REPLY).select(*BATCH)
-    return handover.read_csv(spark, args.input)
+        return deliveries.as_batch(deliveries.exported_rows(fetch.exported_records(spark, args.input)))
+    return deliveries.as_batch(deliveries.file_rows(landed.read_csv_files(spark, args.input)))
 
 
 def _rates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

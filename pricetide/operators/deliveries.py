@@ -91,3 +91,9 @@ def accepted_rows(rows: DataFrame, delivery_verdicts: DataFrame, n_refused: int)
     refused = delivery_verdicts.where(F.col("outcome") == REFUSED).select("delivery_id", "reason")
     judged = left_join_counted(rows.where("valid"), refused, ["delivery_id"], n_refused)
     return judged.where(F.col("reason").isNull()).select("delivery_id", *BATCH)
+
+
+def as_batch(rows: DataFrame) -> DataFrame:
+    """The valid rows as one typed batch, for a job that has no load log: any fault fails it."""
+    failure = F.raise_error(F.concat(F.lit("The batch is refused: "), "fault"))
+    return rows.where(F.when(F.col("fault").isNotNull(), failure).otherwise(F.col("valid"))).select(*BATCH)

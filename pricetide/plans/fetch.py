@@ -17,9 +17,9 @@ from pricetide.sources.warehouse import Warehouse, quarantine_table
 
 logger = logging.getLogger(__name__)
 
-PLACE_IN_REPLY = {"response_id": "string", "record_index": "int"}
-EXPORTED_RECORDS = records.AS_SENT | PLACE_IN_REPLY
-INVALID_REPLY_RECORDS = PLACE_IN_REPLY | {"fetched_at": "timestamp_ntz", "payload": "string", "errors": "string"}
+_PLACE_IN_REPLY = {"response_id": "string", "record_index": "int"}
+EXPORTED_RECORDS = records.AS_SENT | _PLACE_IN_REPLY
+INVALID_REPLY_RECORDS = _PLACE_IN_REPLY | {"fetched_at": "timestamp_ntz", "payload": "string", "errors": "string"}
 FLAT_RECORDS = {"record_id": "bigint", "batch_id": "bigint"} | BATCH | {"loadable": "boolean"}
 
 

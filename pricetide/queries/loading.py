@@ -199,7 +199,8 @@ GROUP BY ALL"""
 
 def history_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history in the CSV hand-over format and return it as read back, with its types."""
-    return handover.read_csv(spark, handover.write_csv(read_history(spark, data_dir), scratch_folder(spark)))
+    folder = handover.write_csv(read_history(spark, data_dir), scratch_folder(spark), gzip=True)
+    return handover.read_csv(spark, folder)
 
 
 HISTORY_CSV_ROUNDTRIP_SQL = """

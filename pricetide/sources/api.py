@@ -24,6 +24,7 @@ def land_replies(pages: DataFrame, path: str, timeout_seconds: float = 60) -> No
     def get(url: str) -> tuple[int | None, str | None]:
         try:
             with urlopen(url, timeout=timeout_seconds) as reply:
+                # A `file:` address has no status of its own.
                 return reply.status or 200, reply.read().decode(errors="replace")
         except HTTPError as refusal:
             return refusal.code, None

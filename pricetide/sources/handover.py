@@ -22,14 +22,18 @@ _FORMAT = {
     # A file with quoted line breaks cannot be split between readers, so files are kept small.
     "maxRecordsPerFile": "100000",
 }
+# The fastest gzip level makes a history about ten times smaller, and costs no parallelism here.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, path: str, columns: Columns = BATCH, partitioning: Partitioning | None = None) -> str:
+def write_csv(
+    rows: DataFrame, path: str, columns: Columns = BATCH, partitioning: Partitioning | None = None, gzip: bool = False
+) -> str:
     """Export rows and return the export's folder.
 
     The folder is new and replaces earlier exports under `path`, so it never holds a stale file.
     """
-    Table(rows.sparkSession, path, columns, partitioning, "csv", _FORMAT).replace(rows)
+    Table(rows.sparkSession, path, columns, partitioning, "csv", _FORMAT | (_GZIP if gzip else {})).replace(rows)
     return current_export(rows.sparkSession, path)
 
 
@@ -48,9 +52,9 @@ def read_text(spark: SparkSession, folder: str, columns: Columns = BATCH) -> Dat
     return reader.csv(folder, schema=ddl(dict.fromkeys(columns, "string")))
 
 
-def read_csv(spark: SparkSession, folder: str, columns: Columns = BATCH) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export with its types. Empty fields are null; a malformed row or an unreadable value fails the read."""
-    return read_text(spark, folder, columns).select(*(_typed_or_error(name, kind) for name, kind in columns.items()))
+    return read_text(spark, folder).select(*(_typed_or_error(name, kind) for name, kind in BATCH.items()))
 
 
 def _typed_or_error(name: str, kind: str) -> Column:

@@ -54,6 +54,14 @@ def test_a_backcast_target_can_be_forecast(run):
     assert "Stored 790 forecast rows" in run("forecast --root @ --target estimated")
 
 
+def test_a_csv_batch_is_read_by_the_rules_of_the_ingest(run, tmp_path):
+    (tmp_path / "batch.csv").write_bytes(b"any header\r\n1.0,lamp,5,,,,,,2025-04-01 06:00:00\r\n")
+    assert "Added 364 estimated rows" in run("backfill @/batch.csv --root @")
+    (tmp_path / "batch.csv").write_bytes(b"any header\n2,lamp,5,,,,good,,2025-04-01 06:00:00\n")
+    with pytest.raises(Exception, match="The batch is refused: unreadable"):
+        run("backfill @/batch.csv --root @")
+
+
 def test_a_failed_download_lands_and_makes_the_refresh_exit_with_1(run):
     run("download file://@/reply.json file://@/absent.json --to @/api_responses.parquet")
     printed = run("refresh @/api_responses.parquet --format parquet --root @", status=1)
