@@ -1 +1 @@
-"""Price forecasts for all products at once, and the means to judge them."""
+"""Price forecasts for all products at once, and the means to measure their error."""

@@ -1,4 +1,4 @@
-"""Judge forecasts on days that their models never saw, and choose settings by the result."""
+"""Measure forecasts on days that their models never saw, and choose settings by the result."""
 
 from collections.abc import Sequence
 

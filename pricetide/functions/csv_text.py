@@ -7,6 +7,7 @@ quantifiers are possessive: matching takes linear time and no stack, whatever th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A field is an optional quoted part, whose closing quote may be missing, and then anything up to a comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _ROW = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 # A quoted field is a run of quoted pieces. Where one piece touches the next, the two quotes stand for one.

@@ -9,6 +9,8 @@ from pricetide.functions.once import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Patterns that cut the elements out of an array already known to be sound. A pattern cannot count brackets, so the
+# one for objects and arrays is nested in itself to a fixed depth.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
 _NESTING = 12
@@ -73,4 +75,5 @@ def as_type(value: Column, kind: str) -> Column:
 
 
 def _tag(value: Column) -> Column:
+    """The first three letters of a variant's SQL type, which leave out a decimal's size and an object's fields."""
     return F.substring(F.schema_of_variant(value), 1, 3)

@@ -89,8 +89,8 @@ def verdicts(rows: DataFrame) -> DataFrame:
 def accepted_rows(rows: DataFrame, delivery_verdicts: DataFrame, n_refused: int) -> DataFrame:
     """The valid rows of all deliveries but the `n_refused` that were refused."""
     refused = delivery_verdicts.where(F.col("outcome") == REFUSED).select("delivery_id", "reason")
-    judged = left_join_counted(rows.where("valid"), refused, ["delivery_id"], n_refused)
-    return judged.where(F.col("reason").isNull()).select("delivery_id", *BATCH)
+    marked = left_join_counted(rows.where("valid"), refused, ["delivery_id"], n_refused)
+    return marked.where(F.col("reason").isNull()).select("delivery_id", *BATCH)
 
 
 def as_batch(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of, days_through
 from pricetide.operators.models import ACTIVE_DAYS, Day, by_product, newest_through
-from pricetide.operators.skew import HEAVY_ROWS, greatest_row, split_heavy
+from pricetide.operators.skew import HEAVY_ROWS, greatest_row, split_heavy, with_even_ranges
 from pricetide.session import materialized
 
 DESCRIPTIVE = ("title", "category", "description", "image")
@@ -109,8 +109,7 @@ def status_counts_by_day(history: DataFrame, today: Day) -> DataFrame:
 def product_versions(history: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """The successive versions of each product's descriptive fields, with the period in which each was valid.
 
-    The rows of a product with more than `heavy_rows` are cut into daily slices that are searched for changes on
-    their own. A slice has one row per instant, and loads cut `loaded_at` to whole seconds, which bounds it. One
+    The rows of heavy products are cut into even slices of time that are searched for changes on their own. One
     summary per slice is then enough to number the versions across slices.
     """
     in_slice = Window.partitionBy("product_id", "slice").orderBy("loaded_at")
@@ -139,11 +138,10 @@ def _one_row_per_instant(history: DataFrame, heavy_rows: int) -> DataFrame:
     rows = by_product(history).where(F.col("loaded_at").isNotNull()).select("product_id", *order)
     light, heavy = split_heavy(rows, "product_id", heavy_rows)
     thinned = greatest_row(heavy, ["product_id", "loaded_at"], order[1:])
-    by_day = thinned.withColumn("slice", F.unix_date(date_of("loaded_at")))
     next_time = F.lead("loaded_at").over(Window.partitionBy("product_id", "slice").orderBy(*order))
     return (
         light.withColumn("slice", F.lit(0))
-        .unionByName(by_day)
+        .unionByName(with_even_ranges(thinned, "slice", ["product_id", "loaded_at"]))
         .withColumn("next_time", next_time)
         .where(~F.col("loaded_at").eqNullSafe(F.col("next_time")))
         .select("product_id", "slice", "loaded_at", F.struct(*DESCRIPTIVE).alias("fields"))

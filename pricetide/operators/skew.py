@@ -73,15 +73,23 @@ def left_join_counted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], l
     return salted_join(rows, lookup, keys, "left")
 
 
+def with_even_ranges(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Cut rows into about equally large ranges of a unique `order`, and add the ascending number of each row's range.
+
+    The cut comes from a sample and may differ between two reads, so write the result down before using it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 def with_running(
     rows: DataFrame, name: str, aggregate: Aggregate, value: str, order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add the `aggregate` of `value` up to and including each row of a key, without one task seeing all its rows.
 
     `order` must be unique within a key. Rows are cut into even ranges, and each range starts from one row that
-    sums up the ranges before it. The cut comes from a sample, so it is written down once.
+    sums up the ranges before it.
     """
-    ranges = materialized(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialized(with_even_ranges(rows, "_range", [*keys, *order]))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(*keys, "_range")

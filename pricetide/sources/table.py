@@ -93,11 +93,12 @@ class Table:
             return self.replace_partitions(reduce(new.unionByName(self.read_near(new))), label)
 
     def adopt(self, path: str) -> None:
-        """Add existing files to an unpartitioned table. They are read where they lie and never copied or changed."""
-        found, current = files.matching(self.spark, path), self.folders()
+        """Add existing files to an unpartitioned table, once. They are read where they lie and never changed."""
+        found = files.matching(self.spark, path)
         if not found:
             raise FileNotFoundError(path)
-        if new := [name for name in found if name not in current]:
+        adopted = {part for write in self._finished() if write.mode == "adopt" for part in self._parts(write)}
+        if new := [name for name in found if name not in adopted]:
             folder = self._next_folder("adopt", None)
             files.write_note(self.spark, f"{folder}/{_ADOPTED_PATHS}", "\n".join(new))
             files.write_note(self.spark, f"{folder}/{_MARKER}", "")

@@ -48,7 +48,7 @@ def test_each_kind_of_fault_is_named(spark):
     assert_same_rows(checked(spark, *expected).select("payload", "errors"), expected.items())
 
 
-def test_randomly_damaged_records_are_judged_like_by_the_json_module(spark):
+def test_randomly_damaged_records_are_checked_like_by_the_json_module(spark):
     texts = damaged(RECORD)
     expected = [(text, ",".join(brute_force.record_errors(brute_force.parse_json(text)))) for text in texts]
     assert_same_rows(checked(spark, *texts).select("payload", "errors"), expected)

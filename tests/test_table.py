@@ -68,7 +68,9 @@ def test_adopted_files_count_once_and_stay_where_they_are(spark, warehouse, tmp_
     for _ in range(2):
         table.adopt(str(tmp_path / "old"))
     table.append(rows(spark, (JUNE, 2)))
-    assert_same_rows(table.replace(table.read()), [(MAY, 1), (JUNE, 2)])
+    table.replace(table.read())
+    table.adopt(str(tmp_path / "old"))
+    assert_same_rows(table.read(), [(MAY, 1), (JUNE, 2)])
     assert sorted((tmp_path / "old").iterdir()) == before
     with pytest.raises(FileNotFoundError):
         table.adopt(str(tmp_path / "absent"))
