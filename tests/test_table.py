@@ -1,6 +1,7 @@
 """Tables: writes are whole or absent, safe to repeat, and never delete anything."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = scratch_folder(spark).rpartition("/")[0]
     assert shared == spark.conf.get("spark.checkpoint.dir", shared).rstrip("/")
     assert all(shared.removeprefix("file:") in name for name in materialized(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
