@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators import csv_files, records
-from pricetide.operators.skew import left_join_counted
+from pricetide.operators.skew import Lookup
 from pricetide.schemas import BATCH
 
 LOADED, REFUSED = "loaded", "refused"
@@ -89,7 +89,7 @@ def verdicts(rows: DataFrame) -> DataFrame:
 def accepted_rows(rows: DataFrame, delivery_verdicts: DataFrame, n_refused: int) -> DataFrame:
     """The valid rows of all deliveries but the `n_refused` that were refused."""
     refused = delivery_verdicts.where(F.col("outcome") == REFUSED).select("delivery_id", "reason")
-    marked = left_join_counted(rows.where("valid"), refused, ["delivery_id"], n_refused)
+    marked = Lookup(refused, n_refused).join(rows.where("valid"), ["delivery_id"])
     return marked.where(F.col("reason").isNull()).select("delivery_id", *BATCH)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.money import cents, from_cents, percent_change
 from pricetide.functions.times import date_of
 from pricetide.operators.models import by_product, mean_price, newest_rows, newest_through, priced
-from pricetide.operators.skew import HEAVY_ROWS, greatest_row, middle_values, salted_join, split_heavy
+from pricetide.operators.skew import HEAVY_ROWS, Lookup, greatest_row, middle_values, salted_join, split_heavy
 
 
 def daily_prices(history: DataFrame) -> DataFrame:
@@ -72,8 +72,8 @@ def rolling_stats(series: DataFrame, days: int = 30) -> DataFrame:
 def price_outliers(history: DataFrame, factor: int = 3, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """The positive prices that are more than `factor` times above or below their product's exact lower median.
 
-    A window gathers the rows of a light product. Those of a heavy one stay where they were read, and its median,
-    found from histograms, is broadcast to them: there are at most `MAX_HEAVY_KEYS` such medians.
+    A window gathers the rows of a light product. The median of a heavy one is found from histograms and then
+    looked up by its rows.
     """
     positive = by_product(history).where(F.col("price") > 0)
     rows = positive.select("product_id", "loaded_at", cents("price").alias("cents"))
@@ -81,11 +81,11 @@ def price_outliers(history: DataFrame, factor: int = 3, heavy_rows: int = HEAVY_
     lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY cents) OVER (PARTITION BY product_id)")
     # The price type has room for 100,000 such bands of 100,000 prices each, which bounds both sorts.
     middles = middle_values(heavy, "product_id", "cents", band=F.floor(F.col("cents") / 100_000))
-    heavy_medians = F.broadcast(middles.select("product_id", F.col("lower").alias("median")))
+    heavy_medians = Lookup.of(middles.select("product_id", F.col("lower").alias("median")))
     price, median = F.col("cents"), F.col("median")
     return (
         light.withColumn("median", lower_median.cast("bigint"))
-        .unionByName(heavy.join(heavy_medians, "product_id"))
+        .unionByName(heavy_medians.join(heavy, ["product_id"], "inner"))
         .where((price > factor * median) | (factor * price < median))
         .select(
             "product_id",

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.session import materialized
 
 HEAVY_ROWS = 2_000
-MAX_HEAVY_KEYS = 10_000
+SALTED_KEYS = 100_000
 MAX_SALTS = 4_096
 BROADCAST_ROWS = 250_000
 
@@ -18,9 +19,9 @@ BROADCAST_ROWS = 250_000
 Aggregate = Callable[[str], Column]
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str | Column) -> DataFrame:
     """Share rows out by a unique key before each grows into many. Going by their size, Spark would use few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,29 +36,52 @@ def _has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """The keys with more than `heavy_rows` rows and more than one in `MAX_HEAVY_KEYS` of all, with their `_weight`.
+class Lookup(NamedTuple):
+    """A narrow table with few rows per key, and its counted `size`."""
 
-    Fewer than `MAX_HEAVY_KEYS` keys can have such a share, so the result is always small enough to broadcast.
-    """
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Write rows to the shared folder and count them."""
+        stored = materialized(rows)
+        return cls(stored, stored.count())
+
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        return self.size <= BROADCAST_ROWS
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join `rows` to this table: by a broadcast up to `BROADCAST_ROWS`, and by a salted shuffle beyond."""
+        if self.is_small():
+            return rows.join(F.broadcast(self.rows), [*keys], how)
+        return salted_join(rows, self.rows, keys, how)
+
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """The keys with more than `heavy_rows` rows, however large the table is, each with its `_weight`."""
     weights = rows.where(_has_key(keys)).groupBy(*keys).agg(F.count("*").alias("_weight"))
-    least = weights.agg(F.greatest(F.sum("_weight") / MAX_HEAVY_KEYS, F.lit(heavy_rows))).scalar()
-    return weights.where(F.col("_weight") > least)
+    return weights.where(F.col("_weight") > heavy_rows)
 
 
 def split_heavy(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that are light enough to be gathered in one task each, and the rows of the others."""
-    heavy = F.broadcast(materialized(heavy_keys(rows, [key], heavy_rows)))
-    return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
+    heavy = Lookup.of(heavy_keys(rows, [key], heavy_rows).select(key))
+    return heavy.join(rows, [key], "left_anti"), heavy.join(rows, [key], "left_semi")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to a lookup with few rows per key, with the rows of heavy keys spread over tasks.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", weights: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join to a lookup with few rows per key, with heavy keys spread over tasks.
 
     The salt is the row's input partition. Unlike a hash of the row it separates identical copies, and unlike a
-    random number it is the same when a lost task runs again.
+    random number it is the same when a lost task runs again. The `SALTED_KEYS` heaviest keys are salted, which bounds
+    the broadcast; any other has too small a share to fill a task. `weights` may give keys' `_weight` if it is known.
     """
-    heavy = F.broadcast(heavy_keys(rows, keys))
+    heavy = heavy_keys(rows, keys) if weights is None else weights.where(F.col("_weight") > HEAVY_ROWS)
+    heavy = F.broadcast(heavy.orderBy(F.desc("_weight"), *keys).limit(SALTED_KEYS))
     salts = F.least(F.ceil(F.coalesce("_weight", F.lit(1)) / HEAVY_ROWS), F.lit(MAX_SALTS)).cast("int")
     # Rows with a null key match nothing, so they may take any salt.
     salt = F.spark_partition_id() % F.when(_has_key(keys), salts).otherwise(MAX_SALTS)
@@ -66,13 +90,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_weight").join(copies.drop("_weight"), [*keys, "_salt"], how).drop("_salt")
 
 
-def left_join_counted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:
-    """A left join to a narrow lookup of a counted size: broadcast up to `BROADCAST_ROWS`, and salted beyond."""
-    if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), [*keys], "left")
-    return salted_join(rows, lookup, keys, "left")
-
-
 def with_even_ranges(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Cut rows into about equally large ranges of a unique `order`, and add the ascending number of each row's range.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import month_number
 from pricetide.operators import records
-from pricetide.operators.skew import left_join_counted
+from pricetide.operators.skew import Lookup
 from pricetide.schemas import BATCH, DATASETS
 from pricetide.session import cached
 from pricetide.sources import handover
@@ -86,6 +86,6 @@ def separate_repeated_ids(warehouse: Warehouse, checked: DataFrame, label: str |
     key = ["batch_id", "id"]
     with cached(records.valid_records(checked, *DATASETS["product_records"])) as valid:
         with cached(valid.groupBy(*key).agg(F.count("id").alias("copies")).where(F.col("copies") > 1)) as repeats:
-            counted = left_join_counted(valid, repeats, key, repeats.count())
+            counted = Lookup(repeats, repeats.count()).join(valid, key)
             unique_records(warehouse).append(counted.where(F.col("copies").isNull()), label)
             return repeated_ids(warehouse).append(counted.where(F.col("copies").isNotNull()), label)

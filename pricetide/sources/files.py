@@ -12,6 +12,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and root that Spark would give it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder; 0 if there is no such path."""
     system, location = _locate(spark, path)

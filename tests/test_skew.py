@@ -47,13 +47,19 @@ def test_jobs_give_the_same_rows_when_their_lookups_are_too_large_to_broadcast(s
     assert_same_rows(QUERIES[name].run(spark, awkward_dir), run_sql(awkward_dir, QUERIES[name].sql))
 
 
-def test_a_key_is_heavy_only_with_a_large_share_and_the_split_loses_no_row(skewed, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 100)
-    light, heavy = skew.split_heavy(skewed, "key", heavy_rows=1)
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_the_split_loses_no_row_whether_or_not_the_heavy_keys_are_broadcast(skewed, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    light, heavy = skew.split_heavy(skewed, "key")
     assert_same_rows(heavy.select("key").distinct(), [(0,)])
     assert_same_rows(light.union(heavy).select("id", "key"), skewed)
 
 
+def test_a_large_key_is_heavy_however_small_its_share(spark):
+    rows = spark.range(30_000_000).selectExpr("if(id < 2500, -1, id div 1000) AS key")
+    assert_same_rows(skew.split_heavy(rows, "key")[1].groupBy("key").count(), [(-1, 2500)])
+
+
 def test_running_totals_cross_partitions_and_ties(spark):
     pairs = sorted((value % 3, value) for value in random.Random(1).sample(range(-500, 5000), 2000))
     totals = skew.with_running(frame(spark, pairs[::-1], PAIRS), "total", F.sum, "value", ["key", "value"])
