@@ -1,79 +1,182 @@
-"""Strict JSON on Spark's VARIANT type, which tells an absent field from a null and a number from its digits."""
+"""Strict JSON taken apart as text, so that a value keeps its written digits and no size or depth is too much.
 
-from functools import reduce
+A JSON value is held as the text that was written for it, and an absent one as null. One pass of a pattern both checks
+a text and cuts it up. A pattern cannot count brackets, so a text that it rejects gets a second look that does count
+them. All quantifiers are possessive: matching takes linear time and no stack.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricetide.functions.once import once
+from pricetide.functions import csv_text
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_KEY = f"{_STRING}{_SPACE}:{_SPACE}"
+# Sound JSON holds no such control characters. The first fences off a value that has been checked already.
+_FENCE, _DIVIDER = "\x01", "\x02"
+_FENCED = f"{_FENCE}[^{_FENCE}]++{_FENCE}"
+# Up to a million characters of a string, never ending inside an escape or between the halves of a surrogate pair.
+_STRING_PIECE = r"((?:[^\\]{1,1000}+|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000}+)"
+_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array", "n": "json_null"}
 
-# Patterns that cut the elements out of an array already known to be sound. A pattern cannot count brackets, so the
-# one for objects and arrays is nested in itself to a fixed depth.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
-_NESTING = 12
-_BRACKETED = reduce(lambda inner, _: rf"[\[{{](?:{_FLAT}|{inner})*+[\]}}]", range(_NESTING), "(?!)")
-_ELEMENT = rf'\G\s*+[\[,]\s*+({_STRING}|{_BRACKETED}|[^"\[\]{{}},\s]++)'
 
+def elements(text: Column) -> Column:
+    """The elements of a JSON array as they were written; null unless the text is exactly one array."""
+    return _items(text, "[]", 3, lambda value: f"({value})")
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column, as_array: bool = False) -> DataFrame:
-    """Add `text` parsed as a variant, or `as_array` of them; null unless it is exactly one such JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of an array whose second element, the text's own hash, is only reached if nothing follows.
+def members(text: Column, keys: Sequence[str]) -> Column:
+    """An array with the last value of each of some plain keys, or "" if absent; null unless the text is one object."""
+    value = f"{_value(2)}|{_FENCED}"
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in keys)
+    wanted = "|".join(f'{spelling}"{_SPACE}:{_SPACE}({value})' for spelling in spellings)
+    whole = _listed("{}", f'(?>"(?:{wanted})|{_KEY}(?:{value}))')
+    # The last group is filled only if the text is something else.
+    pattern = rf"\A(?:{_SPACE}{whole}{_SPACE}\z|(?s:(.).*+))"
+    groups = _DIVIDER.join(f"${number}" for number in range(1, len(keys) + 2))
 
-    A key given twice keeps its last value. Spark offers that only as a session setting, which is turned on here.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
-    pair = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    parsed = F.from_json(pair, "array<array<variant>>" if as_array else "array<variant>", _STRICT)
-    value = F.when(F.to_json(F.get("_pair", 1)) == seal, F.get("_pair", 0))
-    return rows.withColumn("_pair", parsed).withColumn(name, once(value)).drop("_pair")
+    def cut(text: Column) -> Column:
+        return _if_whole(F.split(F.regexp_replace(text, pattern, groups), _DIVIDER))
+
+    return _at_any_depth(F.when(text != "", text), 2, cut)
+
+
+def member_types(text: Column) -> Column:
+    """An array of each decoded `field` of a JSON object with the `json_type` of its last value; null for other text."""
+
+    def typed(member: Column) -> Column:
+        key = F.regexp_extract(member, _STRING, 0)
+        opening = F.regexp_extract(member, f"{_KEY}{_FENCE}?(.)", 1)
+        return F.struct(decoded(key).alias("field"), json_type(opening).alias("json_type"))
+
+    def last_of_each(found: Column) -> Column:
+        newest_first = F.reverse(found)
+        once_each = F.filter(newest_first, lambda one, at: F.array_position(newest_first.field, one.field) == at + 1)
+        return F.when(F.size(F.array_distinct(found.field)) == F.size(found), found).otherwise(once_each)
 
+    return _using(F.transform(_items(text, "{}", 2, lambda value: f"({_KEY}(?:{value}))"), typed), last_of_each)
 
-def element_texts(array_text: Column) -> Column:
-    """The elements of a sound JSON array as written, up to the first one nested more than twelve levels deep."""
-    return F.regexp_extract_all(array_text, F.lit(_ELEMENT), 1)
+
+def is_scalar(text: Column) -> Column:
+    """Whether a text is exactly one JSON string, number, boolean or null."""
+    return text.rlike(rf"\A{_SPACE}{_value(0)}{_SPACE}\z")
 
 
 def json_type(value: Column) -> Column:
-    """What a variant holds: string, number, boolean, object, array or json_null."""
-    names = {"STR": "string", "BOO": "boolean", "OBJ": "object", "ARR": "array", "VOI": "json_null"}
-    by_tag = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(F.try_element_at(by_tag, _tag(value)), F.lit("number"))
+    """What a value is: string, number, boolean, object, array or json_null."""
+    by_opening = F.create_map(*(F.lit(text) for pair in _TYPES.items() for text in pair))
+    return F.coalesce(F.try_element_at(by_opening, F.substring(value, 1, 1)), F.lit("number"))
 
 
 def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return value.try_cast("struct<>").isNotNull()
+    """Whether a value is a JSON object."""
+    return value.startswith("{")
 
 
 def is_string(value: Column) -> Column:
-    """Whether a variant is a JSON string."""
-    return _tag(value) == "STR"
+    """Whether a value is a JSON string."""
+    return value.startswith('"')
 
 
 def is_number(value: Column) -> Column:
-    """Whether a variant is a JSON number; booleans and quoted digits are not."""
-    return _tag(value).isin("BIG", "DEC", "DOU")
+    """Whether a value is a JSON number; booleans and quoted digits are not."""
+    return F.ascii(value).between(ord("-"), ord("9"))
 
 
 def is_integer(value: Column) -> Column:
-    """Whether a variant is a number without a fraction, however it is written: 2, 2.0 or 1e2."""
-    kind, number = F.schema_of_variant(value), value.try_cast("double")
-    whole_decimal = kind.like("DECIMAL(%,0)")
-    return (kind == "BIGINT") | whole_decimal | ((kind == "DOUBLE") & (F.rint(number) == number))
+    """Whether a value is a number without a fraction, however it is written: 2, 2.0 or 1e2. Its digits decide."""
+    digits = F.rtrim(F.translate(F.regexp_extract(value, r"[\d.]++", 0), ".", ""), F.lit("0"))
+    places = F.length(digits) - F.length(F.regexp_extract(value, r"\d++", 0))
+    exponent = F.coalesce(F.regexp_extract(value, "[eE](.++)", 1).try_cast("double"), F.lit(0))
+    return value.rlike(r"\A\d++\z") | (is_number(value) & ((digits == "") | (places <= exponent)))
+
+
+def decoded(value: Column) -> Column:
+    """The text that a JSON string stands for. Any other value stays as it was written."""
+    inside = F.substr(value, F.lit(2), F.length(value) - 2)
+    pieces = F.concat(F.lit("["), F.regexp_replace(inside, _STRING_PIECE, '"$1",'), F.lit('""]'))
+    unescaped = F.array_join(F.from_json(pieces, "array<string>"), "")
+    return F.when(~is_string(value), value).when(value.contains("\\"), unescaped).otherwise(F.btrim(value, F.lit('"')))
+
+
+def unquoted_number(value: Column) -> Column:
+    """The number that a JSON string spells exactly. Any other value stays as it is."""
+    return F.coalesce(F.regexp_substr(decoded(value), F.lit(rf"\A{_NUMBER}\z")), value)
 
 
 def as_type(value: Column, kind: str) -> Column:
-    """A variant as a SQL type. Decimals round half away from zero; a number that does not fit gives null."""
-    # The direct cast would clamp 2^63 written with an exponent instead of refusing it.
-    return (value.try_cast("decimal(20,0)") if kind == "bigint" else value).try_cast(kind)
+    """A value as a SQL type. Numbers round half away from zero as written, and give null if they do not fit."""
+    return decoded(value) if kind == "string" else csv_text.as_type(value, kind)
+
 
+def _value(depth: int) -> str:
+    """A pattern for the values that are nested at most `depth` levels deep."""
+    nested = [_listed("[]", _value(depth - 1)), _listed("{}", _KEY + _value(depth - 1))] if depth else []
+    return f"(?>{'|'.join([_STRING, _NUMBER, *nested, 'true', 'false', 'null'])})"
+
+
+def _listed(brackets: str, item: str) -> str:
+    opening, closing = (f"\\{bracket}" for bracket in brackets)
+    return f"{opening}{_SPACE}(?:{item}{_SPACE}(?:,{_SPACE}(?!{closing})|(?={closing})))*+{closing}"
+
+
+def _items(text: Column, brackets: str, depth: int, item: Callable[[str], str]) -> Column:
+    """The comma-separated items between a text's outer brackets. Only its proper end matches with an empty item."""
+    opening, closing = (f"\\{bracket}" for bracket in brackets)
+    start = rf"\A{_SPACE}{opening}{_SPACE}"
+    following = rf"(?:{start}|(?!\A),{_SPACE}){item(f'{_value(depth)}|{_FENCED}')}{_SPACE}"
+    pattern = rf"\G(?:{following}|(?:{start}|(?!\A)){closing}{_SPACE}\z)"
+    return _at_any_depth(text, depth, lambda text: _if_whole(F.regexp_extract_all(text, F.lit(pattern), 1)))
+
+
+def _if_whole(parts: Column) -> Column:
+    """The parts before the last if that is empty, and otherwise null."""
+    return _using(parts, lambda cut: F.when(F.try_element_at(cut, F.lit(-1)) == "", F.slice(cut, 1, F.size(cut) - 1)))
+
+
+def _at_any_depth(text: Column, depth: int, cut: Callable[[Column], Column]) -> Column:
+    """What `cut` makes of a text, or else of that text with its values of more than `depth` levels fenced off."""
+    second_look = F.transform(cut(_with_fences(text, depth)), lambda part: F.replace(part, F.lit(_FENCE)))
+    return F.when(~text.contains(_FENCE), F.coalesce(cut(text), second_look))
+
+
+def _with_fences(text: Column, depth: int) -> Column:
+    """An array or object with a fence around each value that is nested deeper than `depth`; null if it is unsound.
+
+    The text is cut after each bracket that the pattern for shallow values leaves over. A stack of the open brackets
+    says what each stretch lies in, and the stretch is checked by closing it up to a small value of that kind.
+    """
 
-def _tag(value: Column) -> Column:
-    """The first three letters of a variant's SQL type, which leave out a decimal's size and an object's fields."""
-    return F.substring(F.schema_of_variant(value), 1, 3)
+    def step(state: Column, stretch: Column) -> Column:
+        bracket, inner = F.right(stretch, F.lit(1)), F.left(state.open, F.lit(1))
+        opens = bracket.isin("[", "{")
+        closers = F.when(opens, F.translate(F.concat(bracket, inner), "[{", "]}")).otherwise("")
+        still_open = F.when(opens, F.concat(bracket, state.open)).otherwise(F.substr(state.open, F.lit(2)))
+        lead = F.when(opens, bracket).when(still_open.startswith("{"), '{"":[]').when(still_open != "", "[[]")
+        mark = F.when(F.octet_length(F.when(opens, still_open).otherwise(state.open)) == 2, bracket).otherwise(" ")
+        after = F.struct(still_open.alias("open"), lead.alias("lead"), F.concat(state.marks, mark).alias("marks"))
+        return F.when(F.concat(state.lead, stretch, closers).rlike(rf"\A{_value(depth + 1)}\z"), after)
+
+    def fenced(stretch: Column, mark: Column) -> Column:
+        fence = F.lit(_FENCE)
+        opened, closed = F.concat(F.left(stretch, F.length(stretch) - 1), fence, mark), F.concat(stretch, fence)
+        return F.when(mark == " ", stretch).when(mark.isin("[", "{"), opened).otherwise(closed)
+
+    def rebuilt(stretches: Column) -> Column:
+        start = F.struct(root.alias("open"), root.alias("lead"), F.lit("").alias("marks"))
+        marks = F.aggregate(stretches, start, step, lambda end: F.when(end.open == "", F.split(end.marks, "")))
+        return F.when(F.array_join(stretches, "") == rest, F.array_join(F.zip_with(stretches, marks, fenced), ""))
+
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
+    root, rest = F.regexp_substr(trimmed, F.lit(r"\A[\[{]")), F.substr(trimmed, F.lit(2))
+    stretch = rf"\G(?:{_value(depth)}|[ \t\n\r,:])*+[\[\]{{}}]"
+    return F.concat(root, _using(F.regexp_extract_all(rest, F.lit(stretch), 0), rebuilt))
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body names it."""
+    return F.transform(F.array(value), body)[0]

@@ -1,7 +1,7 @@
 """Check JSON product records against the record schema and flatten them. A bad record never stops the others.
 
 `check_lines` and `check_replies` give checked records: rows with `errors` (empty for a valid record), the
-`problems` behind them and the parsed `values`. The other operators here take checked records.
+`problems` behind them and the `values` as written. The other operators here take checked records.
 """
 
 from collections.abc import Callable
@@ -12,16 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.json_values import (
-    as_type,
-    element_texts,
-    is_integer,
-    is_number,
-    is_object,
-    is_string,
-    json_type,
-    with_parsed_json,
-)
+from pricetide.functions import json_values
+from pricetide.functions.json_values import as_type, is_integer, is_number, is_object, is_string
 from pricetide.functions.once import once, once_each
 from pricetide.functions.times import date_of, hour_start, whole_seconds
 from pricetide.schemas import BATCH, Columns
@@ -70,7 +62,18 @@ AS_SENT = BATCH | dict.fromkeys(NUMBERS, "string")
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Check rows that hold one record each in `payload`."""
-    return _check(with_parsed_json(lines, "record", F.col("payload")))
+    return _judged(_with_values(lines))
+
+
+def check_mended_lines(lines: DataFrame) -> DataFrame:
+    """Check lines as if their quoted numbers had no quotes and their optional fields that hold null were absent."""
+
+    def mended(field: Field) -> Column:
+        value = F.col(f"values.{field.column}")
+        number = json_values.unquoted_number(value) if field.column in NUMBERS else value
+        return (number if field.required else F.when(value != "null", number)).alias(field.column)
+
+    return _judged(_with_values(lines).withColumn("values", once(F.struct(*map(mended, RECORD_SCHEMA)))))
 
 
 def check_replies(replies: DataFrame, with_payload: bool = False) -> DataFrame:
@@ -83,44 +86,56 @@ def check_replies(replies: DataFrame, with_payload: bool = False) -> DataFrame:
     outcome = (
         F.when(F.col("elements").isNotNull(), "ok").when(F.col("status_code") == 200, "unreadable").otherwise("failed")
     )
-    texts = element_texts(body) if with_payload else F.array().cast("array<string>")
-    parsed = with_parsed_json(replies, "elements", body, as_array=True).withColumn("outcome", outcome)
-    pairs = F.arrays_zip(F.col("elements").alias("record"), texts.alias("payload"))
-    kept = ["response_id", "fetched_at", "outcome"]
-    elements = parsed.select(*kept, F.posexplode_outer(pairs).alias("record_index", "element"))
-    checked = _check(elements.select(*kept, "record_index", "element.*"))
-    checked = checked.withColumn("errors", F.when(F.col("record_index").isNotNull(), F.col("errors")))
+    elements = (
+        replies.withColumn("elements", once(json_values.elements(body)))
+        .withColumn("outcome", outcome)
+        .select("response_id", "fetched_at", "outcome", F.posexplode_outer("elements").alias("record_index", "payload"))
+    )
+    checked = check_lines(elements).withColumn("errors", F.when(F.col("record_index").isNotNull(), F.col("errors")))
     if not with_payload:
         return checked.drop("payload")
-    return checked.withColumn("payload", F.when(~is_valid(), F.coalesce("payload", F.to_json("record"))))
+    return checked.withColumn("payload", F.when(~is_valid(), F.col("payload")))
 
 
-def _check(records: DataFrame) -> DataFrame:
-    values = F.struct(*(F.col(f"_{field.parent}")[field.key].alias(field.column) for field in RECORD_SCHEMA))
-    whole = F.when(F.col("record").isNull(), "unparseable").when(F.col("_record").isNull(), "not_object")
-    problems = F.struct(whole.alias("record"), *(_problem(field).alias(field.column) for field in RECORD_SCHEMA))
-    failing = (F.when(F.col(f"problems.{field.column}").isNotNull(), field.path) for field in RECORD_SCHEMA)
+def _with_values(lines: DataFrame) -> DataFrame:
+    """Add the `values` of the declared fields, and in `_whole` what is wrong with a payload that is no object."""
+    payload = F.col("payload")
+    is_json = json_values.is_scalar(payload) | json_values.elements(payload).isNotNull()
+    whole = F.when(F.col("_record").isNull(), F.when(is_json, "not_object").otherwise("unparseable"))
+    values = F.struct(*(_member(field.parent, field.key).alias(field.column) for field in RECORD_SCHEMA))
+    rating = json_values.members(_member("record", "rating"), _keys("rating"))
     return (
-        records.withColumn("_record", _members(F.col("record"), "record"))
-        .withColumn("_rating", _members(F.col("_record.rating"), "rating"))
-        .withColumn("values", once(values))
-        .withColumn("problems", once(problems))
-        .withColumn("errors", once(F.coalesce("problems.record", F.concat_ws(",", *failing))))
-        .drop("_record", "_rating")
+        lines.withColumn("_record", once(json_values.members(payload, _keys("record"))))
+        .select("*", once_each({"_rating": rating, "_whole": whole}))
+        .select(*lines.columns, "_whole", once(values).alias("values"))
     )
 
 
-def _members(value: Column, parent: str) -> Column:
-    """The declared members of a JSON object as a struct of variants; null for any other value."""
-    members = ", ".join(f"{field.key}: variant" for field in RECORD_SCHEMA if field.parent == parent)
-    return value.try_cast(f"struct<{members}>")
+def _keys(parent: str) -> list[str]:
+    return [field.key for field in RECORD_SCHEMA if field.parent == parent]
+
+
+def _member(parent: str, key: str) -> Column:
+    value = F.get(f"_{parent}", _keys(parent).index(key))
+    return F.when(value != "", value)
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    whole = F.col("_whole").alias("record")
+    problems = F.struct(whole, *(_problem(field).alias(field.column) for field in RECORD_SCHEMA))
+    failing = (F.when(F.col(f"problems.{field.column}").isNotNull(), field.path) for field in RECORD_SCHEMA)
+    return (
+        records.withColumn("problems", once(problems))
+        .withColumn("errors", once(F.coalesce("problems.record", F.concat_ws(",", *failing))))
+        .drop("_whole")
+    )
 
 
 def _problem(field: Field) -> Column:
     value = F.col(f"values.{field.column}")
     return (
         F.when(value.isNull(), "missing" if field.required else None)
-        .when(F.is_variant_null(value), "is_null")
+        .when(value == "null", "is_null")
         .when(~field.has_type(value), "wrong_type")
     )
 
@@ -183,11 +198,10 @@ def error_counts(checked: DataFrame) -> DataFrame:
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that occurs in unchecked lines, and whether the schema declares the key."""
-    declared = F.col("field").isin([field.key for field in RECORD_SCHEMA if field.parent == "record"])
     return (
-        with_parsed_json(lines, "record", F.col("payload"))
-        .select("fetched_at", F.explode(F.col("record").try_cast("map<string,variant>")).alias("field", "value"))
-        .groupBy("field", json_type(F.col("value")).alias("json_type"), declared.alias("declared"))
+        lines.select("fetched_at", F.inline_outer(json_values.member_types(F.col("payload"))))
+        .where(F.col("field").isNotNull())
+        .groupBy("field", "json_type", F.col("field").isin(_keys("record")).alias("declared"))
         .agg(
             F.count("*").alias("n_records"),
             F.min("fetched_at").alias("first_seen"),

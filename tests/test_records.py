@@ -1,6 +1,8 @@
 """The record schema. All JSON here is made up for the tests, and much of it is broken on purpose."""
 
+import json
 import random
+import zlib
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,6 +14,7 @@ from tests.support import assert_same_rows, dataset_rows, frame, tuples
 
 FETCHED = datetime(2025, 4, 1, 6, 0, 0, 999999)
 RECORD = '{"id":12,"title":"a\\"b","price":1.25,"rating":{"rate":4.5,"count":3},"x":[1]}'
+DEEP_RECORD = '{"x":[0,[[{"a":[[{}]],"b":[[[[1]]]]}],"]"]],"id":1,"rating":{"y":[[[[]]]],"rate":"4"}}'
 
 
 def damaged(sound: str) -> set[str]:
@@ -49,13 +52,13 @@ def test_each_kind_of_fault_is_named(spark):
 
 
 def test_randomly_damaged_records_are_checked_like_by_the_json_module(spark):
-    texts = damaged(RECORD)
+    texts = damaged(RECORD) | damaged(DEEP_RECORD)
     expected = [(text, ",".join(brute_force.record_errors(brute_force.parse_json(text)))) for text in texts]
     assert_same_rows(checked(spark, *texts).select("payload", "errors"), expected)
 
 
 def test_randomly_damaged_replies_are_split_like_by_the_json_module(spark):
-    bodies = [*damaged(f'[{RECORD}, null,"",[],-1]'), '""', "null", "[]"]
+    bodies = [*damaged(f'[{RECORD}, null,"",[],-1]'), *damaged(f"[{DEEP_RECORD},2]"), '""', "null", "[]"]
     replies = frame(spark, [(n, FETCHED, 200, body) for n, body in enumerate(bodies)], DATASETS["api_responses"])
     elements, found = records.check_replies(replies, with_payload=True), {}
     for number, _, outcome, payload in tuples(elements.select("response_id", "record_index", "outcome", "payload")):
@@ -75,10 +78,43 @@ def test_numbers_are_rounded_as_written_and_null_when_too_large(spark):
 
 def test_invalid_elements_keep_their_text_as_found(spark):
     found = ['{"z": 1.50, "id" : "a,]\\"", "z":1e400}', '"x"', "null", "-1.0E2", "[ 1,\n{} ]"]
-    too_deep_to_cut_out = "[" * 20 + "]" * 20
-    body = f' [ {" ,\n".join([*found, too_deep_to_cut_out, "7"])} ] '
+    found += ['[ {"a]" :' * 25 + "1.50" + "} ]" * 25, *found]
+    body = f' [ {" ,\n".join(found)} ] '
     elements = records.check_replies(frame(spark, [(1, FETCHED, 200, body)], DATASETS["api_responses"]), True)
-    assert_same_rows(elements.select("record_index", "payload"), enumerate([*found, too_deep_to_cut_out, "7"]))
+    assert_same_rows(elements.select("record_index", "payload"), enumerate(found))
+
+
+def test_numbers_are_typed_by_their_digits_whatever_their_notation(spark):
+    ids = {
+        "9007199254740993e0": 9007199254740993,
+        "9.223372036854775807e18": 2**63 - 1,
+        "9.223372036854775808e18": None,
+        "-1200E-2": -12,
+        "0.0e-99999999999": 0,
+        f"7.{'0' * 2000}": 7,
+        f"1{'0' * 1000}": None,
+    }
+    fractions = ["1e-400", "1.00000000000000000001e0", "1201e-2", f"1.{'0' * 50}1"]
+    rest = '"title":"a","price":1.00499999999999999999e0'
+    lines = checked(spark, *(f'{{"id":{written},{rest}}}' for written in [*ids, *fractions]))
+    assert_same_rows(records.valid_records(lines).select("id", "price"), [(number, 1) for number in ids.values()])
+    assert_same_rows(records.invalid_records(lines).select("errors"), [("id",)] * len(fractions))
+
+
+def test_no_size_or_depth_of_one_record_costs_it_or_its_neighbours(spark):
+    extras = [f'"n":{"9" * 1001}', f'"deep":{"[" * 5000}{"]" * 5000}', f'"{"k" * 60_000}":null', '"\\u0069d":4']
+    payloads = [f'{{"id":{number},"title":"a","price":1,{extra}}}' for number, extra in enumerate(extras)]
+    replies = frame(spark, [(1, FETCHED, 200, f"[{','.join(payloads)}]")], DATASETS["api_responses"])
+    for rows in (checked(spark, *payloads), records.check_replies(replies)):
+        assert_same_rows(records.valid_records(rows).select("id"), [(0,), (1,), (2,), (4,)])
+    undeclared = records.field_drift(checked(spark, *payloads)).where("NOT declared").select("field", "json_type")
+    assert_same_rows(undeclared, [("n", "number"), ("deep", "array"), ("k" * 60_000, "json_null")])
+
+
+def test_a_text_of_any_length_is_decoded_whole(spark):
+    title = "é😀\n" * 1500 + "x" * 21_000_000
+    flat = records.valid_records(checked(spark, json.dumps({"id": 1, "title": title, "price": 1})))
+    assert flat.selectExpr("crc32(title)").first()[0] == zlib.crc32(title.encode())
 
 
 def test_lines_split_into_valid_and_quarantined_like_a_row_by_row_check(spark, data_dir):
