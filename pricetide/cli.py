@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pricetide.forecasting.series import HORIZON_DAYS
 from pricetide.operators import deliveries
 from pricetide.operators.backcast import DAILY_NOISE, default_rates
-from pricetide.plans import append, build, estimate, fetch, forecast, incremental, ingest
+from pricetide.operators.records import check_lines, valid_records
+from pricetide.plans import append, build, estimate, fetch, forecast, incremental, ingest, replay
 from pricetide.queries.catalog import QUERIES
 from pricetide.session import build_session
-from pricetide.sources import api, landed
+from pricetide.sources import handover, landed
 from pricetide.sources.datasets import read_path, stream_dataset
+from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import loads, records
 
@@ -42,10 +44,14 @@ def _replies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return landed.read_reply_files(spark, args.input)
 
 
+def _is_export(spark: SparkSession, args: argparse.Namespace) -> bool:
+    return args.format == "export" or handover.holds_exports(spark, args.input)
+
+
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "parquet":
         return read_path(spark, args.input, "product_batch")
-    if args.format == "export":
+    if _is_export(spark, args):
         return deliveries.as_batch(deliveries.exported_rows(fetch.exported_records(spark, args.input)))
     return deliveries.as_batch(deliveries.file_rows(landed.read_csv_files(spark, args.input)))
 
@@ -75,11 +81,6 @@ def _show_or_store(result: DataFrame, args: argparse.Namespace) -> None:
         result.show()
 
 
-def _download(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Call the API and land its replies as Parquet."""
-    api.land_replies(spark.createDataFrame([(url,) for url in args.urls], "url string"), args.to)
-
-
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check landed replies, export the valid records as CSV and quarantine the rest. Exits with 1 if a fetch failed."""
     failed, fetched, invalid = fetch.export_replies(_replies(spark, args), args.valid, args.invalid)
@@ -90,7 +91,7 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Append each new, sound CSV file or exported reply to the history. Exits with 1 if one was refused."""
     warehouse = _warehouse(spark, args)
-    if args.format == "export":
+    if _is_export(spark, args):
         return _print_load(ingest.ingest_export(warehouse, args.input))
     if args.format == "parquet":
         return _print_load(ingest.ingest_files(warehouse, read_path(spark, args.input, "csv_files")))
@@ -114,6 +115,26 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> None:
     build.build_models(_warehouse(spark, args), args.today)
 
 
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the model cleaned_forecast_input, which leaves out wildly wrong prices."""
+    dropped = build.build_cleaned_input(_warehouse(spark, args), args.today)
+    print(f"Dropped {dropped.groupBy().sum('rows_dropped').first()[0] or 0} prices")
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend the quarantined lines of landed JSON lines, and load those that then pass."""
+    valid = valid_records(check_lines(landed.read_json_lines(spark, args.input)), "batch_id")
+    outcomes = replay.replay_quarantine(_warehouse(spark, args), valid).groupBy("outcome").count()
+    for outcome, count in outcomes.orderBy("outcome").collect():
+        print(f"{count} {outcome}")
+
+
+def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that no longer hold current rows, for a retention job to remove."""
+    for folder in Table(spark, _warehouse(spark, args).path(args.name), {}).retired_folders():
+        print(folder)
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared column tests. Exits with 1 if one fails."""
     return _print_tests(build.run_declared_tests(_warehouse(spark, args)).collect())
@@ -130,10 +151,10 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
     if args.ids:
         forecast.product_details(warehouse, args.ids).show(len(args.ids), truncate=False, vertical=True)
-        answers = forecast.forecast_products(warehouse, args.ids).orderBy("request_id", "date")
+        answers = forecast.forecast_products(warehouse, args.ids, args.model).orderBy("request_id", "date")
         answers.drop("request_id").show(len(args.ids) * HORIZON_DAYS, truncate=False)
     else:
-        print(f"Stored {forecast.store_forecasts(warehouse).count()} forecast rows")
+        print(f"Stored {forecast.store_forecasts(warehouse, args.model).count()} forecast rows")
 
 
 def _backcast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,9 +220,6 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    download = command("download", _download)
-    download.add_argument("urls", nargs="+", metavar="url")
-    download.add_argument("--to", required=True, help="Parquet folder to append the replies to")
     export = command("fetch", _fetch, replies)
     export.add_argument("--valid", required=True, help="folder for the CSV export")
     export.add_argument("--invalid", required=True, help="folder for the quarantine")
@@ -211,7 +229,12 @@ def _parser() -> argparse.ArgumentParser:
     command("models", _models, target, day)
     command("test", _test, target)
     command("refresh", _refresh, replies, target, day)
-    command("forecast", _forecast, target).add_argument("ids", nargs="*", type=int, metavar="product_id")
+    command("clean", _clean, target, day)
+    command("replay", _replay, _input_options("lines"), target)
+    command("retired", _retired, target).add_argument("name", help="name of a table of the target")
+    forecasts = command("forecast", _forecast, target)
+    forecasts.add_argument("ids", nargs="*", type=int, metavar="product_id")
+    forecasts.add_argument("--model", default=forecast.DEFAULT_INPUT, help="input model (default: %(default)s)")
     backcast = command("backcast", _backcast, rows, target, rates)
     backcast.add_argument("--noise", type=float, default=DAILY_NOISE, help="largest daily noise (default: %(default)s)")
     backcast.add_argument("--seed", type=int, default=0)

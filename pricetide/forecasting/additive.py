@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pricetide.forecasting import solvers
 from pricetide.forecasting.series import HORIZON_DAYS, at_least, first_day, future_days, last_day, pack
 from pricetide.functions.times import date_of
-from pricetide.operators.lookups import only_requested
+from pricetide.operators.lookups import Requested
 from pricetide.operators.models import by_product
-from pricetide.operators.skew import salted_join
 from pricetide.schemas import ddl
 
 
@@ -91,10 +90,14 @@ def forecast(
     days: int = HORIZON_DAYS,
     include_history: bool = True,
 ) -> DataFrame:
-    """The `parts` of each model on the `days` after its series, where `is_future`, and by default on its own days."""
+    """The `parts` of each model on the `days` after its series, where `is_future`, and by default on its own days.
+
+    With the history included, the part "y" is the price that was learned from.
+    """
     at = F.concat("days", future_days(days)) if include_history else future_days(days)
-    fitted = at_least(packed).withColumns({"fit": fit(parts, at, setting), "last": last_day()})
-    rows = by_day(fitted, at, **{part: f"fit.{part}" for part in parts})
+    learned = [part for part in parts if part != "y"]
+    fitted = at_least(packed).withColumns({"fit": fit(learned, at, setting), "last": last_day()})
+    rows = by_day(fitted, at, **{part: f"fit.{part}" if part in learned else "prices" for part in parts})
     return rows.select("product_id", "date", (F.col("day") > F.col("last")).alias("is_future"), *parts)
 
 
@@ -104,18 +107,31 @@ def forecast_intervals(
     """The prices `y` and the forecast, with a band around it that should hold the share `coverage` of prices.
 
     The band allows for the fit's scatter and, in the future, for a trend that goes on bending as often and as
-    much as before. Bends of mean size b at a daily rate r add the variance 2 r b^2 h^3 / 3 after h days.
+    much as before: bends of mean size b at a daily rate r add the variance 2 r b^2 h^3 / 3 after h days.
+
+    That leaves out how wrong level and slope may be. Each series is therefore also fitted without its last 30 days,
+    or its last third, and the band is widened until it would have held `coverage` of those. That allowance grows with
+    the horizon, to twice the variance after 30 days.
     """
-    at = F.concat("days", future_days(days))
+    at, z = F.concat("days", future_days(days)), NormalDist().inv_cdf((1 + coverage) / 2)
     total_bend = F.aggregate("fit.bends", F.lit(0.0), lambda total, bend: total + F.abs(bend))
     drift = F.try_divide(2 / 3 * total_bend**2, F.size("fit.bends") * (last_day() - first_day()))
+    tried = F.least((F.size("days") / 3).cast("int"), F.lit(HORIZON_DAYS))
+    known = F.size("days") - tried
+    trial = fit(["forecasted_price"], F.slice("days", known + 1, tried), setting, F.when(tried > 0, known))
+    misses = F.zip_with("trial.forecasted_price", F.slice("prices", known + 1, tried), lambda one, y: F.abs(one - y))
+    miss = F.get(F.sort_array(misses), F.ceil(coverage * tried).cast("int") - 1)
+    scatter = F.col("fit.rmse") ** 2
+    variances = {"scatter": scatter, "drift": drift, "misfit": (miss / z) ** 2 - scatter}
     fitted = (
         at_least(packed)
-        .withColumn("fit", fit(["bends", "rmse", "forecasted_price"], at, setting))
-        .withColumns({"scatter": F.col("fit.rmse") ** 2, "drift": F.coalesce(drift, F.lit(0.0)), "last": last_day()})
+        .withColumns({"fit": fit(["bends", "rmse", "forecasted_price"], at, setting), "trial": trial})
+        .withColumns({name: F.greatest(variance, F.lit(0.0)) for name, variance in variances.items()})
+        .withColumn("last", last_day())
     )
-    ahead = F.greatest(F.col("day") - F.col("last"), F.lit(0))
-    reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(F.col("scatter") + F.col("drift") * ahead**3)
+    ahead = F.col("day") - F.col("last")
+    unseen = F.when(ahead > 0, F.col("drift") * ahead**3 + F.col("misfit") * (1 + ahead / HORIZON_DAYS)).otherwise(0)
+    reach = z * F.sqrt(F.col("scatter") + unseen)
     price = F.col("forecasted_price")
     return by_day(fitted, at, y="prices", forecasted_price="fit.forecasted_price").select(
         "product_id", "date", "y", price, (price - reach).alias("lower_price"), (price + reach).alias("upper_price")
@@ -189,10 +205,10 @@ def answer_requests(series: DataFrame, latest: DataFrame, requests: DataFrame, d
 
     Only requested products are fitted, each once however often it was asked for.
     """
-    requests = requests.select("request_id", "product_id")
+    requested = Requested(requests)
     has_fit = F.col("fit").isNotNull()
     forecasts = (
-        pack(only_requested(series, requests))
+        pack(requested.rows_of(series))
         .withColumn("fit", fit(["forecasted_price"], future_days(days), DEFAULT_SETTING))
         .select(
             "product_id",
@@ -201,8 +217,8 @@ def answer_requests(series: DataFrame, latest: DataFrame, requests: DataFrame, d
             F.when(has_fit, future_days(days)).alias("future"),
         )
     )
-    answers = latest.select("product_id", "title", "price").join(forecasts, "product_id", "left")
-    answered = salted_join(requests, answers, ["product_id"], "left").fillna("no_history", "outcome")
+    answers = requested.rows_of(latest.select("product_id", "title", "price")).join(forecasts, "product_id", "left")
+    answered = requested.answered(answers).fillna("no_history", "outcome")
     return by_day(answered, F.col("future"), forecasted_price="fit.forecasted_price").select(
         "request_id", "date", "product_id", "outcome", "title", "price", "forecasted_price"
     )

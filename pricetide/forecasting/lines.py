@@ -1,12 +1,14 @@
 """Straight price trends. A line is its `slope_per_day` and its `level` on the series' `last_ds`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import solvers
 from pricetide.forecasting.series import HORIZON_DAYS, at_least, last_day, with_future_dates
 from pricetide.functions.money import zero_below
-from pricetide.operators.models import MIN_SERIES_DAYS, Day, daily_totals, mean_price, qualifies
+from pricetide.operators.models import MIN_ROWS, MIN_SERIES_DAYS, Day, daily_totals, mean_price, qualifies
 
 # Results smaller than these, in price units or as a share of the series' greatest price, are given as 0.
 ABSOLUTE_DUST = 1e-9
@@ -95,8 +97,8 @@ def monthly_moments(totals: DataFrame) -> DataFrame:
     )
 
 
-def lines_from_moments(moments: DataFrame, today: Day) -> DataFrame:
-    """The same lines as `lines_from_history` gives, from monthly sums alone."""
+def lines_from_moments(moments: DataFrame) -> DataFrame:
+    """From monthly sums alone, the line of each product with enough prices, and the date it was `last_seen`."""
     product, n = Window.partitionBy("product_id"), F.col("n_days")
     n_days = F.sum(n).over(product)
     means = {axis: F.try_divide(F.sum(n * F.col(f"mean_{axis}")).over(product), n_days) for axis in "xy"}
@@ -112,16 +114,16 @@ def lines_from_moments(moments: DataFrame, today: Day) -> DataFrame:
             F.max("last_ds").alias("last_ds"),
             slope.alias("slope_per_day"),
         )
-        .where(qualifies(F.col("n_rows"), F.col("last_seen"), today) & (n >= MIN_SERIES_DAYS))
+        .where((F.col("n_rows") >= MIN_ROWS) & (n >= MIN_SERIES_DAYS))
         .withColumn("level", F.col("y") + F.col("slope_per_day") * (F.unix_date("last_ds") - F.col("x")))
-        .select("product_id", "n_days", "last_ds", "slope_per_day", "level")
+        .select("product_id", "n_days", "last_ds", "slope_per_day", "level", "last_seen")
     )
 
 
-def extend_lines(lines: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
-    """The value of each line on the `days` dates after its last."""
+def extend_lines(lines: DataFrame, days: int = HORIZON_DAYS, kept: Sequence[str] = ()) -> DataFrame:
+    """The value of each line on the `days` dates after its last, with the line's `kept` columns."""
     price = zero_below(_line_at(F.col("horizon")), ABSOLUTE_DUST)
-    return with_future_dates(lines, days).select("product_id", "date", price.alias("forecasted_price"))
+    return with_future_dates(lines, days).select("product_id", "date", price.alias("forecasted_price"), *kept)
 
 
 def weekday_forecast(series: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:

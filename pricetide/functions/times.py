@@ -35,6 +35,11 @@ def days_before(time: str, days: str) -> Column:
     return F.col(time) + F.col(days) * F.expr("INTERVAL -1 DAY")
 
 
+def day_number(day: str) -> Column:
+    """The date of a date or time column in days since 1970; 0 where there is no date."""
+    return F.coalesce(F.unix_date(date_of(day)), F.lit(0))
+
+
 def month_number(day: str) -> Column:
     """The month of a date or time column as a number like 202503; 0 where there is no date."""
     return F.coalesce(F.year(date_of(day)) * 100 + F.month(date_of(day)), F.lit(0))

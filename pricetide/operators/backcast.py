@@ -12,11 +12,9 @@ from pricetide.functions.times import date_of, days_before
 from pricetide.operators.categories import YEAR_DAYS, with_yearly_rate
 from pricetide.operators.models import MIN_ROWS
 from pricetide.operators.skew import spread
-from pricetide.schemas import BATCH
+from pricetide.schemas import BATCH, ESTIMATED_PRICE
 
 DAILY_NOISE = 0.005
-# An estimate may exceed the largest price that can be observed.
-ESTIMATED_PRICE = "decimal(12,2)"
 
 # The yearly price change assumed per category when no table of rates is given.
 DEFAULT_RATES = {"electronics": -0.1, "men's clothing": 0.1, "women's clothing": 0.1, "jewelry": 0.2}

@@ -65,14 +65,34 @@ def exported_rows(texts: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(rows: DataFrame) -> DataFrame:
-    """Per delivery: its `outcome`, one `reason` if it is refused, and its counts of records and loaded rows."""
+def mark_stored(lines: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Mark as `stored` the lines of grown batches that an earlier run has loaded or quarantined.
+
+    A line that has the id of a loaded row but other values repeats that id.
+    """
+    ids = Lookup.of(loaded.select("delivery_id", "id", F.xxhash64(*BATCH).alias("loaded_as")))
+    places = Lookup.of(quarantined.select("delivery_id", "record_id", F.lit(True).alias("set_aside")).distinct())
+    same = F.when(F.col("valid"), F.col("loaded_as") == F.xxhash64(*BATCH))
+    marks = {
+        "stored": F.coalesce(same, "set_aside", F.lit(False)),
+        "fault": F.coalesce("fault", F.when(~same, "repeated_id")),
+    }
+    marked = places.join(ids.join(lines, ["delivery_id", "id"]), ["delivery_id", "record_id"]).withColumns(marks)
+    return marked.drop("loaded_as", "set_aside")
+
+
+def verdicts(rows: DataFrame, stored: Column | None = None) -> DataFrame:
+    """Per delivery: its `outcome`, one `reason` if it is refused, and its counts of records and loaded rows.
+
+    Rows that are `stored` already take part in the checks but not in the counts.
+    """
+    counted = F.col("valid") if stored is None else F.when(~stored, F.col("valid"))
     repeats_an_id = F.count_distinct(F.when(F.col("valid"), F.col("id"))) < F.count_if("valid")
     totals = rows.groupBy("delivery_id").agg(
         F.max("arrived_at").alias("arrived_at"),
         F.coalesce(F.min("fault"), F.when(repeats_an_id, "repeated_id")).alias("reason"),
-        F.count("valid").alias("records"),
-        F.count_if("valid").alias("valid_records"),
+        F.count(counted).alias("records"),
+        F.count_if(counted).alias("valid_records"),
     )
     sound = F.col("reason").isNull()
     return totals.select(

@@ -4,26 +4,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of
-from pricetide.operators.models import by_product, newest_through, sale_status
-from pricetide.operators.skew import HEAVY_ROWS, salted_join, split_heavy, with_running
+from pricetide.operators.models import Day, by_product, forecast_input, latest_products, newest_through, sale_status
+from pricetide.operators.skew import HEAVY_ROWS, Lookup, heavy_keys, salted_join, split_heavy, with_running
 
 
-def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of the products that someone asked for."""
-    return rows.join(requests.select("product_id").distinct(), "product_id", "left_semi")
+class Requested:
+    """The products that some requests ask for, counted once for all the joins that answer them."""
 
+    def __init__(self, requests: DataFrame):
+        self._requests = requests.select("request_id", "product_id")
+        self._weights = Lookup.of(heavy_keys(requests, ["product_id"], heavy_rows=0))
 
-def price_history(series: DataFrame, requests: DataFrame) -> DataFrame:
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of the requested products. Apply it before anything is aggregated, so that the rest never is."""
+        products = Lookup(self._weights.rows.select("product_id"), self._weights.size)
+        return products.join(by_product(rows), ["product_id"], "left_semi")
+
+    def answered(self, answers: DataFrame) -> DataFrame:
+        """Each request with its product's one row of `answers`, or with nulls. Popular products are spread out."""
+        return salted_join(self._requests, answers, ["product_id"], "left", self._weights.rows)
+
+
+def price_history(history: DataFrame, today: Day, requests: DataFrame) -> DataFrame:
     """The daily series of each requested product, once, with its days numbered in date order."""
     day_number = F.row_number().over(Window.partitionBy("product_id").orderBy("ds"))
-    return only_requested(series, requests).withColumn("day_number", day_number)
+    series = forecast_input(Requested(requests).rows_of(history), today)
+    return series.where(F.col("ds").isNotNull()).withColumn("day_number", day_number)
 
 
-def product_info(latest: DataFrame, requests: DataFrame) -> DataFrame:
+def product_info(history: DataFrame, today: Day, requests: DataFrame) -> DataFrame:
     """Each request with its product's latest details, or with `found` false if there are none."""
-    details = [name for name in latest.columns if name != "product_id"]
-    answered = salted_join(requests.select("request_id", "product_id"), latest, ["product_id"], "left")
-    return answered.select("request_id", "product_id", F.col("product_status").isNotNull().alias("found"), *details)
+    requested = Requested(requests)
+    latest = latest_products(requested.rows_of(history), today)
+    found = F.col("product_status").isNotNull().alias("found")
+    return requested.answered(latest).select("request_id", "product_id", found, *latest.drop("product_id").columns)
 
 
 def price_as_of(history: DataFrame, requests: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
@@ -32,7 +46,7 @@ def price_as_of(history: DataFrame, requests: DataFrame, heavy_rows: int = HEAVY
     A row is known once it has been both fetched and appended. Rows and requests are put on one timeline per
     product, along which the newest row is carried forward, so no request is paired with all earlier rows.
     """
-    rows = by_product(history).where(F.col("loaded_at").isNotNull())
+    rows = Requested(requests).rows_of(history).where(F.col("loaded_at").isNotNull())
     known = rows.select(
         "product_id", F.greatest("loaded_at", "_synched").alias("at"), F.struct(*newest_through("price")).alias("row")
     )

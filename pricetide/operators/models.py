@@ -113,12 +113,39 @@ def forecast_input(history: DataFrame, today: Day, min_rows: int = MIN_ROWS) ->
 
     Rows are counted before days are merged. Undated rows count too and make up one row with null `ds`.
     """
+    return qualifying_days(daily_totals(history).select("*", mean_price()), today, min_rows=min_rows)
+
+
+def qualifying_days(days: DataFrame, today: Day, seen: str = "ds", min_rows: int = MIN_ROWS) -> DataFrame:
+    """The forecast input from one row per product and `ds` with its `y`, its `n_rows` and when it was `seen`."""
     product = Window.partitionBy("product_id")
-    wanted = qualifies(F.sum("n_rows").over(product), F.max("ds").over(product), today, min_rows)
-    days = daily_totals(history).select("product_id", "ds", mean_price(), wanted.alias("wanted"))
+    wanted = qualifies(F.sum("n_rows").over(product), F.max(seen).over(product), today, min_rows)
+    days = days.select("product_id", "ds", "y", wanted.alias("wanted"))
     return days.where(F.col("wanted") & F.col("y").isNotNull()).drop("wanted")
 
 
+def reconciled_days(observed: DataFrame, estimated: DataFrame) -> DataFrame:
+    """One row per product and `ds` whose `y` is the mean positive observed price or, without one, the estimate.
+
+    An estimate counts among the `n_rows` only while no observation displaces it, and never as a time `seen`.
+    """
+    positive, day = F.when(F.col("price") > 0, F.col("price")).alias("price"), date_of("loaded_at").alias("ds")
+    sightings = by_product(observed).select("product_id", day, positive, F.col("loaded_at").alias("seen"))
+    guesses = by_product(priced(estimated)).select("product_id", day, F.col("price").alias("estimated_price"))
+    mean = F.try_divide(F.sum(cents("price").cast("double")), F.count("price") * 100)
+    return (
+        sightings.unionByName(guesses, allowMissingColumns=True)
+        .groupBy("product_id", "ds")
+        .agg(
+            F.coalesce(mean, F.max("estimated_price").cast("double")).alias("y"),
+            F.count("price").alias("n_observed"),
+            F.max("estimated_price").alias("estimated_price"),
+            F.max("seen").alias("seen"),
+        )
+        .withColumn("n_rows", F.greatest("n_observed", F.col("y").isNotNull().cast("bigint")))
+    )
+
+
 def forecast_eligibility(history: DataFrame, today: Day, min_rows: int = MIN_ROWS) -> DataFrame:
     """For every product, whether it gets a forecast or else the first rule that excludes it."""
     products = (

@@ -70,30 +70,54 @@ def rolling_stats(series: DataFrame, days: int = 30) -> DataFrame:
 
 
 def price_outliers(history: DataFrame, factor: int = 3, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """The positive prices that are more than `factor` times above or below their product's exact lower median.
+    """The positive prices that are more than `factor` times above or below their product's exact lower median."""
+    price, median = F.col("cents"), F.col("median")
+    return (
+        _with_outliers_marked(history.where(F.col("price") > 0), factor, heavy_rows)
+        .where("is_outlier")
+        .select(
+            "product_id",
+            "loaded_at",
+            from_cents(price).alias("price"),
+            from_cents(median).alias("median_price"),
+            F.when(price > median, "high").otherwise("low").alias("direction"),
+        )
+    )
+
+
+def plausible_daily_totals(history: DataFrame, factor: int = 3, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Per product and `ds`: the `rows_dropped` as outliers, and the `n_rows` and mean `y` of other positive prices."""
+    plausible = F.when(~F.col("is_outlier"), F.col("cents").cast("double"))
+    return (
+        _with_outliers_marked(history, factor, heavy_rows)
+        .groupBy("product_id", date_of("loaded_at").alias("ds"))
+        .agg(
+            F.sum(plausible).alias("cents"),
+            F.count(plausible).alias("n_rows"),
+            F.count_if("is_outlier").alias("rows_dropped"),
+        )
+        .select("product_id", "ds", "n_rows", mean_price(), "rows_dropped")
+    )
+
+
+def _with_outliers_marked(history: DataFrame, factor: int, heavy_rows: int) -> DataFrame:
+    """Each row's positive price in `cents`, its product's `median` of those, and whether it `is_outlier`.
 
     A window gathers the rows of a light product. The median of a heavy one is found from histograms and then
     looked up by its rows.
     """
-    positive = by_product(history).where(F.col("price") > 0)
-    rows = positive.select("product_id", "loaded_at", cents("price").alias("cents"))
+    price, median = F.col("cents"), F.col("median")
+    positive = F.when(F.col("price") > 0, cents("price")).alias("cents")
+    rows = by_product(history).select("product_id", "loaded_at", positive)
     light, heavy = split_heavy(rows, "product_id", heavy_rows)
     lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY cents) OVER (PARTITION BY product_id)")
     # The price type has room for 100,000 such bands of 100,000 prices each, which bounds both sorts.
-    middles = middle_values(heavy, "product_id", "cents", band=F.floor(F.col("cents") / 100_000))
+    middles = middle_values(heavy.where(price.isNotNull()), "product_id", "cents", band=F.floor(price / 100_000))
     heavy_medians = Lookup.of(middles.select("product_id", F.col("lower").alias("median")))
-    price, median = F.col("cents"), F.col("median")
     return (
         light.withColumn("median", lower_median.cast("bigint"))
-        .unionByName(heavy_medians.join(heavy, ["product_id"], "inner"))
-        .where((price > factor * median) | (factor * price < median))
-        .select(
-            "product_id",
-            "loaded_at",
-            from_cents(price).alias("price"),
-            from_cents(median).alias("median_price"),
-            F.when(price > median, "high").otherwise("low").alias("direction"),
-        )
+        .unionByName(heavy_medians.join(heavy, ["product_id"]))
+        .withColumn("is_outlier", (price > factor * median) | (factor * price < median))
     )
 
 

@@ -12,7 +12,7 @@ from pricetide.operators import loads
 from pricetide.operators.quality import require_sound_batch
 from pricetide.schemas import BATCH
 from pricetide.session import cached, materialized
-from pricetide.sources.warehouse import STORED_HISTORY, Origin, Warehouse, is_estimate
+from pricetide.sources.warehouse import Origin, Warehouse, is_estimate
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def append_batch(warehouse: Warehouse, batch: DataFrame, synched: datetime | Non
 def insert_missing(warehouse: Warehouse, batch: DataFrame, synched: datetime | None = None) -> DataFrame:
     """Append only the rows whose id and `loaded_at` the history lacks, and return what was done with each row."""
     require_sound_batch(batch)
-    matched = materialized(loads.match_batch(warehouse.history.read(), batch))
+    matched = materialized(loads.match_batch(warehouse.observed(), batch))
     missing = matched.where(F.col("action") == "inserted")
     if not missing.isEmpty():
         _append(warehouse, missing, synched)
@@ -63,4 +63,4 @@ def compact(warehouse: Warehouse) -> DataFrame:
     """
     origin = F.when(F.bool_and(is_estimate()), Origin.ESTIMATE).otherwise(Origin.COMPACTION).alias("_origin")
     rows = loads.distinct_rows(warehouse.history.read(), origin).withColumn("_delivery_id", F.lit(None))
-    return warehouse.table(warehouse.history_name, STORED_HISTORY | {"copies": "bigint"}).replace(rows)
+    return warehouse.table(warehouse.history_name, warehouse.history.columns | {"copies": "bigint"}).replace(rows)

@@ -4,13 +4,20 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from pricetide.operators import models, quality
+from pricetide.operators import models, prices, quality
 from pricetide.plans.ingest import IngestReport, ingest_replies
+from pricetide.schemas import ddl
+from pricetide.session import materialized
+from pricetide.sources import files
+from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+CLEANED_INPUT = "cleaned_forecast_input"
+
 
 class RefreshReport(NamedTuple):
     """What a daily refresh loaded, and the result of each declared test."""
@@ -23,15 +30,48 @@ def build_models(warehouse: Warehouse, today: models.Day) -> dict[str, DataFrame
     """Replace the model tables, then publish and return all models.
 
     The status of a product follows from its newest row, so the status table is cut from the stored latest
-    products instead of from another pass over the history.
+    products instead of from another pass over the history. Estimates only fill the days of the forecast input that
+    have no observed price. They count as sightings just in a history that holds nothing but a backcast.
     """
-    history = warehouse.history.read()
-    latest = warehouse.latest_products.replace(models.latest_products(history, today))
-    warehouse.product_status.replace(latest)
-    warehouse.forecast_input.replace(models.forecast_input(history, today))
+    sightings = warehouse.history.read()
+    series = models.forecast_input(sightings, today)
+    if warehouse.has_estimates() and not warehouse.observed().isEmpty():
+        sightings = warehouse.observed()
+        series = models.qualifying_days(models.reconciled_days(sightings, warehouse.estimated()), today, "seen")
+    latest = publish(warehouse, warehouse.latest_products, models.latest_products(sightings, today))
+    publish(warehouse, warehouse.product_status, latest)
+    publish(warehouse, warehouse.forecast_input, series)
     return publish_views(warehouse)
 
 
+def build_cleaned_input(warehouse: Warehouse, today: models.Day) -> DataFrame:
+    """Publish `CLEANED_INPUT`, a forecast input without outlying prices, and return each product's `rows_dropped`."""
+    days = materialized(prices.plausible_daily_totals(warehouse.observed()))
+    publish(warehouse, warehouse.input_model(CLEANED_INPUT), models.qualifying_days(days, today))
+    report = warehouse.table("dropped_prices", {"product_id": "bigint", "rows_dropped": "bigint"})
+    return publish(warehouse, report, days.groupBy("product_id").agg(F.sum("rows_dropped").alias("rows_dropped")))
+
+
+def publish(warehouse: Warehouse, model: Table, rows: DataFrame) -> DataFrame:
+    """Replace a model, point the catalog table `<target>.<model>` at the new build, and return its rows.
+
+    The table's location is a plain Parquet folder of one build, and a reader of the build before is not disturbed.
+    """
+    stored, spark = model.replace(rows), warehouse.spark
+    name = f"`{warehouse.target}`.`{model.path.rpartition('/')[2]}`"
+
+    def location(path: str) -> str:
+        return f"LOCATION {files.full_name(spark, path)!r}"
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.target}` {location(warehouse.path(''))}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET {location(model.folders()[0])}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({ddl(model.columns)}) USING parquet {location(model.folders()[0])}")
+    return stored
+
+
 def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Return the history and its models by name, and offer them to SQL as views called `<target>_<name>`."""
     history = warehouse.history.read()

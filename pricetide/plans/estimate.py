@@ -12,49 +12,36 @@ from pyspark.sql import functions as F
 from pricetide.operators import backcast
 from pricetide.operators.quality import require_sound_batch
 from pricetide.plans.append import stamped
-from pricetide.schemas import BATCH
 from pricetide.session import cached
-from pricetide.sources.table import Table
-from pricetide.sources.warehouse import STORED_HISTORY, Origin, Warehouse, is_estimate
-
-# Only from this price on can an estimate outgrow the history's price column: no rate multiplies it by 100.
-_LARGE_PRICE = 1_000_000
-
-
-def oversized_estimates(warehouse: Warehouse) -> Table:
-    """Estimated rows whose price is too large for the history's price column."""
-    return warehouse.table("oversized_estimates", STORED_HISTORY | {"price": backcast.ESTIMATED_PRICE})
+from pricetide.sources.warehouse import Origin, Warehouse, is_estimate
 
 
 def load_backcast(
     warehouse: Warehouse, batch: DataFrame, rates: DataFrame, noise: float = 0.0, seed: int = 0
 ) -> DataFrame:
-    """Replace the history of a separate target by a year of prices derived from one batch, and return them.
+    """Replace the history of a separate target by a year of prices derived from one batch, and return that history.
 
     A target that holds observed rows is refused.
     """
     require_sound_batch(batch)
-    if not warehouse.history.read().where(~is_estimate()).isEmpty():
+    if not warehouse.observed().isEmpty():
         raise ValueError(f"The history of target {warehouse.target!r} holds observed prices; choose another target.")
-    return _store(warehouse, backcast.past_rows(backcast.every_day(batch), rates, noise, seed), Table.replace)
+    warehouse.allow_estimated_history()
+    return _store(warehouse.history.replace, backcast.past_rows(backcast.every_day(batch), rates, noise, seed))
 
 
 def backfill(warehouse: Warehouse, batch: DataFrame, rates: DataFrame) -> DataFrame:
-    """Append estimates for the missing days of the batch's short products, and return the rows that were added.
+    """Store estimates for the missing days of the batch's short products, and return the rows that were added.
 
-    Observed rows are not touched, and no day is estimated twice.
+    They go to a table of their own, which only the forecast input reads. No day is estimated twice.
     """
     require_sound_batch(batch)
-    known = warehouse.history.read().unionByName(oversized_estimates(warehouse).read())
+    known = warehouse.history.read().unionByName(warehouse.backfilled.read())
     with cached(backcast.missing_days(batch, known, is_estimate())) as products:
-        return _store(warehouse, backcast.past_rows(products, rates), Table.append)
+        return _store(warehouse.backfilled.append, backcast.past_rows(products, rates))
 
 
-def _store(warehouse: Warehouse, estimates: DataFrame, write: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
-    """Write estimates to the history, or aside if they do not fit, and return all as stored, with `days_ago`."""
-    rows = stamped(estimates.withColumnRenamed("days_ago", "delivery_id"), Origin.ESTIMATE)
-    # Spark tests the base price before it spells out the days, so the second write skips nearly all products.
-    oversized = (F.abs("base_price") >= _LARGE_PRICE) & F.col("price").try_cast(BATCH["price"]).isNull()
-    loaded = write(warehouse.history, rows.where(~oversized))
-    set_aside = write(oversized_estimates(warehouse), rows.where(oversized))
-    return loaded.unionByName(set_aside).withColumn("days_ago", F.col("_delivery_id").cast("int"))
+def _store(write: Callable[[DataFrame], DataFrame], estimates: DataFrame) -> DataFrame:
+    """Write estimates and return them as stored, with `days_ago`."""
+    stored = write(stamped(estimates.withColumnRenamed("days_ago", "delivery_id"), Origin.ESTIMATE))
+    return stored.withColumn("days_ago", F.col("_delivery_id").cast("int"))

@@ -62,8 +62,7 @@ def export_replies(replies: DataFrame, valid_dir: str, invalid_dir: str) -> Fetc
     with cached(records.check_replies(replies, with_payload=True).select(*columns)) as checked:
         report = FetchReport(*checked.agg(*counts).first())
         if report.invalid_records:
-            quarantine = quarantine_table(replies.sparkSession, invalid_dir, INVALID_REPLY_RECORDS)
-            quarantine.append(records.invalid_records(checked))
+            _quarantine_once(records.invalid_records(checked), invalid_dir)
         # Without valid records this writes no file, but it still retires the previous export.
         by_month = Partitioning("fetch_month", month_number("loaded_at"))
         handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_month)
@@ -71,6 +70,17 @@ def export_replies(replies: DataFrame, valid_dir: str, invalid_dir: str) -> Fetc
     return report
 
 
+def _quarantine_once(invalid: DataFrame, invalid_dir: str) -> None:
+    """Add the records that the quarantine does not hold yet, going by their reply and their place in it."""
+    quarantine = quarantine_table(invalid.sparkSession, invalid_dir, INVALID_REPLY_RECORDS)
+    if quarantine.last_label() is not None:
+        named = invalid.withColumn("response_id", F.col("response_id").cast("string"))
+        invalid = named.join(quarantine.read(), [*_PLACE_IN_REPLY], "left_anti")
+        if invalid.isEmpty():
+            return
+    quarantine.append(invalid)
+
+
 def exported_records(spark: SparkSession, valid_dir: str) -> DataFrame:
     """The rows of the latest export of replies, as text."""
     return handover.read_text(spark, handover.current_export(spark, valid_dir), EXPORTED_RECORDS)

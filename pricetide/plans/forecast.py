@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, lines
 from pricetide.forecasting.series import dated, pack, too_short
-from pricetide.functions.times import date_of
+from pricetide.functions.times import date_of, day_number
 from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_INPUT = "forecast_input"
 FORECAST = {"product_id": "bigint", "date": "date", "is_future": "boolean", "forecasted_price": "double"}
 PUBLISHED = {"product_id": "bigint", "date": "date", "run_date": "date", "forecasted_price": "double"}
 
@@ -24,17 +25,27 @@ def skipped_series(warehouse: Warehouse) -> Table:
     return warehouse.table("skipped_series", {"product_id": "bigint", "n_days": "bigint"})
 
 
-def forecast_all(warehouse: Warehouse) -> DataFrame:
-    """Fit and forecast every series of the forecast-input model. Those too short to fit go to `skipped_series`."""
-    series = dated(warehouse.forecast_input.read())
+def input_series(warehouse: Warehouse, model: str) -> DataFrame:
+    """The series of a built input model."""
+    table = warehouse.input_model(model)
+    if table.last_label() is None:
+        raise FileNotFoundError(f"The model {model!r} has not been built in target {warehouse.target!r}.")
+    return dated(table.read())
+
+
+def forecast_all(
+    warehouse: Warehouse, model: str = DEFAULT_INPUT, parts: Sequence[str] = ("forecasted_price",)
+) -> DataFrame:
+    """Fit and forecast every series of an input model. Those too short to fit go to `skipped_series`."""
+    series = input_series(warehouse, model)
     if skipped := skipped_series(warehouse).replace(too_short(series)).count():
         logger.warning("%d series have only one day and get no forecast", skipped)
-    return additive.forecast(pack(series))
+    return additive.forecast(pack(series), parts)
 
 
-def store_forecasts(warehouse: Warehouse) -> DataFrame:
+def store_forecasts(warehouse: Warehouse, model: str = DEFAULT_INPUT) -> DataFrame:
     """Replace the table `forecasts` by the forecast of every product, and return it."""
-    return warehouse.table("forecasts", FORECAST).replace(forecast_all(warehouse))
+    return warehouse.table("forecasts", FORECAST).replace(forecast_all(warehouse, model))
 
 
 def forecast_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -47,10 +58,10 @@ def product_details(warehouse: Warehouse, product_ids: Sequence[int]) -> DataFra
     return warehouse.latest_products.read().where(F.col("product_id").isin([*product_ids]))
 
 
-def forecast_products(warehouse: Warehouse, product_ids: Sequence[int]) -> DataFrame:
+def forecast_products(warehouse: Warehouse, product_ids: Sequence[int], model: str = DEFAULT_INPUT) -> DataFrame:
     """Answer a few ids as requests numbered from 1."""
     requests = warehouse.spark.createDataFrame([*enumerate(product_ids, 1)], "request_id bigint, product_id bigint")
-    series = dated(warehouse.forecast_input.read().where(F.col("product_id").isin([*product_ids])))
+    series = input_series(warehouse, model).where(F.col("product_id").isin([*product_ids]))
     return additive.answer_requests(series, product_details(warehouse, product_ids), requests)
 
 
@@ -71,7 +82,7 @@ def score_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 def published_forecasts(warehouse: Warehouse) -> Table:
     """For every product and date ever forecast, the forecast of the latest run that covered it."""
-    return warehouse.table("published_forecasts", PUBLISHED, by_month_of="date")
+    return warehouse.table("published_forecasts", PUBLISHED, slicing=day_number("date"))
 
 
 def publish_run(warehouse: Warehouse, history: DataFrame, run_date: date) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.times import day_number
 from pricetide.operators import models, sketches
 from pricetide.operators.quality import require_sound_batch
 from pricetide.schemas import DETAILS
@@ -39,17 +40,17 @@ def upsert_latest(warehouse: Warehouse, batch: DataFrame, today: models.Day) ->
         .withColumn("row", F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new")))
         .select("product_id", "row.*", "action")
     )
-    table = warehouse.table("latest_products", LATEST_PRODUCTS | {"action": "string"})
+    table = warehouse.table("latest_products", LATEST_PRODUCTS | {"action": "string"}, order=["product_id"])
     return table.replace(models.with_status(winners, today, [*DETAILS, "action"]))
 
 
 def daily_table(warehouse: Warehouse, name: str = "daily_prices") -> Table:
-    """Stored daily totals by month, so that a merge rewrites only the months it touches."""
-    return warehouse.table(name, DAILY_TOTALS, by_month_of="ds")
+    """Stored daily totals by day, so that a merge rewrites only the days it touches."""
+    return warehouse.table(name, DAILY_TOTALS, slicing=day_number("ds"))
 
 
 def merge_daily_totals(table: Table, loads: DataFrame, label: str) -> DataFrame:
-    """Add history rows to stored daily totals, once per label, and return the months that were rewritten."""
+    """Add history rows to stored daily totals, once per label, and return the slices that were rewritten."""
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("product_id", "ds").agg(
@@ -69,8 +70,8 @@ def catch_up_daily_prices(warehouse: Warehouse) -> Table:
     If the history was replaced in between, the table is built anew.
     """
     history, table = warehouse.history, daily_table(warehouse)
-    loads, merged = history.current_labels(), table.labels()
-    covered = loads.index(merged[-1]) + 1 if merged and merged[-1] in loads else 0
+    loads, merged = history.labels(), table.last_label()
+    covered = loads.index(merged) + 1 if merged in loads else 0
     if new := loads[covered:]:
         rows = models.priced(history.read_writes(new))
         if covered:

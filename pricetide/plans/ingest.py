@@ -2,10 +2,11 @@
 
 A run first records which deliveries it takes, then writes quarantine, history and load log, all under the run's
 label. A run that stopped before its log is taken up again with the same deliveries, and skips the writes it had
-finished. Deliveries that are in the log are never looked at again.
+finished. A delivery that a run has taken is not looked at again, unless it is a batch of lines that has since grown.
 """
 
 import logging
+import uuid
 from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
@@ -14,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import moment
+from pricetide.functions.times import day_number, moment
 from pricetide.operators import deliveries
+from pricetide.operators.skew import Lookup
 from pricetide.plans import fetch
 from pricetide.plans.append import stamped
 from pricetide.session import cached
@@ -33,21 +35,28 @@ LOAD_LOG = {
     "invalid_records": "bigint",
     "rows_loaded": "bigint",
 }
+# A `version` tells the states of a delivery that can grow apart; it is empty for any other.
+TAKEN = {"delivery_id": "string", "version": "string", "arrived_at": "timestamp_ntz", "grown": "boolean"}
 
 
 class Source(NamedTuple):
-    """A kind of input: the column that names its deliveries, their checks, and where invalid records go."""
+    """A kind of input: the columns that name and date its deliveries, their checks, and where invalid records go.
+
+    A source whose deliveries may go on growing names the column with each row's `content`.
+    """
 
     origin: Origin
     key: str
+    time: str
     check: Callable[[DataFrame], DataFrame]
     quarantine: Callable[[Warehouse], Table] | None = None
+    content: str | None = None
 
 
-REPLIES = Source(Origin.REPLY, "response_id", deliveries.reply_rows, fetch.invalid_reply_records)
-EXPORTED_REPLIES = Source(Origin.REPLY, "response_id", deliveries.exported_rows)
-LINES = Source(Origin.LINES, "batch_id", deliveries.line_rows, fetch.invalid_lines)
-FILES = Source(Origin.FILE, "file_id", deliveries.file_rows)
+REPLIES = Source(Origin.REPLY, "response_id", "fetched_at", deliveries.reply_rows, fetch.invalid_reply_records)
+EXPORTED_REPLIES = Source(Origin.REPLY, "response_id", "loaded_at", deliveries.exported_rows)
+LINES = Source(Origin.LINES, "batch_id", "fetched_at", deliveries.line_rows, fetch.invalid_lines, "payload")
+FILES = Source(Origin.FILE, "file_id", "arrived_at", deliveries.file_rows)
 
 
 class IngestReport(NamedTuple):
@@ -62,7 +71,7 @@ class IngestReport(NamedTuple):
 
 
 def load_log(warehouse: Warehouse, origin: Origin) -> Table:
-    """One row for every delivery of one origin that was loaded or refused."""
+    """One row for every delivery of one origin that was loaded or refused, and one more each time it had grown."""
     return warehouse.table(f"{warehouse.history_name}_{origin}_log", LOAD_LOG)
 
 
@@ -77,7 +86,10 @@ def ingest_export(warehouse: Warehouse, valid_dir: str) -> IngestReport:
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> IngestReport:
-    """Load new batches of JSON lines like replies. Lines are checked in parallel, so a batch may have any size."""
+    """Load new batches of JSON lines like replies. Lines are checked in parallel, so a batch may have any size.
+
+    Lines that land after their batch was taken are loaded if the grown batch is sound, and reported as refused if not.
+    """
     return _ingest(warehouse, LINES, lines)
 
 
@@ -86,18 +98,72 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, until: datetime | None
     return _ingest(warehouse, FILES, files, None if until is None else F.col("arrived_at") <= moment(until))
 
 
-def run(warehouse: Warehouse, source: Source, landed: DataFrame, label: str) -> list[Row]:
-    """Check and load all the given deliveries, and return their totals by `reason` for refusal, null if loaded.
+def load_new(
+    warehouse: Warehouse, source: Source, landed: DataFrame, due: Column | None = None, same_day_only: bool = False
+) -> list[Row]:
+    """Finish a stopped run if there is one, then make a run of the `due` deliveries that none has taken.
 
-    Calling it again with the same label only finishes what is left.
+    Returns their totals by `reason` for refusal, null if loaded. With `same_day_only`, a delivery is looked for just
+    among those that arrived on its day, so that the cost does not grow with the age of the log.
     """
+    landed = landed.withColumn("delivery_id", F.col(source.key).cast("string"))
+    name, totals = f"{warehouse.history_name}_{source.origin}", []
+    runs = warehouse.table(f"{name}_runs", TAKEN, slicing=day_number("arrived_at"))
+
+    if (last := runs.last_label()) and not load_log(warehouse, source.origin).has(last):
+        taken = runs.read_writes([last])
+        if not taken.join(landed.select("delivery_id").distinct(), "delivery_id", "left_anti").isEmpty():
+            raise RuntimeError(f"Run {last} stopped partway and needs all of its input again to be finished.")
+        totals += _run(warehouse, source, _only(landed, taken), taken, last)
+
+    waiting = landed if due is None else landed.where(due)
+    offered = _versions(source, waiting)
+    # A first run takes the whole backlog, which then need not be searched or joined.
+    if last is None:
+        return _run(warehouse, source, waiting, runs.append(offered.withColumn("grown", F.lit(False)), name), name)
+    earlier = runs.read_near(offered) if same_day_only else runs.read()
+    known = earlier.groupBy("delivery_id").agg(F.collect_set("version").alias("versions"))
+    unseen = ~F.coalesce(F.array_contains("versions", F.col("version")), F.lit(False))
+    with cached(offered.join(known, "delivery_id", "left").where(unseen)) as new:
+        if not new.isEmpty():
+            label = f"{name}-{uuid.uuid4().hex}"
+            taken = runs.append(new.withColumn("grown", F.col("versions").isNotNull()), label)
+            totals += _run(warehouse, source, _only(waiting, taken), taken, label)
+    return totals
+
+
+def _ingest(warehouse: Warehouse, source: Source, landed: DataFrame, due: Column | None = None) -> IngestReport:
+    return _report(warehouse, load_new(warehouse, source, landed, due))
+
+
+def _versions(source: Source, landed: DataFrame) -> DataFrame:
+    figures = (F.count("*"), F.sum(F.hash(source.content))) if source.content else ()
+    arrival = F.min(F.col(source.time).try_cast("timestamp_ntz")).alias("arrived_at")
+    return landed.groupBy("delivery_id").agg(F.concat_ws(":", *figures).alias("version"), arrival)
+
+
+def _only(landed: DataFrame, taken: DataFrame) -> DataFrame:
+    return Lookup(taken.select("delivery_id"), taken.count()).join(landed, ["delivery_id"], "left_semi")
+
+
+def _run(warehouse: Warehouse, source: Source, landed: DataFrame, taken: DataFrame, label: str) -> list[Row]:
+    """Check and load all the given deliveries. Calling it again with the same label only finishes what is left."""
+    checked = source.check(landed).withColumn("stored", F.lit(False))
+    if source.content and not (grown := taken.where("grown")).isEmpty():
+        history = warehouse.history.read(before=label).where(F.col("_origin") == source.origin)
+        set_aside = source.quarantine(warehouse).read(before=label)
+        checked = deliveries.mark_stored(
+            checked,
+            _only(history.withColumnRenamed("_delivery_id", "delivery_id"), grown),
+            _only(set_aside.withColumn("delivery_id", F.col(source.key).cast("string")), grown),
+        )
     sums = (F.sum(name).alias(name) for name in ("records", "invalid_records", "rows_loaded"))
-    with cached(source.check(landed)) as rows, cached(deliveries.verdicts(rows)) as verdicts:
+    with cached(checked) as rows, cached(deliveries.verdicts(rows, F.col("stored"))) as verdicts:
         totals = verdicts.groupBy("reason").agg(F.count("*").alias("deliveries"), *sums).collect()
-        refused = _refused(totals)
+        refused, new = _refused(totals), rows.where(~F.col("stored"))
         if any(total.invalid_records for total in totals):
-            source.quarantine(warehouse).append(rows.where(~F.col("valid")), label)
-        accepted = deliveries.accepted_rows(rows, verdicts, sum(refused.values()))
+            source.quarantine(warehouse).append(new.where(~F.col("valid")), label)
+        accepted = deliveries.accepted_rows(new, verdicts, sum(refused.values()))
         warehouse.history.append(stamped(accepted, source.origin), label)
         load_log(warehouse, source.origin).append(verdicts, label)
     if refused:
@@ -105,31 +171,6 @@ def run(warehouse: Warehouse, source: Source, landed: DataFrame, label: str) ->
     return totals
 
 
-def _ingest(warehouse: Warehouse, source: Source, landed: DataFrame, due: Column | None = None) -> IngestReport:
-    """Finish a stopped run if there is one, then make a new run of the `due` deliveries that the log lacks."""
-    landed = landed.withColumn("delivery_id", F.col(source.key).cast("string"))
-    name, log = f"{warehouse.history_name}_{source.origin}", load_log(warehouse, source.origin)
-    runs = warehouse.table(f"{name}_runs", {"delivery_id": "string"})
-    started, logged, totals = runs.labels(), log.labels(), []
-
-    for label in set(started) - set(logged):
-        taken = runs.read_writes([label])
-        if not taken.join(landed.select("delivery_id").distinct(), "delivery_id", "left_anti").isEmpty():
-            raise RuntimeError(f"Run {label} stopped partway and needs all of its input again to be finished.")
-        totals += run(warehouse, source, landed.join(taken, "delivery_id", "left_semi"), label)
-
-    waiting = landed if due is None else landed.where(due)
-    new = waiting.select("delivery_id").distinct().join(log.read(), "delivery_id", "left_anti")
-    # A first run takes the whole backlog, which then need not be searched or joined.
-    is_first = not (started or logged)
-    if is_first or not new.isEmpty():
-        label = f"{name}-{len(started) + 1}"
-        taken = runs.append(new, label)
-        chosen = waiting if is_first else waiting.join(taken, "delivery_id", "left_semi")
-        totals += run(warehouse, source, chosen, label)
-    return _report(warehouse, totals)
-
-
 def _refused(totals: list[Row]) -> dict[str, int]:
     counts = Counter()
     for total in totals:

@@ -1,15 +1,15 @@
 """Past prices estimated from the waiting batch and the yearly rates of its categories."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pricetide.forecasting import additive, series
 from pricetide.functions.times import date_of
 from pricetide.operators import backcast, categories
-from pricetide.operators.models import by_product
-from pricetide.plans import append, estimate
-from pricetide.queries.inputs import batch_and_rates, last_date, warehouse_with_history
-from pricetide.queries.sql_parts import rounded_ratio
-from pricetide.sources.warehouse import Origin, Warehouse
+from pricetide.operators.models import by_product, reconciled_days
+from pricetide.plans import estimate
+from pricetide.queries.inputs import batch_and_rates, early_and_late_rows, warehouse_with_history
+from pricetide.queries.sql_parts import EARLY_CTE, rounded_ratio
+from pricetide.sources.warehouse import Warehouse
 
 _PAST_PRICE = f"{rounded_ratio('price * (365 - coalesce(yearly_rate, 0) * days_ago)', '365', 2)}::DECIMAL(12, 2)"
 
@@ -34,16 +34,8 @@ def price_backcast_noisy(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "days_ago", "base_price", "price")
 
 
-def backcast_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 30-day forecast without any history, learned from a noisy year of prices derived from the waiting batch."""
-    batch, rates = batch_and_rates(spark, data_dir)
-    year = append.stamped(backcast.past_rows(backcast.every_day(batch), rates, backcast.DAILY_NOISE), Origin.ESTIMATE)
-    packed = series.packed_series(year, today=last_date(batch, "loaded_at").scalar())
-    return additive.forecast(packed, include_history=False).drop("is_future")
-
-
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add estimates to the history for the missing days of products too short to forecast, and return them."""
+    """Store estimates beside the history for the missing days of products too short to forecast, and return them."""
     added = estimate.backfill(warehouse_with_history(spark, data_dir), *batch_and_rates(spark, data_dir))
     return by_product(added).select("product_id", date_of("loaded_at").alias("ds"), "days_ago", "price")
 
@@ -58,6 +50,38 @@ SELECT id AS product_id, ds, days_ago, {_PAST_PRICE} AS price
 FROM days ANTI JOIN observed USING (id, ds) LEFT JOIN category_rates USING (category)"""
 
 
+def reconcile_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the history as it stood 30 days ago, load the rows since, and say where each day's price is from.
+
+    An observed price displaces its day's estimate, and no estimate counts as a sighting of its product.
+    """
+    warehouse, (early, late) = Warehouse.scratch(spark), early_and_late_rows(spark, data_dir)
+    warehouse.history.append(early, "early")
+    estimate.backfill(warehouse, *batch_and_rates(spark, data_dir))
+    warehouse.history.append(late, "late")
+    without_estimate, was_observed = F.col("estimated_price").isNull(), F.col("n_observed") > 0
+    source = F.when(without_estimate, "observed").when(was_observed, "displaced").otherwise("estimated")
+    return (
+        reconciled_days(warehouse.observed(), warehouse.estimated())
+        .withColumn("last_seen_date", F.max("seen").over(Window.partitionBy("product_id")))
+        .where(F.col("ds").isNotNull() & F.col("y").isNotNull())
+        .select("product_id", "ds", "y", source.alias("source"), "n_observed", "estimated_price", "last_seen_date")
+    )
+
+
+RECONCILE_ESTIMATES_SQL = f"""
+WITH {EARLY_CTE}, estimates AS ({HISTORY_BACKFILL_SQL.replace("raw_products", "early")}), seen AS (
+    SELECT id AS product_id, loaded_at::DATE AS ds, avg(price) AS y, count(*) AS n
+    FROM raw_products WHERE price > 0 AND loaded_at IS NOT NULL GROUP BY ALL
+)
+SELECT product_id, ds, coalesce(y, price) AS y,
+       CASE WHEN price IS NULL THEN 'observed' WHEN n > 0 THEN 'displaced' ELSE 'estimated' END AS source,
+       coalesce(n, 0) AS n_observed, price AS estimated_price, last_seen_date
+FROM seen FULL JOIN (FROM estimates WHERE price > 0) USING (product_id, ds)
+LEFT JOIN (SELECT id AS product_id, max(loaded_at) AS last_seen_date FROM raw_products GROUP BY id)
+USING (product_id)"""
+
+
 def category_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories have a yearly rate, which silently get zero, and which rates are unused."""
     return categories.rate_coverage(*batch_and_rates(spark, data_dir))

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.forecasting import additive, evaluation
 from pricetide.operators import models
-from pricetide.plans import forecast
-from pricetide.queries.inputs import history_and_today, last_date, read_history, read_packed_series
+from pricetide.plans import build, forecast
+from pricetide.queries.inputs import (
+    history_and_today,
+    last_date,
+    read_history,
+    read_packed_series,
+    warehouse_with_history,
+)
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -17,6 +23,14 @@ def forecast_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_all(warehouse)
 
 
+def outlier_resistant_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's forecast from an input model without the prices that are over 3 times off its median."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    dropped = build.build_cleaned_input(warehouse, last_date(warehouse.history.read()).first().day)
+    forecasts = forecast.forecast_all(warehouse, build.CLEANED_INPUT, parts=["y", "forecasted_price"])
+    return forecasts.join(dropped, "product_id").select("product_id", "date", "y", "rows_dropped", "forecasted_price")
+
+
 def forecast_requested_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the product's details and 30-day forecast from the built models, or why there is none."""
     history, warehouse = read_history(spark, data_dir), Warehouse.scratch(spark)

@@ -24,6 +24,13 @@ def last_date(rows: DataFrame, time: str = "_synched") -> DataFrame:
     return rows.agg(F.max(time).cast("date").alias("day"))
 
 
+def early_and_late_rows(spark: SparkSession, data_dir: str, days: int = 30) -> tuple[DataFrame, DataFrame]:
+    """The history, ready to be stored, cut at the midnight that lies `days` before the date of its last load."""
+    history = read_history(spark, data_dir).withColumns(dict.fromkeys(("_origin", "_delivery_id"), F.lit(None)))
+    early = F.col("_synched").cast("date") < F.date_sub(F.lit(last_date(history).first().day), days)
+    return history.where(early), history.where(~early)
+
+
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series of the products that qualify for a forecast."""
     return price_series(*history_and_today(spark, data_dir))

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import lookups, models
-from pricetide.queries.inputs import history_and_today, read_history, read_series
+from pricetide.operators import lookups
+from pricetide.queries.inputs import history_and_today, read_history
 from pricetide.queries.sql_parts import LATEST_CTE, SERIES_CTE, newest_first, status_case
 from pricetide.sources.datasets import read_dataset
 
 
 def price_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price series of the requested products, with days numbered in date order."""
-    return lookups.price_history(read_series(spark, data_dir), read_dataset(spark, data_dir, "forecast_requests"))
+    requests = read_dataset(spark, data_dir, "forecast_requests")
+    return lookups.price_history(*history_and_today(spark, data_dir), requests)
 
 
 PRICE_HISTORY_LOOKUP_SQL = f"""
@@ -21,8 +22,8 @@ FROM series SEMI JOIN forecast_requests USING (product_id)"""
 
 def product_info_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its product's latest details and status, or the word that none are known."""
-    latest = models.latest_products(*history_and_today(spark, data_dir))
-    return lookups.product_info(latest, read_dataset(spark, data_dir, "forecast_requests"))
+    requests = read_dataset(spark, data_dir, "forecast_requests")
+    return lookups.product_info(*history_and_today(spark, data_dir), requests)
 
 
 PRODUCT_INFO_LOOKUP_SQL = f"""

@@ -6,8 +6,23 @@ from pyspark.sql import functions as F
 from pricetide.functions.times import date_of
 from pricetide.operators import models, quality
 from pricetide.plans import build, incremental
-from pricetide.queries.inputs import history_and_today, last_date, read_history, warehouse_with_history
-from pricetide.queries.sql_parts import DETAIL_LIST, LATEST_CTE, PRICED_CTE, TODAY, forecast_input_of, status_case
+from pricetide.queries.inputs import (
+    early_and_late_rows,
+    history_and_today,
+    last_date,
+    read_history,
+    warehouse_with_history,
+)
+from pricetide.queries.sql_parts import (
+    DETAIL_LIST,
+    EARLY_CTE,
+    LATEST_CTE,
+    PRICED_CTE,
+    TODAY,
+    forecast_input_of,
+    status_case,
+)
+from pricetide.session import materialized
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -98,6 +113,40 @@ JOIN (SELECT id AS product_id, count(*) AS staged_rows FROM raw_products GROUP B
 LEFT JOIN input USING (product_id)"""
 
 
+def publish_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models as they stood 30 days ago and again now, and read the catalog's tables after each build."""
+    warehouse, readings = Warehouse.scratch(spark), []
+    names = "latest_products", "product_status", "forecast_input"
+    for number, rows in enumerate(early_and_late_rows(spark, data_dir), 1):
+        warehouse.history.append(rows)
+        build.build_models(warehouse, last_date(warehouse.history.read()).first().day)
+        latest, status, series = (spark.table(f"{warehouse.target}.{name}") for name in names)
+        sizes = series.groupBy("product_id").agg(F.count("*").alias("input_rows"), F.avg("y").alias("input_mean_y"))
+        readings.append(
+            latest.select(F.lit(number).alias("build"), "product_id", "title", "price")
+            .join(status.drop("title"), "product_id")
+            .join(sizes, "product_id", "left")
+            .fillna(0, "input_rows")
+            .transform(materialized)
+        )
+    return DataFrame.union(*readings).select("build", *readings[0].drop("build").columns)
+
+
+def _published(number: int, rows: str) -> str:
+    return f"""
+    WITH {LATEST_CTE.replace("raw_products", rows)}, sizes AS (
+        SELECT product_id, count(*) AS n, avg(y) AS input_mean_y
+        FROM ({FORECAST_INPUT_SQL.replace("raw_products", rows)}) GROUP BY ALL
+    )
+    SELECT {number} AS build, product_id, title, price, last_seen_date, product_status, coalesce(n, 0) AS input_rows,
+           input_mean_y
+    FROM latest LEFT JOIN sizes USING (product_id)"""
+
+
+PUBLISH_MODEL_TABLES_SQL = f"""
+WITH {EARLY_CTE} FROM ({_published(1, "early")}) UNION ALL FROM ({_published(2, "raw_products")})"""
+
+
 def run_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the status model, and give the outcome of every declared column test on it and on the history."""
     warehouse = warehouse_with_history(spark, data_dir)

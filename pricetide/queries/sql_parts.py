@@ -47,3 +47,5 @@ PRICED_CTE = """priced AS (
 DAILY_CTE = f"{PRICED_CTE}, daily AS (SELECT product_id, ds, avg(price) AS y FROM priced GROUP BY ALL)"
 
 SERIES_CTE = f"series AS (SELECT * FROM ({forecast_input_of('raw_products', TODAY)}) WHERE ds IS NOT NULL)"
+
+EARLY_CTE = f"early AS (FROM raw_products WHERE _synched < {TODAY} - 30)"

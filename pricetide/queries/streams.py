@@ -10,7 +10,7 @@ from pricetide.queries.sql_parts import PRICED_CTE, SERIES_CTE, newest_first
 from pricetide.queries.sql_records import CHECKED_LINES_CTE
 from pricetide.queries.trends import line_forecast_of
 from pricetide.sources.datasets import stream_dataset
-from pricetide.sources.warehouse import LATEST_PRODUCTS, Warehouse
+from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import loads, records
 
 
@@ -50,7 +50,7 @@ def stream_latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest products and their status, kept current from a stream of loads."""
     warehouse = Warehouse.scratch(spark)
     loads.keep_latest_products(warehouse, stream_dataset(spark, data_dir, "raw_products")).awaitTermination()
-    return loads.latest_products(warehouse).read().select(*LATEST_PRODUCTS)
+    return loads.latest_products(warehouse)
 
 
 STREAM_LATEST_PRODUCTS_SQL = LATEST_PRODUCTS_SQL
@@ -93,7 +93,7 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-day trend forecast for every product that qualifies, kept current while loads stream in."""
     warehouse = Warehouse.scratch(spark)
     loads.keep_trend_forecasts(warehouse, stream_dataset(spark, data_dir, "raw_products")).awaitTermination()
-    return loads.trend_forecasts(warehouse).read()
+    return loads.trend_forecasts(warehouse)
 
 
 STREAM_FORECAST_REFRESH_SQL = f"WITH {SERIES_CTE} {line_forecast_of('series')}"

@@ -33,7 +33,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: i
     # Left to itself, a file stream skips a file that is moved in a week or more after it was written.
     reader = reader.option("maxFileAge", "36500d")
     # It also wants a folder or a pattern; the braces make a pattern that fits a single file too.
-    return _shared_out(reader.parquet(dataset_path(data_dir, f"{{{name}}}")), dataset_path(data_dir, name), name)
+    return reader.parquet(dataset_path(data_dir, f"{{{name}}}"))
 
 
 def _shared_out(rows: DataFrame, path: str, name: str) -> DataFrame:

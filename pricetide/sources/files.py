@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -31,10 +32,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text to a file that must not exist yet."""
+    """Write a short text to a file that must not exist yet. It gets its name only once it is whole."""
     system, location = _locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
+    with closing(system.create(unfinished, False)) as stream:
         stream.write(text.encode())
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(f"Another job has written {path}")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.csv_text import as_type
 from pricetide.schemas import BATCH, Columns, ddl
+from pricetide.sources import files
 from pricetide.sources.table import Partitioning, Table
 
+_EXPORTS = "_exports"
 _FORMAT = {
     "header": "true",
     "escape": '"',
@@ -31,15 +33,22 @@ def write_csv(
 ) -> str:
     """Export rows and return the export's folder.
 
-    The folder is new and replaces earlier exports under `path`, so it never holds a stale file.
+    The folder is new and replaces earlier exports under `path`. All lie in a subfolder that listings skip, so a reader
+    gets to one only by asking for the `current_export`, and never to a stale file.
     """
-    Table(rows.sparkSession, path, columns, partitioning, "csv", _FORMAT | (_GZIP if gzip else {})).replace(rows)
+    options = _FORMAT | (_GZIP if gzip else {})
+    Table(rows.sparkSession, f"{path}/{_EXPORTS}", columns, partitioning, "csv", options).replace(rows)
     return current_export(rows.sparkSession, path)
 
 
+def holds_exports(spark: SparkSession, path: str) -> bool:
+    """Whether something was exported to `path`."""
+    return files.exists(spark, f"{path}/{_EXPORTS}")
+
+
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the latest finished export under `path`."""
-    folders = Table(spark, path, BATCH).folders()
+    folders = Table(spark, f"{path}/{_EXPORTS}", BATCH).folders()
     if not folders:
         raise FileNotFoundError(f"Nothing was exported to {path}")
     return folders[0]

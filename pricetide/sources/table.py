@@ -1,43 +1,46 @@
 """A folder convention that makes plain Spark writes all-or-nothing and safe to repeat.
 
-Each write goes to a new subfolder `<number>-<mode>-<label>` and counts once Spark has put its `_SUCCESS`
-marker there. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and readers are
-never disturbed. A write whose label has already succeeded is skipped. A table takes one writer at a time.
+Each write goes to a new subfolder, and counts once a numbered note in `_commits` names it. Nothing is overwritten or
+deleted, so a stopped job leaves the table as it was and readers are never disturbed. A write whose label has already
+succeeded is skipped, and of two writers that race for a number the second fails.
 
-The mode says what a write does to the rows before it: `append` keeps them, `replace` retires them all, and
-`merge` retires those of the partitions it holds. `adopt` appends files that lie elsewhere.
+Writing lists no folder and reads only the last note, however old the table is. `retired_folders` tells a retention
+job what may go.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.schemas import Columns, ddl
 from pricetide.session import cached
 from pricetide.sources import files
 
-_LABEL = r"[\w.-]+"
-_FOLDER = re.compile(rf"(\d+)-(append|merge|replace|adopt)-({_LABEL})")
-_MARKER = "_SUCCESS"
-_ADOPTED_PATHS = "paths.txt"
+# A row of a sliced table is stored with a `_part`: its write's number times this, plus its slice.
+_SLICES = 1 << 32
 
 
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    label: str
-    folder: str
+class _Commit(NamedTuple):
+    """A write's own `folders`, the number of the `first` write that still counts, and a sliced table's live parts."""
+
+    number: int = 0
+    label: str | None = None
+    folders: Sequence[str] = ()
+    first: int = 1
+    parts: Mapping[str, Sequence[int]] = {}
 
 
 class Partitioning(NamedTuple):
-    """Subfolders `<name>=<value>`. The value is derived from the rows and is not a column of the table.
+    """Subfolders `<name>=<value>` for other tools. The value is derived from the rows and is no column of the table.
 
-    It must be a period of the calendar or the like: partitions are few enough to be listed one by one. Rows
-    that are `sparse`, a few in every task, are gathered before they are written, or they would make tiny files.
+    Rows that are `sparse`, a few in every task, are gathered before they are written, or they would make tiny files.
     """
 
     name: str
@@ -47,7 +50,11 @@ class Partitioning(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """Rows of declared columns under one path, on any file system that Spark can write to."""
+    """Rows of declared columns under one path, on any file system that Spark can write to.
+
+    `slicing` is an integer with some thousands of values at most, such as a day or a bucket. A merge rewrites only
+    the slices that it touches. With an `order`, files are sorted and hold disjoint ranges of its first column.
+    """
 
     spark: SparkSession
     path: str
@@ -55,23 +62,27 @@ class Table:
     partitioning: Partitioning | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    slicing: Column | None = None
+    order: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """The current rows. A table that was never written is empty."""
-        return self._scan(self.folders())
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or those `before` the write with a label. A table that was never written is empty."""
+        last = self._last()
+        if before and (write := self._labelled(before, last)):
+            last = self._commit(write.number - 1)
+        return self._scan(self._folders(last)) if self.slicing is None else self._scan_parts(last.parts)
 
     def read_writes(self, labels: Collection[str]) -> DataFrame:
         """The rows of the writes with these labels."""
-        return self._scan([part for write in self._finished() if write.label in labels for part in self._parts(write)])
+        last = self._last()
+        return self._scan([folder for label in labels for folder in self._labelled(label, last).folders])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just those partitions that `rows` fall into."""
-        folders = self.folders()
-        if folders and self.partitioning:
-            name, value, _ = self.partitioning
-            touched = {f"{name}={row[0]}" for row in rows.select(value).distinct().collect()}
-            folders = [folder for folder in folders if _name(folder) in touched]
-        return self._scan(folders)
+        """The current rows of just those slices that `rows` fall into."""
+        if not (live := self._last().parts):
+            return self.read()
+        touched = {part for (part,) in rows.select(self._part(0)).distinct().collect()}
+        return self._scan_parts(_parts_where(live, touched.__contains__))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. The first write, even of no rows, creates the table."""
@@ -81,95 +92,136 @@ class Table:
         """Make `rows` the whole table and return them as stored."""
         return self._write(rows, "replace", label)
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make `rows` the whole of the partitions they fall into and return them as stored."""
-        return self._write(rows, "merge" if self.partitioning else "replace", label)
+    def replace_slices(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make `rows` the whole of the slices they fall into and return them as stored."""
+        return self._write(rows, "replace" if self.slicing is None else "merge", label)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
-        """Upsert rows with unique keys: `reduce` makes one row per key of them and the partitions they touch."""
-        if not self._finished():
-            return self.replace_partitions(rows, label)
+        """Upsert rows with unique keys: `reduce` makes one row per key of them and the slices they touch."""
+        if self.last_label() is None:
+            return self.replace_slices(rows, label)
         with cached(rows.select(*self.columns)) as new:
-            return self.replace_partitions(reduce(new.unionByName(self.read_near(new))), label)
+            return self.replace_slices(reduce(new.unionByName(self.read_near(new))), label)
 
     def adopt(self, path: str) -> None:
-        """Add existing files to an unpartitioned table, once. They are read where they lie and never changed."""
-        found = files.matching(self.spark, path)
-        if not found:
+        """Add existing files to a table without slices, once. They are read where they lie and never changed."""
+        if not (found := files.matching(self.spark, path)):
             raise FileNotFoundError(path)
-        adopted = {part for write in self._finished() if write.mode == "adopt" for part in self._parts(write)}
+        last = self._last()
+        adopted = {*self._folders(last._replace(first=1))}
         if new := [name for name in found if name not in adopted]:
-            folder = self._next_folder("adopt", None)
-            files.write_note(self.spark, f"{folder}/{_ADOPTED_PATHS}", "\n".join(new))
-            files.write_note(self.spark, f"{folder}/{_MARKER}", "")
+            self._record(last, _Commit(last.number + 1, uuid.uuid4().hex, new, last.first))
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [write.label for write in self._finished()]
+    def has(self, label: str) -> bool:
+        """Whether the write with this label has succeeded."""
+        return self._labelled(label, self._last()) is not None
+
+    def last_label(self) -> str | None:
+        """The label of the latest write; None if there has been none."""
+        return self._last().label
 
-    def current_labels(self) -> list[str]:
-        """The labels from the last `replace` on."""
-        return [write.label for write in self._current()]
+    def labels(self) -> list[str]:
+        """The labels from the last `replace` on, oldest first."""
+        return [write.label for write in self._since_replace(self._last())]
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows: whole writes, or their partitions if the table has any."""
-        current: list[str] = []
-        for write in self._current():
-            parts = self._parts(write)
-            if write.mode == "merge":
-                rewritten = set(map(_name, parts))
-                current = [folder for folder in current if _name(folder) not in rewritten]
-            current += parts
-        return current
-
-    def _parts(self, write: _Write) -> list[str]:
-        if write.mode == "adopt":
-            return files.read_note(self.spark, f"{write.folder}/{_ADOPTED_PATHS}").splitlines()
-        if self.partitioning:
-            return files.matching(self.spark, f"{write.folder}/{self.partitioning.name}=*")
-        return [write.folder]
+        """The folders that hold the current rows."""
+        last = self._last()
+        return [*map(self._locate, last.parts or self._folders(last))]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = self.spark.read.format(self.file_format).options(**self.options).schema(ddl(self.columns))
-        return reader.option("recursiveFileLookup", "true").load(folders)
+    def retired_folders(self) -> list[str]:
+        """The table's own folders that no longer count, or never did. A write still under way is not among them."""
+        newest, live = self._last().number, {*self.folders()}
+        names = (name.rpartition("/")[2] for name in files.matching(self.spark, f"{self.path}/{'[0-9]' * 8}-*"))
+        return sorted({self._locate(name) for name in names if int(name[:8]) <= newest} - live)
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        if label is not None and label in self.labels():
-            return self.read_writes([label])
-        stored = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
-        writer = stored.write
+        if label is not None and not re.fullmatch(r"\w[\w.-]*", label):
+            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
+        last, attempt = self._last(), uuid.uuid4().hex
+        if label is not None and (done := self._labelled(label, last)):
+            return self._scan(done.folders)
+        number, live = last.number + 1, {}
+        folder = f"{number:08d}-{mode}-{attempt}"
+        self._save(rows, number, folder)
+        if self.slicing is not None:
+            own = [part for (part,) in self._scan([folder], {"_part": "bigint"}).distinct().collect()]
+            rewritten = {part % _SLICES for part in own if mode == "merge"}
+            live = _parts_where(last.parts, lambda piece: mode != "replace" and piece not in rewritten)
+            live |= {folder: own} if own else {}
+        first = number if mode == "replace" else last.first
+        self._record(last, _Commit(number, label or attempt, [folder], first, live))
+        return self._scan([folder])
+
+    def _save(self, rows: DataFrame, number: int, folder: str) -> None:
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+        if self.order:
+            rows = rows.repartitionByRange(self.order[0]).sortWithinPartitions(*self.order)
+        if self.slicing is not None:
+            # Slices share files, since a file each would be tiny. Sorting lets Parquet skip those that are not wanted.
+            rows = rows.withColumn("_part", self._part(number)).sortWithinPartitions("_part")
+        writer = rows.write
         if self.partitioning:
             name, value, sparse = self.partitioning
-            stored = stored.withColumn(name, value)
+            rows = rows.withColumn(name, value)
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            writer = (stored.hint("rebalance", name) if sparse else stored).write.partitionBy(name)
-        folder = self._next_folder(mode, label)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.format(self.file_format).options(**self.options).save(folder)
-        return self._scan([folder])
+            writer = (rows.hint("rebalance", name) if sparse else rows).write.partitionBy(name)
+        writer.format(self.file_format).options(**self.options).save(self._locate(folder))
 
-    def _next_folder(self, mode: str, label: str | None) -> str:
-        if label is not None and not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        begun = self._writes(files.matching(self.spark, f"{self.path}/*"))
-        number = max((write.number for write in begun), default=0) + 1
-        return f"{self.path}/{number:08d}-{mode}-{label or uuid.uuid4().hex}"
+    def _part(self, number: int) -> Column:
+        return F.pmod(self.slicing.cast("bigint"), _SLICES) + number * _SLICES
+
+    def _scan(self, folders: Sequence[str], columns: Columns | None = None) -> DataFrame:
+        columns = columns or self.columns
+        if not folders:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        reader = self.spark.read.format(self.file_format).options(**self.options).schema(ddl(columns))
+        return reader.option("recursiveFileLookup", "true").load([*map(self._locate, folders)])
+
+    def _scan_parts(self, parts: Mapping[str, Sequence[int]]) -> DataFrame:
+        wanted = ", ".join(str(part) for of_folder in parts.values() for part in of_folder) or "NULL"
+        return self._scan([*parts], {**self.columns, "_part": "bigint"}).where(f"_part IN ({wanted})").drop("_part")
+
+    def _locate(self, folder: str) -> str:
+        """Notes name the table's own folders without its path, so that it can be moved."""
+        return folder if "/" in folder else f"{self.path}/{folder}"
+
+    def _folders(self, last: _Commit) -> list[str]:
+        return [folder for write in self._since_replace(last) for folder in write.folders]
+
+    def _since_replace(self, last: _Commit) -> list[_Commit]:
+        return [*map(self._commit, range(last.first, last.number + 1))]
+
+    def _last(self) -> _Commit:
+        """Numbers have no gaps, so the last is found by doubling and then halving."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/_commits/{number}")
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return self._commit(bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1)
 
-    def _current(self) -> list[_Write]:
-        writes = self._finished()
-        return writes[max((place for place, write in enumerate(writes) if write.mode == "replace"), default=0) :]
+    def _commit(self, number: int) -> _Commit:
+        if not number:
+            return _Commit()
+        return _Commit(**json.loads(files.read_note(self.spark, f"{self.path}/_commits/{number}")))
 
-    def _finished(self) -> list[_Write]:
-        markers = files.matching(self.spark, f"{self.path}/*/{_MARKER}")
-        return self._writes([marker.removesuffix(f"/{_MARKER}") for marker in markers])
+    def _labelled(self, label: str, last: _Commit) -> _Commit | None:
+        if label == last.label:
+            return last
+        note = f"{self.path}/_commits/labels/{label}"
+        return self._commit(int(files.read_note(self.spark, note))) if files.exists(self.spark, note) else None
 
-    def _writes(self, folders: list[str]) -> list[_Write]:
-        names = (_FOLDER.fullmatch(_name(folder)) for folder in folders)
-        return sorted(_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names if name)
+    def _record(self, last: _Commit, write: _Commit) -> None:
+        """A label gets a note of its own only when it stops being the last, so one note is enough to commit."""
+        if last.number and not files.exists(self.spark, note := f"{self.path}/_commits/labels/{last.label}"):
+            files.write_note(self.spark, note, str(last.number))
+        files.write_note(self.spark, f"{self.path}/_commits/{write.number}", json.dumps(write._asdict()))
 
 
-def _name(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _parts_where(parts: Mapping[str, Sequence[int]], wants_slice: Callable[[int], bool]) -> dict[str, list[int]]:
+    chosen = {folder: [part for part in own if wants_slice(part % _SLICES)] for folder, own in parts.items()}
+    return {folder: own for folder, own in chosen.items() if own}

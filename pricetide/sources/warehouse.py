@@ -1,18 +1,21 @@
 """The stored tables of one target environment, each with its declared columns and layout."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import date_of, month_number
-from pricetide.schemas import DETAILS, HISTORY, Columns
+from pricetide.functions.times import date_of
+from pricetide.schemas import DETAILS, ESTIMATED_PRICE, HISTORY, Columns
 from pricetide.session import scratch_folder
+from pricetide.sources import files
 from pricetide.sources.table import Partitioning, Table
 
 # `_origin` names the job that added a row and `_delivery_id` the delivery it came in.
 STORED_HISTORY = HISTORY | {"_origin": "string", "_delivery_id": "string"}
+STORED_ESTIMATES = STORED_HISTORY | {"price": ESTIMATED_PRICE}
 
 _STATUS = {"last_seen_date": "timestamp_ntz", "product_status": "string"}
 PRODUCT_STATUS = {"product_id": "bigint", "title": "string"} | _STATUS
@@ -27,6 +30,7 @@ class Origin(StrEnum):
     LINES = "lines"
     FILE = "file"
     BATCH = "batch"
+    REPLAY = "replay"
     ESTIMATE = "estimate"
     COMPACTION = "compaction"
 
@@ -52,7 +56,7 @@ class Warehouse:
     history_name: str = "raw_products"
 
     @classmethod
-    def scratch(cls, spark: SparkSession, target: str = "dev") -> "Warehouse":
+    def scratch(cls, spark: SparkSession, target: str = "scratch") -> "Warehouse":
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark), target)
 
@@ -60,10 +64,9 @@ class Warehouse:
         """The folder of a table or stream checkpoint."""
         return f"{self.root}/{self.target}/{name}"
 
-    def table(self, name: str, columns: Columns, by_month_of: str | None = None) -> Table:
-        """A Parquet table, optionally partitioned by the month of one of its columns."""
-        partitioning = Partitioning("year_month", month_number(by_month_of)) if by_month_of else None
-        return Table(self.spark, self.path(name), columns, partitioning)
+    def table(self, name: str, columns: Columns, slicing: Column | None = None, order: Sequence[str] = ()) -> Table:
+        """A Parquet table, optionally with slices for merges or in sorted ranges for lookups."""
+        return Table(self.spark, self.path(name), columns, slicing=slicing, order=order)
 
     def quarantine(self, name: str, columns: Columns) -> Table:
         """A JSON table of records that were set aside."""
@@ -72,19 +75,50 @@ class Warehouse:
     @property
     def history(self) -> Table:
         """Every row ever loaded, one folder per run."""
-        return self.table(self.history_name, STORED_HISTORY)
+        return self.table(self.history_name, STORED_ESTIMATES if self._history_is_estimated() else STORED_HISTORY)
+
+    @property
+    def backfilled(self) -> Table:
+        """The estimates for days on which the history had no price."""
+        return self.table(f"{self.history_name}_estimates", STORED_ESTIMATES)
+
+    def allow_estimated_history(self) -> None:
+        """Let the history itself hold estimates from now on, and give it their wider price column."""
+        if not self._history_is_estimated():
+            files.write_note(self.spark, self.path(f"{self.history_name}/_estimated"), "")
+
+    def has_estimates(self) -> bool:
+        """Whether a backcast or a backfill has run here."""
+        return self._history_is_estimated() or self.backfilled.last_label() is not None
+
+    def observed(self) -> DataFrame:
+        """The history rows that were really fetched."""
+        return self.history.read().where(~is_estimate())
+
+    def estimated(self) -> DataFrame:
+        """All estimated rows, from a backcast or from backfills."""
+        rows = self.backfilled.read()
+        return rows.union(self.history.read().where(is_estimate())) if self._history_is_estimated() else rows
 
     @property
     def product_status(self) -> Table:
         """When each product was last seen and whether it is on sale."""
-        return self.table("product_status", PRODUCT_STATUS)
+        return self.table("product_status", PRODUCT_STATUS, order=["product_id"])
 
     @property
     def latest_products(self) -> Table:
         """Each product's newest details and its status."""
-        return self.table("latest_products", LATEST_PRODUCTS)
+        columns = LATEST_PRODUCTS | {"price": self.history.columns["price"]}
+        return self.table("latest_products", columns, order=["product_id"])
 
     @property
     def forecast_input(self) -> Table:
-        """The daily price series that forecasts learn from."""
-        return self.table("forecast_input", FORECAST_INPUT)
+        """The daily price series that forecasts learn from, unless they are given another input model."""
+        return self.input_model("forecast_input")
+
+    def input_model(self, name: str) -> Table:
+        """Any stored model of daily price series."""
+        return self.table(name, FORECAST_INPUT, order=["product_id", "ds"])
+
+    def _history_is_estimated(self) -> bool:
+        return files.exists(self.spark, self.path(f"{self.history_name}/_estimated"))

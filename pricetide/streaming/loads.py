@@ -1,41 +1,46 @@
 """Keep tables current from a stream of history rows.
 
-A load may be any number of days late and must still count, so no watermark could ever let go of anything. What
-has to be remembered is therefore kept in the output tables, by month, instead of in ever-growing stream state.
-A micro-batch reads only the months it touches.
+A load may be any number of days late and must still count, so no watermark could ever let go of anything. What has to
+be remembered is therefore kept in the output tables instead of in ever-growing stream state. A micro-batch reads and
+rewrites only the days or the buckets of products that it touches. Today is stored once and applied when a table is
+read, so a product lapses without being rewritten.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.forecasting import lines
+from pricetide.functions.times import date_of, day_number, month_number
 from pricetide.operators import models
-from pricetide.plans.incremental import daily_table, merge_daily_totals
-from pricetide.session import cached
+from pricetide.operators.skew import greatest_row
+from pricetide.plans.incremental import DAILY_TOTALS, daily_table, merge_daily_totals
+from pricetide.schemas import HISTORY
 from pricetide.sources.table import Table
-from pricetide.sources.warehouse import LATEST_PRODUCTS, Warehouse
+from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import start
 
 OBSERVATION = {"product_id": "bigint", "loaded_at": "timestamp_ntz", "price": "decimal(10,2)"}
+PRODUCT_BUCKETS = 4096
+# Forecasts are kept from daily totals, which are cut by month as well, so they make do with fewer buckets.
+SERIES_BUCKETS = 128
 
 
 def observations(warehouse: Warehouse) -> Table:
     """Each observed price once."""
-    return warehouse.table("live_observations", OBSERVATION, by_month_of="loaded_at")
+    return warehouse.table("live_observations", OBSERVATION, slicing=day_number("loaded_at"))
 
 
 def drop_repeats(warehouse: Warehouse, loads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each product, `loaded_at` and price to `observations` the first time it is delivered."""
-    table = observations(warehouse)
+    """Add each product, `loaded_at` and price to `observations` the first time it is delivered."""
 
     def handle(rows: DataFrame, label: str) -> None:
-        delivered = models.by_product(rows).where(F.col("loaded_at").isNotNull()).select(*OBSERVATION)
-        table.append(delivered.distinct().join(table.read_near(delivered), [*OBSERVATION], "left_anti"), label)
+        observations(warehouse).merge(rows.distinct(), DataFrame.distinct, label)
 
-    return start(warehouse, "observations", loads, handle, every)
+    delivered = models.by_product(loads).where(F.col("loaded_at").isNotNull()).select(*OBSERVATION)
+    return start(warehouse, "observations", delivered, handle, every)
 
 
 def daily_prices(warehouse: Warehouse) -> Table:
@@ -46,49 +51,74 @@ def daily_prices(warehouse: Warehouse) -> Table:
 def keep_daily_prices(warehouse: Warehouse, loads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge every load into `daily_prices`. A late row corrects its own day."""
     handle = partial(merge_daily_totals, daily_prices(warehouse))
-    return start(warehouse, "daily_prices", models.priced(loads), handle, every)
+    return start(warehouse, "daily_prices", models.priced(_prices_only(loads)), handle, every)
 
 
-def latest_products(warehouse: Warehouse) -> Table:
-    """The latest products, with the `_synched` of each one's newest row and of its last load."""
-    times = {"_synched": "timestamp_ntz", "last_synched": "timestamp_ntz"}
-    return warehouse.table("live_latest_products", LATEST_PRODUCTS | times)
+def latest_products(warehouse: Warehouse) -> DataFrame:
+    """The latest products, with their status on the date of the last load seen."""
+    return models.with_status(_newest_rows(warehouse).read(), _today(warehouse, "latest").read().scalar())
 
 
 def keep_latest_products(warehouse: Warehouse, loads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert `latest_products`. Today is the date of the last load seen, so a product lapses without a new row."""
-    table = latest_products(warehouse)
-    columns = ("product_id", *models.NEWEST, "last_synched")
+    """Upsert the rows behind `latest_products`."""
+    newest = partial(greatest_row, keys=["product_id"], order=models.NEWEST)
 
     def handle(rows: DataFrame, label: str) -> None:
-        stored = table.read().withColumnRenamed("last_seen_date", "loaded_at").select(*columns)
-        both = models.by_product(rows).withColumn("last_synched", F.col("_synched")).select(*columns).union(stored)
-        newest = (
-            both.groupBy("product_id")
-            .agg(F.max(F.struct(*models.NEWEST)).alias("row"), F.max("last_synched").alias("last_synched"))
-            .select("product_id", "row.*", "last_synched")
-        )
-        with cached(newest):
-            today = newest.agg(F.max("last_synched").cast("date")).scalar()
-            table.replace(models.with_status(newest, today, columns[1:]), label)
+        _advance(_today(warehouse, "latest"), rows, "_synched", label)
+        _newest_rows(warehouse).merge(models.newest_rows(rows), newest, label)
 
     return start(warehouse, "latest_products", loads, handle, every)
 
 
-def trend_forecasts(warehouse: Warehouse) -> Table:
+def trend_forecasts(warehouse: Warehouse) -> DataFrame:
     """The current 30-day straight-trend forecast of every product that qualifies for one."""
-    return warehouse.table("live_forecasts", {"product_id": "bigint", "date": "date", "forecasted_price": "double"})
+    active = models.is_active(F.col("last_seen"), _today(warehouse, "forecast").read().scalar())
+    return _stored_forecasts(warehouse).read().where(active).drop("last_seen")
 
 
 def keep_trend_forecasts(warehouse: Warehouse, loads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `trend_forecasts` current. Lines come from monthly sums, and only touched months are summed again."""
-    days = daily_table(warehouse, "live_forecast_days")
-    months = warehouse.table("live_forecast_months", lines.MONTHLY_MOMENTS, by_month_of="month")
+    bucket = _bucket(SERIES_BUCKETS)
+    days = warehouse.table("live_forecast_days", DAILY_TOTALS, slicing=month_number("ds") * SERIES_BUCKETS + bucket)
+    months = warehouse.table("live_forecast_months", lines.MONTHLY_MOMENTS, slicing=bucket)
 
     def handle(rows: DataFrame, label: str) -> None:
-        months.replace_partitions(lines.monthly_moments(merge_daily_totals(days, rows, label)), label)
-        moments = months.read()
-        today = moments.agg(F.max("last_synched").cast("date")).scalar()
-        trend_forecasts(warehouse).replace(lines.extend_lines(lines.lines_from_moments(moments, today)), label)
+        totals = merge_daily_totals(days, rows, label)
+        _advance(_today(warehouse, "forecast"), totals, "last_synched", label)
+        summed = lines.monthly_moments(totals).withColumn("is_new", F.lit(True))
+        both = summed.unionByName(months.read_near(totals), allowMissingColumns=True)
+        newer = F.row_number().over(Window.partitionBy("product_id", "month").orderBy(F.desc("is_new"))) == 1
+        moments = months.replace_slices(both.withColumn("newer", newer).where("newer"), label)
+        forecasts = lines.extend_lines(lines.lines_from_moments(moments), kept=["last_seen"])
+        _stored_forecasts(warehouse).replace_slices(forecasts, label)
 
-    return start(warehouse, "forecasts", loads.select("id", "price", "loaded_at", "_synched"), handle, every)
+    return start(warehouse, "forecasts", _prices_only(loads), handle, every)
+
+
+def _prices_only(loads: DataFrame) -> DataFrame:
+    """Spark does not prune the columns of a micro-batch by what its handler goes on to use."""
+    return loads.select("id", "price", "loaded_at", "_synched")
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("product_id"), buckets)
+
+
+def _newest_rows(warehouse: Warehouse) -> Table:
+    columns = {"product_id": "bigint"} | {name: HISTORY[name] for name in models.NEWEST}
+    return warehouse.table("live_latest_products", columns, slicing=_bucket(PRODUCT_BUCKETS))
+
+
+def _stored_forecasts(warehouse: Warehouse) -> Table:
+    columns = {"product_id": "bigint", "date": "date", "forecasted_price": "double", "last_seen": "date"}
+    return warehouse.table("live_forecasts", columns, slicing=_bucket(SERIES_BUCKETS))
+
+
+def _today(warehouse: Warehouse, job: str) -> Table:
+    """One row with the date of the last load that a job has seen."""
+    return warehouse.table(f"live_{job}_today", {"today": "date"})
+
+
+def _advance(today: Table, rows: DataFrame, time: str, label: str) -> None:
+    dates = today.read().union(rows.select(date_of(time)))
+    today.replace(dates.agg(F.max("today").alias("today")), label)

@@ -1,7 +1,5 @@
 """Check, load and watch JSON replies and records while they land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +23,11 @@ PRICE_ALERTS = {
 
 
 def load_replies(warehouse: Warehouse, replies: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Load each API reply once, with the same checks, quarantine and load log as the batch job."""
-    handle = partial(ingest.run, warehouse, ingest.REPLIES)
+    """Load each API reply once, with the batch job's checks, quarantine and load log: neither repeats the other."""
+
+    def handle(rows: DataFrame, label: str) -> None:
+        ingest.load_new(warehouse, ingest.REPLIES, _shared_out(rows, "response_id"), same_day_only=True)
+
     return start(warehouse, f"{warehouse.history_name}_replies", replies, handle, every)
 
 
@@ -47,7 +48,7 @@ def validate_records(warehouse: Warehouse, lines: DataFrame, every: str | None =
         return _with_share(counts.groupBy("hour_start").agg(*(F.sum(n).alias(n) for n in ("n_valid", "n_invalid"))))
 
     def handle(rows: DataFrame, label: str) -> None:
-        with cached(records.check_lines(rows).drop("record", "problems")) as checked:
+        with cached(records.check_lines(_shared_out(rows, "record_id")).drop("problems")) as checked:
             flat_records(warehouse).append(records.valid_records(checked, "record_id", "batch_id"), label)
             fetch.quarantine_invalid(warehouse, checked, label)
             hourly_metrics(warehouse).merge(_with_share(records.hourly_counts(checked)), add_up, label)
@@ -72,8 +73,14 @@ def watch_prices(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
     known = materialized(prices.known_prices(warehouse.history.read()))
 
     def handle(rows: DataFrame, label: str) -> None:
-        valid = records.valid_records(records.check_lines(rows), "record_id", "fetched_at")
+        valid = records.valid_records(records.check_lines(_shared_out(rows, "record_id")), "record_id", "fetched_at")
         with cached(valid.select("record_id", "id", "fetched_at", "price")) as offers:
             price_alerts(warehouse).append(prices.price_jumps(offers, known, percent), label)
 
     return start(warehouse, "price_alerts", lines, handle, every)
+
+
+def _shared_out(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core some of the parsing of a micro-batch with few partitions. A larger one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

@@ -72,6 +72,8 @@ def stopping_at(monkeypatch):
 @pytest.fixture(scope="session")
 def shop_dir():
     """A small shop's datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -6,6 +6,7 @@ import shlex
 import pytest
 
 from pricetide.cli import main
+from tests.support import land, reply
 
 CATALOGUE = [
     {"id": 1, "title": "ring", "price": 365, "category": "jewelry", "rating": {"rate": 4.5, "count": 12}},
@@ -28,7 +29,7 @@ def run(spark, tmp_path, capsys):
 
 def test_fetch_ingest_build_and_test(run):
     assert "Read 3 records and quarantined 1" in run("fetch @/reply.json --valid @/valid --invalid @/invalid")
-    assert "Loaded 2 rows of 1 deliveries; the history has 2" in run("ingest @/valid --format export --root @")
+    assert "Loaded 2 rows of 1 deliveries; the history has 2" in run("ingest @/valid --root @")
     assert "Loaded 0 rows of 0 deliveries; the history has 2" in run("load @/reply.json --root @")
     run("models --root @")
     assert run("test --root @").count("pass ") == 9
@@ -38,10 +39,21 @@ def test_fetch_ingest_build_and_test(run):
     assert "Added 728 estimated rows" in run("backfill @/valid --format export --root @")
 
 
+def test_after_several_fetches_only_the_current_export_is_loaded_and_once(spark, run, tmp_path):
+    (tmp_path / "old.json").write_text(json.dumps([CATALOGUE[0] | {"id": 9}]))
+    for name in ("old", "reply", "reply"):
+        run(f"fetch @/{name}.json --valid @/valid --invalid @/invalid")
+    assert "Loaded 2 rows of 1 deliveries; the history has 2" in run("ingest @/valid --root @")
+    assert "Loaded 0 rows of 0 deliveries; the history has 2" in run("ingest @/valid --root @")
+    assert spark.read.text(f"{tmp_path}/valid", recursiveFileLookup=True).isEmpty()
+    assert spark.read.text(f"{tmp_path}/invalid", recursiveFileLookup=True).count() == 1
+
+
 def test_json_lines_load_once(run, tmp_path):
     (tmp_path / "lines.jsonl").write_text("\n".join(map(json.dumps, CATALOGUE)))
     assert "Read 3 records and quarantined 1" in run("load @/lines.jsonl --format lines --root @")
     assert "Loaded 0 rows of 0 deliveries; the history has 2" in run("load @/lines.jsonl --format lines --root @")
+    assert "1 still_invalid" in run("replay @/lines.jsonl --root @")
 
 
 def test_a_backcast_target_can_be_forecast(run):
@@ -62,16 +74,19 @@ def test_a_csv_batch_is_read_by_the_rules_of_the_ingest(run, tmp_path):
         run("backfill @/batch.csv --root @")
 
 
-def test_a_failed_download_lands_and_makes_the_refresh_exit_with_1(run):
-    run("download file://@/reply.json file://@/absent.json --to @/api_responses.parquet")
+def test_a_failed_fetch_makes_the_refresh_exit_with_1(run, tmp_path):
+    land(tmp_path, "api_responses", [reply(1, *CATALOGUE), reply(2, status=None)])
     printed = run("refresh @/api_responses.parquet --format parquet --root @", status=1)
     assert "Loaded 2 rows" in printed and "REFUSED 1 deliveries: failed" in printed
     run("stream replies @ --root @ --target live")
     assert "The history now has 2 rows" in run("compact --root @ --target live")
+    assert "/live/raw_products/00000001-append-" in run("retired raw_products --root @ --target live")
 
 
 def test_an_adopted_history_is_tested_and_queries_can_be_stored(spark, run, awkward_dir, tmp_path):
     run(f"adopt {awkward_dir}/raw_products.parquet --root @")
     assert "FAIL raw_products.price positive" in run("test --root @", status=1)
+    assert "Dropped 0 " not in run("clean --root @ --today 2025-03-31")
+    assert "Stored 0 " not in run("forecast --root @ --model cleaned_forecast_input")
     run(f"query category_rate_coverage {awkward_dir} --to @/coverage")
     assert spark.read.parquet(f"{tmp_path}/coverage").where("category = 'sails'").first().coverage == "unused"

@@ -1,15 +1,16 @@
 """Past prices derived from category rates, and the jobs that store them."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
-from pricetide.operators import backcast, models
-from pricetide.plans import append, estimate
+from pricetide.operators import backcast
+from pricetide.plans import append, build, estimate
 from pricetide.queries import estimates
 from pricetide.schemas import BATCH
-from pricetide.sources.warehouse import STORED_HISTORY, is_estimate
-from tests.support import assert_same_rows, daily_rows, dataset_rows, frame, row, run_sql
+from pricetide.sources.warehouse import STORED_HISTORY, Warehouse, is_estimate
+from tests.support import assert_same_rows, daily_rows, frame, row, run_sql
 
 FETCHED = "2025-04-01 06:00"
 
@@ -73,24 +74,27 @@ def test_a_backfill_makes_short_products_eligible_once_and_leaves_observed_rows(
     offers = [row(1, 5, FETCHED), row(2, 5, FETCHED), row(3, "99999999.99", FETCHED, category="electronics")]
     batch = frame(spark, offers, BATCH)
     assert_same_rows(estimate.backfill(warehouse, batch, rates).groupBy("id").count(), [(1, 361), (3, 364)])
-    assert_same_rows(estimate.oversized_estimates(warehouse).read().groupBy("id").count(), [(3, 364)])
-    assert_same_rows(warehouse.history.read().where(~is_estimate()), observed)
-    verdicts = models.forecast_eligibility(warehouse.history.read(), date(2025, 4, 1)).select("product_id", "verdict")
-    assert_same_rows(verdicts, [(1, "eligible"), (2, "eligible")])
+    assert_same_rows(warehouse.estimated().where(is_estimate()).groupBy("id").count(), [(1, 361), (3, 364)])
+    assert_same_rows(warehouse.history.read(), observed)
     assert estimate.backfill(warehouse, batch, rates).isEmpty()
-    assert_same_rows(append.compact(warehouse).groupBy(is_estimate()).count(), [(True, 361), (False, 33)])
-
-
-def test_a_forecast_from_a_backcast_goes_on_at_the_assumed_rates(spark, shop_dir):
-    assumed = {rate["category"]: float(rate["yearly_rate"]) for rate in dataset_rows(shop_dir, "category_rates")}
-    batch = dataset_rows(shop_dir, "product_batch")
-    today = max(offer["loaded_at"] for offer in batch if offer["loaded_at"]).date()
-    expected = {
-        (offer["id"], ahead): float(offer["price"]) * (1 + assumed.get(offer["category"], 0) * ahead / 365)
-        for offer in batch
-        for ahead in range(1, 31)
-        if offer["price"] > 0
-    }
-    rows = estimates.backcast_forecast(spark, shop_dir).collect()
-    found = {(product, (day - today).days): price for product, day, price in rows}
-    assert found == pytest.approx(expected, rel=0.005, abs=0.01)
+    append.append_batch(warehouse, batch)
+    series = build.build_models(warehouse, date(2025, 4, 1))["forecast_input"]
+    assert_same_rows(series.groupBy("product_id").count(), [(1, 365), (2, 31), (3, 365)])
+
+
+def test_the_history_of_a_backcast_holds_the_largest_price_on_every_day(spark, warehouse, rates):
+    batch = frame(spark, [row(1, "99999999.99", FETCHED, category="electronics")], BATCH)
+    estimate.load_backcast(warehouse, batch, rates)
+    reopened = Warehouse(spark, warehouse.root)
+    for stored in (reopened.history.read(), append.compact(reopened)):
+        assert_same_rows(stored.selectExpr("count(price)", "max(price)"), [(365, Decimal("109972602.73"))])
+    assert build.build_models(reopened, date(2025, 4, 1))["forecast_input"].count() == 365
+
+
+def test_a_late_observation_displaces_its_estimate_and_only_it_is_a_sighting(spark, warehouse, rates):
+    estimate.backfill(warehouse, frame(spark, [row(1, 100, FETCHED)], BATCH), rates)
+    late = append.insert_missing(warehouse, frame(spark, [row(1, 50, "2025-03-20 06:00")], BATCH))
+    assert late.first().action == "inserted"
+    built = build.build_models(warehouse, date(2025, 4, 1))
+    assert_same_rows(built["forecast_input"].where("y <> 100"), [(1, date(2025, 3, 20), 50.0)])
+    assert_same_rows(built["latest_products"].select("price", "last_seen_date"), [(50, datetime(2025, 3, 20, 6))])

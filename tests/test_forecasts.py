@@ -1,8 +1,10 @@
 """The learned forecast, held to what it promises: known shapes, proven optima and accuracy on unseen days."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 from functools import cache
 from itertools import combinations
+from statistics import median_low
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from pricetide.queries.lookups import PRODUCT_INFO_LOOKUP_SQL
 from pricetide.schemas import BATCH
 from pricetide.sources.warehouse import FORECAST_INPUT, STORED_HISTORY
 from tests import brute_force
-from tests.support import assert_same_rows, daily_rows, dataset_rows, frame, row, run_sql
+from tests.support import assert_same_rows, daily_rows, dataset_rows, frame, land, row, run_sql
 
 FIRST_DAY, TODAY = date(2023, 1, 2), date(2025, 3, 31)
 WEEK = np.array([3, -1, -2, 0, 1, 4, -5])
@@ -131,6 +133,18 @@ def test_the_band_holds_about_its_share_of_unseen_prices(spark):
     assert 0.72 <= inside[bands.y.isna()].mean() <= 0.88
 
 
+def test_the_band_holds_about_its_share_of_a_shops_unseen_prices(spark, shop_dir):
+    known, unseen = [], {}
+    for product, y in series_of(shop_dir).items():
+        is_known = y.index <= y.index[-1] - timedelta(30)
+        if is_known.sum() >= evaluation.MIN_TRAINING_DAYS:
+            known += [(product, *point) for point in y[is_known].items()]
+            unseen |= {(product, day): price for day, price in y[~is_known].items()}
+    bands = additive.forecast_intervals(pack(frame(spark, known, FORECAST_INPUT))).where("y IS NULL").collect()
+    inside = [band.lower_price <= unseen[band[:2]] <= band.upper_price for band in bands if band[:2] in unseen]
+    assert len(inside) > 1000 and 0.75 <= np.mean(inside) <= 0.88
+
+
 def lower_bound_of_objective(t: np.ndarray, y: np.ndarray, knots: np.ndarray, residual: np.ndarray, penalty: float):
     """By duality, any direction that no line and no bend can gain from bounds the best objective from below."""
     direction = residual - np.polyval(np.polyfit(t, residual, 1), t)
@@ -273,3 +287,29 @@ def test_published_runs_may_repeat_and_come_in_any_order(spark, warehouse, awkwa
         forecast.publish_run(warehouse, history, TODAY - timedelta(days_ago))
     expected = run_sql(awkward_dir, trends.FORECAST_RUNS_UPSERT_SQL)
     assert_same_rows(forecast.published_forecasts(warehouse).read(), expected)
+
+
+def test_one_wild_price_hardly_moves_the_forecast_from_the_cleaned_model(spark, tmp_path):
+    rising = [100 + day for day in range(40)]
+    history = daily_rows(1, [*rising[:20], "99999999.99", *rising[21:]]) + daily_rows(2, [5] * 29 + [500])
+    history += daily_rows(3, [10] * 30, last_day="2025-01-31") + [row(3, 1000, "2025-03-31"), row(3, 1, None)]
+    land(tmp_path, "raw_products", history)
+    found = by_product(forecasts.outlier_resistant_forecast(spark, str(tmp_path)))
+    assert {product: {*rows.rows_dropped} for product, rows in found.items()} == {1: {1}, 3: {2}}
+    np.testing.assert_allclose(found[1].y, [*rising[:20], *rising[21:], *[np.nan] * 30])
+    np.testing.assert_allclose(found[1].forecasted_price[-30:], range(140, 170), rtol=0.01)
+
+
+def test_the_cleaned_model_is_the_forecast_input_of_a_history_without_its_outliers(spark, warehouse, data_dir):
+    history, prices = dataset_rows(data_dir, "raw_products"), defaultdict(list)
+    for values in history:
+        prices[values["id"]] += [values["price"]] * (values["price"] > 0)
+    medians, dropped = {product: median_low(own or [0]) for product, own in prices.items()}, dict.fromkeys(prices, 0)
+    for values in history:
+        if values["price"] > 0 and not medians[values["id"]] <= 3 * values["price"] <= 9 * medians[values["id"]]:
+            values["price"], dropped[values["id"]] = 0, dropped[values["id"]] + 1
+    warehouse.history.adopt(f"{data_dir}/raw_products.parquet")
+    today = max(values["_synched"] for values in history).date()
+    assert_same_rows(build.build_cleaned_input(warehouse, today), dropped.items())
+    expected = [(product, *day) for product, days in brute_force.price_series(history).items() for day in days.items()]
+    assert_same_rows(forecast.input_series(warehouse, build.CLEANED_INPUT), expected)

@@ -64,6 +64,23 @@ def test_a_stopped_run_is_not_finished_without_its_input(spark, warehouse, stopp
         ingest.ingest_replies(warehouse, replies(spark, REPLIES[1:]))
 
 
+def test_lines_that_land_after_their_batch_was_taken_are_loaded_or_refused(spark, warehouse, stopping_at):
+    def load(*numbers):
+        rows = [(number, 7, datetime(2025, 4, 1), json.dumps(sent[number])) for number in numbers]
+        report = ingest.ingest_lines(warehouse, frame(spark, rows, DATASETS["product_records"]))
+        return report.records_fetched, report.refused, report.rows_in_table
+
+    sent = [INVALID, *({"id": number, "title": "a", "price": at} for at, number in enumerate([1, 2, 3, 4, 1]))]
+    assert load(0, 1) == (2, {}, 1)
+    with stopping_at("raw_products_lines_log"):
+        load(0, 1, 2, 3)
+    assert load(0, 1, 2, 3) == (2, {}, 3)
+    assert load(0, 1, 2, 3) == (0, {}, 3)
+    assert load(4) == (1, {}, 4)
+    assert load(5) == (1, {"repeated_id": 1}, 4)
+    assert fetch.invalid_lines(warehouse).read().count() == 1
+
+
 def test_landed_csv_files_load_once_even_after_a_stop_before_the_log(spark, warehouse, stopping_at, tmp_path):
     (tmp_path / "sound.csv").write_text(f"{HEADER}\n1,lamp,9.995,,,,,120.0,\n")
     (tmp_path / "broken.csv").write_text(f"{HEADER}\n2,lamp,1,,,,,,\n3,lamp,cheap,,,,,,\n")

@@ -1,6 +1,10 @@
 """The models on hand-made rows at the edges of their rules, and the jobs that store them."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from pricetide.operators import lifecycle, loads, models, quality
 from pricetide.plans import append, build, incremental
@@ -66,6 +70,22 @@ def test_a_rebuild_replaces_the_models_of_its_own_target_only(spark, warehouse):
     assert (warehouse.forecast_input.read().count(), other.forecast_input.read().count()) == (0, 30)
 
 
+def test_plain_sql_and_plain_parquet_see_the_current_build_in_disjoint_sorted_ranges(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for price in (5, 7):
+        rows = [each for product in range(60) for each in daily_rows(product * 37 % 60, [price] * 30)]
+        warehouse.history.append(frame(spark, rows[::-1], STORED_HISTORY))
+        build.build_models(warehouse, TODAY)
+        latest = spark.newSession().sql("SELECT product_id, price FROM dev.latest_products")
+        assert_same_rows(latest, [(product, price) for product in range(60)])
+    for name, n_rows in (("latest_products", 60), ("product_status", 60), ("forecast_input", 1800)):
+        location = spark.sql(f"DESCRIBE EXTENDED dev.{name}").where("col_name = 'Location'").first().data_type
+        files = [pq.read_table(path).to_pylist() for path in sorted(Path(urlparse(location).path).glob("*.parquet"))]
+        keys = [(values["product_id"], values.get("ds")) for file in files for values in file]
+        assert len(files) > 1 and len(keys) == n_rows and keys == sorted(keys)
+        assert sum(len({values["product_id"] for values in file}) for file in files) == 60
+
+
 def test_merging_a_batch_again_changes_no_product(spark, warehouse):
     history = frame(spark, [row(1, 5, "2025-03-01"), row(2, 5, "2025-03-30"), row(3, 5, "2025-03-30")])
     warehouse.latest_products.replace(models.latest_products(history, TODAY))

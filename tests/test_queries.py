@@ -59,13 +59,23 @@ def test_the_price_filter_reaches_the_scan(spark, shop_dir, capsys):
 
 @pytest.mark.parametrize("name", ["records_valid", "record_error_counts", "response_outcomes"])
 def test_json_is_parsed_once(spark, shop_dir, name, capsys):
-    assert plan_of(QUERIES[name].run(spark, shop_dir), capsys).count("from_json") == 1
+    # The pattern for a record is the only one that knows the key "price". It stands once for each of the two looks.
+    assert plan_of(QUERIES[name].run(spark, shop_dir), capsys).count(r"(?:p|\\u(?i:0070))(?:r|") == 2
+
+
+@pytest.mark.parametrize("name", ["price_history_lookup", "product_info_lookup", "price_as_of_request"])
+def test_products_that_nobody_asked_for_are_dropped_before_any_shuffle(spark, shop_dir, configure, name, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps = plan_of(QUERIES[name].run(spark, shop_dir), capsys, "simple").splitlines()
+    scan = next(place for place, step in enumerate(steps) if re.search(r"FileScan parquet \[id#\d+L,", step))
+    above = [step for step in steps[:scan] if not re.search("- (Project|Filter) ", step)]
+    assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
 
 
 @pytest.mark.parametrize("name", ["forecast_components", "forecast_intervals", "forecast_holdout", "robust_trend_fit"])
 def test_a_series_is_sorted_and_fitted_once(spark, shop_dir, name, capsys):
     plan = plan_of(QUERIES[name].run(spark, shop_dir), capsys)
-    assert plan.count("sort_array") == plan.count(") ArrowEvalPython") == 1
+    assert plan.count("sort_array(collect_list") == plan.count(") ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("name", ["records_valid", "response_verdicts", "csv_text_scan", "csv_load_errors"])

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from pricetide.cli import STREAMS
-from pricetide.plans import fetch
+from pricetide.plans import fetch, ingest
 from pricetide.queries.catalog import QUERIES
-from pricetide.sources.datasets import dataset_path, stream_dataset
+from pricetide.sources.datasets import dataset_path, read_dataset, stream_dataset
 from pricetide.sources.warehouse import Warehouse
-from pricetide.streaming import records
-from tests.support import assert_same_rows, dataset_rows, run_sql
+from pricetide.streaming import loads, records
+from tests.support import assert_same_rows, daily_rows, dataset_rows, land, reply, row, run_sql
 
 # Each job, the last table that a micro-batch of it writes, and the query that runs it.
 JOBS = [
@@ -48,9 +48,9 @@ def test_a_stream_that_is_cut_up_and_stopped_gives_the_batch_result(
     monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
     assert_same_rows(QUERIES[query].run(spark, str(tmp_path)), run_sql(awkward_dir, QUERIES[query].sql))
 
-    written = set(Path(warehouse.path(last_table)).iterdir())
+    written = set(Path(warehouse.path(last_table)).glob("[0-9]*"))
     QUERIES[query].run(spark, str(tmp_path))
-    assert len(written) == 3 and set(Path(warehouse.path(last_table)).iterdir()) == written
+    assert len(written) == 3 and set(Path(warehouse.path(last_table)).glob("[0-9]*")) == written
 
 
 def test_a_stop_between_the_two_outputs_leaves_each_record_in_exactly_one(spark, warehouse, awkward_dir, stopping_at):
@@ -64,3 +64,35 @@ def test_a_stop_between_the_two_outputs_leaves_each_record_in_exactly_one(spark,
     outputs = (table(warehouse).read().select("record_id") for table in (records.flat_records, fetch.invalid_lines))
     expected = [(line["record_id"],) for line in dataset_rows(awkward_dir, "product_records")]
     assert_same_rows(next(outputs).union(next(outputs)), expected)
+
+
+def test_the_stream_and_the_batch_job_never_load_a_reply_twice(spark, warehouse, tmp_path):
+    land(tmp_path, "api_responses", [reply(1, 1, 2)])
+    ingest.ingest_replies(warehouse, read_dataset(spark, str(tmp_path), "api_responses"))
+    land(tmp_path, "api_responses", [reply(2, 3)])
+    records.load_replies(warehouse, stream_dataset(spark, str(tmp_path), "api_responses")).awaitTermination()
+    ingest.ingest_replies(warehouse, read_dataset(spark, str(tmp_path), "api_responses"))
+    assert_same_rows(warehouse.history.read().select("id"), [(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "result", "rewritten"),
+    [
+        ("latest-products", "live_latest_products", loads.latest_products, 1),
+        ("forecasts", "live_forecasts", loads.trend_forecasts, 30),
+    ],
+)
+def test_one_new_row_rewrites_one_product_and_still_lets_the_others_lapse(
+    spark, warehouse, tmp_path, job, table, result, rewritten
+):
+    for rows in ([each for product in range(8) for each in daily_rows(product, [5] * 30)], [row(1, 6, "2025-06-01")]):
+        land(tmp_path, "raw_products", rows)
+        STREAMS[job][0](warehouse, stream_dataset(spark, str(tmp_path), "raw_products")).awaitTermination()
+    assert spark.read.parquet(f"{warehouse.path(table)}/00000002-*").count() == rewritten
+    current = result(warehouse).where("product_status = 'active'" if job == "latest-products" else "true")
+    assert_same_rows(current.select("product_id").distinct(), [(1,)])
+
+
+def test_no_number_of_tasks_is_fixed_in_a_stream(spark, awkward_dir, capsys):
+    stream_dataset(spark, awkward_dir, "api_responses").explain(extended=True)
+    assert "Repartition" not in capsys.readouterr().out

@@ -2,20 +2,24 @@
 
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.functions.times import day_number
 from pricetide.session import materialized, scratch_folder
+from pricetide.sources import files
+from pricetide.sources.table import Table
 from tests.support import assert_same_rows, frame
 
 COLUMNS = {"ds": "date", "n": "bigint"}
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
 
-@pytest.fixture(params=[None, "ds"], ids=["whole", "by_month"])
+@pytest.fixture(params=[None, "ds"], ids=["whole", "by_day"])
 def table(warehouse, request):
-    return warehouse.table("counts", COLUMNS, by_month_of=request.param)
+    return warehouse.table("counts", COLUMNS, slicing=request.param and day_number(request.param))
 
 
 def rows(spark, *values):
@@ -57,12 +61,54 @@ def test_a_merge_upserts_once_per_label(spark, table):
     assert_same_rows(table.read(), [(MAY, 1), (JUNE, 6), (None, 3)])
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse):
-    table = warehouse.table("counts", COLUMNS, by_month_of="ds")
+def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
+    table = warehouse.table("counts", COLUMNS, slicing=day_number("ds"))
     table.merge(rows(spark, (MAY, 1), (JUNE, 1)), add_up)
     assert_same_rows(table.merge(rows(spark, (JUNE, 1)), add_up), [(JUNE, 2)])
 
 
+def test_the_200th_merge_lists_reads_and_writes_no_more_than_the_second(spark, warehouse, monkeypatch):
+    def cost_of_a_merge(label):
+        with monkeypatch.context() as patch:
+            calls = [Mock(wraps=getattr(files, name)) for name in ("matching", "read_note", "write_note")]
+            for name, call in zip(("matching", "read_note", "write_note"), calls):
+                patch.setattr(files, name, call)
+            read = table.read_near(one_row).inputFiles()
+            written = table.merge(one_row, add_up, label).count()
+        return [call.call_count for call in calls], len({name.rpartition("/")[0] for name in read}), written
+
+    table, one_row = warehouse.table("counts", COLUMNS, slicing=day_number("ds")), rows(spark, (JUNE, 1))
+    table.merge(rows(spark, (MAY, 1), (JUNE, 1)), add_up, "batch-1")
+    second = cost_of_a_merge("batch-2")
+    # The table is aged by commits that change no row, which takes no Spark job.
+    for number in range(3, 200):
+        table._record(last := table._last(), last._replace(number=number, label=f"batch-{number}"))
+    assert cost_of_a_merge("batch-200") == second and second[0][0] == 0
+    table.merge(one_row, add_up, "batch-2")
+    assert_same_rows(table.read(), [(MAY, 1), (JUNE, 3)])
+
+
+def test_a_folder_is_retired_once_none_of_its_rows_counts(spark, table):
+    table.merge(rows(spark, (MAY, 1), (JUNE, 1)), add_up)
+    first = table.folders()
+    table.merge(rows(spark, (JUNE, 1)), add_up)
+    assert table.retired_folders() == (first if table.slicing is None else [])
+    table.merge(rows(spark, (MAY, 1)), add_up)
+    assert first[0] in table.retired_folders() and not {*table.retired_folders()} & {*table.folders()}
+
+
+def test_of_two_writers_that_race_the_second_fails(spark, table, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        table.append(rows(spark, (MAY, 1)))
+        Table._save(*arguments)
+
+    monkeypatch.setattr(Table, "_save", overtaken)
+    with pytest.raises(FileExistsError):
+        table.append(rows(spark, (JUNE, 2)))
+    assert_same_rows(table.read(), [(MAY, 1)])
+
+
 def test_adopted_files_count_once_and_stay_where_they_are(spark, warehouse, tmp_path):
     rows(spark, (MAY, 1)).write.parquet(str(tmp_path / "old"))
     before, table = sorted((tmp_path / "old").iterdir()), warehouse.table("counts", COLUMNS)
