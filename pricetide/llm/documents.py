@@ -21,6 +21,14 @@ def row_key(*others: str) -> Column:
     return F.concat_ws(":", doc_id(), *(F.xxhash64(name) for name in ("text", *others))).alias("row_key")
 
 
+def among_smallest(draw: Column | str, about: int, total: Column | int) -> Column:
+    """Whether a 64-bit hash is likely among the `about` smallest of `total`.
+
+    It thins rows out before a top-k, to which every one of very many tasks would otherwise send k rows.
+    """
+    return (F.try_divide(draw, F.lit(2.0**64)) + 0.5) * total <= about
+
+
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """Each row as a struct `row` beside its `key`, so that no working column can clash with one of the caller's."""
     return docs.select(F.struct("*").alias("row"), key)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.batches import expand, map_texts, raw_bytes
-from pricetide.llm.documents import doc_id, whole_text
+from pricetide.llm.documents import among_smallest, doc_id, whole_text
+from pricetide.operators.skew import Lookup
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -28,25 +29,25 @@ _EXCERPT_CHARS = 512
 def learn_dictionaries(labelled: DataFrame, samples: int = 320, dictionary_bytes: int = 1 << 17) -> dict[str, bytes]:
     """A raw-content dictionary for every non-null `lang`, from a bounded sample of its texts that have a letter.
 
-    Per language, `samples` documents are chosen by hash, and each gives one excerpt from its middle. Each task passes
-    on no more than that, so a dominant language costs nothing extra. Over `MAX_LANGUAGES` labels are an error.
+    Per language, `samples` documents are chosen by hash, and each gives one excerpt from its middle. More than
+    `MAX_LANGUAGES` labels are an error.
     """
+    texts = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text(), F.col("lang").cast("string"))
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    totals = Lookup.of(texts.groupBy("lang").count())
+    if totals.size > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
     middle = F.greatest(((F.length("text") - _EXCERPT_CHARS) / 2).cast("int"), F.lit(0))
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "excerpt"), "excerpt")
     chosen = (
-        labelled.select(doc_id(), whole_text(), F.col("lang").cast("string"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", F.substring("text", middle + 1, _EXCERPT_CHARS).alias("excerpt"))
-        .select("lang", F.row_number().over(draw).alias("place"), "excerpt")
+        totals.join(texts, ["lang"], "inner")
+        .where(among_smallest("draw", 2 * samples + 20, F.col("count")))
+        .select("draw", "lang", F.substring("text", middle + 1, _EXCERPT_CHARS).alias("excerpt"))
+        .select(F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("place"), "lang", "excerpt")
         .where(F.col("place") <= samples)
-        .orderBy("place", "lang")
-        .limit(MAX_LANGUAGES * samples + 1)
     )
     excerpts = defaultdict(dict)
-    for lang, _, excerpt in chosen.collect():
+    for _, lang, excerpt in sorted(chosen.collect()):
         excerpts[lang].setdefault(excerpt.lower())
-    if len(excerpts) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
     return {lang: "".join(f" {text}" for text in texts).encode()[:dictionary_bytes] for lang, texts in excerpts.items()}
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm import boosting
 from pricetide.llm.batches import map_batches, map_texts, pieces, raw_bytes
-from pricetide.llm.documents import doc_id, whole_text
+from pricetide.llm.documents import among_smallest, doc_id, whole_text
 from pricetide.llm.pii_candidates import KINDS, N_FEATURES, TRIGGER, Span, candidates, certain_spans, features
 
 SPANS = "array<struct<kind:string,start:int,end:int,certain:boolean,probability:double>>"
@@ -55,6 +55,7 @@ def train_detector(labelled: DataFrame, max_candidates: int = 60_000, precision:
                 yield [*zip(*rows)]
 
     texts = labelled.select(whole_text(), "spans", F.xxhash64("text").alias("draw"))
+    texts = texts.where(among_smallest("draw", max_candidates, labelled.count()))
     examples = map_batches(texts, "features binary, label boolean, draw bigint", label)
     sample = examples.orderBy("draw", "features", "label").limit(max_candidates).toArrow()
     rows = raw_bytes(sample["features"].combine_chunks())[0].reshape(-1, N_FEATURES)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.batches import map_batches
-from pricetide.llm.documents import whole_text
+from pricetide.llm.documents import among_smallest, whole_text
 from pricetide.llm.pii_candidates import CARD, CUES, EMAIL, HARMLESS_CUES, IP, KINDS, PHONE, TRIGGER, passes_luhn
 
 LABELLED = "text string, spans array<struct<kind:string,start:int,end:int>>"
@@ -54,6 +54,7 @@ def planted_examples(docs: DataFrame, examples: int = 12_000, passages: int = 1_
     """
     sample = (
         docs.select(F.left(whole_text(), F.lit(_PASSAGE_CHARS)).alias("text"), F.xxhash64("doc_id").alias("draw"))
+        .where(among_smallest("draw", 2 * passages, docs.count()))
         .orderBy("draw", "text")
         .limit(passages)
     )
