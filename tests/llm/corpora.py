@@ -41,7 +41,8 @@ def words_of(text: str | None) -> list[str]:
 
 def odd_rows(first_id: int = 900_000) -> list[tuple]:
     """Nulls in each column, blank and very long texts, unusual characters, repeated rows and repeated ids."""
-    texts = [None, None, "", "", " \t\n\x0b\x0c\r", "one", "ONE", "É é 😀 a\x00b \x85", "12 ++ 3", prose("long", 400_000)]
+    texts = [None, None, "", "", " \t\n\x0b\x0c\r", "one", "ONE", "É é 😀\xa0a\x00b \x85", "12 ++ 3"]
+    texts.append(prose("long", 400_000))
     return [
         *((first_id + number, text, "en", "a") for number, text in enumerate(texts)),
         (None, prose("no id", 80), "en", "a"),
@@ -56,7 +57,7 @@ def odd_rows(first_id: int = 900_000) -> list[tuple]:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Rows of `DOCUMENTS` columns, of which the last may be left out, over several partitions and with `CLASHING` ones."""
+    """Rows of the first few or all `DOCUMENTS` columns, over several partitions and with `CLASHING` columns added."""
     return with_clashes(frame(spark, rows, DOCUMENTS).repartition(3))
 
 

@@ -71,7 +71,8 @@ def test_odd_transcripts(spark, model):
 
 
 def test_rows_and_other_columns_are_kept(spark, model):
-    rows = with_clashes(spark.createDataFrame([("User: hi", "old", None)] * 2, "transcript string, turns string, text string"))
+    columns = "transcript string, turns string, text string"
+    rows = with_clashes(spark.createDataFrame([("User: hi", "old", None)] * 2, columns))
     found = chat.parse(rows, model)
     assert found.columns == ["turns", "text", *CLASHING]
     assert_same_rows(found.select("turns.content", "text", "row"), [(["hi"], None, "extra")] * 2)

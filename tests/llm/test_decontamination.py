@@ -35,7 +35,8 @@ def test_pruned_retrieval_returns_all_that_exhaustive_scoring_does(monkeypatch,
 @pytest.mark.parametrize("index_words", [150, 10**6])
 def test_scores_are_relative_bm25_of_the_best_passage_however_many_indexes_there_are(spark, index_words):
     items = [prose(number, 8 + number).split() for number in range(20)]
-    texts = [f"{prose(-at, at * 5)} {edited(' '.join(items[at % 20]), at, at % 8)} {prose(at + 99, at)}" for at in range(40)]
+    copies = (edited(" ".join(items[at % 20]), at, at % 8) for at in range(40))
+    texts = [f"{prose(-at, at * 5)} {copy} {prose(at + 99, at)}" for at, copy in enumerate(copies)]
     holders, mean = Counter(word for item in items for word in {*item}), sum(map(len, items)) / len(items)
     expected = {}
     for number, item in enumerate(items):
@@ -49,7 +50,8 @@ def test_scores_are_relative_bm25_of_the_best_passage_however_many_indexes_there
             best = max(sum(weights.get(word, 0) for word in passage) for passage in passages) / sum(weights.values())
             expected |= {(at, number): best} if best >= 0.3 else {}
     benchmark = frame(spark, [(number, " ".join(item), None) for number, item in enumerate(items)], ITEMS)
-    found = decontamination.find_matches(documents(spark, enumerate(texts)), benchmark, Settings(0.3, index_words=index_words))
+    settings = Settings(threshold=0.3, index_words=index_words)
+    found = decontamination.find_matches(documents(spark, enumerate(texts)), benchmark, settings)
     assert {(row.doc_id, row.item_id): row.score for row in found.collect()} == pytest.approx(expected, abs=1e-6)
 
 
@@ -99,5 +101,5 @@ def test_the_sample_corpus_has_the_leaks_that_shared_word_runs_show(spark, shop_
 
     items = {row["item_id"]: runs(row["text"]) for row in dataset_rows(shop_dir, "benchmark")}
     held = [(row["doc_id"], runs(row["text"])) for row in corpus]
-    expected = [(number, [item for item in items if 2 * len(own & items[item]) > len(items[item])]) for number, own in held]
+    expected = [(doc, [item for item in items if 2 * len(own & items[item]) > len(items[item])]) for doc, own in held]
     assert_same_rows(queries.benchmark_leaks(spark, shop_dir).select("doc_id", "item_ids"), expected)

@@ -38,7 +38,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, recipe, budgets):
 
 def test_each_leaf_gives_a_token_prefix_of_its_seeded_epochs(spark, either_join):
     draw = random.Random(1)
-    rows = [(at, prose(at, draw.randint(1, 30)), draw.choice(["en", "de"]), draw.choice("aaaaaabc")) for at in range(600)]
+    leaves = ((draw.choice(["en", "de"]), draw.choice("aaaaaabc")) for _ in range(600))
+    rows = [(at, prose(at, draw.randint(1, 30)), *leaf) for at, leaf in enumerate(leaves)]
     rows += odd_rows()
     docs = documents(spark, rows)
     mixture = Mixture(docs, Recipe(DOMAINS, total_tokens=9000, max_epochs=3, seed=5))

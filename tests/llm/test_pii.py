@@ -25,7 +25,10 @@ PATTERNS = (
     r"[0-9]([\x20-]?[0-9])+",
     r"\+[0-9][\x20().0-9-]+[0-9]",
 )
-FRAGMENTS = [*"@@..--++  ()_%:a07é😀\n٣", "b.c", "255", "256", "0001", "1.2.", "4111 1111 ", "11111111", "+49 30 ", " at ", " dot "]
+FRAGMENTS = [
+    *"@@..--++  ()_%:a07é😀\n٣",
+    *("b.c", "255", "256", "0001", "1.2.", "4111 1111 ", "11111111", "+49 30 ", " at ", " dot "),
+]
 
 
 def plain_spans(text):
@@ -34,7 +37,9 @@ def plain_spans(text):
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
         doubled = [digit if place % 2 == 0 else 2 * digit - 9 * (digit > 4) for place, digit in enumerate(digits[::-1])]
-        return {"email": True, "card": 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0}.get(kind, 9 <= len(digits) <= 15)
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     found = ((kind, match) for kind, pattern in enumerate(PATTERNS) for match in re.finditer(pattern, text))
     return sorted((match.start(), kind, match.end()) for kind, match in found if holds(KINDS[kind], match[0]))
@@ -84,11 +89,12 @@ def test_the_model_adds_loose_forms_and_leaves_look_alikes(spark, detector):
 
 
 def test_precision_and_recall_on_unseen_examples(docs, detector):
+    def spans(rows, condition):
+        return {row[:4] for row in rows.select("doc_id", F.inline("spans")).where(condition).collect()}
+
     examples = planted_examples(docs, 3000, seed=1).withColumn("doc_id", F.xxhash64("text"))
-    true, added, certain = (
-        {*rows.select("doc_id", F.inline("spans")).where(chosen).select("doc_id", "kind", "start", "end").collect()}
-        for rows, chosen in ((examples, "true"), *((pii.redact(examples, detector), of) for of in ("NOT certain", "certain")))
-    )
+    found = pii.redact(examples, detector)
+    true, added, certain = spans(examples, "true"), spans(found, "NOT certain"), spans(found, "certain")
     assert len(added & true) >= 0.95 * len(added)
     assert len(added & true) >= 0.9 * len(true - certain) > 500
 

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from pricetide.llm import queries
 from pricetide.llm.token_shards import TokenShards
 from tests.llm.corpora import documents, edited, odd_rows, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, assert_same_rows
 
 ITEM = prose("item", 30)
 
@@ -47,3 +48,20 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, landed, monk
 
 def test_no_documents_give_no_shards(spark, landed):
     assert corpus_pipeline.run(spark, landed([])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.personal_data,
+        queries.near_duplicate_groups,
+        queries.predicted_languages,
+        queries.quality_verdicts,
+        queries.document_tokens,
+        queries.benchmark_leaks,
+        queries.stored_tokens,
+    ],
+)
+def test_a_corpus_without_any_text_still_gets_a_row_per_document(spark, landed, query):
+    folder = landed([(1, None), (1, None), (2, "", "en"), (None, "")])
+    assert_same_rows(query(spark, folder).toArrow().select(["doc_id"]), [(1,), (1,), (2,), (None,)])

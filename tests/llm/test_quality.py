@@ -70,12 +70,13 @@ def test_bits_are_those_of_the_textbook_model(spark, monkeypatch, order, distrib
 
 def test_counts_of_odd_rows_and_at_the_limits(spark):
     unique = [f"w{number}" for number in range(100)]
-    texts = [" ".join(unique[:size]) for size in (49, 50)] + [" ".join(unique[:size] + unique[:25]) for size in (75, 74)]
+    texts = [*map(" ".join, (unique[:49], unique[:50], unique[:75] + unique[:25], unique[:74] + unique[:25]))]
     texts += ["a a a a", "a a a", "x\n\nx\nx\r\n \n \n#*$%&|<>\n#*$%&|<>", "a b", "c a b c"]
     rows = [*enumerate(texts), *odd_rows()]
     assert [counts_of(text)[-1] for text in texts[:4]] == [True, False, False, True]
     assessed = quality.assess(documents(spark, rows))
-    assert_same_rows(assessed.select("doc_id", *quality.COUNTS, "base_failed"), [(row[0], *counts_of(row[1])) for row in rows])
+    expected = [(row[0], *counts_of(row[1])) for row in rows]
+    assert_same_rows(assessed.select("doc_id", *quality.COUNTS, "base_failed"), expected)
     assert assessed.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
@@ -86,7 +87,7 @@ def test_both_bands_reject_and_copies_change_no_verdict(spark, either_join):
     gibberish = " ".join("".join(draw.choices(string.ascii_letters, k=6)) for _ in range(80))
     predictable = " ".join("la" * size for size in range(1, 70))
     marked_up = " ".join(word + draw.choice(["###", "$$$", "%%%"]) for word in prose("junk", 100).split())
-    junk = [(2000 + at, text, "en", "a") for at, text in enumerate([gibberish, predictable, marked_up, "- " * 60, None])]
+    junk = [(at, text, "en", "a") for at, text in enumerate([gibberish, predictable, marked_up, "- " * 60, None], 2000)]
     assert_same_rows(quality.drop_low_quality(documents(spark, sound + junk)), unchanged(sound))
 
 
@@ -99,6 +100,7 @@ def test_verdicts_agree_with_the_labels_of_the_sample_corpus(spark, shop_dir, co
     expected = [(row["doc_id"], *counts_of(row["text"])) for row in corpus]
     assert_same_rows(verdicts.select(["doc_id", *quality.COUNTS, "base_failed"]), expected)
     labels = {row["doc_id"]: row["quality"] for row in dataset_rows(shop_dir, "labels")}
-    outcomes = Counter((labels.get(row["doc_id"]), row["kept"]) for row in verdicts.to_pylist() if not row["base_failed"])
+    judged = (row for row in verdicts.to_pylist() if not row["base_failed"])
+    outcomes = Counter((labels.get(row["doc_id"]), row["kept"]) for row in judged)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [
-    *" \n\t\r.,!'-\")*&|<>09aZßÉÿ×÷İΣςЖёЙ中😀 \u0085 　̸́\x00\x1c",
+    *" \n\t\r.,!'-\")*&|<>09aZßÉÿ×÷İΣςЖёЙ中😀\xa0\x85\u2003\u3000\u0301\u0338\x00\x1c",
     *("  ", "\n\n", " the", "Word", "'s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -58,8 +58,10 @@ def test_a_tokenizer_of_another_make_gets_whole_texts_and_no_truncation(spark, t
 
 def test_counts_of_odd_rows(spark, tmp_path, either_join):
     rows = odd_rows()
-    expected = [(row[0], len((row[1] or "").encode()), len(ids)) for row, ids in zip(rows, ids_of(BYTE_LEVEL, [row[1] for row in rows]))]
-    assert_same_rows(count_tokens(documents(spark, rows), tokenizer_file(BYTE_LEVEL), str(tmp_path / "cache")), expected)
+    sizes = map(len, ids_of(BYTE_LEVEL, [row[1] for row in rows]))
+    expected = [(row[0], len((row[1] or "").encode()), size) for row, size in zip(rows, sizes)]
+    counts = count_tokens(documents(spark, rows), tokenizer_file(BYTE_LEVEL), str(tmp_path / "cache"))
+    assert_same_rows(counts, expected)
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
