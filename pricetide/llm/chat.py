@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.batches import map_batches, offsets_of, pieces
 from pricetide.llm.documents import whole_text
-from pricetide.llm.transcript_lines import FEATURES, ROLES, Lines, read_lines
+from pricetide.llm.transcript_lines import FEATURES, ROLES, UNMARKED_START, Lines, read_lines
 
 TURNS = "array<struct<role:string,content:string>>"
 # The delimiters of the ChatML template.
@@ -25,7 +25,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # State 2r opens a turn of role r, and state 2r + 1 continues it.
 _STATES = 2 * len(ROLES)
 _FEATURE_STARTS = offsets_of([*FEATURES.values()])
-_SMOOTHING = 0.5
+_PRIOR_SHARE = 0.003
 
 
 class Model(NamedTuple):
@@ -54,13 +54,10 @@ def train(labelled: DataFrame) -> Model:
         yield np.arange(counts.size), counts.ravel()
 
     cells = map_batches(labelled.select(whole_text("transcript"), "openings"), "cell bigint, n bigint", count)
-    counts = _prior_counts()
+    counts = np.zeros_like(_prior_counts())
     for cell, total in cells.groupBy("cell").sum("n").collect():
-        counts.flat[cell] += total
-    moves, *features = np.split(counts, _STATES + 1 + _FEATURE_STARTS[:-1])
-    with np.errstate(divide="ignore"):
-        emissions = np.log(np.concatenate([values / values.sum(axis=0) for values in features]))
-        return Model(np.log(moves / moves.sum(axis=1, keepdims=True)), emissions)
+        counts.flat[cell] = total
+    return _estimate(counts)
 
 
 def parse(transcripts: DataFrame, model: Model) -> DataFrame:
@@ -130,13 +127,28 @@ def _labelled_states(n_lines: int, openings: Sequence[dict]) -> np.ndarray:
     return states
 
 
+def _estimate(counts: np.ndarray) -> Model:
+    """Every state takes the same share from the prior, so that a rare state does not attract all unseen lines."""
+
+    def log_shares(seen: np.ndarray, prior: np.ndarray, axis: int = 0) -> np.ndarray:
+        weight = _PRIOR_SHARE * np.maximum(seen.sum(axis, keepdims=True), 1)
+        mixed = seen + weight * prior / prior.sum(axis, keepdims=True)
+        with np.errstate(divide="ignore"):
+            return np.log(mixed / mixed.sum(axis, keepdims=True))
+
+    starts = _STATES + 1 + _FEATURE_STARTS[:-1]
+    moves, *features = zip(np.split(counts, starts), np.split(_prior_counts(), starts))
+    return Model(log_shares(*moves, axis=1), np.concatenate([log_shares(*feature) for feature in features]))
+
+
 def _prior_counts() -> np.ndarray:
-    """Smoothing, and a few imagined lines: a known word opens a turn of its role, and an unmarked line continues."""
-    counts = np.full((_STATES + 1 + _FEATURE_STARTS[-1], _STATES), _SMOOTHING)
+    """What is believed without examples: a known word opens a turn of its role, an unmarked line continues a turn,
+    and an unmarked start is an instruction or a prompt."""
+    counts = np.ones((_STATES + 1 + _FEATURE_STARTS[-1], _STATES))
     moves, markers = counts[: _STATES + 1], counts[_STATES + 1 :][: FEATURES["marker"]]
     moves[:, 1::2] = 0
-    markers *= 0.02
     for role in range(len(ROLES)):
-        moves[2 * role : 2 * role + 2, 2 * role + 1] = _SMOOTHING
-        markers[1 + 3 * role, 2 * role] = markers[0, 2 * role + 1] = 5
+        moves[2 * role : 2 * role + 2, 2 * role + 1] = 1
+        markers[1 + 3 * role, 2 * role] = markers[0, 2 * role + 1] = 500
+    markers[UNMARKED_START, [2 * ROLES.index(role) for role in ("system", "user")]] = 100
     return counts

@@ -13,8 +13,10 @@ LABELS = (
     "user human q question customer me prompt client nutzer benutzer frage kunde utilisateur usuario pregunta",
     "assistant ai a answer bot agent model response support assistent antwort réponse asistente respuesta",
 )
+# A line's marker is 0 if it has none, then comes one of 7 labels in one of 3 fits, and then a first line without one.
+UNMARKED_START = 1 + 7 * 3
 # The features of a line, with the number of values that each has.
-FEATURES = {"marker": 1 + 7 * 3, "after_blank": 3, "length": 6, "ending": 4, "is_last": 2}
+FEATURES = {"marker": UNMARKED_START + 1, "after_blank": 3, "length": 6, "ending": 4}
 
 # With fewer markers than this, a speaker may well have only one turn.
 _SHORT_TRANSCRIPT = 6
@@ -59,18 +61,17 @@ def read_lines(transcript: str) -> Lines:
     names = Counter(label for at in likely if (label := _label(markers[at])) not in _ROLE_OF)
     recurring = [name for name, uses in names.items() if uses > 1 or len(likely) < _SHORT_TRANSCRIPT]
     speakers = {name: place for place, name in enumerate(recurring)} if 2 * names.total() > len(likely) else {}
-    last = transcript.rstrip().count("\n")
     spaced = 2 * sum(at == 0 or not texts[at - 1].strip() for at in likely) > len(likely) + 1
 
     def describe(number: int, text: str, marker: re.Match | None) -> tuple[int, ...]:
-        seen = 0
+        seen = 0 if number else UNMARKED_START
         if marker:
             label = _label(marker)
             who = _ROLE_OF.get(label, 3 + min(speakers[label], 2) if label in speakers else 6)
             seen = 1 + 3 * who + (2 if fenced[number] else _style(marker) != usual)
         after_blank = 1 + (number == 0 or not texts[number - 1].strip()) if spaced else 0
         length, ending = min(len(text.strip()).bit_length() // 2, 5), "?.:".find(text.rstrip()[-1:] or " ") + 1
-        return seen, after_blank, length, ending, number == last
+        return seen, after_blank, length, ending
 
     rows = [*map(describe, range(len(texts)), texts, markers)]
     return Lines(texts, [marker.end() if marker else 0 for marker in markers], np.array(rows, np.int64))

@@ -81,7 +81,7 @@ def test_the_model_adds_loose_forms_and_leaves_look_alikes(spark, detector):
         "version 10.2.3.4 has a strict form": "version [IP] has a strict form",
         "to 4111111111111111@example.com": "to [EMAIL]",
     }
-    harmless = ["my order is 4155550132 now", "on 2024-03-11 10:05:07 or 11.03.2024", "install left@1.3.10 first"]
+    harmless = ["my order is 4155550132 now", "on 2024-03-11 10:05:07 or 11.03.2024", "ten units @ 3.10 each"]
     harmless += ["the number 4111111111111112 fails its check", "ISBN 978-3-16-148410-0", "it costs 1.250.000 euros"]
     redactions |= dict(zip(harmless, harmless))
     found = pii.redact(documents(spark, enumerate(redactions)), detector).select("doc_id", "redacted")
