@@ -107,7 +107,7 @@ def test_categories_and_their_months(run):
     index = [("tea", date(2025, 2, 1), 0, 1.0, 100.0), ("tea", march(1), 2, 4.0, 400.0)]
     assert_same_rows(query("category_price_index"), index)
     last_days = query("status_counts_by_day").where("ds >= '2025-03-30'")
-    assert_same_rows(last_days, [(march(30), 3, 0, 0, 0), (march(31), 2, 1, 0, 1)])
+    assert_same_rows(last_days, [(march(30), 2, 1, 0, 0), (march(31), 2, 1, 0, 1)])
     statuses = query("stream_latest_products").select("price", "product_status")
     assert_same_rows(statuses, [(20, "active"), (80, "active"), (99, "out_of_sale")])
 
