@@ -69,7 +69,9 @@ def write_archives(
                         break
             yield [name], [written]
 
-    manifest = map_batches(originals.join(rows, ["digest"]), "file string, n_records bigint", write)
+    # In a fixed order, a task that runs again fills each of its files with the same records.
+    ordered = originals.join(rows, ["digest"]).sortWithinPartitions("page_id", "digest", "url")
+    manifest = map_batches(ordered, "file string, n_records bigint", write)
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
