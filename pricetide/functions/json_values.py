@@ -2,7 +2,7 @@
 
 A JSON value is held as the text that was written for it, and an absent one as null. One pass of a pattern both checks
 a text and cuts it up. A pattern cannot count brackets, so a text that it rejects gets a second look that does count
-them. All quantifiers are possessive: matching takes linear time and no stack.
+them. No pattern backtracks: matching takes linear time and no stack.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pricetide.functions import csv_text
 
 _SPACE = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# Java matches a greedy class of single characters several times faster than a possessive one or one with a range.
+_CONTROLS = "".join(rf"\0{code:o}" for code in range(0x20))
+_STRING = rf'"(?:[^{_CONTROLS}"\\]+|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _KEY = f"{_STRING}{_SPACE}:{_SPACE}"
 # Sound JSON holds no such control characters. The first fences off a value that has been checked already.

@@ -5,7 +5,7 @@
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -99,16 +99,20 @@ def check_replies(replies: DataFrame, with_payload: bool = False) -> DataFrame:
 
 def _with_values(lines: DataFrame) -> DataFrame:
     """Add the `values` of the declared fields, and in `_whole` what is wrong with a payload that is no object."""
+    record, details, values = _parsing_steps()
+    return lines.select("*", record).select("*", details).select(*lines.columns, "_whole", values)
+
+
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column]:
+    """These expressions are large and always the same, so they are built once."""
     payload = F.col("payload")
     is_json = json_values.is_scalar(payload) | json_values.elements(payload).isNotNull()
     whole = F.when(F.col("_record").isNull(), F.when(is_json, "not_object").otherwise("unparseable"))
     values = F.struct(*(_member(field.parent, field.key).alias(field.column) for field in RECORD_SCHEMA))
     rating = json_values.members(_member("record", "rating"), _keys("rating"))
-    return (
-        lines.withColumn("_record", once(json_values.members(payload, _keys("record"))))
-        .select("*", once_each({"_rating": rating, "_whole": whole}))
-        .select(*lines.columns, "_whole", once(values).alias("values"))
-    )
+    record = once(json_values.members(payload, _keys("record"))).alias("_record")
+    return record, once_each({"_rating": rating, "_whole": whole}), once(values).alias("values")
 
 
 def _keys(parent: str) -> list[str]:

@@ -10,7 +10,7 @@ from pricetide.functions.times import month_number
 from pricetide.operators import records
 from pricetide.operators.skew import Lookup
 from pricetide.schemas import BATCH, DATASETS
-from pricetide.session import cached
+from pricetide.session import cached, materialized
 from pricetide.sources import handover
 from pricetide.sources.table import Partitioning, Table
 from pricetide.sources.warehouse import Warehouse, quarantine_table
@@ -59,13 +59,13 @@ def export_replies(replies: DataFrame, valid_dir: str, invalid_dir: str) -> Fetc
     """
     columns = ("outcome", *INVALID_REPLY_RECORDS, records.flat_columns(records.AS_SENT))
     counts = F.count_if(F.col("outcome") != "ok"), F.count("errors"), F.count_if(~records.is_valid())
-    with cached(records.check_replies(replies, with_payload=True).select(*columns)) as checked:
-        report = FetchReport(*checked.agg(*counts).first())
-        if report.invalid_records:
-            _quarantine_once(records.invalid_records(checked), invalid_dir)
-        # Without valid records this writes no file, but it still retires the previous export.
-        by_month = Partitioning("fetch_month", month_number("loaded_at"))
-        handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_month)
+    checked = materialized(records.check_replies(replies, with_payload=True).select(*columns))
+    report = FetchReport(*checked.agg(*counts).first())
+    if report.invalid_records:
+        _quarantine_once(records.invalid_records(checked), invalid_dir)
+    # Without valid records this writes no file, but it still retires the previous export.
+    by_month = Partitioning("fetch_month", month_number("loaded_at"))
+    handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_month)
     logger.log(logging.WARNING if report.failed_fetches else logging.INFO, "%s", report)
     return report
 

@@ -20,7 +20,7 @@ from pricetide.operators import deliveries
 from pricetide.operators.skew import Lookup
 from pricetide.plans import fetch
 from pricetide.plans.append import stamped
-from pricetide.session import cached
+from pricetide.session import cached, materialized
 from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Origin, Warehouse
 
@@ -36,7 +36,13 @@ LOAD_LOG = {
     "rows_loaded": "bigint",
 }
 # A `version` tells the states of a delivery that can grow apart; it is empty for any other.
-TAKEN = {"delivery_id": "string", "version": "string", "arrived_at": "timestamp_ntz", "grown": "boolean"}
+TAKEN = {
+    "run": "string",
+    "delivery_id": "string",
+    "version": "string",
+    "arrived_at": "timestamp_ntz",
+    "grown": "boolean",
+}
 
 
 class Source(NamedTuple):
@@ -110,8 +116,12 @@ def load_new(
     name, totals = f"{warehouse.history_name}_{source.origin}", []
     runs = warehouse.table(f"{name}_runs", TAKEN, slicing=day_number("arrived_at"))
 
+    def take(chosen: DataFrame, grown: Column, label: str) -> DataFrame:
+        marked = chosen.withColumns({"run": F.lit(label), "grown": grown})
+        return runs.merge(marked, lambda rows: rows, label).where(F.col("run") == label)
+
     if (last := runs.last_label()) and not load_log(warehouse, source.origin).has(last):
-        taken = runs.read_writes([last])
+        taken = runs.read_writes([last]).where(F.col("run") == last)
         if not taken.join(landed.select("delivery_id").distinct(), "delivery_id", "left_anti").isEmpty():
             raise RuntimeError(f"Run {last} stopped partway and needs all of its input again to be finished.")
         totals += _run(warehouse, source, _only(landed, taken), taken, last)
@@ -120,14 +130,14 @@ def load_new(
     offered = _versions(source, waiting)
     # A first run takes the whole backlog, which then need not be searched or joined.
     if last is None:
-        return _run(warehouse, source, waiting, runs.append(offered.withColumn("grown", F.lit(False)), name), name)
+        return _run(warehouse, source, waiting, take(offered, F.lit(False), name), name)
     earlier = runs.read_near(offered) if same_day_only else runs.read()
     known = earlier.groupBy("delivery_id").agg(F.collect_set("version").alias("versions"))
     unseen = ~F.coalesce(F.array_contains("versions", F.col("version")), F.lit(False))
     with cached(offered.join(known, "delivery_id", "left").where(unseen)) as new:
         if not new.isEmpty():
             label = f"{name}-{uuid.uuid4().hex}"
-            taken = runs.append(new.withColumn("grown", F.col("versions").isNotNull()), label)
+            taken = take(new, F.col("versions").isNotNull(), label)
             totals += _run(warehouse, source, _only(waiting, taken), taken, label)
     return totals
 
@@ -158,7 +168,8 @@ def _run(warehouse: Warehouse, source: Source, landed: DataFrame, taken: DataFra
             _only(set_aside.withColumn("delivery_id", F.col(source.key).cast("string")), grown),
         )
     sums = (F.sum(name).alias(name) for name in ("records", "invalid_records", "rows_loaded"))
-    with cached(checked) as rows, cached(deliveries.verdicts(rows, F.col("stored"))) as verdicts:
+    rows = materialized(checked)
+    with cached(deliveries.verdicts(rows, F.col("stored"))) as verdicts:
         totals = verdicts.groupBy("reason").agg(F.count("*").alias("deliveries"), *sums).collect()
         refused, new = _refused(totals), rows.where(~F.col("stored"))
         if any(total.invalid_records for total in totals):

@@ -6,7 +6,7 @@ from pricetide.operators import csv_files, records
 from pricetide.plans import fetch, replay
 from pricetide.queries.sql_parts import DETAIL_LIST
 from pricetide.queries.sql_records import CHECKED_LINES_CTE, CHECKED_REPLIES_CTE
-from pricetide.session import cached
+from pricetide.session import materialized
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -54,9 +54,9 @@ GROUP BY record_id, batch_id, payload"""
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid JSON lines, mend and load those that can be won back, and say how each fared."""
     warehouse = Warehouse.scratch(spark)
-    with cached(_checked_lines(spark, data_dir).drop("problems")) as checked:
-        fetch.quarantine_invalid(warehouse, checked)
-        return replay.replay_quarantine(warehouse, records.valid_records(checked, "batch_id"))
+    checked = materialized(_checked_lines(spark, data_dir).drop("problems"))
+    fetch.quarantine_invalid(warehouse, checked)
+    return replay.replay_quarantine(warehouse, records.valid_records(checked, "batch_id"))
 
 
 def record_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
