@@ -35,9 +35,9 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.split_items(read_table(spark, data_dir, "benchmark"))
 
 
-def write_training_shards(docs: DataFrame) -> token_shards.TokenShards:
-    """Write documents as ids of the word-level vocabulary to a new folder inside the shared one."""
-    folder = scratch_folder(docs.sparkSession)
+def write_training_shards(docs: DataFrame, folder: str | None = None) -> token_shards.TokenShards:
+    """Write documents as ids of the word-level vocabulary to a new folder, by default one inside the shared folder."""
+    folder = folder or scratch_folder(docs.sparkSession)
     return token_shards.write_shards(docs, folder, tokenizer_file("word_bpe_49k.json"), END_ID)
 
 

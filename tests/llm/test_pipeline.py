@@ -46,8 +46,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, landed, monk
     assert TokenShards(spark, result[0].folder).count([2]).first().occurrences == len(result)
 
 
-def test_no_documents_give_no_shards(spark, landed):
-    assert corpus_pipeline.run(spark, landed([])).isEmpty()
+def test_no_documents_give_no_shards(spark, landed, tmp_path):
+    assert corpus_pipeline.run(spark, landed([]), to=str(tmp_path / "shards")).isEmpty()
+    assert TokenShards(spark, str(tmp_path / "shards")).manifest.isEmpty()
 
 
 @pytest.mark.parametrize(
