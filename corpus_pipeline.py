@@ -32,9 +32,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mixture(docs, queries.TRAINING_MIX).documents()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, to: str | None = None) -> DataFrame:
     """Write the documents as token shards and check them by reading them back."""
-    shards = queries.write_training_shards(docs)
+    shards = queries.write_training_shards(docs, to)
     return shards.checksums().withColumn("folder", F.lit(shards.folder))
 
 
@@ -47,9 +47,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, to: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read again.
+
+    The shards go to the new folder `to`, or else to the shared folder too.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = {"to": to} if to and name == "token_shards" else {}
+        docs = materialized(stage(spark, docs, sf_dir, **output))
     return docs
