@@ -1,6 +1,8 @@
 """Jobs that build the models of a target from its history and test them."""
 
 import logging
+import uuid
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import models, prices, quality
 from pricetide.plans.ingest import IngestReport, ingest_replies
-from pricetide.schemas import ddl
+from pricetide.schemas import DETAILS, ddl
 from pricetide.session import materialized
 from pricetide.sources import files
 from pricetide.sources.table import Table
@@ -17,6 +19,7 @@ from pricetide.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 CLEANED_INPUT = "cleaned_forecast_input"
+_SYNCHED = {"_synched": "timestamp_ntz"}
 
 
 class RefreshReport(NamedTuple):
@@ -26,50 +29,65 @@ class RefreshReport(NamedTuple):
     tests: list[Row]
 
 
-def build_models(warehouse: Warehouse, today: models.Day) -> dict[str, DataFrame]:
+def build_models(warehouse: Warehouse, today: models.Day, incrementally: bool = False) -> dict[str, DataFrame]:
     """Replace the model tables, then publish and return all models.
 
-    The status of a product follows from its newest row, so the status table is cut from the stored latest
-    products instead of from another pass over the history. Estimates only fill the days of the forecast input that
-    have no observed price. They count as sightings just in a history that holds nothing but a backcast.
+    The status of a product follows from its newest row, so the status table is cut from the stored latest products
+    instead of from another pass over the history. Built `incrementally`, those come from their last build and the
+    loads since, and the history's text is not read again.
+
+    Estimates only fill the days of the forecast input that have no observed price. They count as sightings just in a
+    history that holds nothing but a backcast.
     """
-    sightings = warehouse.history.read()
+    sightings, loads = warehouse.history.read(), warehouse.history.labels()
     series = models.forecast_input(sightings, today)
     if warehouse.has_estimates() and not warehouse.observed().isEmpty():
         sightings = warehouse.observed()
         series = models.qualifying_days(models.reconciled_days(sightings, warehouse.estimated()), today, "seen")
-    latest = publish(warehouse, warehouse.latest_products, models.latest_products(sightings, today))
-    publish(warehouse, warehouse.product_status, latest)
-    publish(warehouse, warehouse.forecast_input, series)
+
+    # A build keeps each row's `_synched` for ties with later loads, and its label names the last load that it covers.
+    table = replace(warehouse.latest_products, columns=warehouse.latest_products.columns | _SYNCHED)
+    covered = (table.last_label() or "").partition("-through-")[2]
+    if incrementally and covered in loads and not warehouse.history_is_estimated():
+        stored = table.read().withColumnsRenamed({"product_id": "id", "last_seen_date": "loaded_at"})
+        new = warehouse.history.read_writes(loads[loads.index(covered) + 1 :])
+        sightings = stored.unionByName(new, allowMissingColumns=True)
+    newest = models.with_status(models.newest_rows(sightings), today, [*DETAILS, *_SYNCHED])
+    warehouse.product_status.replace(table.replace(newest, "-through-".join([uuid.uuid4().hex, *loads[-1:]])))
+    warehouse.forecast_input.replace(series)
+    publish_tables(warehouse, warehouse.latest_products, warehouse.product_status, warehouse.forecast_input)
     return publish_views(warehouse)
 
 
 def build_cleaned_input(warehouse: Warehouse, today: models.Day) -> DataFrame:
     """Publish `CLEANED_INPUT`, a forecast input without outlying prices, and return each product's `rows_dropped`."""
     days = materialized(prices.plausible_daily_totals(warehouse.observed()))
-    publish(warehouse, warehouse.input_model(CLEANED_INPUT), models.qualifying_days(days, today))
+    series = warehouse.input_model(CLEANED_INPUT)
     report = warehouse.table("dropped_prices", {"product_id": "bigint", "rows_dropped": "bigint"})
-    return publish(warehouse, report, days.groupBy("product_id").agg(F.sum("rows_dropped").alias("rows_dropped")))
+    series.replace(models.qualifying_days(days, today))
+    report.replace(days.groupBy("product_id").agg(F.sum("rows_dropped").alias("rows_dropped")))
+    publish_tables(warehouse, series, report)
+    return report.read()
 
 
-def publish(warehouse: Warehouse, model: Table, rows: DataFrame) -> DataFrame:
-    """Replace a model, point the catalog table `<target>.<model>` at the new build, and return its rows.
+def publish_tables(warehouse: Warehouse, *built: Table) -> None:
+    """Point the catalog table `<target>.<model>` of each model at its current build.
 
-    The table's location is a plain Parquet folder of one build, and a reader of the build before is not disturbed.
+    The table's location is a plain Parquet folder of that one build, and a reader of the one before is not disturbed.
     """
-    stored, spark = model.replace(rows), warehouse.spark
-    name = f"`{warehouse.target}`.`{model.path.rpartition('/')[2]}`"
 
     def location(path: str) -> str:
         return f"LOCATION {files.full_name(spark, path)!r}"
 
+    spark = warehouse.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.target}` {location(warehouse.path(''))}")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET {location(model.folders()[0])}")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} ({ddl(model.columns)}) USING parquet {location(model.folders()[0])}")
-    return stored
+    for model in built:
+        name, (folder,) = f"`{warehouse.target}`.`{model.path.rpartition('/')[2]}`", model.folders()
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET {location(folder)}")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"CREATE TABLE {name} ({ddl(model.columns)}) USING parquet {location(folder)}")
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -96,7 +114,7 @@ def run_declared_tests(warehouse: Warehouse) -> DataFrame:
 def daily_refresh(warehouse: Warehouse, replies: DataFrame, today: models.Day) -> RefreshReport:
     """The whole chain: load the replies that are new, rebuild the models, and test them."""
     load = ingest_replies(warehouse, replies)
-    build_models(warehouse, today)
+    build_models(warehouse, today, incrementally=True)
     tests = run_declared_tests(warehouse).collect()
     for test in tests:
         if not test.passed:

@@ -75,7 +75,7 @@ class Warehouse:
     @property
     def history(self) -> Table:
         """Every row ever loaded, one folder per run."""
-        return self.table(self.history_name, STORED_ESTIMATES if self._history_is_estimated() else STORED_HISTORY)
+        return self.table(self.history_name, STORED_ESTIMATES if self.history_is_estimated() else STORED_HISTORY)
 
     @property
     def backfilled(self) -> Table:
@@ -84,12 +84,16 @@ class Warehouse:
 
     def allow_estimated_history(self) -> None:
         """Let the history itself hold estimates from now on, and give it their wider price column."""
-        if not self._history_is_estimated():
+        if not self.history_is_estimated():
             files.write_note(self.spark, self.path(f"{self.history_name}/_estimated"), "")
 
+    def history_is_estimated(self) -> bool:
+        """Whether the history itself may hold estimates."""
+        return files.exists(self.spark, self.path(f"{self.history_name}/_estimated"))
+
     def has_estimates(self) -> bool:
         """Whether a backcast or a backfill has run here."""
-        return self._history_is_estimated() or self.backfilled.last_label() is not None
+        return self.history_is_estimated() or self.backfilled.last_label() is not None
 
     def observed(self) -> DataFrame:
         """The history rows that were really fetched."""
@@ -98,7 +102,7 @@ class Warehouse:
     def estimated(self) -> DataFrame:
         """All estimated rows, from a backcast or from backfills."""
         rows = self.backfilled.read()
-        return rows.union(self.history.read().where(is_estimate())) if self._history_is_estimated() else rows
+        return rows.union(self.history.read().where(is_estimate())) if self.history_is_estimated() else rows
 
     @property
     def product_status(self) -> Table:
@@ -119,6 +123,3 @@ class Warehouse:
     def input_model(self, name: str) -> Table:
         """Any stored model of daily price series."""
         return self.table(name, FORECAST_INPUT, order=["product_id", "ds"])
-
-    def _history_is_estimated(self) -> bool:
-        return files.exists(self.spark, self.path(f"{self.history_name}/_estimated"))

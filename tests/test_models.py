@@ -86,6 +86,22 @@ def test_plain_sql_and_plain_parquet_see_the_current_build_in_disjoint_sorted_ra
         assert sum(len({values["product_id"] for values in file}) for file in files) == 60
 
 
+def test_an_incremental_build_takes_only_new_loads_and_equals_a_full_one(spark, warehouse, monkeypatch):
+    def counted(rows):
+        sizes.append(rows.count())
+        return newest_rows(rows)
+
+    first = daily_rows(1, [5] * 30) + [row(product, 5, "2025-03-01", _synched="2025-03-05") for product in (2, 3)]
+    second = [row(2, 4, "2025-03-01", _synched="2025-03-06"), row(3, 9, "2025-03-01"), row(4, 1, None)]
+    sizes, newest_rows = [], models.newest_rows
+    monkeypatch.setattr(models, "newest_rows", counted)
+    for rows, today in ((first, TODAY), (second, date(2025, 4, 1))):
+        warehouse.history.append(frame(spark, rows, STORED_HISTORY))
+        built = build.build_models(warehouse, today, incrementally=True)
+    assert sizes == [32, 3 + 3]
+    assert_same_rows(built["latest_products"], models.latest_products(frame(spark, first + second), today))
+
+
 def test_merging_a_batch_again_changes_no_product(spark, warehouse):
     history = frame(spark, [row(1, 5, "2025-03-01"), row(2, 5, "2025-03-30"), row(3, 5, "2025-03-30")])
     warehouse.latest_products.replace(models.latest_products(history, TODAY))
