@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricetide.session import materialized
+
 PIECE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for besides its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -50,6 +53,20 @@ def map_texts(
     return map_batches(rows, StructType([*rows.drop("text").schema, *StructType.fromDDL(added)]), run)
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """`materialized` for a pass over texts, with Arrow batches of 4 MB while it runs.
+
+    Tasks work in smaller pieces anyway, and an executor holds on to the off-heap buffers of its largest batch.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_BATCH_BYTES)
+    settings.set(_BATCH_BYTES, "4000k")
+    try:
+        return materialized(rows)
+    finally:
+        settings.set(_BATCH_BYTES, before)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings, one after another, and the offsets that divide them."""
     wide = texts.cast(pa.large_binary())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm import bm25
-from pricetide.llm.batches import as_lists, map_batches, offsets_of, pieces, run_starts
+from pricetide.llm.batches import as_lists, computed, map_batches, offsets_of, pieces, run_starts
 from pricetide.llm.documents import doc_id, row_key, whole_text, without
 from pricetide.llm.words import Hashes, hash_words, rolling
 from pricetide.operators.skew import Lookup, salted_join
@@ -191,7 +191,7 @@ def _search(texts: DataFrame, items: DataFrame, postings: DataFrame, settings: S
             if rows:
                 yield piece["row_key"].take(rows), piece["doc_id"].take(rows), *zip(*found)
 
-    matches = materialized(map_batches(texts, MATCH, search))
+    matches = computed(map_batches(texts, MATCH, search))
     shared.destroy()
     return matches
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.llm.batches import map_batches, map_texts, pieces, raw_bytes, run_starts
+from pricetide.llm.batches import computed, map_batches, map_texts, pieces, raw_bytes, run_starts
 from pricetide.llm.words import SPARK_SEED, byte_windows, xxhash64
 from pricetide.operators.skew import Lookup, salted_join
 from pricetide.session import materialized
@@ -155,7 +155,7 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
                 yield np.full(len(starts), language), grams[starts].view(np.int64), np.diff(starts, append=len(grams))
 
     partial = map_batches(texts.select("language", "text"), "language bigint, gram bigint, count bigint", count_grams)
-    levels = [materialized(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))]
+    levels = [computed(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))]
     for _ in range(order - 1):
         levels.append(levels[-1].groupBy("language", F.shiftright("gram", 8).alias("gram")).count())
     return reduce(DataFrame.union, (level.withColumn("n", F.lit(order - less)) for less, level in enumerate(levels)))

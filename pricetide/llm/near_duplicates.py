@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm import shingles
-from pricetide.llm.batches import as_lists, map_texts, offsets_of
+from pricetide.llm.batches import as_lists, computed, map_texts, offsets_of
 from pricetide.llm.components import connected_components
 from pricetide.llm.documents import doc_id, keyed_rows, one_per_key, row_key, whole_text, without
 from pricetide.llm.words import Hashes
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
 
 def _grouped(docs: DataFrame, settings: Settings) -> DataFrame:
     texts = docs.select(doc_id(), row_key(), whole_text())
-    signed = materialized(_signatures(texts, settings))
+    signed = computed(_signatures(texts, settings))
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     nodes = materialized(
         signed.where(F.col("n_shingles") > 0)
@@ -76,7 +76,7 @@ def _grouped(docs: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = materialized(_neighbourhoods(nodes))
-    sets = materialized(_sets(texts, nodes.join(members.select("node").distinct(), "node"), settings))
+    sets = computed(_sets(texts, nodes.join(members.select("node").distinct(), "node"), settings))
     roots = _components(members, sets, settings)
 
     linked = roots.union(roots.select("root", "root").distinct())

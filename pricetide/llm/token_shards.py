@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm import wavelet
-from pricetide.llm.batches import as_lists, map_batches, offsets_of, pieces
+from pricetide.llm.batches import as_lists, computed, map_batches, offsets_of, pieces
 from pricetide.llm.documents import doc_id, whole_text
 from pricetide.llm.storage import create_file, new_folder, open_file
 from pricetide.llm.tokenizing import ENCODE_BYTES, Encoder
 from pricetide.operators.skew import spread, with_running
-from pricetide.session import materialized
 from pricetide.sources import files
 
 SHARD_TOKENS = 1 << 24
@@ -52,7 +51,7 @@ def write_shards(
     # The text's hash and the input partition let a range end inside a long run of equal ids or equal rows.
     rows = docs.select(doc_id(), whole_text()).withColumns({"tie": F.xxhash64("text"), "salt": F.spark_partition_id()})
     ordered = rows.repartitionByRange("doc_id", "tie", "salt").sortWithinPartitions("doc_id", "tie")
-    written = materialized(map_batches(ordered, "file string, n_documents bigint, n_tokens bigint", write_range))
+    written = computed(map_batches(ordered, "file string, n_documents bigint, n_tokens bigint", write_range))
     manifest = with_running(written, "start", F.sum, "n_tokens", ["file"])
     manifest.withColumn("start", F.col("start") - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
     return TokenShards(spark, folder)

@@ -15,8 +15,8 @@ from pyspark.sql import SparkSession
 
 from pricetide.llm.batches import raw_bytes
 
-ENCODE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 690_000
+ENCODE_BYTES = 2 << 20
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 40
 # Latin-1 and Cyrillic letters, which are normalised one by one and never split apart.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
