@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricetide.operators import models, prices, quality
 from pricetide.plans.ingest import IngestReport, ingest_replies
 from pricetide.schemas import DETAILS, ddl
-from pricetide.session import materialized
+from pricetide.session import materialized, together
 from pricetide.sources import files
 from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Warehouse
@@ -53,8 +53,12 @@ def build_models(warehouse: Warehouse, today: models.Day, incrementally: bool =
         new = warehouse.history.read_writes(loads[loads.index(covered) + 1 :])
         sightings = stored.unionByName(new, allowMissingColumns=True)
     newest = models.with_status(models.newest_rows(sightings), today, [*DETAILS, *_SYNCHED])
-    warehouse.product_status.replace(table.replace(newest, "-through-".join([uuid.uuid4().hex, *loads[-1:]])))
-    warehouse.forecast_input.replace(series)
+    label = "-through-".join([uuid.uuid4().hex, *loads[-1:]])
+    together(
+        warehouse.spark,
+        lambda: warehouse.product_status.replace(table.replace(newest, label)),
+        lambda: warehouse.forecast_input.replace(series),
+    )
     publish_tables(warehouse, warehouse.latest_products, warehouse.product_status, warehouse.forecast_input)
     return publish_views(warehouse)
 

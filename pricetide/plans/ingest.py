@@ -20,7 +20,7 @@ from pricetide.operators import deliveries
 from pricetide.operators.skew import Lookup
 from pricetide.plans import fetch
 from pricetide.plans.append import stamped
-from pricetide.session import cached, materialized
+from pricetide.session import cached, materialized, together
 from pricetide.sources.table import Table
 from pricetide.sources.warehouse import Origin, Warehouse
 
@@ -172,10 +172,11 @@ def _run(warehouse: Warehouse, source: Source, landed: DataFrame, taken: DataFra
     with cached(deliveries.verdicts(rows, F.col("stored"))) as verdicts:
         totals = verdicts.groupBy("reason").agg(F.count("*").alias("deliveries"), *sums).collect()
         refused, new = _refused(totals), rows.where(~F.col("stored"))
-        if any(total.invalid_records for total in totals):
-            source.quarantine(warehouse).append(new.where(~F.col("valid")), label)
         accepted = deliveries.accepted_rows(new, verdicts, sum(refused.values()))
-        warehouse.history.append(stamped(accepted, source.origin), label)
+        writes = [lambda: warehouse.history.append(stamped(accepted, source.origin), label)]
+        if any(total.invalid_records for total in totals):
+            writes.append(lambda: source.quarantine(warehouse).append(new.where(~F.col("valid")), label))
+        together(warehouse.spark, *writes)
         load_log(warehouse, source.origin).append(verdicts, label)
     if refused:
         logger.warning("Run %s refused deliveries: %s", label, refused)

@@ -12,6 +12,7 @@ from pricetide.queries.inputs import (
     read_packed_series,
     warehouse_with_history,
 )
+from pricetide.session import together
 from pricetide.sources.datasets import read_dataset
 from pricetide.sources.warehouse import Warehouse
 
@@ -35,8 +36,11 @@ def forecast_requested_products(spark: SparkSession, data_dir: str) -> DataFrame
     """For each request, the product's details and 30-day forecast from the built models, or why there is none."""
     history, warehouse = read_history(spark, data_dir), Warehouse.scratch(spark)
     today = last_date(history).first().day
-    warehouse.forecast_input.replace(models.forecast_input(history, today))
-    warehouse.latest_products.replace(models.latest_products(history, today))
+    together(
+        spark,
+        lambda: warehouse.forecast_input.replace(models.forecast_input(history, today)),
+        lambda: warehouse.latest_products.replace(models.latest_products(history, today)),
+    )
     return forecast.forecast_requests(warehouse, read_dataset(spark, data_dir, "forecast_requests"))
 
 
