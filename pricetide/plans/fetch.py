@@ -10,7 +10,7 @@ from pricetide.functions.times import month_number
 from pricetide.operators import records
 from pricetide.operators.skew import Lookup
 from pricetide.schemas import BATCH, DATASETS
-from pricetide.session import cached, materialized
+from pricetide.session import cached, materialized, together
 from pricetide.sources import handover
 from pricetide.sources.table import Partitioning, Table
 from pricetide.sources.warehouse import Warehouse, quarantine_table
@@ -61,21 +61,22 @@ def export_replies(replies: DataFrame, valid_dir: str, invalid_dir: str) -> Fetc
     counts = F.count_if(F.col("outcome") != "ok"), F.count("errors"), F.count_if(~records.is_valid())
     checked = materialized(records.check_replies(replies, with_payload=True).select(*columns))
     report = FetchReport(*checked.agg(*counts).first())
-    if report.invalid_records:
-        _quarantine_once(records.invalid_records(checked), invalid_dir)
-    # Without valid records this writes no file, but it still retires the previous export.
     by_month = Partitioning("fetch_month", month_number("loaded_at"))
-    handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_month)
+    # Without valid records this writes no file, but it still retires the previous export.
+    writes = [lambda: handover.write_csv(checked.where(records.is_valid()), valid_dir, EXPORTED_RECORDS, by_month)]
+    if report.invalid_records:
+        writes.append(lambda: _quarantine_once(records.invalid_records(checked), invalid_dir))
+    together(replies.sparkSession, *writes)
     logger.log(logging.WARNING if report.failed_fetches else logging.INFO, "%s", report)
     return report
 
 
 def _quarantine_once(invalid: DataFrame, invalid_dir: str) -> None:
-    """Add the records that the quarantine does not hold yet, going by their reply and their place in it."""
+    """Add the records that the quarantine lacks for their fetch date, going by their reply and their place in it."""
     quarantine = quarantine_table(invalid.sparkSession, invalid_dir, INVALID_REPLY_RECORDS)
     if quarantine.last_label() is not None:
         named = invalid.withColumn("response_id", F.col("response_id").cast("string"))
-        invalid = named.join(quarantine.read(), [*_PLACE_IN_REPLY], "left_anti")
+        invalid = named.join(quarantine.read_partitions(named), [*_PLACE_IN_REPLY], "left_anti")
         if invalid.isEmpty():
             return
     quarantine.append(invalid)
