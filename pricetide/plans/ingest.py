@@ -3,12 +3,13 @@
 A run first records which deliveries it takes, then writes quarantine, history and load log, all under the run's
 label. A run that stopped before its log is taken up again with the same deliveries, and skips the writes it had
 finished. A delivery that a run has taken is not looked at again, unless it is a batch of lines that has since grown.
+A backlog is loaded oldest first in runs of about `RUN_ROWS` landed rows, so a failure costs the work of one run.
 """
 
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import day_number, moment
 from pricetide.operators import deliveries
-from pricetide.operators.skew import Lookup
+from pricetide.operators.skew import Lookup, with_running
 from pricetide.plans import fetch
 from pricetide.plans.append import stamped
 from pricetide.session import cached, materialized, together
@@ -26,6 +27,7 @@ from pricetide.sources.warehouse import Origin, Warehouse
 
 logger = logging.getLogger(__name__)
 
+RUN_ROWS = 100_000_000
 LOAD_LOG = {
     "delivery_id": "string",
     "arrived_at": "timestamp_ntz",
@@ -107,7 +109,7 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, until: datetime | None
 def load_new(
     warehouse: Warehouse, source: Source, landed: DataFrame, due: Column | None = None, same_day_only: bool = False
 ) -> list[Row]:
-    """Finish a stopped run if there is one, then make a run of the `due` deliveries that none has taken.
+    """Finish a stopped run if there is one, then load all `due` deliveries that no run has taken.
 
     Returns their totals by `reason` for refusal, null if loaded. With `same_day_only`, a delivery is looked for just
     among those that arrived on its day, so that the cost does not grow with the age of the log.
@@ -116,9 +118,8 @@ def load_new(
     name, totals = f"{warehouse.history_name}_{source.origin}", []
     runs = warehouse.table(f"{name}_runs", TAKEN, slicing=day_number("arrived_at"))
 
-    def take(chosen: DataFrame, grown: Column, label: str) -> DataFrame:
-        marked = chosen.withColumns({"run": F.lit(label), "grown": grown})
-        return runs.merge(marked, lambda rows: rows, label).where(F.col("run") == label)
+    def take(chosen: DataFrame, label: str) -> DataFrame:
+        return runs.merge(chosen.withColumn("run", F.lit(label)), lambda rows: rows, label).where(F.col("run") == label)
 
     if (last := runs.last_label()) and not load_log(warehouse, source.origin).has(last):
         taken = runs.read_writes([last]).where(F.col("run") == last)
@@ -128,17 +129,17 @@ def load_new(
 
     waiting = landed if due is None else landed.where(due)
     offered = _versions(source, waiting)
-    # A first run takes the whole backlog, which then need not be searched or joined.
-    if last is None:
-        return _run(warehouse, source, waiting, take(offered, F.lit(False), name), name)
+    # A first run that can take all there is need not search or join it.
+    if last is None and waiting.count() <= RUN_ROWS:
+        return _run(warehouse, source, waiting, take(offered.withColumn("grown", F.lit(False)), name), name)
     earlier = runs.read_near(offered) if same_day_only else runs.read()
     known = earlier.groupBy("delivery_id").agg(F.collect_set("version").alias("versions"))
     unseen = ~F.coalesce(F.array_contains("versions", F.col("version")), F.lit(False))
-    with cached(offered.join(known, "delivery_id", "left").where(unseen)) as new:
-        if not new.isEmpty():
+    compared = offered.join(known, "delivery_id", "left").withColumn("grown", F.col("versions").isNotNull())
+    with cached(compared.where(unseen)) as new:
+        for chosen, rows in _in_runs(new, waiting):
             label = f"{name}-{uuid.uuid4().hex}"
-            taken = take(new, F.col("versions").isNotNull(), label)
-            totals += _run(warehouse, source, _only(waiting, taken), taken, label)
+            totals += _run(warehouse, source, rows, take(chosen, label), label)
     return totals
 
 
@@ -149,7 +150,25 @@ def _ingest(warehouse: Warehouse, source: Source, landed: DataFrame, due: Column
 def _versions(source: Source, landed: DataFrame) -> DataFrame:
     figures = (F.count("*"), F.sum(F.hash(source.content))) if source.content else ()
     arrival = F.min(F.col(source.time).try_cast("timestamp_ntz")).alias("arrived_at")
-    return landed.groupBy("delivery_id").agg(F.concat_ws(":", *figures).alias("version"), arrival)
+    version = F.concat_ws(":", *figures).alias("version")
+    return landed.groupBy("delivery_id").agg(version, arrival, F.count("*").alias("landed_rows"))
+
+
+def _in_runs(new: DataFrame, landed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The deliveries of each run with their landed rows. No delivery is split, however large it is."""
+    n_deliveries, n_rows = new.agg(F.count("*"), F.sum("landed_rows")).first()
+    if not n_deliveries:
+        return
+    if n_rows <= RUN_ROWS:
+        yield new, Lookup(new.select("delivery_id"), n_deliveries).join(landed, ["delivery_id"], "left_semi")
+        return
+    counted = with_running(new, "through", F.sum, "landed_rows", ["arrived_at", "delivery_id"])
+    numbered = materialized(counted.withColumn("_run", F.expr(f"(through - landed_rows) div {RUN_ROWS}")))
+    # The backlog is sorted into a folder per run once, or else every run would scan all of it.
+    numbers = Lookup(numbered.select("delivery_id", "_run"), n_deliveries)
+    staged = materialized(numbers.join(landed, ["delivery_id"], "inner"), partition_by="_run")
+    for (number,) in sorted(numbered.select("_run").distinct().collect()):
+        yield numbered.where(F.col("_run") == number), staged.where(F.col("_run") == number).drop("_run")
 
 
 def _only(landed: DataFrame, taken: DataFrame) -> DataFrame:

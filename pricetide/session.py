@@ -42,10 +42,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/pricetide-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back, so that every later reader sees the same ones."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

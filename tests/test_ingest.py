@@ -57,6 +57,30 @@ def test_a_stop_before_any_write_neither_loses_nor_doubles_a_reply(spark, wareho
     assert ingest.load_log(warehouse, Origin.REPLY).read().count() == 4
 
 
+def test_a_backlog_is_loaded_oldest_first_in_bounded_runs(spark, warehouse, stopping_at, monkeypatch):
+    monkeypatch.setattr(ingest, "RUN_ROWS", 2)
+    backlog = replies(spark, [*REPLIES, reply(5, 7, fetched_at="2025-03-01")])
+    with stopping_at("raw_products_reply_log"):
+        ingest.ingest_replies(warehouse, backlog)
+    assert_same_rows(loaded_ids(warehouse), [("5", 7), ("1", 1), ("1", 2)])
+    report = ingest.ingest_replies(warehouse, backlog)
+    assert report == ingest.IngestReport(3, {"repeated_id": 1, "failed": 1}, 7, 1, 4, 4)
+    assert [warehouse.history.read_writes([label]).count() for label in warehouse.history.labels()] == [3, 0, 1]
+    assert fetch.invalid_reply_records(warehouse).read().count() == 1
+
+
+def test_a_batch_that_is_larger_than_a_run_is_still_judged_whole(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "RUN_ROWS", 2)
+    sent = [(7, 1), (7, 2), (7, 3), (7, 1), (8, 1)]
+    lines = [
+        (number, batch, datetime(2025, 4, 1), json.dumps({"id": product, "title": "a", "price": 1}))
+        for number, (batch, product) in enumerate(sent)
+    ]
+    report = ingest.ingest_lines(warehouse, frame(spark, lines, DATASETS["product_records"]))
+    assert report.refused == {"repeated_id": 1}
+    assert_same_rows(loaded_ids(warehouse), [("8", 1)])
+
+
 def test_a_stopped_run_is_not_finished_without_its_input(spark, warehouse, stopping_at):
     with stopping_at("raw_products"):
         ingest.ingest_replies(warehouse, replies(spark, REPLIES[:2]))
@@ -116,6 +140,16 @@ def test_an_export_has_a_header_and_leaves_nothing_stale_or_empty(spark, tmp_pat
     assert [*valid.rglob("*.csv"), *invalid.rglob("*.json")] == [exported, quarantined]
 
 
+def test_a_repeated_fetch_opens_only_the_quarantine_of_its_own_days(spark, tmp_path):
+    def export(*rows):
+        fetch.export_replies(replies(spark, rows), str(tmp_path / "valid"), str(tmp_path / "invalid"))
+        return sorted((tmp_path / "invalid").rglob("*.json"))
+
+    march, april = export(reply(1, INVALID, fetched_at="2025-03-01"), reply(2, INVALID))
+    march.with_suffix(".json.gz").write_bytes(b"Broken on purpose: a job that opens this fails.")
+    assert export(reply(2, INVALID)) == [march, april]
+
+
 def test_json_lines_end_up_unique_repeated_or_invalid_and_quarantines_grow(spark, warehouse, tmp_path):
     lines = [f'{{"id":{product},"title":"lamp","price":1}}' for product in ("1", "2", "2.0", "1e30", "1e30")] + ["{"]
     (tmp_path / "lines.jsonl").write_text("\n".join(lines))
