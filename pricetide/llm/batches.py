@@ -75,7 +75,7 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An array column from its elements and the offsets that divide them."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

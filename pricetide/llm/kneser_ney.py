@@ -5,6 +5,9 @@ vocabulary, and a document cannot talk its own score down as it can in a word mo
 
 An n-gram is a number whose lowest byte comes first in the text. The model maps the 64-bit hash of a language and an
 n-gram to that n-gram's discounted share, and the hash of a context to the weight left for the next lower order.
+
+Texts are scored where they lie. The entries that the corpus uses most are broadcast, and only the n-grams that need
+any other are joined with the whole model, which stays distributed however large it grows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,9 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pricetide.llm.batches import computed, map_batches, map_texts, pieces, raw_bytes, run_starts
+from pricetide.llm.batches import as_lists, computed, map_batches, map_texts, offsets_of, pieces, raw_bytes, run_starts
 from pricetide.llm.words import SPARK_SEED, byte_windows, xxhash64
 from pricetide.operators.skew import Lookup, salted_join
 from pricetide.session import materialized
@@ -26,7 +28,6 @@ from pricetide.session import materialized
 ORDER = 5
 # At 12 bytes each, this many entries make a broadcast of 96 MB.
 BROADCAST_ENTRIES = 8_000_000
-BLOCK_BYTES = 32 << 20
 # The discounts for counts of 1, 2 and more where too few n-grams were seen to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -37,10 +38,14 @@ _TEXT_BITS = 24
 _CONTEXT = 1 << 48
 # Costs are summed as whole multiples of this part of a bit, so that a sum does not depend on its order.
 _COST_UNITS = 1 << 20
+_TIERS_PER_DOUBLING = 8
 
 
 class Model(NamedTuple):
-    """`shards` has one row per hash range: its number `shard`, its sorted `hashes` and their `values`."""
+    """`shards` has one row per hash range: its number `shard`, its sorted `hashes`, their `values`, and their `tiers`.
+
+    An entry's tier grows with the logarithm of how often the corpus uses it.
+    """
 
     shards: DataFrame
     order: int
@@ -76,16 +81,18 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
             {
                 "share": (count - discount) / total,
                 "backoff": F.sum(discount).over(continuations) / total,
+                "context_uses": F.sum("uses").over(continuations),
                 "is_first": F.col("gram") == F.min("gram").over(continuations),
             }
         )
     )
 
-    def entry(code: Column, value: str) -> Column:
-        tagged = code + F.shiftleft(F.col("n").cast("bigint"), 40)
-        return F.struct(F.xxhash64("language", tagged).alias("hash"), F.col(value).cast("float").alias("value"))
+    def entry(code: Column, value: str, uses: str) -> Column:
+        tier = (F.log2(uses) * _TIERS_PER_DOUBLING).cast("smallint").alias("tier")
+        return F.struct(_hash(code, F.col("n")).alias("hash"), F.col(value).cast("float").alias("value"), tier)
 
-    own, of_context = entry(F.col("gram"), "share"), entry(F.col("context") + _CONTEXT, "backoff")
+    own = entry(F.col("gram"), "share", "uses")
+    of_context = entry(F.col("context") + _CONTEXT, "backoff", "context_uses")
     entries = weights.select(F.explode(F.when(F.col("is_first"), F.array(own, of_context)).otherwise(F.array(own))))
     shard_bits = max((counts.count() // _SHARD_ENTRIES).bit_length(), 10)
     shards = (
@@ -93,7 +100,7 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
         .repartition("shard")
         .groupBy("shard")
         .agg(F.sort_array(F.collect_list("col")).alias("entries"))
-        .select("shard", F.col("entries.hash").alias("hashes"), F.col("entries.value").alias("values"))
+        .selectExpr("shard", "entries.hash AS hashes", "entries.value AS values", "entries.tier AS tiers")
     )
     return Model(materialized(shards), order)
 
@@ -101,52 +108,77 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
 def score(texts: DataFrame, model: Model, also: Measures = Measures((), lambda piece: ())) -> DataFrame:
     """Replace each row's non-null `text` by the `bits` that the model of its `language` needs for all its bytes.
 
-    A model of up to `BROADCAST_ENTRIES` is broadcast. A larger one stays distributed: each block of texts fetches
-    just the entries that it needs. The results are the same.
+    The texts are read once and never shuffled, and the result lies in the shared folder. It does not depend on how
+    much of the model fits into `BROADCAST_ENTRIES`.
     """
-    order, added = model.order, ", ".join(["bits double", *(f"{name} bigint" for name in also.names)])
-
-    def measure(piece: pa.RecordBatch, arrays: Sequence[np.ndarray]) -> Sequence:
-        return _bits(piece, order, *arrays), *also.compute(piece)
-
-    if (model.shards.agg(F.sum(F.size("values"))).first()[0] or 0) > BROADCAST_ENTRIES:
-        return _score_in_blocks(texts, model, added, measure)
-    shards = model.shards.toArrow().sort_by("shard")
-    arrays = [pc.list_flatten(shards[name]).to_numpy() for name in ("hashes", "values")]
-    shared = texts.sparkSession.sparkContext.broadcast(arrays)
-    return map_texts(texts, added, lambda piece: measure(piece, shared.value), _STEP)
-
-
-def _score_in_blocks(texts: DataFrame, model: Model, added: str, measure: Callable) -> DataFrame:
-    order, schema = model.order, StructType([*texts.drop("text").schema, *StructType.fromDDL(added)])
-
-    def needs(block: pa.Table) -> pa.Table:
-        hashes = np.empty(0, np.int64)
-        for piece in pieces(block.to_batches(), _STEP):
-            for language, grams, _, _ in _sorted_grams(piece, order):
-                levels = _levels(language, grams[run_starts(grams)], order)
-                hashes = np.sort(np.concatenate([hashes, *(part for _, *keys in levels for part in keys)]))
-                hashes = hashes[run_starts(hashes)]
-        return pa.table({"block": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
-
-    def score_block(block: pa.Table, entries: pa.Table) -> pa.Table:
-        arrays = [column.to_numpy() for column in entries.sort_by("hash").select(["hash", "value"]).columns]
-        return pa.Table.from_batches(
-            pa.record_batch([*piece.drop_columns(["text", "block"]).columns, *measure(piece, arrays)], schema.names)
-            for piece in pieces(block.to_batches(), _STEP)
-        )
-
-    # Written down once, so that both readers see every row in the same block and copies of a row are spread.
-    n_blocks = (texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // BLOCK_BYTES + 1
-    blocks = materialized(texts.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks)))
+    order, lowest = model.order, _lowest_broadcast_tier(model)
+    shared = texts.sparkSession.sparkContext.broadcast(_arrays(model, lowest))
+
+    def measure(piece: pa.RecordBatch) -> Sequence:
+        return *_costs(piece, order, *shared.value, is_whole=not lowest), *also.compute(piece)
+
+    added = ["_cost bigint", "_rare array<struct<gram:bigint,uses:bigint>>", *(f"{name} bigint" for name in also.names)]
+    measured = map_texts(texts, ", ".join(added), measure, _STEP)
+    scored = computed(measured.withColumn("_row", F.monotonically_increasing_id()))
+    shared.destroy()
+    if lowest:
+        rare = scored.select("_row", "language", F.inline("_rare"))
+        grams = materialized(rare.groupBy("language", "gram").agg(F.count("*").alias("_weight")))
+        priced = salted_join(rare, _joined_costs(grams, model), ["language", "gram"], weights=grams)
+        rest = priced.groupBy("_row").agg(F.sum(F.col("cost") * F.col("uses")).alias("_rest"))
+        whole = F.col("_cost") + F.coalesce("_rest", F.lit(0))
+        scored = materialized(scored.drop("_rare").join(rest, "_row", "left").withColumn("_cost", whole))
+    return scored.withColumn("bits", F.col("_cost") / _COST_UNITS).drop("_cost", "_rare", "_row", "_rest")
+
+
+def _lowest_broadcast_tier(model: Model) -> int:
+    """The first tier from which on there are at most `BROADCAST_ENTRIES`; 0 if that is the whole model."""
+    sizes = model.shards.select(F.explode("tiers").alias("tier")).groupBy("tier").count().collect()
+    room = BROADCAST_ENTRIES
+    for tier, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            return tier + 1
+    return 0
+
+
+def _arrays(model: Model, lowest: int) -> list[np.ndarray]:
+    """The sorted hashes and the values of the entries from the `lowest` tier on."""
+    names = "hashes", "values"
+    chosen = (F.filter(name, lambda _, at: F.col("tiers")[at] >= lowest).alias(name) for name in names)
+    shards = model.shards.select("shard", *chosen).where(F.size("hashes") > 0).toArrow().sort_by("shard")
+    return [pc.list_flatten(shards[name]).to_numpy() for name in names]
+
+
+def _hash(code: Column, n: Column) -> Column:
+    """The key of an n-gram, or of a context marked by `_CONTEXT`, in the model of the row's `language`."""
+    return F.xxhash64("language", code + F.shiftleft(n.cast("bigint"), 40))
+
+
+def _joined_costs(grams: DataFrame, model: Model) -> DataFrame:
+    """The `cost` of each distinct `language` and `gram`, from a join with all entries of the model."""
+
+    def look_up(code: Column, n: int, default: float) -> Column:
+        keys.append(_hash(code, F.lit(n)))
+        found = F.max(F.when(F.col("place") == len(keys) - 1, F.col("value")))
+        return F.coalesce(found.cast("double"), F.lit(default))
+
+    keys, probability = [], F.lit(1 / 256)
+    for n in range(1, model.order + 1):
+        ending = F.shiftright("gram", 8 * (model.order - n))
+        context = ending.bitwiseAND((1 << 8 * (n - 1)) - 1) + _CONTEXT
+        probability = look_up(ending, n, 0.0) + look_up(context, n, 1.0) * probability
+    asked = grams.select("language", "gram", F.posexplode(F.array(*keys)).alias("place", "hash"))
     entries = model.shards.select(F.inline(F.arrays_zip("hashes", "values"))).toDF("hash", "value")
-    needed = materialized(blocks.groupBy("block").applyInArrow(needs, "block bigint, hash bigint"))
-    fetched = salted_join(needed, entries, ["hash"])
-    return blocks.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(score_block, schema)
+    cost = F.rint(-F.log2(probability) * _COST_UNITS).cast("bigint").alias("cost")
+    return salted_join(asked, entries, ["hash"], "left").groupBy("language", "gram").agg(cost)
 
 
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
-    """The `count` of every `gram` of the full order, and for each shorter `n` the number of bytes seen before it."""
+    """The `count` of every `gram` of the full order, and for each shorter `n` the number of bytes seen before it.
+
+    `uses` is how often a gram of any order occurs.
+    """
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for piece in pieces(batches, _STEP):
@@ -155,9 +187,11 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
                 yield np.full(len(starts), language), grams[starts].view(np.int64), np.diff(starts, append=len(grams))
 
     partial = map_batches(texts.select("language", "text"), "language bigint, gram bigint, count bigint", count_grams)
-    levels = [computed(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))]
+    longest = computed(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))
+    levels = [longest.withColumn("uses", F.col("count"))]
     for _ in range(order - 1):
-        levels.append(levels[-1].groupBy("language", F.shiftright("gram", 8).alias("gram")).count())
+        endings = levels[-1].groupBy("language", F.shiftright("gram", 8).alias("gram"))
+        levels.append(endings.agg(F.count("*").alias("count"), F.sum("uses").alias("uses")))
     return reduce(DataFrame.union, (level.withColumn("n", F.lit(order - less)) for less, level in enumerate(levels)))
 
 
@@ -206,8 +240,16 @@ def _levels(language: int, grams: np.ndarray, order: int) -> Iterator[tuple[np.n
         yield np.cumsum(is_new) - 1, *(xxhash64(code | n << 40, seed).view(np.int64) for code in codes)
 
 
-def _bits(piece: pa.RecordBatch, order: int, hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    def look_up(keys: np.ndarray, default: float) -> np.ndarray:
+def _costs(
+    piece: pa.RecordBatch, order: int, hashes: np.ndarray, values: np.ndarray, is_whole: bool
+) -> tuple[np.ndarray, pa.Array]:
+    """For each text, the cost of the n-grams that the arrays settle, and a list of the others with their uses.
+
+    What the whole model lacks was never seen. What a part of it lacks is left open.
+    """
+
+    def look_up(keys: np.ndarray, unseen: float) -> np.ndarray:
+        default = unseen if is_whole else np.nan
         found = np.full(len(keys), default)
         if len(hashes):
             ascending = np.argsort(keys)
@@ -215,12 +257,18 @@ def _bits(piece: pa.RecordBatch, order: int, hashes: np.ndarray, values: np.ndar
             found[ascending] = np.where(hashes[at] == keys[ascending], values[at], default)
         return found
 
-    units = np.zeros(piece.num_rows)
+    units, left_open = np.zeros(piece.num_rows), [np.empty(0, np.int64)]
     for language, grams, rows, owners in _sorted_grams(piece, order):
         starts = np.flatnonzero(run_starts(grams))
-        probability = np.full(len(starts), 1 / 256)
+        probability, uses = np.full(len(starts), 1 / 256), np.diff(starts, append=len(grams))
         for ending, own, context in _levels(language, grams[starts], order):
             probability = look_up(own, 0.0)[ending] + look_up(context, 1.0)[ending] * probability
-        costs = np.repeat(np.rint(-np.log2(probability) * _COST_UNITS), np.diff(starts, append=len(grams)))
-        units[rows] += np.bincount(owners, costs, len(rows))
-    return units / _COST_UNITS
+        if (is_open := np.isnan(probability)).any():
+            places = np.flatnonzero(np.repeat(is_open, uses))
+            left_open.append(rows[owners[places]] << 8 * order | grams[places].view(np.int64))
+            probability[is_open] = 1
+        units[rows] += np.bincount(owners, np.repeat(np.rint(-np.log2(probability) * _COST_UNITS), uses), len(rows))
+    pairs, uses = np.unique(np.concatenate(left_open), return_counts=True)
+    owners, grams = np.divmod(pairs, 1 << 8 * order)
+    rare = pa.StructArray.from_arrays([grams, uses], ["gram", "uses"])
+    return units.astype(np.int64), as_lists(rare, offsets_of(np.bincount(owners, minlength=piece.num_rows)))

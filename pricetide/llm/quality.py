@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm import kneser_ney
-from pricetide.llm.batches import computed
 from pricetide.llm.documents import doc_id, one_per_key, row_key, whole_text, without
 from pricetide.llm.words import WHITESPACE, Hashes, hash_words, rolling
 from pricetide.operators.skew import Lookup
@@ -71,7 +70,7 @@ def _assessed(docs: DataFrame, rules: Rules) -> DataFrame:
     content = F.xxhash64("lang", "text").alias("content")
     texts = docs.select(doc_id(), row_key("lang"), content, kneser_ney.language_key("lang"), whole_text())
     model = kneser_ney.train(one_per_key(texts.select("content", "language", "text"), "content"), rules.order)
-    scored = computed(kneser_ney.score(texts, model, kneser_ney.Measures((*COUNTS, "content_bytes"), _counts)))
+    scored = kneser_ney.score(texts, model, kneser_ney.Measures((*COUNTS, "content_bytes"), _counts))
     rate = F.try_divide("bits", "content_bytes")
     scored = scored.withColumn("rate", F.when(rate > _HIGHEST_RATE, _HIGHEST_RATE).otherwise(rate))
     words = F.col("n_words")

@@ -4,10 +4,12 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
 from pricetide.llm import kneser_ney, quality, queries
+from pricetide.llm.documents import whole_text
 from tests.llm.corpora import documents, odd_rows, prose, unchanged, words_of
 from tests.support import assert_same_rows, dataset_rows
 
@@ -51,15 +53,13 @@ def textbook_model(texts, order):
     return lambda text: -sum(math.log2(probability(gram)) for gram in grams(text))
 
 
-@pytest.mark.parametrize(("order", "distributed"), [(5, False), (5, True), (2, False)])
-def test_bits_are_those_of_the_textbook_model(spark, monkeypatch, order, distributed):
+@pytest.mark.parametrize(("order", "broadcast_entries"), [(5, 1_000_000), (5, 2000), (5, 0), (2, 1_000_000)])
+def test_bits_are_those_of_the_textbook_model(spark, monkeypatch, order, broadcast_entries):
     def texts(rows):
         return documents(spark, rows).select("doc_id", kneser_ney.language_key("lang"), "text")
 
     monkeypatch.setattr(kneser_ney, "_STEP", 1000)
-    if distributed:
-        monkeypatch.setattr(kneser_ney, "BROADCAST_ENTRIES", 0)
-        monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(kneser_ney, "BROADCAST_ENTRIES", broadcast_entries)
     learned = [(number, prose(number, 10 * number, lang), lang) for number, lang in enumerate(["en", "de"] * 15)]
     unseen = [(50, prose("new", 40), "en"), (51, prose("other", 40, "fr") + "😀", "de"), (52, "no model", None)]
     scored = kneser_ney.score(texts(learned + unseen), kneser_ney.train(texts(learned), order))
@@ -68,6 +68,17 @@ def test_bits_are_those_of_the_textbook_model(spark, monkeypatch, order, distrib
     assert dict(scored.select("doc_id", "bits").collect()) == pytest.approx(expected, rel=1e-5)
 
 
+def test_odd_rows_score_alike_when_only_a_part_of_the_model_is_broadcast(spark, monkeypatch):
+    texts = documents(spark, odd_rows()).select("doc_id", kneser_ney.language_key("lang"), whole_text())
+    model = kneser_ney.train(texts)
+    whole = kneser_ney.score(texts, model)
+    monkeypatch.setattr(kneser_ney, "BROADCAST_ENTRIES", 1500)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent := Mock(wraps=spark.sparkContext.broadcast))
+    assert_same_rows(kneser_ney.score(texts, model), whole)
+    hashes, _ = sent.call_args_list[0].args[0]
+    assert 0 < len(hashes) <= 1500 < model.shards.selectExpr("sum(size(hashes))").first()[0]
+
+
 def test_counts_of_odd_rows_and_at_the_limits(spark):
     unique = [f"w{number}" for number in range(100)]
     texts = [*map(" ".join, (unique[:49], unique[:50], unique[:75] + unique[:25], unique[:74] + unique[:25]))]
