@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.batches import map_texts
 from pricetide.llm.documents import doc_id, one_per_key, whole_text
-from pricetide.llm.tokenizing import ENCODE_BYTES, Encoder
+from pricetide.llm.tokenizing import ENCODE_BYTES, Encoder, PieceEncoder, open_encoder
 from pricetide.operators.skew import Lookup, salted_join
 from pricetide.session import materialized
 from pricetide.sources import files
@@ -22,13 +22,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
     The cache is a Parquet table keyed by the SHA-256 of the normalised content and a digest of the tokenizer's file
     and library version. Contents that it lacks are encoded once each and appended. Normalising never changes a count:
-    it is the tokenizer's own normaliser, if there is one. Entries that two runs both appended do no harm.
+    it is a JSON tokenizer's own normaliser, if there is one. Entries that two runs both appended do no harm.
 
     Every input row gives one row, whether its id is null or repeated. A null text is an empty one, with no tokens.
     Texts of any length count whole, other columns are ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
-    encoder = Encoder(spark, tokenizer_path)
+    encoder = open_encoder(spark, tokenizer_path)
     contents = docs.select(doc_id(), whole_text()).withColumn("content_digest", _digest(encoder))
     digests = materialized(contents.withColumn("n_bytes", F.octet_length("text").cast("bigint")).drop("text"))
     known = _stored_counts(spark, cache_path, encoder.version)
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     return answered.select("doc_id", "n_bytes", "n_tokens")
 
 
-def _digest(encoder: Encoder) -> Column:
+def _digest(encoder: Encoder | PieceEncoder) -> Column:
     if not encoder.normalizes:
         return F.unhex(F.sha2("text", 256))
 

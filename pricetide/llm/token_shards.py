@@ -19,7 +19,7 @@ from pricetide.llm import wavelet
 from pricetide.llm.batches import as_lists, computed, map_batches, offsets_of, pieces
 from pricetide.llm.documents import doc_id, whole_text
 from pricetide.llm.storage import create_file, new_folder, open_file
-from pricetide.llm.tokenizing import ENCODE_BYTES, Encoder
+from pricetide.llm.tokenizing import ENCODE_BYTES, Encoder, PieceEncoder, open_encoder
 from pricetide.operators.skew import spread, with_running
 from pricetide.sources import files
 
@@ -39,7 +39,7 @@ def write_shards(
     with the same id go by a hash of their text. Other columns are ignored, and no documents give no shards.
     """
     spark = docs.sparkSession
-    folder, encoder = new_folder(spark, path), Encoder(spark, tokenizer_path)
+    folder, encoder = new_folder(spark, path), open_encoder(spark, tokenizer_path)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         documents = _encoded(batches, encoder, end_id)
@@ -149,7 +149,9 @@ def _write_shard(path: str, doc_ids: list[int | None], ids: list[np.ndarray]) ->
         file.writelines(wavelet.serialize(np.concatenate(ids)))
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
+def _encoded(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder | PieceEncoder, end_id: int
+) -> Iterator[tuple[int, np.ndarray]]:
     for piece in pieces(batches, ENCODE_BYTES):
         ids, offsets = encoder.encode(piece["text"])
         narrow = ids.astype(np.min_scalar_type(max(int(ids.max(initial=0)), end_id)))

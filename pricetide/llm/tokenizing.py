@@ -1,4 +1,4 @@
-"""Token ids exactly as the `tokenizers` library gives them, without asking it about the same word again and again."""
+"""Token ids exactly as a vocabulary's library gives them, without asking it about the same word again and again."""
 
 import hashlib
 import json
@@ -10,10 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from pricetide.llm.batches import raw_bytes
+from pricetide.llm.batches import offsets_of, raw_bytes
 
 ENCODE_BYTES = 2 << 20
 _REMEMBERED_WORDS = 340_000
@@ -94,6 +95,27 @@ class Encoder:
         return packed
 
 
+class PieceEncoder:
+    """A SentencePiece model for use inside tasks. It gets whole texts, and adds no begin or end id."""
+
+    normalizes = False
+
+    def __init__(self, spark: SparkSession, path: str):
+        definition = Path(path).read_bytes()
+        self.version = hashlib.sha256(f"{sentencepiece.__version__}\n".encode() + definition).hexdigest()
+        self._in_worker = spark.sparkContext.broadcast(sentencepiece.SentencePieceProcessor(model_proto=definition))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and the offsets that divide them."""
+        ids = [np.array(self._in_worker.value.encode(text.as_py()), np.uint32) for text in texts]
+        return np.concatenate(ids), offsets_of([*map(len, ids)])
+
+
+def open_encoder(spark: SparkSession, path: str) -> Encoder | PieceEncoder:
+    """The encoder for a SentencePiece `.model` file, or else for a JSON file of the `tokenizers` library."""
+    return PieceEncoder(spark, path) if path.endswith(".model") else Encoder(spark, path)
+
+
 def _spelling(tokenizer: tokenizers.Tokenizer) -> dict[int, str]:
     """How each character of a plain word reaches the model. The steps before it cost several times as much."""
 

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pricetide.llm import queries, wavelet
@@ -64,6 +65,16 @@ def test_counts_of_odd_rows(spark, tmp_path, either_join):
     assert_same_rows(counts, expected)
 
 
+def test_a_sentencepiece_model_counts_and_stores_odd_rows(spark, tmp_path):
+    path, rows = tokenizer_file("piece_bpe_32k.model"), odd_rows()
+    model, docs = SentencePieceProcessor(model_file=path), documents(spark, rows)
+    encoded = [(row[0], model.encode(row[1] or "")) for row in rows]
+    counts = count_tokens(docs, path, str(tmp_path / "cache")).drop("n_bytes")
+    assert_same_rows(counts, [(number, len(ids)) for number, ids in encoded])
+    stored = write_shards(docs, str(tmp_path / "shards"), path, model.eos_id()).documents().drop("start")
+    assert_same_rows(stored, [(number, [*ids, model.eos_id()]) for number, ids in encoded])
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     def entries_after(name, *texts):
         counts = count_tokens(documents(spark, enumerate(texts)), tokenizer_file(name), str(tmp_path / "cache"))
