@@ -1,12 +1,13 @@
 """Run numpy and Arrow code over texts inside Spark tasks, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,20 +54,27 @@ def map_texts(
     return map_batches(rows, StructType([*rows.drop("text").schema, *StructType.fromDDL(added)]), run)
 
 
-def computed(rows: DataFrame) -> DataFrame:
-    """`materialized` for a pass over texts, with Arrow batches of 4 MB while it runs.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that run meanwhile send Arrow batches of 4 MB.
 
     Tasks work in smaller pieces anyway, and an executor holds on to the off-heap buffers of its largest batch.
     """
-    settings = rows.sparkSession.conf
+    settings = spark.conf
     before = settings.get(_BATCH_BYTES)
     settings.set(_BATCH_BYTES, "4000k")
     try:
-        return materialized(rows)
+        yield
     finally:
         settings.set(_BATCH_BYTES, before)
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """`materialized` for a pass over texts, in `small_batches`."""
+    with small_batches(rows.sparkSession):
+        return materialized(rows)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings, one after another, and the offsets that divide them."""
     wide = texts.cast(pa.large_binary())

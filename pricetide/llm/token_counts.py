@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.batches import map_texts
+from pricetide.llm.batches import map_texts, small_batches
 from pricetide.llm.documents import doc_id, one_per_key, whole_text
 from pricetide.llm.tokenizing import ENCODE_BYTES, Encoder, PieceEncoder, open_encoder
 from pricetide.operators.skew import Lookup, salted_join
@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
             ENCODE_BYTES,
         )
         entries = counted.withColumn("tokenizer_version", F.lit(encoder.version))
-        entries.write.mode("append").partitionBy("tokenizer_version").parquet(cache_path)
+        with small_batches(spark):
+            entries.write.mode("append").partitionBy("tokenizer_version").parquet(cache_path)
     answered = salted_join(digests, _stored_counts(spark, cache_path, encoder.version), ["content_digest"], "left")
     return answered.select("doc_id", "n_bytes", "n_tokens")
 
