@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _ordered(links)
     while True:
         parents = Lookup.of(edges.groupBy("node").agg(F.min("other").alias("parent")))
-        of_other = Lookup(parents.rows.toDF("other", "above"), parents.size)
+        of_other = parents._replace(rows=parents.rows.toDF("other", "above"))
         lifted = of_other.join(parents.join(edges, ["node"]), ["other"])
         to_parent = F.col("other") == F.col("parent")
         if lifted.where(~to_parent | F.col("above").isNotNull()).count() == 0:
