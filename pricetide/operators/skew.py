@@ -14,6 +14,8 @@ HEAVY_ROWS = 2_000
 SALTED_KEYS = 100_000
 MAX_SALTS = 4_096
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 64 << 20
+_OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 
 # A function like `sum` or `max`, which gives the same result when it is applied to its own partial results.
 Aggregate = Callable[[str], Column]
@@ -37,23 +39,29 @@ def _has_key(keys: Sequence[str]) -> Column:
 
 
 class Lookup(NamedTuple):
-    """A narrow table with few rows per key, and its counted `size`."""
+    """A narrow table with few rows per key, its counted `size`, and the `n_bytes` of its texts and nested values.
+
+    `of` measures both. A count alone will do for rows that are short by their nature, such as ids and codes.
+    """
 
     rows: DataFrame
     size: int
+    n_bytes: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """Write rows to the shared folder and count them."""
+        """Write rows to the shared folder and measure them."""
         stored = materialized(rows)
-        return cls(stored, stored.count())
+        texts = (stored[name].cast("string") for name, kind in stored.dtypes if kind.startswith(_OF_ANY_LENGTH))
+        size, *lengths = stored.agg(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).first()
+        return cls(stored, size, sum(filter(None, lengths)))
 
     def is_small(self) -> bool:
         """Whether it may be broadcast."""
-        return self.size <= BROADCAST_ROWS
+        return self.size <= BROADCAST_ROWS and self.n_bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join `rows` to this table: by a broadcast up to `BROADCAST_ROWS`, and by a salted shuffle beyond."""
+        """Join `rows` to this table: by a broadcast if it is small in rows and in bytes, or else by a salted shuffle."""
         if self.is_small():
             return rows.join(F.broadcast(self.rows), [*keys], how)
         return salted_join(rows, self.rows, keys, how)

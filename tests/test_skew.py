@@ -85,3 +85,20 @@ def test_results_do_not_depend_on_which_products_count_as_heavy(spark, awkward_d
     }
     for name, result in results.items():
         assert_same_rows(result, run_sql(awkward_dir, QUERIES[name].sql))
+
+
+@pytest.mark.parametrize("value", ["text", "CAST(text AS binary)", "array(text)", "struct(text)", "map(1, text)"])
+def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    for text, is_small in ((None, True), ("é" * 200, True), ("é" * 300, False)):
+        rows = frame(spark, [(1, text), (2, text)], {"key": "int", "text": "string"})
+        assert skew.Lookup.of(rows.selectExpr("key", f"{value} AS value")).is_small() == is_small
+
+
+def test_a_lookup_of_too_many_bytes_gives_the_same_rows_by_a_salted_shuffle(spark, skewed, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10)
+    notes = spark.range(3).selectExpr("id AS key", "repeat(id, 5) AS note")
+    joined = skew.Lookup.of(notes).join(skewed, ["key"], "inner")
+    joined.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert_same_rows(joined, skewed.join(notes, "key"))
