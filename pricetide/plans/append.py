@@ -1,6 +1,7 @@
 """Jobs that add typed batches to the stored history and keep it tidy."""
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -39,9 +40,13 @@ def append_batch(warehouse: Warehouse, batch: DataFrame, synched: datetime | Non
 
 
 def insert_missing(warehouse: Warehouse, batch: DataFrame, synched: datetime | None = None) -> DataFrame:
-    """Append only the rows whose id and `loaded_at` the history lacks, and return what was done with each row."""
+    """Append only the rows whose id and `loaded_at` the history lacks, and return what was done with each row.
+
+    Of the compacted part of the history, only the months that the batch has are read.
+    """
     require_sound_batch(batch)
-    matched = materialized(loads.match_batch(warehouse.observed(), batch))
+    observed = warehouse.history_by_month.read_partitions(batch).where(~is_estimate())
+    matched = materialized(loads.match_batch(observed, batch))
     missing = matched.where(F.col("action") == "inserted")
     if not missing.isEmpty():
         _append(warehouse, missing, synched)
@@ -59,8 +64,11 @@ def _append(warehouse: Warehouse, rows: DataFrame, synched: datetime | None) ->
 def compact(warehouse: Warehouse) -> DataFrame:
     """Replace the history by one without exact copies, and return it with the `copies` that each row stood for.
 
-    A row no longer belongs to one delivery then. It stays marked as an estimate only if all its copies were.
+    A row no longer belongs to one delivery then. It stays marked as an estimate only if all its copies were. The files
+    are grouped by the month of `loaded_at`, and a large month is shared among many tasks.
     """
     origin = F.when(F.bool_and(is_estimate()), Origin.ESTIMATE).otherwise(Origin.COMPACTION).alias("_origin")
     rows = loads.distinct_rows(warehouse.history.read(), origin).withColumn("_delivery_id", F.lit(None))
-    return warehouse.table(warehouse.history_name, warehouse.history.columns | {"copies": "bigint"}).replace(rows)
+    by_month = warehouse.history_by_month
+    counted = replace(by_month, columns=by_month.columns | {"copies": "bigint"})
+    return counted.replace(rows)

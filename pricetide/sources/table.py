@@ -87,14 +87,17 @@ class Table:
         return self._scan_parts(_parts_where(live, touched.__contains__))
 
     def read_partitions(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just those subfolders that `rows` would be written to. No other file is opened."""
+        """The current rows of the subfolders that `rows` would be written to, and of files that lie in no subfolder.
+
+        No other file is opened.
+        """
         if not (folders := self._folders(self._last())):
             return self._scan([])
         name, value, _ = self.partitioning
         spelled = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
         wanted = [text for (text,) in rows.select(spelled).distinct().collect()]
         subfolder = F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/[^/]+$", 1)
-        return self._scan(folders).where(subfolder.isin(wanted))
+        return self._scan(folders).where(subfolder.isin("", *wanted))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. The first write, even of no rows, creates the table."""

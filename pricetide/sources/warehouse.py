@@ -1,13 +1,13 @@
 """The stored tables of one target environment, each with its declared columns and layout."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import date_of
+from pricetide.functions.times import date_of, month_number
 from pricetide.schemas import DETAILS, ESTIMATED_PRICE, HISTORY, Columns
 from pricetide.session import scratch_folder
 from pricetide.sources import files
@@ -77,6 +77,11 @@ class Warehouse:
         """Every row ever loaded, one folder per run."""
         return self.table(self.history_name, STORED_ESTIMATES if self.history_is_estimated() else STORED_HISTORY)
 
+    @property
+    def history_by_month(self) -> Table:
+        """The same table, written with a subfolder for each month of `loaded_at`, as a compaction leaves it."""
+        return replace(self.history, partitioning=Partitioning("loaded_yyyymm", month_number("loaded_at"), sparse=True))
+
     @property
     def backfilled(self) -> Table:
         """The estimates for days on which the history had no price."""

@@ -189,6 +189,19 @@ def test_compacting_again_removes_nothing(spark, warehouse):
         assert_same_rows(compacted, [(5, first, copies), (6, first, 1)])
 
 
+def test_inserting_opens_only_the_batchs_months_of_a_compacted_history(spark, warehouse, tmp_path):
+    old = [row(1, 5, "2025-01-31 23:59:59"), row(2, 5, "2025-02-01"), row(3, 5, None)]
+    warehouse.history.append(frame(spark, old, STORED_HISTORY))
+    append.compact(warehouse)
+    warehouse.history.append(frame(spark, [row(4, 5, "2025-02-02")], STORED_HISTORY))
+    # January's file is ruined on purpose, so that any attempt to read it fails.
+    (january,) = tmp_path.rglob("*=202501/*.parquet")
+    january.write_bytes(b"not Parquet")
+    batch = frame(spark, [row(2, 5, "2025-02-01"), row(3, 6, None), row(4, 5, "2025-02-02")], BATCH)
+    outcome = append.insert_missing(warehouse, batch).select("id", "action")
+    assert_same_rows(outcome, [(2, "already_loaded"), (3, "conflict"), (4, "already_loaded")])
+
+
 def test_a_refresh_that_stopped_after_its_load_loads_nothing_twice(spark, warehouse, stopping_at):
     warehouse.history.append(frame(spark, daily_rows(1, [0] + [5] * 28), STORED_HISTORY))
     with stopping_at("forecast_input"):
