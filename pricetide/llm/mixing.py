@@ -56,15 +56,16 @@ class Mixture:
     def __init__(self, docs: DataFrame, recipe: Recipe, tokens: Column | None = None):
         size = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
         lang, source = (F.col(name).cast("string").alias(name) for name in ("lang", "source"))
+        # The first word settles whether a text has any, so the words are counted only once.
+        has_tokens = F.col("text").rlike(WORD_PATTERN) if tokens is None else size.cast("bigint") > 0
         self._recipe = recipe
-        self._rows = docs.select(
+        self._rows = docs.where(has_tokens).select(
             F.struct("*").alias("row"),
             F.struct(_value_of(recipe.domains, source, OTHER_DOMAIN).alias("domain"), lang, source).alias("leaf"),
             F.xxhash64("doc_id", "text").alias("identity"),
             size.cast("bigint").alias("n_tokens"),
         )
-        sizes = materialized(self._rows.select("row.doc_id", "leaf", "identity", "n_tokens"))
-        self._sizes = sizes.where(F.col("n_tokens") > 0)
+        self._sizes = materialized(self._rows.select("row.doc_id", "leaf", "identity", "n_tokens"))
         self._leaves = Lookup.of(_leaf_budgets(self._sizes, recipe))
         self._cutoffs = Lookup.of(self._find_cutoffs())
 
@@ -78,7 +79,7 @@ class Mixture:
 
     def documents(self) -> DataFrame:
         """The selected rows with all their columns unchanged, once for each reading."""
-        return self._readings(self._rows.where(F.col("n_tokens") > 0)).select("row.*")
+        return self._readings(self._rows).select("row.*")
 
     def _draw(self, epoch: str) -> Column:
         """A document's place in the order of an epoch."""
