@@ -143,11 +143,17 @@ def _lowest_broadcast_tier(model: Model) -> int:
 
 
 def _arrays(model: Model, lowest: int) -> list[np.ndarray]:
-    """The sorted hashes and the values of the entries from the `lowest` tier on."""
-    names = "hashes", "values"
-    chosen = (F.filter(name, lambda _, at: F.col("tiers")[at] >= lowest).alias(name) for name in names)
-    shards = model.shards.select("shard", *chosen).where(F.size("hashes") > 0).toArrow().sort_by("shard")
-    return [pc.list_flatten(shards[name]).to_numpy() for name in names]
+    """The sorted hashes and the values of the entries from the `lowest` tier on.
+
+    Spark puts them in order and they come one column at a time, so that no more than one is ever held twice.
+    """
+
+    def gathered(name: str, kind: type) -> np.ndarray:
+        chosen = F.filter(name, lambda _, at: F.col("tiers")[at] >= lowest).alias(name)
+        lists = model.shards.select("shard", chosen).where(F.size(name) > 0).orderBy("shard").toArrow()[name]
+        return np.concatenate([np.empty(0, kind), *(chunk.flatten() for chunk in lists.chunks)])
+
+    return [gathered("hashes", np.int64), gathered("values", np.float32)]
 
 
 def _hash(code: Column, n: Column) -> Column:
