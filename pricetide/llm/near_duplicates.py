@@ -65,6 +65,18 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     return one_per_key(firsts, "row_key", groups.where(stays)).select("row.*")
 
 
+def likely_copies(texts: DataFrame, key: str, within: str, settings: Settings = Settings()) -> DataFrame:
+    """The `key` of each non-null `text` that shares a bucket with a better-connected one of the same `within`.
+
+    Equal keys must mean equal texts. What is left of a family of near copies is its most central member. Links are not
+    confirmed, so the work is linear, and a large family is also found if it is somewhat less alike than `percent`.
+    """
+    signed = _signatures(texts.select(F.col(key).alias("node"), within, "text"), settings)
+    buckets = F.transform("buckets", lambda bucket: F.xxhash64(within, bucket)).alias("buckets")
+    nodes = computed(signed.select("node", "n_shingles", buckets).dropDuplicates(["node"]))
+    return _neighbourhoods(nodes).where(F.col("node") != F.col("pivot")).select(F.col("node").alias(key)).distinct()
+
+
 def _grouped(docs: DataFrame, settings: Settings) -> DataFrame:
     texts = docs.select(doc_id(), row_key(), whole_text())
     signed = computed(_signatures(texts, settings))

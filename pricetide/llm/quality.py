@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm import kneser_ney
+from pricetide.llm import kneser_ney, near_duplicates
 from pricetide.llm.documents import doc_id, one_per_key, row_key, whole_text, without
 from pricetide.llm.words import WHITESPACE, Hashes, hash_words, rolling
 from pricetide.operators.skew import Lookup
@@ -29,6 +29,8 @@ _BINS_PER_BIT = 1000
 _HIGHEST_RATE = 64
 # A normal distribution's standard deviation, in median absolute deviations.
 _DEVIATION = 1.4826
+# An overlooked pair only counts twice, and a member of a large family has all the others to be found by.
+_FAMILIES = near_duplicates.Settings(miss_rate=1e-3)
 
 
 class Rules(NamedTuple):
@@ -53,7 +55,8 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Words are runs of anything but ASCII white space. `word_chars` counts their code points, `n_dup_lines` the lines
     with a word that equal an earlier line, and `n_repeat_words` the words in a 3-word window that the text has twice.
     A document is kept if it passes the limits on words and repeats and `lower_perplexity <= perplexity <=
-    upper_perplexity`. Model and bands come from all texts, whole; copies of a text count once and share its verdict.
+    upper_perplexity`. Model and bands come from whole texts. Copies of a text count once and share its verdict. A
+    family of near copies counts once too, by its most central member, and each member is scored on its own text.
 
     Every input row gives one row, whether its id is null or repeated. A null text is an empty one. A text without
     content has no perplexity and is not kept. A null `lang` is a language of its own. Other columns are ignored.
@@ -69,7 +72,9 @@ def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _assessed(docs: DataFrame, rules: Rules) -> DataFrame:
     content = F.xxhash64("lang", "text").alias("content")
     texts = docs.select(doc_id(), row_key("lang"), content, kneser_ney.language_key("lang"), whole_text())
-    model = kneser_ney.train(one_per_key(texts.select("content", "language", "text"), "content"), rules.order)
+    copies = Lookup.of(near_duplicates.likely_copies(texts, "content", "language", _FAMILIES))
+    counted = copies.join(texts.select("content", "language", "text"), ["content"], "left_anti")
+    model = kneser_ney.train(one_per_key(counted, "content"), rules.order)
     scored = kneser_ney.score(texts, model, kneser_ney.Measures((*COUNTS, "content_bytes"), _counts))
     rate = F.try_divide("bits", "content_bytes")
     scored = scored.withColumn("rate", F.when(rate > _HIGHEST_RATE, _HIGHEST_RATE).otherwise(rate))
@@ -77,7 +82,7 @@ def _assessed(docs: DataFrame, rules: Rules) -> DataFrame:
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     in_band = F.coalesce(F.col("rate").between(F.col("lower"), F.col("upper")), F.lit(False))
     return (
-        Lookup.of(_bands(scored, rules))
+        Lookup.of(_bands(copies.join(scored, ["content"], "left_anti"), rules))
         .join(scored, ["language"])
         .select(
             "doc_id",

@@ -10,7 +10,7 @@ import pytest
 
 from pricetide.llm import kneser_ney, quality, queries
 from pricetide.llm.documents import whole_text
-from tests.llm.corpora import documents, odd_rows, prose, unchanged, words_of
+from tests.llm.corpora import documents, edited, odd_rows, prose, unchanged, words_of
 from tests.support import assert_same_rows, dataset_rows
 
 
@@ -102,6 +102,21 @@ def test_both_bands_reject_and_copies_change_no_verdict(spark, either_join):
     assert_same_rows(quality.drop_low_quality(documents(spark, sound + junk)), unchanged(sound))
 
 
+def test_a_large_family_of_near_copies_changes_no_verdict_and_keeps_its_original(spark):
+    sound = [(number, prose(number, 150, lang), lang) for number, lang in enumerate(["de", "en", "en"] * 100)]
+    # The edits are made up for the test. They are a third of all rows and most of their language.
+    family = [(1000 + copy, edited(sound[0][1], copy, 1), "de") for copy in range(150)]
+    alone, beside = (
+        {row.doc_id: row for row in quality.assess(documents(spark, rows)).collect()}
+        for rows in (sound, sound + family)
+    )
+    assert {number: beside[number].kept for number in alone} == {number: row.kept for number, row in alone.items()}
+    assert beside[0].kept
+    for figure in ("perplexity", "lower_perplexity", "upper_perplexity"):
+        assert beside[0][figure] == pytest.approx(alone[0][figure], rel=1e-3)
+    assert all(beside[number].perplexity > beside[0].perplexity for number, _, _ in family)
+
+
 def test_no_documents_give_no_rows(spark):
     assert quality.assess(documents(spark, [])).isEmpty()
 
