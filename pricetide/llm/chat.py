@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.batches import map_batches, offsets_of, pieces
 from pricetide.llm.documents import whole_text
-from pricetide.llm.transcript_lines import FEATURES, ROLES, UNMARKED_START, Lines, read_lines
+from pricetide.llm.transcript_lines import FEATURES, ROLES, UNMARKED_START, Layout, Lines, Place, read_lines
 
 TURNS = "array<struct<role:string,content:string>>"
 # The delimiters of the ChatML template.
@@ -24,6 +24,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 # State 2r opens a turn of role r, and state 2r + 1 continues it.
 _STATES = 2 * len(ROLES)
+# What comes before a transcript's first line.
+START = _STATES
 _FEATURE_STARTS = offsets_of([*FEATURES.values()])
 _PRIOR_SHARE = 0.003
 
@@ -42,18 +44,26 @@ def train(labelled: DataFrame) -> Model:
     Tasks send on only their fixed-size tables of counts. Lines of a turn whose role is null or unknown are not
     counted. Without any rows, the model goes by the known words for roles alone.
     """
+    return count_model(labelled.select(whole_text("transcript"), "openings"))
+
+
+def count_model(labelled: DataFrame) -> Model:
+    """`train` on a non-null `text`. A part of a transcript also has its `place`, `layout` and the state `before` it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         counts = np.zeros((_STATES + 1 + _FEATURE_STARTS[-1], _STATES), np.int64)
         for row in (row for piece in pieces(batches) for row in piece.to_pylist()):
-            lines = read_lines(row["text"])
-            states = _labelled_states(len(lines.texts), row["openings"] or ())
-            seen = np.column_stack([np.append(_STATES, states[:-1]), _STATES + 1 + _emitted(lines)])
+            if row.get("place"):
+                lines, before = read_lines(row["text"], Place(**row["place"]), Layout(**row["layout"])), row["before"]
+            else:
+                lines, before = read_lines(row["text"]), START
+            states = labelled_states(len(lines.texts), row["openings"] or (), before)
+            seen = np.column_stack([np.append(before, states[:-1]), _STATES + 1 + _emitted(lines)])
             line, column = np.nonzero((seen >= 0) & (states >= 0)[:, None])
             np.add.at(counts, (seen[line, column], states[line]), 1)
         yield np.arange(counts.size), counts.ravel()
 
-    cells = map_batches(labelled.select(whole_text("transcript"), "openings"), "cell bigint, n bigint", count)
+    cells = map_batches(labelled, "cell bigint, n bigint", count)
     counts = np.zeros_like(_prior_counts())
     for cell, total in cells.groupBy("cell").sum("n").collect():
         counts.flat[cell] = total
@@ -86,40 +96,42 @@ def render(turns: Column | str) -> Column:
     return F.array_join(F.transform(turns, one), "")
 
 
-def viterbi(moves: np.ndarray, likelihoods: np.ndarray) -> np.ndarray:
-    """The likeliest states, given the log-likelihood of each line (rows) in each state (columns)."""
-    best, steps = moves[-1] + likelihoods[0], moves[:-1]
+def viterbi(moves: np.ndarray, likelihoods: np.ndarray, before: int = START, last: int | None = None) -> np.ndarray:
+    """The likeliest states, given the log-likelihood of each line (rows) in each state (columns).
+
+    The path leaves the state `before`, and ends in the state `last` if that is given.
+    """
+    best, steps = moves[before] + likelihoods[0], moves[:-1]
     came_from = np.zeros(likelihoods.shape, np.int8)
     for line in range(1, len(likelihoods)):
         paths = best[:, None] + steps
         came_from[line], best = paths.argmax(axis=0), paths.max(axis=0) + likelihoods[line]
-    states = np.full(len(likelihoods), best.argmax())
+    states = np.full(len(likelihoods), best.argmax() if last is None else last)
     for line in range(len(states) - 1, 0, -1):
         states[line - 1] = came_from[line, states[line]]
     return states
 
 
-def _turns(transcript: str, model: Model) -> list[tuple[str, str]]:
-    if not transcript.strip():
-        return []
-    lines = read_lines(transcript.lstrip("\r\n"))
-    states = viterbi(model.moves, model.emissions[_emitted(lines)].sum(axis=1))
-    bounds = pairwise([*np.flatnonzero(states % 2 == 0), len(states)])
-    return [
-        (ROLES[states[first] // 2], "\n".join(lines.texts[first:stop])[lines.marker_lengths[first] :].strip("\n"))
-        for first, stop in bounds
-    ]
+def line_likelihoods(lines: Lines, model: Model) -> np.ndarray:
+    """The log-likelihood of each line (rows) in each state (columns)."""
+    return model.emissions[_emitted(lines)].sum(axis=1)
 
 
-def _emitted(lines: Lines) -> np.ndarray:
-    """Each line's rows of `Model.emissions`."""
-    return lines.features + _FEATURE_STARTS[:-1]
+def cut_turns(lines: Lines, states: np.ndarray) -> tuple[list[str], list[tuple[str, str]]]:
+    """The lines before the first that opens a turn, and each turn's role and content, with its outer line feeds."""
+    bounds = [*np.flatnonzero(states % 2 == 0), len(states)]
+    return lines.texts[: bounds[0]], [
+        (ROLES[states[first] // 2], "\n".join(lines.texts[first:stop])[lines.marker_lengths[first] :])
+        for first, stop in pairwise(bounds)
+    ]
 
 
-def _labelled_states(n_lines: int, openings: Sequence[dict]) -> np.ndarray:
-    """Each line's state, or -1 where it is not known."""
+def labelled_states(n_lines: int, openings: Sequence[dict], before: int = START) -> np.ndarray:
+    """Each line's state, or -1 where it is not known. Lines ahead of all openings continue the state `before`."""
     states = np.full(n_lines, -1)
     roles = {opening["line"]: opening["role"] for opening in openings if opening and opening["line"] in range(n_lines)}
+    if before in range(_STATES):
+        states[: min(roles, default=n_lines)] = before | 1
     for first, stop in pairwise([*sorted(roles), n_lines]):
         if roles[first] in ROLES:
             states[first:stop] = 2 * ROLES.index(roles[first]) + 1
@@ -127,6 +139,19 @@ def _labelled_states(n_lines: int, openings: Sequence[dict]) -> np.ndarray:
     return states
 
 
+def _turns(transcript: str, model: Model) -> list[tuple[str, str]]:
+    if not transcript.strip():
+        return []
+    lines = read_lines(transcript.lstrip("\r\n"))
+    _, turns = cut_turns(lines, viterbi(model.moves, line_likelihoods(lines, model)))
+    return [(role, content.strip("\n")) for role, content in turns]
+
+
+def _emitted(lines: Lines) -> np.ndarray:
+    """Each line's rows of `Model.emissions`."""
+    return lines.features + _FEATURE_STARTS[:-1]
+
+
 def _estimate(counts: np.ndarray) -> Model:
     """Every state takes the same share from the prior, so that a rare state does not attract all unseen lines."""
 

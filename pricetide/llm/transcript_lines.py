@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,46 +41,107 @@ class Lines(NamedTuple):
     features: np.ndarray
 
 
-def read_lines(transcript: str) -> Lines:
-    """Split a transcript at its line feeds and describe each line.
+class Place(NamedTuple):
+    """Where some whole lines lie in their transcript. By default they are all of it."""
+
+    is_first: bool = True
+    is_last: bool = True
+    after_blank: bool = True
+    fences_before: int = 0
+    fences_after: int = 0
+
+
+class Layout(NamedTuple):
+    """A transcript's usual marker `style`, its named `speakers` as they appear, and if blank lines part its turns."""
+
+    style: int | None
+    speakers: Sequence[str]
+    spaced: bool
+
+
+class _Scan(NamedTuple):
+    texts: list[str]
+    markers: list[re.Match | None]
+    fenced: np.ndarray
+    after_blank: list[bool]
+
+
+def read_lines(transcript: str, place: Place = Place(), layout: Layout | None = None) -> Lines:
+    """Split a transcript at its line feeds and describe each line. A part of one needs its `place` and the `layout`.
 
     A marker is described by its label and by how it fits the transcript. A label is a known word for a role, one of
     the first two other names that recur, a later one, or a name used once. It fits best if it is in the style that
     most markers have, and worst inside a code fence.
     """
-    texts = transcript.replace("\r\n", "\n").split("\n")
-    markers = [_MARKER.match(text) for text in texts]
-    fences = np.cumsum([text.count("```") % 2 for text in texts])
-    # A fence that is never closed encloses nothing.
-    fenced = np.append(False, (fences % 2 == 1) & (fences < fences[-1]))
-    votes = Counter()
-    for number, marker in enumerate(markers):
-        if marker and not fenced[number]:
-            votes[_style(marker)] += 1 + (_label(marker) in _ROLE_OF) + 2 * (number == 0)
-    usual = max(votes, key=votes.get, default=None)
-    likely = [at for at, marker in enumerate(markers) if marker and not fenced[at] and _style(marker) == usual]
-    names = Counter(label for at in likely if (label := _label(markers[at])) not in _ROLE_OF)
-    recurring = [name for name, uses in names.items() if uses > 1 or len(likely) < _SHORT_TRANSCRIPT]
-    speakers = {name: place for place, name in enumerate(recurring)} if 2 * names.total() > len(likely) else {}
-    spaced = 2 * sum(at == 0 or not texts[at - 1].strip() for at in likely) > len(likely) + 1
+    texts, markers, fenced, after_blank = scan = _scan(transcript, place)
+    usual, names, spaced = layout or layout_of(_tally(scan, place))
+    speakers = {name: slot for slot, name in enumerate(names)}
 
     def describe(number: int, text: str, marker: re.Match | None) -> tuple[int, ...]:
-        seen = 0 if number else UNMARKED_START
+        seen = UNMARKED_START if place.is_first and not number else 0
         if marker:
             label = _label(marker)
             who = _ROLE_OF.get(label, 3 + min(speakers[label], 2) if label in speakers else 6)
             seen = 1 + 3 * who + (2 if fenced[number] else _style(marker) != usual)
-        after_blank = 1 + (number == 0 or not texts[number - 1].strip()) if spaced else 0
         length, ending = min(len(text.strip()).bit_length() // 2, 5), "?.:".find(text.rstrip()[-1:] or " ") + 1
-        return seen, after_blank, length, ending
+        return seen, 1 + after_blank[number] if spaced else 0, length, ending
 
     rows = [*map(describe, range(len(texts)), texts, markers)]
     return Lines(texts, [marker.end() if marker else 0 for marker in markers], np.array(rows, np.int64))
 
 
+def outline(part: str) -> tuple[int, bool]:
+    """What other parts must know of one: its number of code fences, and whether its last line is blank."""
+    texts = part.removesuffix("\n").split("\n")
+    return sum(map(_is_fence, texts)), not texts[-1].strip()
+
+
+def tally_markers(part: str, place: Place) -> list[tuple]:
+    """For each style and label outside code fences, as they appear: those two, and the number of their markers in all,
+    on the transcript's first line, and after a blank line."""
+    return _tally(_scan(part, place), place)
+
+
+def layout_of(tallies: Sequence[tuple]) -> Layout:
+    """The layout that follows from the `tally_markers` of a whole transcript."""
+    votes = Counter()
+    for style, label, uses, at_start, _ in tallies:
+        votes[style] += uses * (1 + (label in _ROLE_OF)) + 2 * at_start
+    usual = max(votes, key=votes.get, default=None)
+    likely = Counter({label: uses for style, label, uses, _, _ in tallies if style == usual})
+    names, total = Counter({label: uses for label, uses in likely.items() if label not in _ROLE_OF}), likely.total()
+    recurring = [name for name, uses in names.items() if uses > 1 or total < _SHORT_TRANSCRIPT]
+    spaced = sum(after_blank for style, *_, after_blank in tallies if style == usual)
+    return Layout(usual, recurring if 2 * names.total() > total else [], 2 * spaced > total + 1)
+
+
+def _scan(text: str, place: Place) -> _Scan:
+    text = text.replace("\r\n", "\n")
+    texts = (text if place.is_last else text.removesuffix("\n")).split("\n")
+    fences = np.cumsum([place.fences_before, *map(_is_fence, texts)])
+    # A fence that is never closed encloses nothing.
+    fenced = (fences % 2 == 1) & (fences < fences[-1] + place.fences_after)
+    after_blank = [place.after_blank, *(not text.strip() for text in texts)]
+    return _Scan(texts, [*map(_MARKER.match, texts)], fenced, after_blank)
+
+
+def _tally(scan: _Scan, place: Place) -> list[tuple]:
+    tallies = {}
+    for number, marker in enumerate(scan.markers):
+        if marker and not scan.fenced[number]:
+            counts = tallies.setdefault((_style(marker), _label(marker)), [0, int(place.is_first and not number), 0])
+            counts[0] += 1
+            counts[2] += scan.after_blank[number]
+    return [(*kind, *counts) for kind, counts in tallies.items()]
+
+
+def _is_fence(text: str) -> int:
+    return text.count("```") % 2
+
+
 def _label(marker: re.Match) -> str:
     return marker[marker.lastindex].lower()
 
 
-def _style(marker: re.Match) -> tuple[bool, int]:
-    return marker[1] is not None, marker.lastindex
+def _style(marker: re.Match) -> int:
+    return 2 * marker.lastindex + (marker[1] is not None)

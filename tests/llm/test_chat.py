@@ -5,8 +5,10 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricetide.llm import chat
+from pricetide.llm.chat_parts import SplitTranscripts
 from pricetide.llm.transcript_lines import ROLES
 from tests.llm.corpora import CLASHING, prose, with_clashes
 from tests.support import assert_same_rows
@@ -70,6 +72,26 @@ def test_odd_transcripts(spark, model):
     assert parsed(spark, model, cases) == [*cases.values()]
 
 
+def test_transcripts_cut_at_any_lines_train_and_parse_as_if_whole(spark, model):
+    draw, rows = random.Random(1), []
+    labelled = [conversation(seed, ("Dr. Lee", "Sam"))[:2] for seed in range(60)]
+    labelled += [("no\nmarker\n\nat all", [(0, "user")]), ("Q: a\r\n```\r\nA: b\r\n\r\nc\r\nQ: d", [(2, "assistant")])]
+    for number, (text, openings) in enumerate(labelled):
+        lines = text.splitlines(keepends=True)
+        cuts = [at for at in range(1, len(lines)) if draw.random() < (1, 0.3, 0)[number % 3]]
+        for first, stop in pairwise([0, *cuts, len(lines)]):
+            own = [(line - first, role) for line, role in openings if first <= line < stop]
+            rows.append((number or None, first, "".join(lines[first:stop]), own))
+    rows.append((1, 999, None, None))
+    split = SplitTranscripts(spark.createDataFrame(rows, f"number int, part int, {LABELLED}"), "number")
+    counted = chat.train(spark.createDataFrame(labelled[1:], LABELLED))
+    assert all(map(np.array_equal, split.train(F.col("number").isNotNull()), counted))
+    parts, found = split.parse(model).collect(), [[] for _ in labelled]
+    for row in sorted(parts, key=lambda row: row.part):
+        found[row.number or 0] += map(tuple, row.turns)
+    assert len(parts) == len(rows) and found == parsed(spark, model, [text for text, _ in labelled])
+
+
 def test_rows_and_other_columns_are_kept(spark, model):
     columns = "transcript string, turns string, text string"
     rows = with_clashes(spark.createDataFrame([("User: hi", "old", None)] * 2, columns))
