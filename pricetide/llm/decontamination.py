@@ -37,8 +37,9 @@ class Settings(NamedTuple):
     """Items are retrieved from a relative BM25 score of `threshold`, with the usual parameters `k1` and `b`.
 
     A part's overlap is the share of its words that lie in a run of `run_words` which the document has too. An item
-    has leaked if each part it has reaches `min_overlap`, or if a question of `long_question` words or more reaches
-    `question_alone`. Items under `min_words` words are in ordinary text by chance and count for nothing.
+    has leaked if each part it has reaches `min_overlap`, if a question or an answer of `long_part` words or more
+    reaches `part_alone`, or if the document has `long_run` consecutive words of it. Items under `min_words` words are
+    in ordinary text by chance and count for nothing.
     An index holds about `index_words` words; a larger benchmark takes several, with the same result.
     """
 
@@ -47,8 +48,9 @@ class Settings(NamedTuple):
     b: float = 0.75
     run_words: int = 3
     min_overlap: float = 0.5
-    question_alone: float = 0.8
-    long_question: int = 13
+    part_alone: float = 0.8
+    long_part: int = 13
+    long_run: int = 13
     min_words: int = 5
     index_words: int = 1_000_000
 
@@ -222,5 +224,9 @@ def _verify(question: np.ndarray, answer: np.ndarray, nearby: np.ndarray, settin
 
     overlaps = overlap(question), overlap(answer)
     whole = all(share is None or share >= settings.min_overlap for share in overlaps)
-    asked = len(question) >= settings.long_question and overlaps[0] >= settings.question_alone
-    return *overlaps, bool(whole or asked)
+    alone = any(
+        len(part) >= settings.long_part and share >= settings.part_alone
+        for part, share in zip((question, answer), overlaps)
+    )
+    runs = rolling(np.concatenate([question, answer]), settings.long_run)
+    return *overlaps, bool(whole or alone or np.isin(runs, rolling(nearby, settings.long_run)).any())

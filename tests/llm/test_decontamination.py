@@ -69,7 +69,7 @@ def test_leaks_are_flagged_and_look_alikes_are_not(spark, either_join):
         (no_id, []),
         (answer, None),
         (" ".join(random.Random(1).sample(whole.split(), 31)), None),
-        (" ".join(essay.split()[:64]), None),
+        (" ".join(essay.split()[:64]), [2]),
     ]
     rows = [(number, text, "en", "a") for number, (text, _) in enumerate(planted)] + odd_rows()
     leaks = [found for _, found in planted] + [None] * len(odd_rows())
@@ -81,6 +81,18 @@ def test_leaks_are_flagged_and_look_alikes_are_not(spark, either_join):
     assert_same_rows(decontamination.drop_contaminated(docs, benchmark), unchanged(clean))
 
 
+def test_long_partial_copies_are_leaks(spark):
+    long, short, answer = prose("long item", 50).split(), prose("short item", 18).split(), prose("a", 24).split()
+    items = [(1, long[:25], long[25:]), (2, short[:9], short[9:]), (3, prose("q", 6).split(), answer)]
+    items += [(10 + number, prose(number, 20).split(), prose(-number - 1, 10).split()) for number in range(50)]
+    planted = [(long[15:], 1, True), (short[5:], 2, True), (short[6:], 2, False)]
+    planted += [([*answer[:12], "changed", *answer[13:]], 3, True), ([*answer[:9], "changed", *answer[15:]], 3, False)]
+    benchmark = frame(spark, [(number, *map(" ".join, parts)) for number, *parts in items], ITEMS)
+    docs = documents(spark, [(at, f"before {' '.join(words)} after") for at, (words, _, _) in enumerate(planted)])
+    found = decontamination.find_matches(docs, benchmark).select("doc_id", "item_id", "leaked")
+    assert_same_rows(found, [(at, item, leaked) for at, (_, item, leaked) in enumerate(planted)])
+
+
 def test_empty_tables(spark):
     items, docs = frame(spark, [(1, prose("q", 20), "yes")], ITEMS), documents(spark, [(1, "text")])
     assert decontamination.flag_contaminated(docs.limit(0), items).isEmpty()
