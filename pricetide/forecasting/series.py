@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.models import MIN_SERIES_DAYS, Day, daily_totals, forecast_input, mean_price, qualifies
+from pricetide.operators.skew import task_count
 
 HORIZON_DAYS = 30
 
@@ -24,19 +25,21 @@ def price_series(history: DataFrame, today: Day) -> DataFrame:
 
 def pack(series: DataFrame) -> DataFrame:
     """Series as one row per product."""
-    return _pack_if(series, F.lit(True))
+    return _pack_if(series, F.lit(True), task_count(series))
 
 
 def packed_series(history: DataFrame, today: Day) -> DataFrame:
     """The same as packing `price_series`, with products chosen and packed by one aggregate."""
     days = daily_totals(history).select("product_id", "ds", "n_rows", mean_price())
-    return _pack_if(days, qualifies(F.sum("n_rows"), F.max("ds"), today))
+    return _pack_if(days, qualifies(F.sum("n_rows"), F.max("ds"), today), task_count(history))
 
 
-def _pack_if(days: DataFrame, wanted: Column) -> DataFrame:
+def _pack_if(days: DataFrame, wanted: Column, tasks: int) -> DataFrame:
+    """An Arrow batch takes thousands of series, long or short, so the days in a task bound the memory of its fits."""
     point = F.when(F.col("ds").isNotNull() & F.col("y").isNotNull(), F.struct(F.unix_date("ds").alias("day"), "y"))
     return (
-        days.groupBy("product_id")
+        days.repartition(tasks, "product_id")
+        .groupBy("product_id")
         .agg(F.sort_array(F.collect_list(point)).alias("points"), wanted.alias("wanted"))
         .where(F.col("wanted") & (F.size("points") > 0))
         .select("product_id", F.col("points.day").alias("days"), F.col("points.y").alias("prices"))

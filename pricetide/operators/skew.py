@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 from typing import NamedTuple, Self
 
@@ -15,6 +16,7 @@ SALTED_KEYS = 100_000
 MAX_SALTS = 4_096
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 64 << 20
+TASK_ROWS = 500_000
 _OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 
 # A function like `sum` or `max`, which gives the same result when it is applied to its own partial results.
@@ -26,6 +28,16 @@ def spread(rows: DataFrame, *key: str | Column) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Count rows, and say how many tasks must share them so that each holds about `TASK_ROWS` at most.
+
+    Spark sizes tasks by compressed bytes, which lets millions of rows into one. A small input is cut up to ten times
+    finer to keep the cores busy.
+    """
+    full_tasks = rows.count() / TASK_ROWS
+    return max(1, ceil(full_tasks), min(ceil(10 * full_tasks), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of the row that sorts last by them (nulls lowest, text by code point).
 
