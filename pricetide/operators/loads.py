@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.times import date_of
+from pricetide.functions.times import date_of, month_number
 from pricetide.operators.lifecycle import presence_by_day
 from pricetide.operators.models import by_product, newest_rows
-from pricetide.operators.skew import with_running
+from pricetide.operators.skew import task_count, with_running
 from pricetide.schemas import BATCH
 
 COMPARED = ("title", "price", "category", "description", "image")
@@ -41,8 +41,17 @@ def distinct_rows(history: DataFrame, *summaries: Column) -> DataFrame:
     """One row for each set of rows that agree in all batch columns.
 
     It has the set's first `_synched`, its number of `copies` and any further aggregates given as `summaries`.
+    Each task gets an even range of months and products, so the result can be stored by month without another shuffle.
     """
-    return history.groupBy(*BATCH).agg(F.min("_synched").alias("_synched"), F.count("*").alias("copies"), *summaries)
+    # Rows that carry all their texts are wide, so a task gets half as many as usual.
+    tasks = 2 * task_count(history)
+    return (
+        history.withColumn("_month", month_number("loaded_at"))
+        .repartitionByRange(tasks, "_month", "id", "loaded_at", "price")
+        .groupBy("_month", *BATCH)
+        .agg(F.min("_synched").alias("_synched"), F.count("*").alias("copies"), *summaries)
+        .drop("_month")
+    )
 
 
 def match_batch(history: DataFrame, batch: DataFrame) -> DataFrame:

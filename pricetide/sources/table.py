@@ -43,11 +43,13 @@ class Partitioning(NamedTuple):
     """Subfolders `<name>=<value>` for other tools. The value is derived from the rows and is no column of the table.
 
     Rows that are `sparse`, a few in every task, are gathered before they are written, or they would make tiny files.
+    Each file is sorted by `order`, if one is given.
     """
 
     name: str
     value: Column
     sparse: bool = False
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class Table:
         """
         if not (folders := self._folders(self._last())):
             return self._scan([])
-        name, value, _ = self.partitioning
+        name, value, *_ = self.partitioning
         spelled = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
         wanted = [text for (text,) in rows.select(spelled).distinct().collect()]
         subfolder = F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/[^/]+$", 1)
@@ -177,10 +179,11 @@ class Table:
             rows = rows.withColumn("_part", self._part(number)).sortWithinPartitions("_part")
         writer = rows.write
         if self.partitioning:
-            name, value, sparse = self.partitioning
+            name, value, sparse, order = self.partitioning
             rows = rows.withColumn(name, value)
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            writer = (rows.hint("rebalance", name) if sparse else rows).write.partitionBy(name)
+            rows = rows.hint("rebalance", name) if sparse else rows
+            writer = (rows.sortWithinPartitions(name, *order) if order else rows).write.partitionBy(name)
         writer.format(self.file_format).options(**self.options).save(self._locate(folder))
 
     def _part(self, number: int) -> Column:

@@ -80,7 +80,9 @@ class Warehouse:
     @property
     def history_by_month(self) -> Table:
         """The same table, written with a subfolder for each month of `loaded_at`, as a compaction leaves it."""
-        return replace(self.history, partitioning=Partitioning("loaded_yyyymm", month_number("loaded_at"), sparse=True))
+        # Side by side, the texts that a product repeats from day to day take next to no room.
+        months = Partitioning("loaded_yyyymm", month_number("loaded_at"), order=["id", "loaded_at"])
+        return replace(self.history, partitioning=months)
 
     @property
     def backfilled(self) -> Table:

@@ -2,13 +2,16 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, series
 from pricetide.operators import skew
-from tests.support import daily_rows, frame
+from pricetide.plans import append
+from pricetide.schemas import BATCH
+from tests.support import assert_same_rows, daily_rows, frame
 
 TODAY = date(2025, 3, 31)
 PRODUCTS, DAYS, TASK_ROWS = 100, 100, 1_000
@@ -32,3 +35,15 @@ def test_a_task_fits_a_bounded_number_of_days(history, from_history):
     packed = series.packed_series(history, TODAY) if from_history else series.pack(series.price_series(history, TODAY))
     sizes = [size for _, size in additive.forecast(packed).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == PRODUCTS * (DAYS + 30) and max(sizes) <= 3 * TASK_ROWS
+
+
+def test_compacted_files_are_bounded_and_sorted_ranges_of_a_month(history, warehouse, tmp_path):
+    history.union(history).write.parquet(str(tmp_path / "twice"))
+    warehouse.history.adopt(str(tmp_path / "twice"))
+    assert_same_rows(append.compact(warehouse).select(*BATCH, "copies"), history.select(*BATCH, F.lit(2)))
+    months = [*tmp_path.rglob("loaded_yyyymm=*")]
+    assert len(months) == 4
+    for month in months:
+        files = [pq.read_table(path).to_pylist() for path in sorted(month.glob("*.parquet"))]
+        keys = [(row["id"], row["loaded_at"]) for file in files for row in file]
+        assert keys == sorted(keys) and max(map(len, files)) <= TASK_ROWS
