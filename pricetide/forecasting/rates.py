@@ -8,8 +8,8 @@ from pricetide.forecasting.series import HORIZON_DAYS, with_future_dates
 from pricetide.functions.money import zero_below
 from pricetide.functions.times import date_of
 from pricetide.operators.categories import YEAR_DAYS, with_yearly_rate
-from pricetide.operators.models import MIN_ROWS, Day, by_product, is_active, newest_through
-from pricetide.operators.skew import middle_values
+from pricetide.operators.models import MIN_ROWS, Day, by_product, is_active, newest_through, priced
+from pricetide.operators.skew import greatest_row, likely_matches, middle_values
 from pricetide.session import materialized
 
 
@@ -30,14 +30,22 @@ def estimate_rates(lines: DataFrame, categories: DataFrame, rates: DataFrame, mi
 
 def rate_forecast(history: DataFrame, rates: DataFrame, today: Day, days: int = HORIZON_DAYS) -> DataFrame:
     """A fallback for active products with too few rows to fit: the last price, moving at its category's rate."""
-    positive = F.col("price") > 0
-    base = F.when(positive & F.col("loaded_at").isNotNull(), F.struct(*newest_through("category")))
+    rows, positive = by_product(history), F.col("price") > 0
+    # Products are chosen without their texts, which Spark could aggregate only by sorting the whole history.
+    chosen = (
+        rows.groupBy("product_id")
+        .agg(
+            F.count_if(positive).alias("n_rows"),
+            F.max("loaded_at").alias("last_seen"),
+            F.max(F.when(positive, F.col("loaded_at"))).alias("loaded_at"),
+        )
+        .where((F.col("n_rows") < MIN_ROWS) & is_active(F.col("last_seen"), today))
+    )
+    candidates = likely_matches(priced(rows), chosen, ["product_id", "loaded_at"])
     short = (
-        by_product(history)
-        .groupBy("product_id")
-        .agg(F.count_if(positive).alias("n_rows"), F.max("loaded_at").alias("last_seen"), F.max(base).alias("base"))
-        .where((F.col("n_rows") < MIN_ROWS) & is_active(F.col("last_seen"), today) & F.col("base").isNotNull())
-        .select("product_id", "base.category", "base.price", date_of("base.loaded_at").alias("last_ds"))
+        greatest_row(candidates, ["product_id"], newest_through("category"))
+        .join(chosen.selectExpr("product_id AS chosen"), F.col("product_id").eqNullSafe(F.col("chosen")), "left_semi")
+        .select("product_id", "category", "price", date_of("loaded_at").alias("last_ds"))
     )
     price = (F.col("price") * (YEAR_DAYS + F.col("yearly_rate") * F.col("horizon"))).cast("double") / YEAR_DAYS
     future = with_future_dates(with_yearly_rate(short, rates), days)

@@ -17,6 +17,7 @@ MAX_SALTS = 4_096
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 64 << 20
 TASK_ROWS = 500_000
+FILTER_WORDS = 250_000
 _OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 
 # A function like `sum` or `max`, which gives the same result when it is applied to its own partial results.
@@ -46,6 +47,22 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys stand in `wanted`, null matching null, and some others. An exact step must follow.
+
+    `wanted` is broadcast as a Bloom filter of at most `FILTER_WORDS` words, so `rows` are neither sorted nor shuffled.
+    A key sets three bits of one word; with two million keys, about one in 25 other rows gets through.
+    """
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    word = F.pmod(F.shiftright(digest, 18), FILTER_WORDS)
+    # Equal values of different types have different hashes.
+    alike = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    words = F.broadcast(alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+
+
 def _has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 

@@ -1,5 +1,6 @@
 """What one task holds stays bounded, even if the whole history comes as one split into one shuffle partition."""
 
+from collections.abc import Iterator
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -7,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.forecasting import additive, series
+from pricetide.forecasting import additive, rates, series
 from pricetide.operators import skew
 from pricetide.plans import append
-from pricetide.schemas import BATCH
+from pricetide.schemas import BATCH, DATASETS
 from tests.support import assert_same_rows, daily_rows, frame
 
 TODAY = date(2025, 3, 31)
@@ -30,6 +31,25 @@ def history(spark) -> DataFrame:
     return frame(spark, sorted(rows, key=lambda row: row["loaded_at"])).coalesce(1)
 
 
+def steps_of(step) -> Iterator:
+    yield step
+    for place in range(step.children().size()):
+        yield from steps_of(step.children().apply(place))
+
+
+def rows_out_of(step) -> int:
+    counters = (below.metrics().get(name) for below in steps_of(step) for name in ("numOutputRows", "recordsRead"))
+    return next(counter.get().value() for counter in counters if counter.isDefined())
+
+
+def rows_held_per_task(result: DataFrame) -> float:
+    """Run a query and give the mean rows per task of its largest sort or hash table."""
+    result.collect()
+    steps = steps_of(result._jdf.queryExecution().executedPlan())
+    holders = [step for step in steps if step.nodeName() in ("Sort", "HashAggregate")]
+    return max(rows_out_of(step) / step.execute().getNumPartitions() for step in holders)
+
+
 @pytest.mark.parametrize("from_history", [True, False])
 def test_a_task_fits_a_bounded_number_of_days(history, from_history):
     packed = series.packed_series(history, TODAY) if from_history else series.pack(series.price_series(history, TODAY))
@@ -47,3 +67,19 @@ def test_compacted_files_are_bounded_and_sorted_ranges_of_a_month(history, wareh
         files = [pq.read_table(path).to_pylist() for path in sorted(month.glob("*.parquet"))]
         keys = [(row["id"], row["loaded_at"]) for file in files for row in file]
         assert keys == sorted(keys) and max(map(len, files)) <= TASK_ROWS
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 10_000), (1_000, 1_100)])
+def test_likely_matches_lose_no_match_however_full_the_filter_is(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(1_000).selectExpr("int(nullif(id, 0)) AS key")
+    found = [key for (key,) in skew.likely_matches(rows, wanted, ["key"]).collect()]
+    assert {None, *range(1, 1_000)} <= {*found} and len({*found}) == len(found) <= most_rows
+
+
+def test_the_fallback_forecast_does_not_sort_the_history(spark, history):
+    young = frame(spark, daily_rows(-1, [4, 5, 0]) + daily_rows(None, [7]))
+    forecast = rates.rate_forecast(history.union(young), frame(spark, [], DATASETS["category_rates"]), TODAY, days=1)
+    assert rows_held_per_task(forecast) <= 2 * PRODUCTS
+    assert_same_rows(forecast, [(-1, TODAY, 1, 5.0), (None, date(2025, 4, 1), 1, 7.0)])
