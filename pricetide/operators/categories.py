@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.money import percent_change
 from pricetide.operators.models import ACTIVE, Day, by_product, daily_means, newest_rows, newest_through, priced
+from pricetide.operators.skew import likely_greatest
 
 YEAR_DAYS = 365
 
@@ -84,8 +85,7 @@ def top_movers(history: DataFrame, today: Day, days: int = 30, count: int = 10)
     recent = F.col("loaded_at").cast("date") >= F.date_sub(F.lit(today), days)
     ranking = Window.partitionBy("category").orderBy(F.abs("change_pct").desc(), "product_id")
     return (
-        by_product(priced(history))
-        .withColumn("recent", recent)
+        likely_greatest(by_product(priced(history)).withColumn("recent", recent), ["product_id", "recent"], "loaded_at")
         .groupBy("product_id")
         .agg(F.max(F.when(~F.col("recent"), row)).alias("old"), F.max(F.when(F.col("recent"), row)).alias("new"))
         .selectExpr("new.category", "product_id", "old.price AS old_price", "new.price AS new_price")

@@ -63,6 +63,14 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
 
 
+def likely_greatest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """All rows that have their key's greatest value of a number or time, and some others. `rows` are read twice.
+
+    Spark finds the greatest of whole rows by sorting all that a task reads. This leaves it little to sort.
+    """
+    return likely_matches(rows, rows.groupBy(*keys).agg(F.max(column).alias(column)), [*keys, column])
+
+
 def _has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 

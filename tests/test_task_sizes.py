@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, rates, series
-from pricetide.operators import skew
+from pricetide.operators import categories, skew
 from pricetide.plans import append
 from pricetide.schemas import BATCH, DATASETS
 from tests.support import assert_same_rows, daily_rows, frame
@@ -83,3 +83,9 @@ def test_the_fallback_forecast_does_not_sort_the_history(spark, history):
     forecast = rates.rate_forecast(history.union(young), frame(spark, [], DATASETS["category_rates"]), TODAY, days=1)
     assert rows_held_per_task(forecast) <= 2 * PRODUCTS
     assert_same_rows(forecast, [(-1, TODAY, 1, 5.0), (None, date(2025, 4, 1), 1, 7.0)])
+
+
+def test_top_movers_do_not_sort_the_history(history):
+    movers = categories.top_movers(history, TODAY).select("mover_rank", "product_id", "old_price", "new_price")
+    assert rows_held_per_task(movers) <= 3 * PRODUCTS
+    assert_same_rows(movers, [(product + 1, product, DAYS - 31, DAYS) for product in range(10)])
