@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.money import cents
 from pricetide.functions.times import date_of
-from pricetide.operators.skew import greatest_row
+from pricetide.operators.skew import greatest_row, likely_greatest, task_count
 from pricetide.schemas import DETAILS
 
 ACTIVE, OUT_OF_SALE = "active", "out_of_sale"
@@ -64,12 +64,16 @@ def staged(history: DataFrame) -> DataFrame:
 
 def product_status(history: DataFrame, today: Day) -> DataFrame:
     """When each product was last seen, the title it had then, and whether it is still on sale."""
-    return with_status(greatest_row(staged(history), ["product_id"], ["loaded_at", "title"]), today, ["title"])
+    return with_status(_newest(history, ["loaded_at", "title"]), today, ["title"])
 
 
 def newest_rows(history: DataFrame, through: str = NEWEST[-1]) -> DataFrame:
     """Each product's newest row, with the columns of `NEWEST` up to `through`."""
-    return greatest_row(by_product(history), ["product_id"], newest_through(through))
+    return _newest(history, newest_through(through))
+
+
+def _newest(history: DataFrame, order: Sequence[str]) -> DataFrame:
+    return greatest_row(likely_greatest(by_product(history), ["product_id"], order[0]), ["product_id"], order)
 
 
 def with_status(newest: DataFrame, today: Day, columns: Sequence[str] = tuple(DETAILS)) -> DataFrame:
@@ -87,14 +91,23 @@ def daily_totals(history: DataFrame) -> DataFrame:
     """Per product and `ds` (null for undated rows), the count and the sum in cents of its positive prices.
 
     Totals of different loads can be added up. Whole cents sum exactly in a double and cannot overflow it.
+
+    Most days have one row, so rows are shared out among tasks of bounded size before they are summed. A product's week
+    stays together: that still spreads a heavy product, and leaves later aggregates by product something to reduce.
     """
     positive = F.when(F.col("price") > 0, cents("price").cast("double"))
     rows = by_product(history).withColumns({"ds": date_of("loaded_at"), "cents": positive})
-    return rows.groupBy("product_id", "ds").agg(
-        F.sum("cents").alias("cents"),
-        F.count("cents").alias("n_rows"),
-        F.min("_synched").alias("first_synched"),
-        F.max("_synched").alias("last_synched"),
+    return (
+        rows.withColumn("week", F.trunc("ds", "week"))
+        .repartition(task_count(history), "product_id", "week")
+        .groupBy("product_id", "week", "ds")
+        .agg(
+            F.sum("cents").alias("cents"),
+            F.count("cents").alias("n_rows"),
+            F.min("_synched").alias("first_synched"),
+            F.max("_synched").alias("last_synched"),
+        )
+        .drop("week")
     )
 
 

@@ -89,3 +89,10 @@ def test_top_movers_do_not_sort_the_history(history):
     movers = categories.top_movers(history, TODAY).select("mover_rank", "product_id", "old_price", "new_price")
     assert rows_held_per_task(movers) <= 3 * PRODUCTS
     assert_same_rows(movers, [(product + 1, product, DAYS - 31, DAYS) for product in range(10)])
+
+
+def test_the_price_index_holds_no_whole_split_in_a_task(history):
+    index = categories.price_index(history).select("month", "price_index")
+    assert rows_held_per_task(index) <= TASK_ROWS
+    means = {date(2024, 12, 1): 5.5, date(2025, 1, 1): 26, date(2025, 2, 1): 55.5, date(2025, 3, 1): 85}
+    assert_same_rows(index, [(month, 100 * mean / 5.5) for month, mean in means.items()])
