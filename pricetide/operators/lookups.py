@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_of
 from pricetide.operators.models import Day, by_product, forecast_input, latest_products, newest_through, sale_status
-from pricetide.operators.skew import HEAVY_ROWS, Lookup, heavy_keys, salted_join, split_heavy, with_running
+from pricetide.operators.skew import (
+    HEAVY_ROWS,
+    Lookup,
+    heavy_keys,
+    likely_matches,
+    salted_join,
+    split_heavy,
+    with_running,
+)
 
 
 class Requested:
@@ -20,6 +28,12 @@ class Requested:
         products = Lookup(self._weights.rows.select("product_id"), self._weights.size)
         return products.join(by_product(rows), ["product_id"], "left_semi")
 
+    def likely_rows_of(self, rows: DataFrame) -> DataFrame:
+        """`rows_of` without a shuffle. If very many products are requested, some others stay for `answered` to drop."""
+        if self._weights.is_small():
+            return self.rows_of(rows)
+        return likely_matches(by_product(rows), self._weights.rows, ["product_id"])
+
     def answered(self, answers: DataFrame) -> DataFrame:
         """Each request with its product's one row of `answers`, or with nulls. Popular products are spread out."""
         return salted_join(self._requests, answers, ["product_id"], "left", self._weights.rows)
@@ -35,7 +49,7 @@ def price_history(history: DataFrame, today: Day, requests: DataFrame) -> DataFr
 def product_info(history: DataFrame, today: Day, requests: DataFrame) -> DataFrame:
     """Each request with its product's latest details, or with `found` false if there are none."""
     requested = Requested(requests)
-    latest = latest_products(requested.rows_of(history), today)
+    latest = latest_products(requested.likely_rows_of(history), today)
     found = F.col("product_status").isNotNull().alias("found")
     return requested.answered(latest).select("request_id", "product_id", found, *latest.drop("product_id").columns)
 

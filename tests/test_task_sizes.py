@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, rates, series
-from pricetide.operators import categories, skew
+from pricetide.operators import categories, lookups, skew
 from pricetide.plans import append
 from pricetide.schemas import BATCH, DATASETS
 from tests.support import assert_same_rows, daily_rows, frame
@@ -96,3 +96,15 @@ def test_the_price_index_holds_no_whole_split_in_a_task(history):
     assert rows_held_per_task(index) <= TASK_ROWS
     means = {date(2024, 12, 1): 5.5, date(2025, 1, 1): 26, date(2025, 2, 1): 55.5, date(2025, 3, 1): 85}
     assert_same_rows(index, [(month, 100 * mean / 5.5) for month, mean in means.items()])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_product_info_does_not_sort_the_history_however_many_products_are_asked_for(
+    spark, history, configure, monkeypatch, broadcast_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    requests = frame(spark, enumerate([None, -1, *range(50)]), DATASETS["forecast_requests"])
+    info = lookups.product_info(history, TODAY, requests).select("product_id", "found", "price")
+    assert rows_held_per_task(info) <= PRODUCTS
+    assert_same_rows(info, [(None, False, None), (-1, False, None), *((product, True, DAYS) for product in range(50))])
