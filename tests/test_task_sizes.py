@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.forecasting import additive, rates, series
+from pricetide.forecasting import additive, lines, rates, series
 from pricetide.operators import categories, lookups, skew
 from pricetide.plans import append
 from pricetide.schemas import BATCH, DATASETS
@@ -108,3 +108,10 @@ def test_product_info_does_not_sort_the_history_however_many_products_are_asked_
     info = lookups.product_info(history, TODAY, requests).select("product_id", "found", "price")
     assert rows_held_per_task(info) <= PRODUCTS
     assert_same_rows(info, [(None, False, None), (-1, False, None), *((product, True, DAYS) for product in range(50))])
+
+
+def test_rate_estimates_hold_no_whole_split_in_a_task(spark, history):
+    inputs = lines.lines_from_history(history, TODAY), categories.current_categories(history)
+    assert max(map(rows_held_per_task, inputs)) <= TASK_ROWS
+    estimates = rates.estimate_rates(*inputs, frame(spark, [], DATASETS["category_rates"]))
+    assert_same_rows(estimates, [("lamps", PRODUCTS, 365 / DAYS, 0)])
