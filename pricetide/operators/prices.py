@@ -6,14 +6,28 @@ from pyspark.sql import functions as F
 from pricetide.functions.money import cents, from_cents, percent_change
 from pricetide.functions.times import date_of
 from pricetide.operators.models import by_product, mean_price, newest_rows, newest_through, priced
-from pricetide.operators.skew import HEAVY_ROWS, Lookup, greatest_row, middle_values, salted_join, split_heavy
+from pricetide.operators.skew import (
+    HEAVY_ROWS,
+    Lookup,
+    greatest_row,
+    middle_values,
+    salted_join,
+    split_heavy,
+    task_count,
+)
+
+
+def _priced_days(history: DataFrame) -> DataFrame:
+    """The priced rows with their date `ds`, in tasks of bounded size that keep a product's day together."""
+    rows = by_product(priced(history)).withColumn("ds", date_of("loaded_at"))
+    return rows.repartition(task_count(history), "product_id", "ds")
 
 
 def daily_prices(history: DataFrame) -> DataFrame:
     """Each product's mean price per day, with the figures that show where a day's loads disagree."""
     return (
-        by_product(priced(history))
-        .groupBy("product_id", date_of("loaded_at").alias("ds"), "price")
+        _priced_days(history)
+        .groupBy("product_id", "ds", "price")
         .agg(F.count("*").alias("copies"))
         .groupBy("product_id", "ds")
         .agg(
@@ -29,10 +43,9 @@ def daily_prices(history: DataFrame) -> DataFrame:
 
 def price_changes(history: DataFrame) -> DataFrame:
     """The days on which a product closed at another price than on its previous day with one."""
-    rows = by_product(priced(history)).withColumn("ds", date_of("loaded_at"))
     in_order = Window.partitionBy("product_id").orderBy("ds")
     return (
-        greatest_row(rows, ["product_id", "ds"], newest_through("price"))
+        greatest_row(_priced_days(history), ["product_id", "ds"], newest_through("price"))
         .select(
             "product_id",
             "ds",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, lines, rates, series
-from pricetide.operators import categories, lookups, skew
+from pricetide.operators import categories, lookups, prices, skew
 from pricetide.plans import append
 from pricetide.schemas import BATCH, DATASETS
 from tests.support import assert_same_rows, daily_rows, frame
@@ -115,3 +115,9 @@ def test_rate_estimates_hold_no_whole_split_in_a_task(spark, history):
     assert max(map(rows_held_per_task, inputs)) <= TASK_ROWS
     estimates = rates.estimate_rates(*inputs, frame(spark, [], DATASETS["category_rates"]))
     assert_same_rows(estimates, [("lamps", PRODUCTS, 365 / DAYS, 0)])
+
+
+def test_daily_prices_hold_no_whole_split_in_a_task(history):
+    days = prices.daily_prices(history).select("product_id", "y", "n_rows", "n_prices")
+    assert rows_held_per_task(days) <= TASK_ROWS
+    assert_same_rows(days, [(product, day + 1.0, 1, 1) for product in range(PRODUCTS) for day in range(DAYS)])
