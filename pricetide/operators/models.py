@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.money import cents
 from pricetide.functions.times import date_of
-from pricetide.operators.skew import greatest_row, likely_greatest, task_count
+from pricetide.operators.skew import aggregate_task_count, greatest_row, likely_greatest
 from pricetide.schemas import DETAILS
 
 ACTIVE, OUT_OF_SALE = "active", "out_of_sale"
@@ -99,7 +99,7 @@ def daily_totals(history: DataFrame) -> DataFrame:
     rows = by_product(history).withColumns({"ds": date_of("loaded_at"), "cents": positive})
     return (
         rows.withColumn("week", F.trunc("ds", "week"))
-        .repartition(task_count(history), "product_id", "week")
+        .repartition(aggregate_task_count(history), "product_id", "week")
         .groupBy("product_id", "week", "ds")
         .agg(
             F.sum("cents").alias("cents"),

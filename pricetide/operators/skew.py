@@ -18,6 +18,8 @@ BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 64 << 20
 TASK_ROWS = 500_000
 FILTER_WORDS = 250_000
+# A group in an aggregate's hash table takes about as much memory as this many rows that wait to be shuffled.
+_GROUP_COST = 3
 _OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 
 # A function like `sum` or `max`, which gives the same result when it is applied to its own partial results.
@@ -39,6 +41,21 @@ def task_count(rows: DataFrame) -> int:
     return max(1, ceil(full_tasks), min(ceil(10 * full_tasks), rows.sparkSession.sparkContext.defaultParallelism))
 
 
+def aggregate_task_count(rows: DataFrame) -> int:
+    """How many tasks should aggregate narrow rows, so that neither they nor the tasks that feed them hold much.
+
+    A shuffle streams rows to a limited number of tasks, 200 by default. For more, it first gathers each whole split in
+    memory. So tasks outgrow `TASK_ROWS` rather than that limit, until they would take as much as the largest split.
+    """
+    tasks = task_count(rows)
+    streamed = int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if tasks <= streamed:
+        return tasks
+    splits = rows.groupBy(F.spark_partition_id()).count()
+    (streaming_holds_less,) = splits.agg(_GROUP_COST * F.sum("count") < streamed * F.max("count")).first()
+    return streamed if streaming_holds_less else tasks
+
+
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of the row that sorts last by them (nulls lowest, text by code point).
 

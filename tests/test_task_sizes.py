@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.forecasting import additive, lines, rates, series
-from pricetide.operators import categories, lookups, prices, skew
+from pricetide.operators import categories, lookups, models, prices, skew
 from pricetide.plans import append
 from pricetide.schemas import BATCH, DATASETS
 from tests.support import assert_same_rows, daily_rows, frame
@@ -50,6 +50,14 @@ def rows_held_per_task(result: DataFrame) -> float:
     return max(rows_out_of(step) / step.execute().getNumPartitions() for step in holders)
 
 
+def rows_buffered_per_task(result: DataFrame) -> float:
+    """Run a query and give the mean rows per task of its largest shuffle that gathers rows before it writes them."""
+    result.collect()
+    shuffles = [step for step in steps_of(result._jdf.queryExecution().executedPlan()) if step.nodeName() == "Exchange"]
+    buffers = [step for step in shuffles if "Bypass" not in step.shuffleDependency().shuffleHandle().toString()]
+    return max((rows_out_of(step) / step.numMappers() for step in buffers), default=0)
+
+
 @pytest.mark.parametrize("from_history", [True, False])
 def test_a_task_fits_a_bounded_number_of_days(history, from_history):
     packed = series.packed_series(history, TODAY) if from_history else series.pack(series.price_series(history, TODAY))
@@ -117,6 +125,22 @@ def test_rate_estimates_hold_no_whole_split_in_a_task(spark, history):
     assert_same_rows(estimates, [("lamps", PRODUCTS, 365 / DAYS, 0)])
 
 
+def test_rate_estimates_buffer_no_large_split_when_the_history_fills_hundreds_of_tasks(spark, history, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", PRODUCTS * DAYS // 250)
+    fitted = lines.lines_from_history(history, TODAY)
+    assert rows_buffered_per_task(fitted) == 0
+    assumed = frame(spark, [], DATASETS["category_rates"])
+    estimates = rates.estimate_rates(fitted, categories.current_categories(history), assumed)
+    assert_same_rows(estimates, [("lamps", PRODUCTS, 365 / DAYS, 0)])
+
+
+def test_daily_totals_keep_their_small_tasks_when_the_history_has_many_splits(history, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", PRODUCTS * DAYS // 250)
+    totals = models.daily_totals(history.repartition(80)).select("product_id", "cents", "n_rows")
+    assert rows_held_per_task(totals) <= skew.TASK_ROWS
+    assert_same_rows(totals, [(product, 100.0 * (day + 1), 1) for product in range(PRODUCTS) for day in range(DAYS)])
+
+
 def test_daily_prices_hold_no_whole_split_in_a_task(history):
     days = prices.daily_prices(history).select("product_id", "y", "n_rows", "n_prices")
     assert rows_held_per_task(days) <= TASK_ROWS
