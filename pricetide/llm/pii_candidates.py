@@ -16,7 +16,7 @@ EMAIL, IP, CARD, PHONE = range(len(KINDS))
 DIGITS = {CARD: range(12, 20), PHONE: range(9, 16)}
 N_FEATURES = 29
 # A text without a match of this has no candidate.
-TRIGGER = r"[0-9@]|::|[a-fA-F]:[a-fA-F]|[\[({<][aA][tT][\])}>]| [dD][oO][tT] "
+TRIGGER = r"[0-9@]|:[a-fA-F]{0,4}:|[a-fA-F]:[a-fA-F]|[\[({<][aA][tT][\])}>]| [dD][oO][tT] "
 
 # Words that announce a value of each kind, and words that announce a harmless one, in English, German, French, Spanish.
 CUES = {

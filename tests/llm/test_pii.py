@@ -62,6 +62,11 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert re.search(TRIGGER, text) or not [*candidates(text)]
 
 
+@pytest.mark.parametrize("text", ["::", ":a:", "see :BEEF: here"])
+def test_hex_letters_between_colons_are_not_skipped(text):
+    assert [*candidates(text)] and re.search(TRIGGER, text)
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1(", "a.", ":", " at a"])
 def test_long_runs_take_linear_time(unit):
     started, text = time.process_time(), unit * 50_000 + "@"
