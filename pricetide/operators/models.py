@@ -121,16 +121,25 @@ def daily_means(history: DataFrame) -> DataFrame:
     return daily_totals(priced(history)).select("product_id", "ds", mean_price())
 
 
-def forecast_input(history: DataFrame, today: Day, min_rows: int = MIN_ROWS) -> DataFrame:
+def forecast_input(history: DataFrame, today: Day, min_rows: int = MIN_ROWS, ordered: bool = False) -> DataFrame:
     """The daily mean prices of the active products that have `min_rows` positive prices.
 
-    Rows are counted before days are merged. Undated rows count too and make up one row with null `ds`.
+    Rows are counted before days are merged. Undated rows count too and make up one row with null `ds`. For `ordered`,
+    see `qualifying_days`.
     """
-    return qualifying_days(daily_totals(history).select("*", mean_price()), today, min_rows=min_rows)
+    return qualifying_days(daily_totals(history).select("*", mean_price()), today, min_rows=min_rows, ordered=ordered)
 
 
-def qualifying_days(days: DataFrame, today: Day, seen: str = "ds", min_rows: int = MIN_ROWS) -> DataFrame:
-    """The forecast input from one row per product and `ds` with its `y`, its `n_rows` and when it was `seen`."""
+def qualifying_days(
+    days: DataFrame, today: Day, seen: str = "ds", min_rows: int = MIN_ROWS, ordered: bool = False
+) -> DataFrame:
+    """The forecast input from one row per product and `ds` with its `y`, its `n_rows` and when it was `seen`.
+
+    If `ordered`, partitions hold disjoint ranges of products, sorted by product and `ds`. The window below shares that
+    shuffle and sort, whereas ordering its result would run it twice and shuffle again.
+    """
+    if ordered:
+        days = days.repartitionByRange("product_id").sortWithinPartitions("product_id", "ds")
     product = Window.partitionBy("product_id")
     wanted = qualifies(F.sum("n_rows").over(product), F.max(seen).over(product), today, min_rows)
     days = days.select("product_id", "ds", "y", wanted.alias("wanted"))

@@ -40,10 +40,11 @@ def build_models(warehouse: Warehouse, today: models.Day, incrementally: bool =
     history that holds nothing but a backcast.
     """
     sightings, loads = warehouse.history.read(), warehouse.history.labels()
-    series = models.forecast_input(sightings, today)
+    series = models.forecast_input(sightings, today, ordered=True)
     if warehouse.has_estimates() and not warehouse.observed().isEmpty():
         sightings = warehouse.observed()
-        series = models.qualifying_days(models.reconciled_days(sightings, warehouse.estimated()), today, "seen")
+        days = models.reconciled_days(sightings, warehouse.estimated())
+        series = models.qualifying_days(days, today, "seen", ordered=True)
 
     # A build keeps each row's `_synched` for ties with later loads, and its label names the last load that it covers.
     table = replace(warehouse.latest_products, columns=warehouse.latest_products.columns | _SYNCHED)
@@ -57,7 +58,8 @@ def build_models(warehouse: Warehouse, today: models.Day, incrementally: bool =
     together(
         warehouse.spark,
         lambda: warehouse.product_status.replace(table.replace(newest, label)),
-        lambda: warehouse.forecast_input.replace(series),
+        # The series already lies in the table's sorted ranges, so it is written as it comes.
+        lambda: replace(warehouse.forecast_input, order=()).replace(series),
     )
     publish_tables(warehouse, warehouse.latest_products, warehouse.product_status, warehouse.forecast_input)
     return publish_views(warehouse)

@@ -119,7 +119,7 @@ def publish_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     names = "latest_products", "product_status", "forecast_input"
     for number, rows in enumerate(early_and_late_rows(spark, data_dir), 1):
         warehouse.history.append(rows)
-        build.build_models(warehouse, last_date(warehouse.history.read()).first().day)
+        build.build_models(warehouse, last_date(warehouse.history.read()).first().day, incrementally=True)
         latest, status, series = (spark.table(f"{warehouse.target}.{name}") for name in names)
         sizes = series.groupBy("product_id").agg(F.count("*").alias("input_rows"), F.avg("y").alias("input_mean_y"))
         readings.append(

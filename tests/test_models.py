@@ -1,16 +1,21 @@
 """The models on hand-made rows at the edges of their rules, and the jobs that store them."""
 
+import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
-from pricetide.operators import lifecycle, loads, models, quality
+from pricetide.operators import lifecycle, loads, models, quality, skew
 from pricetide.plans import append, build, incremental
+from pricetide.queries.models import publish_model_tables
 from pricetide.schemas import BATCH
 from pricetide.sources.warehouse import PRODUCT_STATUS, STORED_HISTORY, Warehouse
-from tests.support import assert_same_rows, daily_rows, frame, row
+from tests.support import assert_same_rows, daily_rows, frame, land, row
 
 TODAY = date(2025, 3, 31)
 
@@ -102,6 +107,48 @@ def test_an_incremental_build_takes_only_new_loads_and_equals_a_full_one(spark,
     assert_same_rows(built["latest_products"], models.latest_products(frame(spark, first + second), today))
 
 
+def test_publishing_again_takes_newest_rows_from_the_late_loads_and_equals_a_full_build(spark, tmp_path, monkeypatch):
+    early = [each for product in (1, 2, None) for each in daily_rows(product, [5] * 30, last_day="2025-02-20")] * 2
+    early += [row(3, 9, "2025-02-01"), row(4, 9, None), row(5, 9, None, title=None)]
+    late = [row(1, 6, "2025-03-31"), row(None, 7, "2025-03-30", title=None), row(6, None, "2025-03-30")] * 2
+    late += [row(product, 1, day, _synched="2025-03-31") for product, day in enumerate(["2025-02-01"] * 2 + [None], 2)]
+    land(tmp_path, "raw_products", early + late)
+    monkeypatch.setattr(models, "newest_rows", newest_rows := Mock(wraps=models.newest_rows))
+    published = publish_model_tables(spark, str(tmp_path))
+    assert [call.args[0].count() for call in newest_rows.call_args_list] == [len(early), 6 + len(late)]
+    second = [(1, 6, 31), (2, 5, 0), (3, 1, 0), (4, 1, 0), (5, 9, 0), (6, None, 0)]
+    assert_same_rows(published.where("build = 2").select("product_id", "price", "input_rows"), second)
+    for model in (models.latest_products, models.product_status, models.forecast_input):
+        assert_same_rows(spark.table(f"scratch.{model.__name__}"), model(frame(spark, early + late), TODAY))
+
+
+@pytest.mark.parametrize("with_estimates", [False, True])
+def test_the_forecast_input_is_stored_in_order_by_the_shuffle_and_sort_of_its_window(
+    spark, warehouse, configure, monkeypatch, with_estimates
+):
+    def save_noting_plan(writer, path):
+        plans[Path(path).parent.name] = writer._df._jdf.queryExecution().executedPlan().toString()
+        save(writer, path)
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "TASK_ROWS", 500)
+    days = [None, *(f"2025-03-{day:02d}" for day in range(1, 32))]
+    rows = [row(product, 5, day) for product in (None, *range(20)) for day in days]
+    warehouse.history.append(frame(spark, rows[::-1] * 2, STORED_HISTORY))
+    if with_estimates:
+        warehouse.backfilled.append(frame(spark, [row(1, 9, "2025-03-31")], STORED_HISTORY))
+    plans, save = {}, DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", save_noting_plan)
+    build.build_models(warehouse, TODAY)
+    steps = re.findall(r"- (Window|Sort|Exchange \w+)\b", plans["forecast_input"])
+    assert steps == ["Window", "Sort", "Exchange rangepartitioning", "Exchange hashpartitioning"]
+    (folder,) = warehouse.forecast_input.folders()
+    files = [pq.read_table(path).to_pylist() for path in sorted(Path(folder).glob("*.parquet"))]
+    expected = [(each["id"], each["loaded_at"] and each["loaded_at"].date(), 5.0) for each in rows]
+    assert [tuple(values.values()) for file in files for values in file] == expected
+    assert len(files) > 1 and sum(len({values["product_id"] for values in file}) for file in files) == 21
+
+
 def test_merging_a_batch_again_changes_no_product(spark, warehouse):
     history = frame(spark, [row(1, 5, "2025-03-01"), row(2, 5, "2025-03-30"), row(3, 5, "2025-03-30")])
     warehouse.latest_products.replace(models.latest_products(history, TODAY))
