Quality rules (op5): keep rows that are dropped anyway out of shuffles

Symptom: Assessing 0.51 GB of documents wrote 594 MB of shuffle, 1.17 times the input.
Evidence: 115 MB carried 5.4 million bucket rows into a join that kept 232,687; 60 MB were whole texts moved only to drop exact copies; the model counted its lower orders twice, sent the discounts with every n-gram and shuffled its shards again to order them.
Fix: Filter buckets before the join with the fixed-size Bloom filter, which near-duplicate grouping shares. Keep one of each exact copy where it lies, by its id. Count each order once, join the discounts after the window, and lay the collected shards end to end.
Effect: at 0.6 GB of input CPU 810 -> 698 s, shuffle 0.48 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.63 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 5181 -> 4521 s, shuffle 5.34 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 43.95 -> 37.96 GB, longest task 58 -> 54 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 527 -> 496 s, shuffle 0.53 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.90 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 76 -> 72 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.skew import Lookup
+from pricetide.session import materialized
 
 
 def doc_id() -> Column:
@@ -51,3 +52,18 @@ def one_per_key(rows: DataFrame, key: str, keys: DataFrame | None = None) -> Dat
         return rows.dropDuplicates([key])
     copies = repeated.join(rows, [key], "left_semi").dropDuplicates([key])
     return repeated.join(rows, [key], "left_anti").unionByName(copies)
+
+
+def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """`one_per_key` for rows whose copies mostly differ in a number `order`, such as an id.
+
+    While few keys repeat, rows without their key's smallest `order` are dropped where they lie, and only ties move.
+    """
+    keys = materialized(rows.select(key, order))
+    counts = keys.groupBy(key).agg(F.count("*").alias("count"), F.min(order).alias("_first"))
+    repeated = Lookup.of(counts.where(F.col("count") > 1).drop("count"))
+    if not repeated.is_small():
+        return rows.dropDuplicates([key])
+    stays = F.col("_first").isNull() | (F.col(order) == F.col("_first"))
+    firsts = repeated.join(rows, [key]).where(stays).drop("_first")
+    return one_per_key(firsts, key, repeated.join(keys, [key], "inner").where(stays))

@@ -67,24 +67,23 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
     """Estimate a model of 1 to 5 bytes from rows of `language` and non-null `text`."""
     if not 1 <= order <= 5:
         raise ValueError("The order must be from 1 to 5.")
-    counts = materialized(_adjusted_counts(texts, order))
-    count = F.col("count")
+    counts = _adjusted_counts(texts, order)
+    count, total = F.col("count"), F.col("total")
     discount = F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
     # A context has at most 256 continuations, which bounds this window.
     continuations = Window.partitionBy("language", "n", "context")
-    total = F.sum(count).over(continuations)
+    in_context = counts.withColumn("context", F.expr("gram & (shiftleft(1L, 8 * (n - 1)) - 1)")).withColumns(
+        {
+            "total": F.sum(count).over(continuations),
+            "context_uses": F.sum("uses").over(continuations),
+            "is_first": F.col("gram") == F.min("gram").over(continuations),
+        }
+    )
+    # The discounts are joined after the window's shuffle, or they would travel with every n-gram.
     weights = (
         Lookup.of(_discounts(counts))
-        .join(counts, ["language", "n"], "inner")
-        .withColumn("context", F.expr("gram & (shiftleft(1L, 8 * (n - 1)) - 1)"))
-        .withColumns(
-            {
-                "share": (count - discount) / total,
-                "backoff": F.sum(discount).over(continuations) / total,
-                "context_uses": F.sum("uses").over(continuations),
-                "is_first": F.col("gram") == F.min("gram").over(continuations),
-            }
-        )
+        .join(in_context, ["language", "n"], "inner")
+        .withColumns({"share": (count - discount) / total, "backoff": F.sum(discount).over(continuations) / total})
     )
 
     def entry(code: Column, value: str, uses: str) -> Column:
@@ -145,13 +144,13 @@ def _lowest_broadcast_tier(model: Model) -> int:
 def _arrays(model: Model, lowest: int) -> list[np.ndarray]:
     """The sorted hashes and the values of the entries from the `lowest` tier on.
 
-    Spark puts them in order and they come one column at a time, so that no more than one is ever held twice.
+    Shards are sorted and only need to be laid end to end. One column comes at a time, so only one is ever held twice.
     """
 
     def gathered(name: str, kind: type) -> np.ndarray:
         chosen = F.filter(name, lambda _, at: F.col("tiers")[at] >= lowest).alias(name)
-        lists = model.shards.select("shard", chosen).where(F.size(name) > 0).orderBy("shard").toArrow()[name]
-        return np.concatenate([np.empty(0, kind), *(chunk.flatten() for chunk in lists.chunks)])
+        shards, lists = model.shards.select("shard", chosen).where(F.size(name) > 0).toArrow().columns
+        return np.concatenate([np.empty(0, kind), *(lists[at].values for at in np.argsort(shards.to_numpy()))])
 
     return [gathered("hashes", np.int64), gathered("values", np.float32)]
 
@@ -183,7 +182,8 @@ def _joined_costs(grams: DataFrame, model: Model) -> DataFrame:
 def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     """The `count` of every `gram` of the full order, and for each shorter `n` the number of bytes seen before it.
 
-    `uses` is how often a gram of any order occurs.
+    `uses` is how often a gram of any order occurs. Each order is written to the shared folder, and the next lower one
+    is counted from there.
     """
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -197,7 +197,7 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
     levels = [longest.withColumn("uses", F.col("count"))]
     for _ in range(order - 1):
         endings = levels[-1].groupBy("language", F.shiftright("gram", 8).alias("gram"))
-        levels.append(endings.agg(F.count("*").alias("count"), F.sum("uses").alias("uses")))
+        levels.append(materialized(endings.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))))
     return reduce(DataFrame.union, (level.withColumn("n", F.lit(order - less)) for less, level in enumerate(levels)))
 
 

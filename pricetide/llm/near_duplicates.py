@@ -24,7 +24,7 @@ from pricetide.llm.batches import as_lists, computed, map_texts, offsets_of
 from pricetide.llm.components import connected_components
 from pricetide.llm.documents import doc_id, keyed_rows, one_per_key, row_key, whole_text, without
 from pricetide.llm.words import Hashes
-from pricetide.operators.skew import Lookup, salted_join
+from pricetide.operators.skew import Lookup, likely_matches, salted_join
 from pricetide.session import materialized
 
 
@@ -73,7 +73,7 @@ def likely_copies(texts: DataFrame, key: str, within: str, settings: Settings =
     """
     signed = _signatures(texts.select(F.col(key).alias("node"), within, "text"), settings)
     buckets = F.transform("buckets", lambda bucket: F.xxhash64(within, bucket)).alias("buckets")
-    nodes = computed(signed.select("node", "n_shingles", buckets).dropDuplicates(["node"]))
+    nodes = computed(signed.select("node", buckets).dropDuplicates(["node"]))
     return _neighbourhoods(nodes).where(F.col("node") != F.col("pivot")).select(F.col("node").alias(key)).distinct()
 
 
@@ -87,7 +87,7 @@ def _grouped(docs: DataFrame, settings: Settings) -> DataFrame:
         .agg(F.min(itself).alias("first"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialized(_neighbourhoods(nodes))
+    members = materialized(_neighbourhoods(nodes, "n_shingles"))
     sets = computed(_sets(texts, nodes.join(members.select("node").distinct(), "node"), settings))
     roots = _components(members, sets, settings)
 
@@ -129,18 +129,20 @@ def _column(hashes: Hashes) -> pa.Array:
     return as_lists(hashes.values.view(np.int64), hashes.offsets)
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Rows of `pivot`, `node` and `n_shingles`. Any two nodes that share a bucket share a pivot."""
-    placed = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+def _neighbourhoods(nodes: DataFrame, *carried: str) -> DataFrame:
+    """Rows of `pivot`, `node` and its `carried` columns. Any two nodes that share a bucket share a pivot."""
+    placed = nodes.select("node", *carried, F.explode("buckets").alias("bucket"))
     sizes = materialized(placed.groupBy("bucket").count().where(F.col("count") > 1))
     weights = sizes.toDF("bucket", "_weight")
+    # Most buckets hold a single node. The filter keeps these out of the join's shuffle.
+    candidates = likely_matches(placed, sizes, ["bucket"])
     met = materialized(
-        salted_join(placed, sizes, ["bucket"], weights=weights).withColumn(
+        salted_join(candidates, sizes, ["bucket"], weights=weights).withColumn(
             "reach", F.sum("count").over(Window.partitionBy("node"))
         )
     )
     pivots = met.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
-    return salted_join(met, pivots, ["bucket"], weights=weights).select("pivot", "node", "n_shingles").distinct()
+    return salted_join(met, pivots, ["bucket"], weights=weights).select("pivot", "node", *carried).distinct()
 
 
 def _components(members: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:

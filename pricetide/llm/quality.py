@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm import kneser_ney, near_duplicates
-from pricetide.llm.documents import doc_id, one_per_key, row_key, whole_text, without
+from pricetide.llm.documents import doc_id, first_per_key, row_key, whole_text, without
 from pricetide.llm.words import WHITESPACE, Hashes, hash_words, rolling
 from pricetide.operators.skew import Lookup
 
@@ -73,8 +73,8 @@ def _assessed(docs: DataFrame, rules: Rules) -> DataFrame:
     content = F.xxhash64("lang", "text").alias("content")
     texts = docs.select(doc_id(), row_key("lang"), content, kneser_ney.language_key("lang"), whole_text())
     copies = Lookup.of(near_duplicates.likely_copies(texts, "content", "language", _FAMILIES))
-    counted = copies.join(texts.select("content", "language", "text"), ["content"], "left_anti")
-    model = kneser_ney.train(one_per_key(counted, "content"), rules.order)
+    counted = copies.join(texts.select("content", "doc_id", "language", "text"), ["content"], "left_anti")
+    model = kneser_ney.train(first_per_key(counted, "content", "doc_id"), rules.order)
     scored = kneser_ney.score(texts, model, kneser_ney.Measures((*COUNTS, "content_bytes"), _counts))
     rate = F.try_divide("bits", "content_bytes")
     scored = scored.withColumn("rate", F.when(rate > _HIGHEST_RATE, _HIGHEST_RATE).otherwise(rate))
